@@ -1,0 +1,34 @@
+"""Outages of the feeds. A lost poll is never made up, so each is a hole in the data."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skygauge.functions.times import MINUTE, clock_period
+from skygauge.operators.sequences import runs
+from skygauge.plans.producer.publishing import read_judged_polls
+
+
+def outages(judged: DataFrame) -> DataFrame:
+    """One row per run of a feed's polls that were not complete. A pause does not end a run."""
+    polls = judged.select(
+        "feed_id",
+        "polled_at",
+        "poll_id",
+        (F.col("status") != "complete").alias("is_lost"),
+        (F.col("status") == "failed").cast("int").alias("n_errors"),
+    )
+    minute = clock_period(F.col("polled_at"), MINUTE)
+    stretches = runs(polls, ["feed_id"], ["polled_at", "poll_id"], minute, "is_lost", ["n_errors"])
+    return stretches.where("is_lost").select(
+        "feed_id",
+        F.col("first.poll_id").alias("first_poll_id"),
+        F.col("first.polled_at").alias("started_at"),
+        F.col("n_rows").alias("n_polls"),
+        "n_errors",
+        F.col("following.polled_at").alias("recovered_at"),
+    )
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each feed's stretches of failed or incomplete polls, and when it recovered."""
+    return outages(read_judged_polls(spark, data_dir))
