@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def decimal_number(text: Column) -> Column:
@@ -23,29 +22,3 @@ def whole_number(text: Column, max_digits: int = 18) -> Column:
 def utf8_text(value: Column) -> Column:
     """Bytes as text, if they are valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
-
-
-def whole_json(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one complete JSON value of ``data_type``; otherwise null.
-
-    On its own, ``from_json`` ignores whatever follows the first value, takes an object for an
-    array of one, and returns the same struct of nulls for junk as for ``{}``. Parsing the text
-    inside an envelope tells these cases apart in the same pass: only a single well-formed value
-    lets the parser reach the end marker. A mistyped field is null and spoils no other.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')),
-        f"body array<{data_type}>, end boolean",
-        _JSON_OPTIONS,
-    )
-
-    def content(parsed: Column) -> Column:
-        return F.when(parsed["end"] & (F.size(parsed["body"]) == 1), parsed["body"][0])
-
-    # Binding the envelope to a lambda variable keeps Catalyst from parsing once per field.
-    return F.transform(F.array(envelope), content)[0]
-
-
-def once(value: Column) -> Column:
-    """Select a costly expression so that later filters are not pushed into it and repeat it."""
-    return F.explode(F.array(value))

@@ -21,16 +21,14 @@ DAY = 86_400
 FIRST_CREDIBLE_S = 946_684_800
 END_CREDIBLE_S = 4_102_444_800
 
+_ORIGIN = date(1970, 1, 1)
+
 
 def clock_literal(moment: date | str) -> Column:
     """A constant clock value."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def _clock_origin() -> Column:
-    return clock_literal("1970-01-01")
-
-
 def is_credible(epoch_s: Column) -> Column:
     """Whether epoch seconds fall in the years 2000 to 2099. NaN does not."""
     return (epoch_s >= FIRST_CREDIBLE_S) & (epoch_s < END_CREDIBLE_S)
@@ -44,7 +42,7 @@ def event_time(epoch_s: Column) -> Column:
 def wall_clock(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """What clocks in ``zone`` show at an instant."""
     micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.timestamp_add("MICROSECOND", micros, _clock_origin())
+    return F.timestamp_add("MICROSECOND", micros, clock_literal(_ORIGIN))
 
 
 def local_time(epoch_s: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -70,12 +68,18 @@ def local_date(epoch_s: Column, zone: str = LOCAL_ZONE) -> Column:
 
 def period_start(number: Column, length_s: int) -> Column:
     """The clock value at which a numbered period begins."""
-    return F.timestamp_add("SECOND", number * length_s, _clock_origin())
+    return F.timestamp_add("SECOND", number * length_s, clock_literal(_ORIGIN))
 
 
 def clock_seconds(clock: Column) -> Column:
-    """The exact decimal seconds from 1970 to a clock value: epoch seconds for a UTC clock."""
-    return (clock - _clock_origin()).cast("decimal(19,6)")
+    """The seconds from 1970 to a clock value, rounded down: epoch seconds for a UTC clock."""
+    # The cast cuts toward zero, which is downward only for a positive interval.
+    return (clock - clock_literal(date.min)).cast("bigint") - (_ORIGIN - date.min).days * DAY
+
+
+def clock_millis(clock: Column) -> Column:
+    """The milliseconds from 1970 to a clock value, rounded to the nearest."""
+    return F.round((clock - clock_literal(_ORIGIN)).cast("decimal(19,6)") * 1000).cast("bigint")
 
 
 def clock_period(clock: Column, length_s: int) -> Column:

@@ -1,28 +1,32 @@
--- Every topic record with the fields of its message.
-WITH texts AS (
-    SELECT *, try(decode(msg_value)) AS body FROM weather_messages
-), objects AS (
-    SELECT *, CASE WHEN try(json_type(body)) = 'OBJECT' THEN body END AS doc FROM texts
-), fields AS (
+-- Every topic record with the fields of its message. Of a repeated field, the last one counts.
+WITH objects AS (
+    SELECT
+        *,
+        try(decode(msg_value)) AS body,
+        CASE WHEN try(json_type(body)) = 'OBJECT' THEN body END AS doc,
+        list_reverse(json_keys(doc)) AS names,
+        list_reverse(json_extract(doc, '$.*')) AS members
+    FROM weather_messages
+), picked AS (
     SELECT
         partition_id, msg_offset, appended_at, msg_value, doc,
         ['BIGINT', 'UBIGINT', 'DOUBLE'] AS numbers,
-        CASE WHEN json_type(doc, '$.city') IN list_append(numbers, 'VARCHAR')
-            THEN doc ->> '$.city' END AS city,
-        CASE WHEN json_type(doc, '$.province') IN list_append(numbers, 'VARCHAR')
-            THEN doc ->> '$.province' END AS province,
-        CASE WHEN json_type(doc, '$.temperature') IN numbers
-            THEN (doc ->> '$.temperature')::DOUBLE END AS temperature,
-        CASE WHEN json_type(doc, '$.humidity') IN ('BIGINT', 'UBIGINT')
-            THEN try_cast(doc ->> '$.humidity' AS INTEGER) END AS humidity,
-        CASE WHEN json_type(doc, '$.wind_speed') IN numbers
-            THEN (doc ->> '$.wind_speed')::DOUBLE END AS wind_speed,
-        CASE WHEN json_type(doc, '$.timestamp') IN numbers
-            THEN (doc ->> '$.timestamp')::DOUBLE END AS epoch_s
+        members[list_position(names, 'city')] AS c,
+        members[list_position(names, 'province')] AS p,
+        members[list_position(names, 'temperature')] AS t,
+        members[list_position(names, 'humidity')] AS h,
+        members[list_position(names, 'wind_speed')] AS w,
+        members[list_position(names, 'timestamp')] AS s
     FROM objects
 )
 SELECT
-    * EXCLUDE (numbers),
+    partition_id, msg_offset, appended_at, msg_value, doc,
+    CASE WHEN json_type(c) = 'VARCHAR' OR json_type(c) IN numbers THEN c ->> '$' END AS city,
+    CASE WHEN json_type(p) = 'VARCHAR' OR json_type(p) IN numbers THEN p ->> '$' END AS province,
+    CASE WHEN json_type(t) IN numbers THEN (t ->> '$')::DOUBLE END AS temperature,
+    CASE WHEN json_type(h) LIKE '%BIGINT' THEN try_cast(h ->> '$' AS INTEGER) END AS humidity,
+    CASE WHEN json_type(w) IN numbers THEN (w ->> '$')::DOUBLE END AS wind_speed,
+    CASE WHEN json_type(s) IN numbers THEN (s ->> '$')::DOUBLE END AS epoch_s,
     CASE WHEN epoch_s >= 946684800 AND epoch_s < 4102444800
         THEN make_timestamp(round(epoch_s * 1000000)::BIGINT) END AS event_time
-FROM fields
+FROM picked

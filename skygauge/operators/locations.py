@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.measures import Range
 from skygauge.functions.names import is_named
-from skygauge.functions.parsing import decimal_number, once, utf8_text, whole_json, whole_number
+from skygauge.functions.parsing import decimal_number, utf8_text, whole_number
+from skygauge.operators.json_values import with_json
 from skygauge.schemas import LOCATION_ENTRY, PLACE
 
 LATITUDE = Range(-90, 90)
@@ -19,7 +20,7 @@ def list_entries(files: DataFrame) -> DataFrame:
     'unreadable' for anything that is not one complete JSON array of objects.
     """
     entries = F.col("_entries")
-    parsed = whole_json(utf8_text(F.col("file_text")), f"array<struct<{LOCATION_ENTRY}>>")
+    text = utf8_text(F.col("file_text"))
     status = (
         F.when(entries.isNull() | F.exists(entries, F.isnull), "unreadable")
         .when(F.size(entries) == 0, "empty")
@@ -28,7 +29,7 @@ def list_entries(files: DataFrame) -> DataFrame:
     carried = [name for name in files.columns if name != "file_text"]
     listed = F.posexplode_outer(F.when(F.col("status") == "ok", entries))
     return (
-        files.select(*carried, once(parsed).alias("_entries"))
+        with_json(files, "_entries", text, f"array<struct<{LOCATION_ENTRY}>>")
         .withColumn("status", status)
         .select(*carried, "status", listed.alias("slot", "entry"))
         .select(*carried, F.coalesce("slot", F.lit(-1)).alias("slot"), "status", "entry.*")

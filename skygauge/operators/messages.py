@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import FINITE
-from skygauge.functions.parsing import once, utf8_text, whole_json
+from skygauge.functions.parsing import utf8_text
 from skygauge.functions.times import event_time
+from skygauge.operators.json_values import with_json
 from skygauge.schemas import MEASURES, MESSAGE_FIELDS, PLACE
 
 _MESSAGE_TYPE = "struct<" + ", ".join(f"`{f}`: {kind}" for f, kind in MESSAGE_FIELDS.items()) + ">"
@@ -28,13 +29,13 @@ def encode(observations: DataFrame) -> DataFrame:
 def _name(field: str) -> Column:
     """A name: a JSON string, or the text of a number.
 
-    Spark also turns booleans, arrays and objects into text. The rare value that looks like one of
-    those is parsed a second time, to see whether it was a string after all.
+    Spark also turns booleans, arrays and objects into text. For the rare name that looks like one
+    of those, the message shows whether it stood in quotes.
     """
     name = F.col("_record")[field]
     in_doubt = name.isin("true", "false") | name.startswith("[") | name.startswith("{")
-    typed = F.from_json(F.col("msg_value").cast("string"), f"{field} variant")[field]
-    return F.when(~in_doubt | (F.schema_of_variant(typed) == "STRING"), name)
+    is_unquoted = F.col("msg_value").cast("string").rlike(rf'"{field}"\s*:\s*[tf\[{{]')
+    return F.when(~(in_doubt & is_unquoted), name)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ def decode(records: DataFrame) -> DataFrame:
     unreadable one has only nulls, and an absent or mistyped field is null by itself.
     """
     record = F.col("_record")
-    parsed = whole_json(utf8_text(F.col("msg_value")), _MESSAGE_TYPE)
-    return records.select("*", once(parsed).alias("_record")).select(
+    return with_json(records, "_record", utf8_text(F.col("msg_value")), _MESSAGE_TYPE).select(
         *records.columns,
         *[_name(field).alias(field) for field in PLACE],
         *[record[field].alias(field) for field in MEASURES],

@@ -71,5 +71,5 @@ def accepted_observations(screened: DataFrame) -> DataFrame:
         round_measure(F.col("temperature")).alias("temperature"),
         whole_percent(F.col("humidity")).alias("humidity"),
         round_measure(F.col("wind_speed")).alias("wind_speed"),
-        F.floor(clock_seconds(F.col("polled_at"))).cast("bigint").alias("epoch_s"),
+        clock_seconds(F.col("polled_at")).alias("epoch_s"),
     )

@@ -61,7 +61,9 @@ class Zones:
             return cls(means, scales, [[0.0] * len(FEATURES)])
         point = array_to_vector(F.array(*_standardised(means, scales)))
         points = climates.select(point.alias("features"))
-        centres = KMeans(k=n_zones, seed=seed).fit(points).clusterCenters()
+        # MLlib fails when it is asked for more clusters than there are distinct points.
+        k = points.distinct().limit(n_zones).count()
+        centres = KMeans(k=k, seed=seed).fit(points).clusterCenters()
         return cls(means, scales, sorted(centre.tolist() for centre in centres))
 
     def save(self, spark: SparkSession, path: str) -> None:

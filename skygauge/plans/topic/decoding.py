@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.parsing import once, utf8_text, whole_json
+from skygauge.functions.parsing import utf8_text
 from skygauge.functions.times import wall_clock
+from skygauge.operators.json_values import with_json
 from skygauge.operators.messages import decode
 from skygauge.schemas import MESSAGE_FIELDS, OBSERVATION_COLUMNS, TOPIC_POSITION
-from skygauge.sources.tables import read_table
+from skygauge.sources.topics import read_recorded_topic
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "~"
@@ -15,7 +16,7 @@ _STRING_MARK = "~"
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message against the fixed schema. Bad messages give nulls, never errors."""
-    decoded = decode(read_table(spark, data_dir, "weather_messages"))
+    decoded = decode(read_recorded_topic(spark, data_dir))
     utc_time = wall_clock(F.col("event_time"), "UTC").alias("event_time")
     return decoded.select(*TOPIC_POSITION, *OBSERVATION_COLUMNS, utc_time)
 
@@ -51,8 +52,8 @@ def field_census(records: DataFrame) -> DataFrame:
     marked = F.regexp_replace(utf8_text(F.col("msg_value")), _JSON_STRING, f'"{_STRING_MARK}$1')
     name = F.substr("key", F.lit(len(_STRING_MARK) + 1))
     return (
-        records.select("appended_at", once(whole_json(marked, "map<string, string>")).alias("all"))
-        .select("appended_at", F.inline(_last_of_each_name(F.col("all"))))
+        with_json(records, "fields", marked, "map<string, string>")
+        .select("appended_at", F.inline(_last_of_each_name(F.col("fields"))))
         .groupBy(name.alias("field_name"), _value_kind(F.col("value")).alias("value_kind"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -66,4 +67,4 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and kinds of value really sent, which the fixed schema would hide."""
-    return field_census(read_table(spark, data_dir, "weather_messages"))
+    return field_census(read_recorded_topic(spark, data_dir))

@@ -11,7 +11,7 @@ from skygauge.operators.messages import timed_messages
 from skygauge.operators.sequences import earlier_maximum
 from skygauge.operators.windows import Windowing
 from skygauge.schemas import PLACE, TOPIC_POSITION
-from skygauge.sources.tables import read_table
+from skygauge.sources.topics import read_recorded_topic
 from skygauge.workspace import stage
 
 CANDIDATE_DELAYS_S = (0, 15, 30, 60, 120, 300, 600, 1800)
@@ -80,9 +80,9 @@ def losses_by_delay(
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that the watermark drops from ten-minute deliveries, for backfilling."""
-    return dropped_as_late(read_table(spark, data_dir, "weather_messages"))
+    return dropped_as_late(read_recorded_topic(spark, data_dir))
 
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages and windows that each candidate watermark delay would have lost."""
-    return losses_by_delay(read_table(spark, data_dir, "weather_messages"))
+    return losses_by_delay(read_recorded_topic(spark, data_dir))

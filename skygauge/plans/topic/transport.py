@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import MINUTE, clock_floor, clock_seconds
+from skygauge.functions.times import MINUTE, clock_floor, clock_millis
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.ranks import nearest_rank, values_at_ranks
 from skygauge.operators.sequences import with_neighbours
 from skygauge.schemas import TOPIC_POSITION
 from skygauge.sources.tables import read_table
+from skygauge.sources.topics import read_recorded_topic
 from skygauge.workspace import stage
 
 PERCENTILES = (50, 95, 99)
@@ -35,7 +36,7 @@ def offset_gaps(records: DataFrame, block_size: int = 4096) -> DataFrame:
 
 def lag_by_minute(records: DataFrame) -> DataFrame:
     """Per minute of arrival, exact percentiles of the time from a message's stamp to the topic."""
-    arrived_ms = F.round(clock_seconds(F.col("appended_at")) * 1000).cast("bigint")
+    arrived_ms = clock_millis(F.col("appended_at"))
     stamped_ms = F.floor(F.col("epoch_s") * 1000 + 0.5)
     minute = clock_floor(F.col("appended_at"), MINUTE).alias("minute_start")
     counts = timed_messages(records).groupBy(minute, (arrived_ms - stamped_ms).alias("lag_ms"))
@@ -62,4 +63,4 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, minute by minute, how long messages take from their stamp to the topic."""
-    return lag_by_minute(read_table(spark, data_dir, "weather_messages"))
+    return lag_by_minute(read_recorded_topic(spark, data_dir))

@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import utc_now, wall_clock
-from skygauge.schemas import TOPIC_RECORD
+from skygauge.schemas import TOPIC_POSITION, TOPIC_RECORD
 from skygauge.sources.files import SharedPath
-from skygauge.sources.tables import table_path
+from skygauge.sources.tables import read_table, table_path
 
 DEFAULT_TOPIC = "weather_data"
 
@@ -36,6 +36,10 @@ KAFKA_TASK_MESSAGES = 1_000_000
 
 _SEGMENT_RECORD = f"{TOPIC_RECORD}, segment bigint"
 _SEGMENT_OFFSETS = 2**33
+_MARKER = "_last-segment-"
+
+_RECORDING = "weather_messages"
+_SPREAD_BELOW_BYTES = 256 * 2**20
 
 
 class Topic(Protocol):
@@ -118,8 +122,7 @@ class FolderTopic:
         return SharedPath(spark, f"{self.path}/_drafts/{uuid4().hex}")
 
     def publish(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        number = self._next_segment(spark)
+        number = self._claim_segment(messages.sparkSession)
         row_in_task = F.monotonically_increasing_id() % _SEGMENT_OFFSETS
         records = messages.select(
             (row_in_task + number * _SEGMENT_OFFSETS).alias("msg_offset"),
@@ -133,7 +136,7 @@ class FolderTopic:
 
     def restore(self, records: DataFrame) -> None:
         """Append records of another topic as one segment, keeping their positions and times."""
-        self._add_segment(records, self._next_segment(records.sparkSession))
+        self._add_segment(records, self._claim_segment(records.sparkSession))
 
     def read(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
@@ -148,7 +151,18 @@ class FolderTopic:
         return wanted.drop("segment")
 
     def _next_segment(self, spark: SparkSession) -> int:
-        return max(self.segments(spark), default=-1) + 1
+        used = [*self.segments(spark), *map(int, SharedPath(spark, self.path).suffixes(_MARKER))]
+        return max(used, default=-1) + 1
+
+    def _claim_segment(self, spark: SparkSession) -> int:
+        """A new number. A marker that outlives the segments keeps it from being used again."""
+        root, number = SharedPath(spark, self.path), self._next_segment(spark)
+        marker = root / f"{_MARKER}{number}"
+        if earlier := root.suffixes(_MARKER):
+            (root / f"{_MARKER}{earlier[0]}").move_to(marker)
+        else:
+            marker.make_folder()
+        return number
 
     def _add_segment(self, records: DataFrame, number: int) -> None:
         spark = records.sparkSession
@@ -165,8 +179,26 @@ class FolderTopic:
         return int(text) if text else None
 
 
+def _spread(records: DataFrame, path: str) -> DataFrame:
+    """Hand a small table to all cores. Parsing JSON costs far more than moving it.
+
+    Spark reads each Parquet row group in one task, so a table of one or two would leave most cores
+    idle. A larger table is parsed where it is read, without a shuffle.
+    """
+    spark = records.sparkSession
+    if SharedPath(spark, path).size() >= _SPREAD_BELOW_BYTES:
+        return records
+    return records.repartition(spark.sparkContext.defaultParallelism, *TOPIC_POSITION)
+
+
+def read_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's ``weather_messages`` table, ready to be decoded."""
+    return _spread(read_table(spark, data_dir, _RECORDING), table_path(data_dir, _RECORDING))
+
+
 def stream_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``weather_messages`` table as a stream from its beginning."""
-    folder, _, name = table_path(data_dir, "weather_messages").rpartition("/")
+    path = table_path(data_dir, _RECORDING)
+    folder, _, name = path.rpartition("/")
     # A file stream needs a folder or a pattern, and the table may be a single file.
-    return spark.readStream.schema(TOPIC_RECORD).parquet(f"{folder}/{{{name}}}")
+    return _spread(spark.readStream.schema(TOPIC_RECORD).parquet(f"{folder}/{{{name}}}"), path)

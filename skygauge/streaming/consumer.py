@@ -12,8 +12,14 @@ from skygauge.operators.messages import timed_messages
 from skygauge.operators.windows import Windowing, average_windows, latest_revisions
 from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
 from skygauge.sources.snapshots import SnapshotTable
-from skygauge.sources.tables import Appendable, ParquetTable, Partitioning, Upsertable, read_table
-from skygauge.sources.topics import FolderTopic, Start, Topic, stream_recorded_topic
+from skygauge.sources.tables import Appendable, ParquetTable, Partitioning, Upsertable
+from skygauge.sources.topics import (
+    FolderTopic,
+    Start,
+    Topic,
+    read_recorded_topic,
+    stream_recorded_topic,
+)
 from skygauge.streaming.replay import DELIVERY_S, replay
 from skygauge.streaming.runtime import (
     BACKLOG,
@@ -120,7 +126,7 @@ def window_revisions_stream(
     """Replay the topic to the consumer in deliveries, and return every revision it appends."""
     out_dir = out_dir or new_folder(spark, "consumer")
     table = revision_table(spark, f"{out_dir}/weather_stats")
-    records = read_table(spark, data_dir, "weather_messages")
+    records = read_recorded_topic(spark, data_dir)
     replay(records, partial(start_consumer, sink=append_to(table)), out_dir, delivery_s)
     delivery_start = clock_floor(F.col("last_appended_at"), delivery_s)
     return table.read().select(delivery_start.alias("delivery_start"), *STATS_COLUMNS)
@@ -136,7 +142,7 @@ def window_averages_restart(
     """
     out_dir = new_folder(spark, "consumer")
     topic = FolderTopic(f"{out_dir}/topic")
-    records = read_table(spark, data_dir, "weather_messages")
+    records = read_recorded_topic(spark, data_dir)
     is_early = F.col("appended_at") < clock_literal(stop_at)
     for backlog in (records.where(is_early), records.where(~is_early)):
         topic.restore(backlog)
@@ -153,6 +159,6 @@ def closed_windows_stream(
     """
     out_dir = out_dir or new_folder(spark, "closed-windows")
     path = f"{out_dir}/closed_windows"
-    records = read_table(spark, data_dir, "weather_messages")
+    records = read_recorded_topic(spark, data_dir)
     replay(records, partial(start_closed_windows, path=path), out_dir, delivery_s)
     return spark.read.schema(WINDOW_STATS).parquet(path)

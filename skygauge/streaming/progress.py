@@ -16,7 +16,8 @@ from skygauge.functions.times import clock_floor, local_time
 from skygauge.operators.messages import decode
 from skygauge.operators.windows import Windowing
 from skygauge.schemas import WINDOW_KEY
-from skygauge.sources.tables import ParquetTable, Partitioning, read_table
+from skygauge.sources.tables import ParquetTable, Partitioning
+from skygauge.sources.topics import read_recorded_topic
 from skygauge.streaming.consumer import append_to, revision_table, start_consumer
 from skygauge.streaming.replay import DELIVERY_S, replay
 from skygauge.workspace import new_folder
@@ -72,6 +73,6 @@ def delivery_progress(
         start = clock_floor(F.col("first_appended_at"), delivery_s)
         log.append(delivery_counts(delivery, consumer, revisions).withColumn("delivery_start", start))
 
-    records = read_table(spark, data_dir, "weather_messages")
+    records = read_recorded_topic(spark, data_dir)
     replay(records, partial(start_consumer, sink=append_to(revisions)), out_dir, delivery_s, record)
     return log.read()

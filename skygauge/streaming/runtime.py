@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skygauge.session import session_settings
 from skygauge.workspace import cached
 
 Sink = Callable[[DataFrame, int], None]
@@ -43,18 +44,9 @@ def _stream_settings(spark: SparkSession, idle_batches: bool) -> Iterator[None]:
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in (*preferred, *required)}
-        changes = {key: value for key, value in preferred.items() if before[key] is None} | required
-        try:
-            for key, value in changes.items():
-                spark.conf.set(key, value)
+        unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
+        with session_settings(spark, unset | required):
             yield
-        finally:
-            for key in changes:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
