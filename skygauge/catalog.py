@@ -21,7 +21,7 @@ from skygauge.plans.models.daily_cycle import daily_cycle_fit
 from skygauge.plans.models.forecast import next_hour_forecast
 from skygauge.plans.models.humidity import impute_humidity
 from skygauge.plans.models.zones import climate_zones
-from skygauge.plans.producer.outages import feed_outages
+from skygauge.plans.producer.health import feed_cadence, feed_outages, provider_error_kinds
 from skygauge.plans.producer.publishing import (
     poll_outcomes,
     publish_observations,
@@ -35,10 +35,14 @@ from skygauge.plans.spatial.interpolation import estimate_unobserved_locations
 from skygauge.plans.spatial.regions import heat_regions, location_clusters
 from skygauge.plans.stats.backfill import merge_backfill_into_stats, window_averages_backfill
 from skygauge.plans.stats.export import stats_to_database
-from skygauge.plans.stats.reconciliation import reconcile_stats
+from skygauge.plans.stats.reconciliation import reconcile_stats, stored_batch_audit
 from skygauge.plans.stats.retention import compact_stats, downsample_old_stats
 from skygauge.plans.topic.decoding import decode_messages, message_schema_drift
-from skygauge.plans.topic.lateness import late_messages, watermark_delay_losses
+from skygauge.plans.topic.lateness import (
+    late_messages,
+    late_window_corrections,
+    watermark_delay_losses,
+)
 from skygauge.plans.topic.republishing import republish_archive
 from skygauge.plans.topic.transport import ingest_lag_profile, topic_offset_gaps
 from skygauge.streaming.alerts import (
@@ -72,6 +76,8 @@ JOBS = (
     poll_outcomes,
     rejected_readings,
     feed_outages,
+    feed_cadence,
+    provider_error_kinds,
     window_averages_stream,
     window_revisions_stream,
     window_averages_restart,
@@ -91,6 +97,7 @@ JOBS = (
     dominant_places_stream,
     decode_messages,
     late_messages,
+    late_window_corrections,
     republish_archive,
     topic_offset_gaps,
     ingest_lag_profile,
@@ -105,6 +112,7 @@ JOBS = (
     compact_stats,
     merge_backfill_into_stats,
     reconcile_stats,
+    stored_batch_audit,
     downsample_old_stats,
     latest_conditions_map,
     chart_series,

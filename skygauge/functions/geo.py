@@ -41,6 +41,11 @@ def box_distance_m(point: Column, low: Column, high: Column) -> Column:
     return _arc_m([F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0.0)) for a in AXES])
 
 
+def box_reach_m(point: Column, low: Column, high: Column) -> Column:
+    """An upper bound on the distance from ``point`` to any position between two corners."""
+    return _arc_m([F.greatest(high[a] - point[a], point[a] - low[a]) for a in AXES])
+
+
 def whole_metres(distance: Column) -> Column:
     """A distance rounded to metres, and at least 1 so that it can be divided by."""
     return F.greatest(F.floor(distance + 0.5), F.lit(1))

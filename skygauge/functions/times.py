@@ -5,12 +5,14 @@ in UTC or in a local zone. Spark's own casts between the two use the session's z
 avoided throughout.
 """
 
+import os
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOCAL_ZONE = "Asia/Ho_Chi_Minh"
+# The zone of all stored local times and dates. Jobs that share tables must agree on it.
+LOCAL_ZONE = os.environ.get("SKYGAUGE_ZONE", "Asia/Ho_Chi_Minh")
 
 MINUTE = 60
 HOUR = 3_600

@@ -1,5 +1,6 @@
 """Asking the weather provider about many coordinates, from the executors."""
 
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,14 +25,20 @@ _ARROW_ANSWER = pa.schema(
 
 @dataclass(frozen=True)
 class RequestLimits:
-    """What the provider allows: coordinates in one request, and requests under way at a time."""
+    """What the provider allows: coordinates in one request, and requests under way at a time.
+
+    One failed request loses a whole poll, so a list of many requests should allow several
+    ``attempts`` at each.
+    """
 
     size: int = 200
     concurrency: int = 8
+    attempts: int = 1
+    retry_after_s: float = 1.0
 
     def __post_init__(self) -> None:
-        if min(self.size, self.concurrency) < 1:
-            raise ValueError("request size and concurrency must be at least 1")
+        if min(self.size, self.concurrency, self.attempts) < 1:
+            raise ValueError("request size, concurrency and attempts must be at least 1")
 
 
 def _reading(answer: Sequence[float | None] | None) -> dict[str, object]:
@@ -42,16 +49,23 @@ def _reading(answer: Sequence[float | None] | None) -> dict[str, object]:
         return {"error_text": f"unreadable answer: {answer!r}"}
 
 
-def _ask(provider: Provider, request: Request) -> pa.RecordBatch:
+def _readings(provider: Provider, request: Request, limits: RequestLimits) -> list[dict]:
+    """One reading per coordinate. Whatever a provider raises becomes data, not a failed task."""
     n_asked = len(request.lats)
-    try:
-        answers = provider(request)
-        if len(answers) != n_asked:
-            raise ValueError(f"{len(answers)} answers for {n_asked} coordinates")
-        readings = [{**_reading(answer), "is_answered": True} for answer in answers]
-    except Exception as error:
-        readings = [{"error_text": repr(error), "is_answered": False}] * n_asked
-    located = zip(request.lats, request.lngs, readings)
+    for attempt in range(limits.attempts):
+        time.sleep(attempt * limits.retry_after_s)
+        try:
+            answers = provider(request)
+            if len(answers) == n_asked:
+                return [{**_reading(answer), "is_answered": True} for answer in answers]
+            failure = f"{len(answers)} answers for {n_asked} coordinates"
+        except Exception as error:
+            failure = repr(error)
+    return [{"error_text": failure, "is_answered": False}] * n_asked
+
+
+def _ask(provider: Provider, request: Request, limits: RequestLimits) -> pa.RecordBatch:
+    located = zip(request.lats, request.lngs, _readings(provider, request, limits))
     rows = [{"lat": lat, "lng": lng, **reading} for lat, lng, reading in located]
     return pa.RecordBatch.from_pylist(rows, schema=_ARROW_ANSWER)
 
@@ -74,7 +88,7 @@ def look_up(
         for batch in batches:
             for offset in range(0, batch.num_rows, limits.size):
                 chunk = batch.slice(offset, limits.size).to_pydict()
-                yield _ask(provider, Request(poll_id, chunk["lat"], chunk["lng"]))
+                yield _ask(provider, Request(poll_id, chunk["lat"], chunk["lng"]), limits)
 
     coordinates = locations.select(*COORDINATE).distinct().repartition(limits.concurrency)
     return store(coordinates.mapInArrow(ask_in_turn, _ANSWER), path)

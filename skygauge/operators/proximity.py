@@ -1,39 +1,77 @@
-"""Exact nearest-neighbour search that stays cheap where points crowd together."""
+"""Exact neighbour searches that stay cheap where points crowd together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from skygauge.functions.geo import (
     AXES,
     box_distance_m,
+    box_reach_m,
     cube,
+    cube_within,
     cubes_around,
     distance_m,
     whole_metres,
 )
 from skygauge.workspace import stage
 
+Filter = Callable[[DataFrame], DataFrame]
+
 LEAF_SIZE = 64
 
 _SPLIT = 4
 _SEARCH = ("origin_id", "group")
+_GROUP_CUBE = ["group", "cube"]
 
 
-def _summarise(placed: DataFrame) -> DataFrame:
-    """Per cube and group: how many targets there are, the box around them, and the first one."""
+def _per_axis(aggregate: Callable[[Column], Column], position: str) -> Column:
+    """The position that results from aggregating each axis on its own."""
+    return F.struct(*[aggregate(F.col(position)[axis]).alias(axis) for axis in AXES])
+
+
+def with_cube(points: DataFrame, radius_m: float) -> DataFrame:
+    """Add ``x``, ``y`` and ``z``: the grid cube of each ``spot``, at most ``radius_m`` across."""
+    own = cube_within(F.col("spot"), radius_m)
+    return points.withColumns({axis: own[axis] for axis in AXES})
+
 
-    def corner(extreme: Callable[[Column], Column]) -> Column:
-        return F.struct(*[extreme(F.col("target")[axis]).alias(axis) for axis in AXES])
+def cubes_in_reach(points: DataFrame, radius_m: float) -> DataFrame:
+    """Each row once for every cube of ``with_cube`` that may hold a point within ``radius_m``.
+
+    ``is_inside`` says that all the cube's points are that close. Only a few dozen cubes fit into
+    the radius, so the result grows with the points and not with their pairs.
+    """
+    spot, low, high = F.col("spot"), F.col("low"), F.col("high")
+    # A box is no wider than the radius, so the corner of one in reach is at most two radii away.
+    reach_m = 2 * radius_m
+    boxes = (
+        with_cube(points, radius_m)
+        .groupBy(*AXES)
+        .agg(_per_axis(F.min, "spot").alias("low"), _per_axis(F.max, "spot").alias("high"))
+        .withColumn("area", cube(low, 2 * reach_m))
+    )
+    is_inside = box_reach_m(spot, low, high) <= radius_m
+    return (
+        points.withColumn("area", F.explode(cubes_around(spot, 2 * reach_m, reach_m)))
+        .join(boxes, "area")
+        .where(box_distance_m(spot, low, high) <= radius_m)
+        .select(*points.columns, *AXES, is_inside.alias("is_inside"))
+    )
 
+
+def _summarise(placed: DataFrame) -> DataFrame:
+    """Per cube and group: how many targets there are, the box around them, and the first one."""
     return placed.groupBy("group", "parent", "cube").agg(
         F.count("*").alias("n_targets"),
-        corner(F.min).alias("low"),
-        corner(F.max).alias("high"),
+        _per_axis(F.min, "target").alias("low"),
+        _per_axis(F.max, "target").alias("high"),
         F.min("target_id").alias("first_id"),
-        corner(lambda axis: F.min_by(axis, "target_id")).alias("first"),
+        _per_axis(lambda axis: F.min_by(axis, "target_id"), "target").alias("first"),
     )
 
 
@@ -54,12 +92,49 @@ def _promising(reached: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _candidates(
+    origins: DataFrame, targets: DataFrame, k: int, radius_m: int, wanted: Filter, leaf_size: int
+) -> Iterator[DataFrame]:
+    """Level by level, each origin beside the targets of the small cubes that may hold a winner."""
+    side_m = 2.0 * (radius_m + 2)
+    origin, target = F.col("origin"), F.col("target")
+    searches = origins.withColumn("parent", F.explode(cubes_around(origin, side_m, radius_m + 1)))
+    at_least_m = whole_metres(box_distance_m(origin, F.col("low"), F.col("high")))
+    is_small = F.col("n_targets") <= leaf_size
+
+    for level in count():
+        grid = {"parent": cube(target, side_m), "cube": cube(target, side_m / _SPLIT)}
+        placed = targets.withColumns(grid)
+        # At the top level a search has no group yet: it takes on those of the cubes it meets.
+        reached = (
+            searches.join(_summarise(placed), ["parent", "group"] if level else ["parent"])
+            .withColumn("at_least_m", at_least_m)
+            .where(F.col("at_least_m") <= radius_m)
+        )
+        promising = stage(_promising(reached if level else wanted(reached), k), "cubes")
+        yield promising.where(is_small).join(placed, _GROUP_CUBE)
+
+        crowded = promising.where(~is_small)
+        if crowded.isEmpty():
+            return
+        searches = crowded.select(*_SEARCH, "origin", F.col("cube").alias("parent"))
+        in_crowd = placed.join(crowded.select(_GROUP_CUBE).distinct(), _GROUP_CUBE, "semi")
+        targets = stage(in_crowd.drop(*grid), "targets")
+        side_m /= _SPLIT
+
+
+def _first(rows: DataFrame, k: int, window: WindowSpec) -> DataFrame:
+    """The first ``k`` rows of each window. Spark cuts each task's rows down before the shuffle."""
+    ranked = rows.withColumn("_rank", F.row_number().over(window))
+    return ranked.where(F.col("_rank") <= k).drop("_rank")
+
+
 def nearest_by_group(
     origins: DataFrame,
     targets: DataFrame,
     k: int,
     radius_m: int,
-    wanted: Callable[[DataFrame], DataFrame] = lambda searches: searches,
+    wanted: Filter = lambda searches: searches,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """For each origin and each group of targets, the ``k`` nearest within ``radius_m``.
@@ -74,45 +149,13 @@ def nearest_by_group(
     small cubes are opened. A dense town therefore adds a few passes instead of all its pairs.
     """
     # Splitting never separates targets on one spot, and of those only the first k can win.
-    on_spot = F.row_number().over(Window.partitionBy("group", "target").orderBy("target_id"))
-    targets = stage(
-        targets.withColumn("_on_spot", on_spot).where(F.col("_on_spot") <= k).drop("_on_spot"),
-        "targets",
-    )
-    side_m = 2.0 * (radius_m + 2)
-    around = cubes_around(F.col("origin"), side_m, reach_m=radius_m + 1)
-    searches = origins.withColumn("parent", F.explode(around))
-    at_least_m = whole_metres(box_distance_m(F.col("origin"), F.col("low"), F.col("high")))
-
-    opened = []
-    while True:
-        target = F.col("target")
-        placed = targets.withColumns(
-            {"parent": cube(target, side_m), "cube": cube(target, side_m / _SPLIT)}
-        )
-        reached = (
-            searches.join(_summarise(placed), ["parent", "group"] if opened else ["parent"])
-            .withColumn("at_least_m", at_least_m)
-            .where(F.col("at_least_m") <= radius_m)
-        )
-        promising = stage(_promising(reached if opened else wanted(reached), k), "cubes")
-        is_small = F.col("n_targets") <= leaf_size
-        opened.append(promising.where(is_small).join(placed, ["group", "cube"]))
-        crowded = promising.where(~is_small)
-        if crowded.isEmpty():
-            break
-        searches = crowded.select(*_SEARCH, "origin", F.col("cube").alias("parent"))
-        in_crowd = placed.join(crowded.select("group", "cube").distinct(), ["group", "cube"], "semi")
-        targets = stage(in_crowd.drop("parent", "cube"), "targets")
-        side_m /= _SPLIT
-
+    on_one_spot = Window.partitionBy("group", "target").orderBy("target_id")
+    targets = stage(_first(targets, k, on_one_spot), "targets")
+    levels = _candidates(origins, targets, k, radius_m, wanted, leaf_size)
     distance = whole_metres(distance_m(F.col("origin"), F.col("target")))
-    rank = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy("distance_m", "target_id"))
-    return (
-        reduce(DataFrame.unionByName, opened)
+    in_radius = (
+        reduce(DataFrame.unionByName, levels)
         .select("origin_id", *targets.drop("target").columns, distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= k)
-        .drop("_rank")
     )
+    return _first(in_radius, k, Window.partitionBy(*_SEARCH).orderBy("distance_m", "target_id"))

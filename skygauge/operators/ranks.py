@@ -16,6 +16,16 @@ def nearest_rank(percent: int) -> Rank:
     return lambda n: F.call_function("div", n * percent + 99, F.lit(100))
 
 
+def lower_middle(n: Column) -> Column:
+    """The position of the median, or of the first of two middle values."""
+    return nearest_rank(50)(n)
+
+
+def upper_middle(n: Column) -> Column:
+    """The position of the median, or of the second of two middle values."""
+    return n + 1 - lower_middle(n)
+
+
 def values_at_ranks(
     counts: DataFrame, keys: Sequence[str], value: str, band: Column, ranks: Mapping[str, Rank]
 ) -> DataFrame:
@@ -56,6 +66,6 @@ def values_at_ranks(
 
 def medians(counts: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     """One row per group: its size ``n`` and its ``median``, the mean of the middle values."""
-    middles = {"lower": nearest_rank(50), "upper": lambda n: n + 1 - nearest_rank(50)(n)}
+    middles = {"lower": lower_middle, "upper": upper_middle}
     found = values_at_ranks(counts, keys, value, band, middles)
     return found.select(*keys, "n", ((F.col("lower") + F.col("upper")) / 2).alias("median"))

@@ -49,17 +49,23 @@ def reading_fault(is_listed: Column) -> Column:
     )
 
 
+def place_readings(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add to every reading the names of its location, and its own ``fault``, if any."""
+    names = with_province(locations).select("location_id", *PLACE, F.lit(True).alias("is_listed"))
+    fault = reading_fault(F.col("is_listed").isNotNull()).alias("fault")
+    named = join_on(readings, names, ["location_id"], "left")
+    return named.select(*readings.columns, *PLACE, fault)
+
+
 def screen_readings(readings: DataFrame, judged: DataFrame, locations: DataFrame) -> DataFrame:
     """Every reading with its place, its ``polled_at`` and the ``reason`` to reject it, if any."""
-    names = with_province(locations).select("location_id", *PLACE, F.lit(True).alias("is_listed"))
-    verdicts = judged.select("poll_id", "polled_at", "status")
     reason = (
         F.when(F.col("status").isNull(), "unknown_poll")
         .when(F.col("status") != "complete", "incomplete_poll")
-        .otherwise(reading_fault(F.col("is_listed").isNotNull()))
+        .otherwise(F.col("fault"))
     )
-    timed = join_on(readings, verdicts, ["poll_id"], "left")
-    return join_on(timed, names, ["location_id"], "left").select(
+    timed = join_on(readings, judged.select("poll_id", "polled_at", "status"), ["poll_id"], "left")
+    return place_readings(timed, locations).select(
         "poll_id", "location_id", *PLACE, *MEASURES, "polled_at", reason.alias("reason")
     )
 

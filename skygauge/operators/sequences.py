@@ -3,15 +3,17 @@
 A window function over a key sorts all rows of that key in a single task. The operators here cut
 each series into *blocks*, do the work block by block, and then settle what crosses a border from
 at most two rows per block. ``block`` is any expression that never decreases along the order, such
-as the minute of a timestamp.
+as the minute of a timestamp. It decides how the work is spread, and never changes the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+Step = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -21,29 +23,58 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _blocks_then_borders(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    step: Step,
+    is_settled: Column,
+    wanted: Column | None,
+) -> DataFrame:
+    """Apply ``step`` inside each block, and again to the rows of a series that it left unsettled.
+
+    Settled rows keep their block in the second pass, so they stay spread out. Those that are not
+    ``wanted`` are dropped before its shuffle.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    # Spark's sort tries the first column before whole rows, and a hash decides more than a name.
+    window = Window.partitionBy("_hash", *keys, "_block").orderBy(*order)
+
+    def one_pass(remaining: DataFrame, part: Column) -> DataFrame:
+        parted = remaining.withColumn("_block", part)
+        return step(parted.withColumn("_hash", F.xxhash64(*keys, "_block")), window)
+
+    in_blocks = one_pass(rows, block).where(~is_settled | wanted)
+    in_series = one_pass(in_blocks, F.when(is_settled, F.col("_block")))
+    return in_series.where(wanted).drop("_block", "_hash")
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the other columns of the adjacent rows of the same keys.
 
     They are null at the ends of a series. ``order`` must tell the rows of a series apart.
+    ``wanted`` filters the result, at less cost than a filter afterwards.
     """
     row = F.struct(*[name for name in rows.columns if name not in keys])
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    in_series = Window.partitionBy(*keys).orderBy(*order)
-    linked = (
-        rows.withColumn("_block", block)
-        .withColumns({"previous": F.lag(row).over(in_block), "next": F.lead(row).over(in_block)})
-        .drop("_block")
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    borders = linked.where(~is_inner).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(in_series)),
-            "next": F.coalesce("next", F.lead(row).over(in_series)),
-        }
-    )
-    return linked.where(is_inner).unionByName(borders)
+
+    def link(linked: DataFrame, window: WindowSpec) -> DataFrame:
+        return linked.withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(row).over(window)),
+                "next": F.coalesce("next", F.lead(row).over(window)),
+            }
+        )
+
+    unlinked = rows.withColumns({"previous": F.lit(None), "next": F.lit(None)})
+    has_both = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    return _blocks_then_borders(unlinked, keys, order, block, link, has_both, wanted)
 
 
 def runs(
@@ -53,62 +84,45 @@ def runs(
     block: Column,
     value: str,
     totals: Sequence[str] = (),
+    wanted: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows with an equal ``value``.
 
     ``first`` and ``last`` hold the ``order`` columns of the run's ends, and ``following`` those of
     the row after it, if any. ``n_rows`` counts the run, and the ``totals`` columns are summed.
+    ``wanted`` filters the result, at less cost than a filter afterwards.
     """
-    spot = F.struct(*order)
     sums = ("n_rows", *totals)
-    result = (*keys, value, "first", "last", "following", *sums)
-
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    opens_block = F.row_number().over(in_block) == 1
-    opens_piece = opens_block | ~F.lag(value).over(in_block).eqNullSafe(F.col(value))
-    marked = rows.select("*", block.alias("_block"), F.lit(1).alias("n_rows")).withColumns(
-        {
-            "first": F.when(opens_piece, spot),
-            "following": F.lead(spot).over(in_block),
-            "_goes_on": F.lead(value).over(in_block).eqNullSafe(F.col(value)),
-            **{name: F.sum(name).over(_so_far(in_block)) for name in sums},
+
+    def fuse(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+        """Let the last of each stretch of touching, equal pieces speak for all of them."""
+        touches_next = F.col("following").isNull() & F.col("_next_first").isNotNull()
+        start_after_previous = F.lag("_next_first").over(window)
+        looking_ahead = {
+            "_next_first": F.lead("first").over(window),
+            "_next_value": F.lead(value).over(window),
+            "_very_first": F.first("first").over(_so_far(window)),
+            **{name: F.sum(name).over(_so_far(window)) for name in sums},
         }
-    )
-    # A piece is the part of a run inside one block. Its last row speaks for it, and the running
-    # sums of consecutive last rows differ by the sums of the piece.
-    pieces = (
-        marked.withColumn("first", F.last("first", ignorenulls=True).over(_so_far(in_block)))
-        .where(F.col("following").isNull() | ~F.col("_goes_on"))
-        .withColumns(
-            {
-                "last": spot,
-                "_opens_block": opens_block,
-                **{name: F.col(name) - F.lag(name, 1, 0).over(in_block) for name in sums},
-            }
+        looking_back = {
+            "first": F.coalesce(start_after_previous, "_very_first"),
+            "following": F.coalesce("following", "_next_first"),
+            "_has_previous": start_after_previous.isNotNull(),
+            **{name: F.col(name) - F.lag(name, 1, 0).over(window) for name in sums},
+        }
+        return (
+            pieces.withColumns(looking_ahead)
+            .where(~(touches_next & F.col("_next_value").eqNullSafe(F.col(value))))
+            .withColumns(looking_back)
+            .withColumn("last", F.struct(*order))
         )
-    )
 
-    is_inner = ~F.col("_opens_block") & F.col("following").isNotNull()
-    in_series = Window.partitionBy(*keys).orderBy(*order)
-    goes_on = F.col("_opens_block") & F.lag(value).over(in_series).eqNullSafe(F.col(value))
-    joined = (
-        pieces.where(~is_inner)
-        .withColumns(
-            {
-                "following": F.coalesce("following", F.lead("first").over(in_series)),
-                "_opens_run": (~goes_on).cast("int"),
-            }
-        )
-        .withColumn("_run", F.sum("_opens_run").over(_so_far(in_series)))
-        .groupBy(*keys, "_run", value)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("following", "last").alias("following"),
-            *[F.sum(name).alias(name) for name in sums],
-        )
+    singles = {"first": F.struct(*order), "following": F.lit(None), "n_rows": F.lit(1)}
+    is_enclosed = F.col("_has_previous") & F.col("following").isNotNull()
+    fused = _blocks_then_borders(
+        rows.withColumns(singles), keys, order, block, fuse, is_enclosed, wanted
     )
-    return pieces.where(is_inner).select(*result).unionByName(joined.select(*result))
+    return fused.select(*keys, value, "first", "last", "following", *sums)
 
 
 def earlier_maximum(ticks: DataFrame, tick: str, value: str, block_size: int = 86_400) -> DataFrame:

@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.operators.messages import decode, encode
-from skygauge.operators.readings import accepted_observations, judge_polls, screen_readings
+from skygauge.operators.readings import (
+    accepted_observations,
+    judge_polls,
+    place_readings,
+    screen_readings,
+)
 from skygauge.schemas import MEASURES, PLACE
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_tables, spread_if_small
 from skygauge.sources.topics import FolderTopic, Topic
-from skygauge.workspace import new_folder, scratch_folder, stage, store
+from skygauge.workspace import new_folder, scratch_folder, store
 
 
 def read_judged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls of a data folder with their status."""
-    names = ("polls", "readings", "feed_locations")
-    return judge_polls(*[read_table(spark, data_dir, name) for name in names])
+    return judge_polls(*read_tables(spark, data_dir, "polls", "readings", "feed_locations"))
 
 
 def _screened(spark: SparkSession, data_dir: str, judged: DataFrame) -> DataFrame:
-    readings = read_table(spark, data_dir, "readings")
-    return screen_readings(readings, judged, read_table(spark, data_dir, "locations"))
+    readings, locations = read_tables(spark, data_dir, "readings", "locations")
+    return screen_readings(readings, judged, locations)
 
 
 def rejects(screened: DataFrame) -> DataFrame:
@@ -30,17 +34,11 @@ def rejects(screened: DataFrame) -> DataFrame:
 
 def account_for_polls(judged: DataFrame, rejected: DataFrame) -> DataFrame:
     """Split the answers of each complete poll into rejected and sent. Other polls have neither."""
-    counts = (
-        rejected.where(~F.col("reason").isin("unknown_poll", "incomplete_poll"))
-        .groupBy("poll_id")
-        .agg(F.count("*").alias("n_rejected"))
-    )
-    n_sent = F.when(F.col("status") == "complete", F.col("n_received") - F.col("n_rejected"))
-    return (
-        judged.drop("polled_at")
-        .join(counts, "poll_id", "left")
-        .fillna(0, ["n_rejected"])
-        .withColumn("n_sent", n_sent.otherwise(0))
+    is_complete, n_rejected = F.col("status") == "complete", F.zeroifnull("count")
+    return judged.join(rejected.groupBy("poll_id").count(), "poll_id", "left").select(
+        *judged.drop("polled_at").columns,
+        F.when(is_complete, n_rejected).otherwise(0).alias("n_rejected"),
+        F.when(is_complete, F.col("n_received") - n_rejected).otherwise(0).alias("n_sent"),
     )
 
 
@@ -54,7 +52,8 @@ def publish_recorded_polls(spark: SparkSession, data_dir: str, topic: Topic, out
         judged = store(read_judged_polls(spark, data_dir), f"{scratch}/polls")
         screened = store(_screened(spark, data_dir, judged), f"{scratch}/readings")
         rejected = store(rejects(screened), f"{out_dir}/rejected_readings")
-        topic.publish(encode(accepted_observations(screened)))
+        outgoing = spread_if_small(screened, f"{scratch}/readings", ["poll_id", "location_id"])
+        topic.publish(encode(accepted_observations(outgoing)))
         store(account_for_polls(judged, rejected), f"{out_dir}/poll_outcomes")
 
 
@@ -83,5 +82,5 @@ def rejected_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each poll: its status and the answers expected, received, rejected and sent."""
-    judged = stage(read_judged_polls(spark, data_dir), "polls")
-    return account_for_polls(judged, rejects(_screened(spark, data_dir, judged)))
+    placed = place_readings(*read_tables(spark, data_dir, "readings", "locations"))
+    return account_for_polls(read_judged_polls(spark, data_dir), placed.dropna(subset="fault"))

@@ -24,34 +24,31 @@ def _block() -> Column:
 def frozen_runs(observations: DataFrame, min_points: int, min_span_s: int) -> DataFrame:
     """Runs of one exact temperature with at least ``min_points`` points over ``min_span_s``."""
     first, last = F.col("first.epoch_s"), F.col("last.epoch_s")
-    return (
-        runs(_points(observations), PLACE, _ORDER, _block(), "temperature")
-        .where((F.col("n_rows") >= min_points) & (last - first >= min_span_s))
-        .select(
-            *PLACE,
-            local_time(first).alias("started_at"),
-            local_time(last).alias("ended_at"),
-            "temperature",
-            F.col("n_rows").alias("n_points"),
-        )
+    is_frozen = (F.col("n_rows") >= min_points) & (last - first >= min_span_s)
+    frozen = runs(_points(observations), PLACE, _ORDER, _block(), "temperature", wanted=is_frozen)
+    return frozen.select(
+        *PLACE,
+        local_time(first).alias("started_at"),
+        local_time(last).alias("ended_at"),
+        "temperature",
+        F.col("n_rows").alias("n_points"),
     )
 
 
 def spikes(observations: DataFrame, jump: float, within_s: int) -> DataFrame:
     """Points more than ``jump`` degrees above, or below, both neighbours ``within_s`` of them."""
     sides = (F.col("previous"), F.col("next"))
-    rises = [F.round(F.col("temperature") - side["temperature"], 6) for side in sides]
+    rises = [F.col("temperature") - side["temperature"] for side in sides]
     near = [F.abs(F.col("epoch_s") - side["epoch_s"]) <= within_s for side in sides]
-    return (
-        with_neighbours(_points(observations), PLACE, _ORDER, _block())
-        .where(near[0] & near[1] & ((F.least(*rises) > jump) | (F.greatest(*rises) < -jump)))
-        .select(
-            *PLACE,
-            local_time(F.col("epoch_s")).alias("event_time"),
-            "temperature",
-            F.col("previous.temperature").alias("previous_temp"),
-            F.col("next.temperature").alias("next_temp"),
-        )
+    height = F.greatest(F.least(*rises), -F.greatest(*rises))
+    # Rounding keeps a jump of exactly the limit from counting. It is slow, so it is tried last.
+    is_spike = near[0] & near[1] & (height > jump) & (F.round(height, 6) > jump)
+    return with_neighbours(_points(observations), PLACE, _ORDER, _block(), is_spike).select(
+        *PLACE,
+        local_time(F.col("epoch_s")).alias("event_time"),
+        "temperature",
+        F.col("previous.temperature").alias("previous_temp"),
+        F.col("next.temperature").alias("next_temp"),
     )
 
 

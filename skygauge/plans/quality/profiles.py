@@ -1,13 +1,15 @@
 """How complete and how clean the archive is."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import HUMIDITY, TEMPERATURE, WIND_SPEED, Range
-from skygauge.functions.times import HOUR, is_credible, local_date, local_period, local_time
+from skygauge.functions.times import HOUR, is_credible, local_date, local_time
+from skygauge.operators.joins import join_on
 from skygauge.operators.locations import with_province
-from skygauge.operators.observations import timed
-from skygauge.operators.sequences import with_neighbours
+from skygauge.operators.observations import distinct_hours_of_day, timed
 from skygauge.schemas import OBSERVATION_COLUMNS, PLACE
 from skygauge.sources.tables import read_table
 
@@ -43,27 +45,47 @@ def quality_profile(observations: DataFrame) -> DataFrame:
     )
 
 
-def coverage(locations: DataFrame, observations: DataFrame, silent_after_s: int) -> DataFrame:
-    """One row per place of the gazetteer or the archive, with how well it reports."""
-    stamps = timed(observations).select(*PLACE, F.floor("epoch_s").alias("second"))
-    seconds = stamps.groupBy(*PLACE, "second").agg(F.count("*").alias("n"))
-    second, before = F.col("second"), F.col("previous.second")
-    hour = local_period(second, HOUR)
-    opens_hour = ~hour.eqNullSafe(local_period(before, HOUR))
-    listed = with_province(locations).select(*PLACE, "location_id")
-    places = (
-        with_neighbours(seconds, PLACE, ["second"], hour)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(*PLACE)
+def _with_gaps(stretches: DataFrame, keys: Sequence[str], n_hours: Column) -> DataFrame:
+    """Join the stretches of time that share ``keys``, and note the longest gap in or between."""
+    since_previous = F.col("first_s") - F.lag("last_s").over(
+        Window.partitionBy(*keys).orderBy("first_s")
+    )
+    return (
+        stretches.withColumn("longest_gap_s", F.greatest("longest_gap_s", since_previous))
+        .groupBy(*keys)
         .agg(
-            F.count("location_id").alias("n_locations"),
-            F.zeroifnull(F.sum("n")).alias("n_obs"),
-            F.count_if(opens_hour).alias("n_hours"),
-            F.max(second).alias("last_s"),
-            F.max(second - before).alias("longest_gap_s"),
+            F.min("first_s").alias("first_s"),
+            F.max("last_s").alias("last_s"),
+            F.max("longest_gap_s").alias("longest_gap_s"),
+            F.sum("n_obs").alias("n_obs"),
+            n_hours.alias("n_hours"),
         )
     )
-    now = stamps.select(F.max("second")).scalar()
+
+
+def reporting_history(observations: DataFrame) -> DataFrame:
+    """Per place: its first and last second, its longest gap, and its rows and hours.
+
+    Distinct seconds are sorted a day at a time and then the days, so however many rows a place
+    has, no sort takes more than 86,400 of them.
+    """
+    second = F.floor("epoch_s")
+    seconds = (
+        timed(observations)
+        .groupBy(*PLACE, "local_date", "hour_of_day", second.alias("first_s"))
+        .agg(F.count("*").alias("n_obs"))
+        .withColumns({"last_s": F.col("first_s"), "longest_gap_s": F.lit(None).cast("bigint")})
+    )
+    days = _with_gaps(seconds, [*PLACE, "local_date"], distinct_hours_of_day(F.lit(True)))
+    return _with_gaps(days, PLACE, F.sum("n_hours"))
+
+
+def coverage(locations: DataFrame, observations: DataFrame, silent_after_s: int) -> DataFrame:
+    """One row per place of the gazetteer or the archive, with how well it reports."""
+    counts = ["n_locations", "n_obs", "n_hours"]
+    listed = with_province(locations).groupBy(*PLACE).agg(F.count("*").alias("n_locations"))
+    places = join_on(reporting_history(observations), listed, PLACE, "full").fillna(0, counts)
+    now = timed(observations).select(F.floor(F.max("epoch_s"))).scalar()
     status = (
         F.when(F.col("n_obs") == 0, "unobserved")
         .when(F.col("n_locations") == 0, "unlisted")
@@ -71,7 +93,6 @@ def coverage(locations: DataFrame, observations: DataFrame, silent_after_s: int)
         .otherwise("reporting")
     )
     last_seen = local_time(F.col("last_s")).alias("last_seen")
-    counts = ("n_locations", "n_obs", "n_hours")
     return places.select(*PLACE, status.alias("status"), *counts, last_seen, "longest_gap_s")
 
 

@@ -1,21 +1,24 @@
-"""Hours in which one place departs from its normal temperature and its neighbours do not."""
+"""Hours in which one place departs from its normal temperature and its neighbours do not.
 
-from collections.abc import Callable
+Pairing every site with every neighbour would cost the square of a town's size in each hour. So
+histograms of grid cubes first clear the ordinary sites, and only the few others meet neighbours.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.geo import cube, cube_within, cubes_around, distance_m, position
+from skygauge.functions.geo import AXES, distance_m, position
 from skygauge.functions.times import HOUR, period_start
-from skygauge.operators.joins import join_on
 from skygauge.operators.locations import sites
 from skygauge.operators.observations import hourly_temperatures
-from skygauge.operators.ranks import medians
+from skygauge.operators.proximity import cubes_in_reach, with_cube
+from skygauge.operators.ranks import lower_middle, upper_middle, values_at_ranks
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
 from skygauge.workspace import stage
 
-_SITE_HOUR = ("location_id", "hour")
+_SITE_HOUR = ["location_id", "hour"]
+_CUBE_HOUR = [*AXES, "hour"]
 _BANDS_PER_DEGREE = 2
 
 
@@ -41,89 +44,88 @@ def _band(anomaly: Column) -> Column:
     return F.floor(anomaly * _BANDS_PER_DEGREE)
 
 
-def _wide_cube(radius_m: float) -> Column:
-    return cube(F.col("spot"), 2 * radius_m + 1)
-
-
-def _wide_cubes_in_reach(radius_m: float) -> Column:
-    return cubes_around(F.col("spot"), 2 * radius_m + 1, radius_m)
+def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours: int) -> DataFrame:
+    """The site-hours that counting alone cannot clear. One that departs is never cleared.
 
+    The median lies more than ``limit`` to one side of a site only if half its neighbours do. The
+    cubes in reach bound that half from above, and those wholly inside bound the other from below.
+    Temperatures have a range, so a cube's histogram stays short however many sites it covers.
+    """
+    band, anomaly = F.col("band"), F.col("anomaly")
 
-def _in_both_grids(anomalies: DataFrame, wide_cubes: Column, radius_m: float) -> DataFrame:
-    """Each row once for each of ``wide_cubes``, and once for its own close cube."""
+    def sites_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    def area(cell: Column, is_close: bool) -> Column:
-        return F.struct(cell.alias("cube"), F.lit(is_close).alias("is_close"))
+    def may_be_half(may_be_beyond: Column) -> Column:
+        at_most_beyond = sites_where(may_be_beyond)
+        at_least_within = sites_where(F.col("is_inside") & ~may_be_beyond) - 1
+        return (at_most_beyond >= at_least_within) & (2 * at_most_beyond >= min_neighbours)
 
-    wide = F.transform(wide_cubes, lambda cell: area(cell, False))
-    areas = F.array_append(wide, area(cube_within(F.col("spot"), radius_m), True))
-    return anomalies.select(*_SITE_HOUR, "anomaly", F.inline(areas))
+    colder = may_be_half(band <= _band(anomaly - limit))
+    warmer = may_be_half(band >= _band(anomaly + limit))
+    histograms = placed.groupBy(*_CUBE_HOUR, _band(anomaly).alias("band")).count()
+    uncleared = (
+        placed.select(*_SITE_HOUR, "anomaly")
+        .join(reach, "location_id")
+        .join(histograms, _CUBE_HOUR)
+        .groupBy(*_SITE_HOUR)
+        .agg((colder | warmer).alias("is_suspect"))
+        .where("is_suspect")
+    )
+    return placed.join(uncleared, _SITE_HOUR, "semi")
 
 
-def suspects(anomalies: DataFrame, radius_m: float, limit: float, min_neighbours: int) -> DataFrame:
-    """The rows that counting alone cannot clear. No row that departs is ever cleared.
+def with_neighbours_median(
+    doubtful: DataFrame, placed: DataFrame, reach: DataFrame, radius_m: float
+) -> DataFrame:
+    """Add to some site-hours their ``n_neighbours`` and the exact ``median`` of those anomalies.
 
-    The median lies more than ``limit`` to one side of a site only if half its neighbours do.
-    Histograms of anomalies bound both halves without pairing sites: the wide cubes around a site
-    hold all its neighbours, and its close cube holds nothing else. The denser a town, the surer
-    its ordinary sites are to be cleared. Temperatures have a range, so histograms stay short.
+    Sites on one spot share a single search, which finds the middle values of everything in reach.
+    Each site then leaves itself out: values from its own upward move down by one position.
     """
-    area = ("hour", "is_close", "cube")
-    histograms = (
-        _in_both_grids(anomalies, F.array(_wide_cube(radius_m)), radius_m)
-        .groupBy(*area, _band(F.col("anomaly")).alias("band"))
-        .agg(F.count("*").alias("n"))
-        .groupBy(*area)
-        .agg(F.collect_list(F.struct("band", "n")).alias("bands"), F.sum("n").alias("n_sites"))
+    first_on_spot = F.min("location_id").over(Window.partitionBy("hour", "spot"))
+    doubtful = stage(doubtful.drop(*AXES).withColumn("centre_id", first_on_spot), "suspects")
+    search = ["centre_id", "hour"]
+    in_radius = (
+        doubtful.where(F.col("location_id") == F.col("centre_id"))
+        .join(reach, "location_id")
+        .select(*search, *AXES, F.col("spot").alias("centre"))
+        .join(placed, _CUBE_HOUR)
+        .where(distance_m(F.col("centre"), F.col("spot")) <= radius_m)
+        .withColumn("n", F.lit(1))
     )
-
-    def may_be_half(is_beyond: Callable[[Column], Column]) -> Column:
-        beyond = F.aggregate(
-            "bands",
-            F.lit(0).cast("bigint"),
-            lambda total, bar: total + F.when(is_beyond(bar["band"]), bar["n"]).otherwise(0),
-        )
-        at_most_beyond = F.sum(F.when(~F.col("is_close"), beyond))
-        at_least_within = F.sum(F.when(F.col("is_close"), F.col("n_sites") - 1 - beyond))
-        return (at_most_beyond >= at_least_within) & (2 * at_most_beyond >= min_neighbours)
-
-    colder = may_be_half(lambda band: band <= _band(F.col("anomaly") - limit))
-    warmer = may_be_half(lambda band: band >= _band(F.col("anomaly") + limit))
-    probes = _in_both_grids(anomalies, _wide_cubes_in_reach(radius_m), radius_m)
-    verdicts = join_on(probes, histograms, area).groupBy(*_SITE_HOUR)
-    uncleared = verdicts.agg((colder | warmer).alias("is_suspect")).where("is_suspect")
-    return anomalies.join(uncleared, list(_SITE_HOUR), "semi")
+    ranks = {
+        "lower": lambda n: lower_middle(n - 1),
+        "after_lower": lambda n: lower_middle(n - 1) + 1,
+        "upper": lambda n: upper_middle(n - 1),
+        "after_upper": lambda n: upper_middle(n - 1) + 1,
+    }
+    middles = values_at_ranks(in_radius, search, "anomaly", _band(F.col("anomaly")), ranks)
+    lower, upper = (
+        F.when(F.col(name) < F.col("anomaly"), F.col(name)).otherwise(F.col(f"after_{name}"))
+        for name in ("lower", "upper")
+    )
+    figures = {"n_neighbours": F.col("n") - 1, "median": (lower + upper) / 2}
+    return doubtful.join(middles, search).withColumns(figures)
 
 
 def local_departures(
     anomalies: DataFrame, radius_m: float, limit: float, min_neighbours: int
 ) -> DataFrame:
     """The site-hours more than ``limit`` degrees from what the neighbours' median suggests."""
-    anomalies = stage(anomalies, "anomalies")
-    doubtful = stage(suspects(anomalies, radius_m, limit, min_neighbours), "suspects")
-    others = anomalies.select(
-        "hour",
-        _wide_cube(radius_m).alias("cube"),
-        F.col("location_id").alias("other_id"),
-        F.col("spot").alias("other_spot"),
-        "anomaly",
-    )
-    neighbours = (
-        doubtful.select(*_SITE_HOUR, "spot", F.explode(_wide_cubes_in_reach(radius_m)).alias("cube"))
-        .join(others, ["hour", "cube"])
-        .where(F.col("location_id") != F.col("other_id"))
-        .where(distance_m(F.col("spot"), F.col("other_spot")) <= radius_m)
-        .withColumn("n", F.lit(1))
-    )
-    around = medians(neighbours, _SITE_HOUR, "anomaly", F.floor("anomaly"))
+    placed = with_cube(stage(anomalies, "anomalies"), radius_m)
+    spots = placed.select("location_id", "spot").distinct()
+    reach = stage(cubes_in_reach(spots, radius_m).drop("spot"), "reach")
+    doubtful = suspects(placed, reach, limit, min_neighbours)
     expected = F.col("normal_temp") + F.col("median")
     return (
-        doubtful.join(around.where(F.col("n") >= min_neighbours), list(_SITE_HOUR))
+        with_neighbours_median(doubtful, placed, reach, radius_m)
+        .where(F.col("n_neighbours") >= min_neighbours)
         .where(F.round(F.abs(F.col("avg_temp") - expected), 6) > limit)
         .select(
             "location_id",
             period_start(F.col("hour"), HOUR).alias("hour_start"),
-            F.col("n").alias("n_neighbours"),
+            "n_neighbours",
             "avg_temp",
             "normal_temp",
             expected.alias("expected_temp"),

@@ -1,10 +1,11 @@
-"""An audit of the stored averages against the archive."""
+"""Audits of the stored averages: against the archive, and batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import FINITE
 from skygauge.functions.times import is_credible, local_time
+from skygauge.operators.sequences import with_neighbours
 from skygauge.operators.windows import Windowing
 from skygauge.schemas import PLACE, WINDOW_KEY
 from skygauge.sources.tables import read_table
@@ -46,7 +47,34 @@ def reconcile(
     )
 
 
+def audit_batches(stats: DataFrame, block_size: int = 65_536) -> DataFrame:
+    """One row per stored batch: what it wrote, how much of it again, and the ids absent before it.
+
+    An absent id is a batch that had nothing to write, or one whose write was lost.
+    """
+    batches = (
+        stats.groupBy("batch_id", *WINDOW_KEY)
+        .count()
+        .groupBy("batch_id")
+        .agg(
+            F.min("window_start").alias("first_window"),
+            F.max("window_start").alias("last_window"),
+            F.count("*").alias("n_revisions"),
+            F.sum(F.col("count") - 1).alias("n_repeats"),
+        )
+    )
+    batch_id = F.col("batch_id")
+    n_absent = F.zeroifnull(batch_id - 1 - F.col("previous.batch_id")).alias("n_absent_before")
+    in_order = with_neighbours(batches, [], ["batch_id"], F.floor(batch_id / block_size))
+    return in_order.select(*batches.columns, n_absent)
+
+
 def reconcile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored averages against the archive, to find windows that are lost or stale."""
     stats = read_table(spark, data_dir, "weather_stats")
     return reconcile(stats, read_table(spark, data_dir, "observations"))
+
+
+def stored_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from the statistics alone which of the consumer's batches were replayed or lost."""
+    return audit_batches(read_table(spark, data_dir, "weather_stats"))

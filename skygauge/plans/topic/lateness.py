@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import MINUTE, clock_period, local_time, wall_clock
+from skygauge.functions.times import clock_period, local_time, wall_clock
 from skygauge.operators.joins import join_on
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.sequences import earlier_maximum
-from skygauge.operators.windows import Windowing
+from skygauge.operators.windows import Windowing, average_windows
 from skygauge.schemas import PLACE, TOPIC_POSITION
-from skygauge.sources.topics import read_recorded_topic
+from skygauge.sources.topics import DELIVERY_S, read_recorded_topic
 from skygauge.workspace import stage
 
 CANDIDATE_DELAYS_S = (0, 15, 30, 60, 120, 300, 600, 1800)
@@ -27,25 +27,43 @@ def _with_horizon(records: DataFrame, delivery_s: int, carried: Sequence[str] =
     return join_on(messages, horizons, ["delivery"], "left")
 
 
+def _watermark_ms(windowing: Windowing) -> Column:
+    return F.unix_millis("horizon") - windowing.delay_s * 1000
+
+
+def _is_late(windowing: Windowing) -> Column:
+    """Whether a message's window had ended by the watermark that it met."""
+    return windowing.end_of(F.unix_seconds("event_time")) * 1000 <= _watermark_ms(windowing)
+
+
 def dropped_as_late(
-    records: DataFrame, delivery_s: int = 10 * MINUTE, windowing: Windowing = Windowing()
+    records: DataFrame, delivery_s: int = DELIVERY_S, windowing: Windowing = Windowing()
 ) -> DataFrame:
     """The messages that a consumer drops when it reads the topic every ``delivery_s`` seconds."""
-    watermark_ms = F.unix_millis("horizon") - windowing.delay_s * 1000
     window_end_s = windowing.end_of(F.unix_seconds("event_time"))
+    watermark = F.timestamp_millis(_watermark_ms(windowing))
     return (
         _with_horizon(records, delivery_s, TOPIC_POSITION)
-        .where(window_end_s * 1000 <= watermark_ms)
+        .where(_is_late(windowing))
         .select(
             *TOPIC_POSITION,
             *PLACE,
             wall_clock(F.col("event_time"), windowing.zone).alias("event_time"),
             local_time(window_end_s, windowing.zone).alias("window_end"),
-            wall_clock(F.timestamp_millis(watermark_ms), windowing.zone).alias("watermark"),
+            wall_clock(watermark, windowing.zone).alias("watermark"),
         )
     )
 
 
+def corrected_windows(
+    records: DataFrame, delivery_s: int = DELIVERY_S, windowing: Windowing = Windowing()
+) -> DataFrame:
+    """The full averages of the windows and places from which such a consumer drops messages."""
+    messages = _with_horizon(records, delivery_s, ["temperature", "wind_speed"])
+    counts = {"n_messages": F.count("*"), "n_late": F.count_if(_is_late(windowing))}
+    return average_windows(messages, windowing, **counts).where(F.col("n_late") > 0)
+
+
 def losses_by_delay(
     records: DataFrame,
     delays_s: Sequence[int] = CANDIDATE_DELAYS_S,
@@ -78,9 +96,19 @@ def losses_by_delay(
     return groups.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
-def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that the watermark drops from ten-minute deliveries, for backfilling."""
-    return dropped_as_late(read_recorded_topic(spark, data_dir))
+def late_messages(spark: SparkSession, data_dir: str, delivery_s: int = DELIVERY_S) -> DataFrame:
+    """List the messages that the watermark drops without a trace, so they can be backfilled."""
+    return dropped_as_late(read_recorded_topic(spark, data_dir), delivery_s)
+
+
+def late_window_corrections(
+    spark: SparkSession, data_dir: str, delivery_s: int = DELIVERY_S
+) -> DataFrame:
+    """Recompute just the averages that late messages left wrong or missing.
+
+    Upserted into the consumer's table, these rows make it what it would be without a watermark.
+    """
+    return corrected_windows(read_recorded_topic(spark, data_dir), delivery_s)
 
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:

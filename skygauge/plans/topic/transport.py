@@ -16,21 +16,23 @@ PERCENTILES = (50, 95, 99)
 SLOW_MS = 30_000
 
 
-def offset_gaps(records: DataFrame, block_size: int = 4096) -> DataFrame:
+def offset_gaps(records: DataFrame, block_size: int = 65_536) -> DataFrame:
     """One row per range of offsets missing between two records of a partition."""
     offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
-    positions = records.select(*TOPIC_POSITION, "appended_at")
-    return (
-        with_neighbours(positions, ["partition_id"], ["msg_offset"], F.floor(offset / block_size))
-        .where(before + 1 < offset)
-        .select(
-            "partition_id",
-            (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - 1 - before).alias("n_missing"),
-            F.col("previous.appended_at").alias("before_at"),
-            F.col("appended_at").alias("after_at"),
-        )
+    after_gaps = with_neighbours(
+        records.select(*TOPIC_POSITION, "appended_at"),
+        keys=["partition_id"],
+        order=["msg_offset"],
+        block=F.floor(offset / block_size),
+        wanted=before + 1 < offset,
+    )
+    return after_gaps.select(
+        "partition_id",
+        (before + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - 1 - before).alias("n_missing"),
+        F.col("previous.appended_at").alias("before_at"),
+        F.col("appended_at").alias("after_at"),
     )
 
 

@@ -53,3 +53,8 @@ TABLES = {
     "observations": OBSERVATION,
     "weather_stats": f"{WINDOW_STATS}, batch_id bigint",
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in one of these flat schemas, in order."""
+    return [column.split()[0] for column in schema.split(",")]

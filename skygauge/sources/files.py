@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on an ordinary disk or mount, rather than HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in a file, or in all files of a folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -34,8 +38,9 @@ class SharedPath:
         """What follows ``prefix`` in the names of this folder's entries that start with it."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        entries = self._files.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename in one step. An existing target is an error and is left alone."""

@@ -7,6 +7,7 @@ it was. A table has one writer at a time.
 """
 
 import json
+import posixpath
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,18 +23,44 @@ from skygauge.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_VERSION_PREFIX = "version-"
+_VERSIONS, _VERSION_PREFIX = "_versions", "version-"
 
 
 @dataclass(frozen=True)
 class _Version:
+    """One state of a table. ``folders`` maps each partition to a path below the table's root."""
+
     number: int = 0
     last_batch_id: int | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    schema: str = ""
+
+    @classmethod
+    def current(cls, root: SharedPath) -> "_Version":
+        numbers = (root / _VERSIONS).suffixes(_VERSION_PREFIX)
+        if not numbers:
+            return cls()
+        return cls(**json.loads((root / cls(int(numbers[-1])).file).read_text()))
+
+    @property
+    def file(self) -> str:
+        return f"{_VERSIONS}/{_VERSION_PREFIX}{self.number:012d}"
 
     @property
-    def file_name(self) -> str:
-        return f"{_VERSION_PREFIX}{self.number:012d}"
+    def paths(self) -> set[str]:
+        """Every file and folder that a reader of this version needs."""
+        folders = self.folders.values()
+        return {self.file, *folders, *map(posixpath.dirname, folders)}
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, for readers that know nothing else about it."""
+    root = SharedPath(spark, path)
+    version = _Version.current(root)
+    if not version.number:
+        raise FileNotFoundError(f"no table has been completed at {path}")
+    folders = [f"{root}/{folder}" for folder in version.folders.values()]
+    return read_folders(spark, StructType.fromDDL(version.schema), folders)
 
 
 class SnapshotTable:
@@ -95,10 +122,10 @@ class SnapshotTable:
         written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}
         kept = {value: before.folders[value] for value in before.folders.keys() - set(partitions)}
         last_batch_id = before.last_batch_id if batch_id is None else batch_id
-        after = _Version(before.number + 1, last_batch_id, kept | written)
-        (self._root / after.file_name).write_text(json.dumps(asdict(after), sort_keys=True))
-        self._written_here |= {after.file_name, *written.values()}
-        self._retire({before.file_name, *before.folders.values()} - set(after.folders.values()))
+        after = _Version(before.number + 1, last_batch_id, kept | written, self._schema.toDDL())
+        (self._root / after.file).write_text(json.dumps(asdict(after), sort_keys=True))
+        self._written_here |= {after.file, name, *written.values()}
+        self._retire((before.paths | {name}) - after.paths)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> list[str]:
         """Replace the partitions that ``changes`` fall in by ``combine(stored, changes)``.
@@ -122,12 +149,10 @@ class SnapshotTable:
         self.merge(rows, newer_wins)
 
     def _current(self) -> _Version:
-        numbers = self._root.suffixes(_VERSION_PREFIX)
-        if not numbers:
-            return _Version()
-        return _Version(**json.loads((self._root / f"{_VERSION_PREFIX}{numbers[-1]}").read_text()))
+        return _Version.current(self._root)
 
     def _retire(self, names: set[str]) -> None:
+        """Line up for removal those of the unused ``names`` that this object wrote."""
         self._replaced.append(names & self._written_here)
         self._written_here -= names
         if len(self._replaced) > self._keep_versions:

@@ -9,9 +9,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from skygauge.functions.times import clock_period
-from skygauge.schemas import TABLES
+from skygauge.schemas import TABLES, column_names
 from skygauge.sources.files import SharedPath
 
+_SMALL_TABLE_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file or a folder of them."""
@@ -19,8 +21,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """An input table with exactly its declared columns, however its folders are partitioned."""
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return table.select(*column_names(TABLES[name]))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def spread_if_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Hand the rows of a small table to all cores, ahead of reading or writing JSON.
+
+    Spark reads each Parquet row group in one task, so a table of one or two would leave most cores
+    idle, and JSON costs far more than a shuffle. A larger table stays where it is read.
+    """
+    spark = rows.sparkSession
+    if SharedPath(spark, path).size() >= _SMALL_TABLE_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *by)
 
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:

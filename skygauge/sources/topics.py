@@ -12,13 +12,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import utc_now, wall_clock
+from skygauge.functions.times import MINUTE, utc_now, wall_clock
 from skygauge.schemas import TOPIC_POSITION, TOPIC_RECORD
 from skygauge.sources.files import SharedPath
-from skygauge.sources.tables import read_table, table_path
+from skygauge.sources.tables import read_table, spread_if_small, table_path
 
 DEFAULT_TOPIC = "weather_data"
 
+# A recorded topic is played back in deliveries: what was appended in one period of this length.
+DELIVERY_S = 10 * MINUTE
+
 Start = Literal["earliest", "latest"]
 
 # Kafka connector options: carry on past expired offsets, retry offset lookups, and give up on a
@@ -39,7 +42,6 @@ _SEGMENT_OFFSETS = 2**33
 _MARKER = "_last-segment-"
 
 _RECORDING = "weather_messages"
-_SPREAD_BELOW_BYTES = 256 * 2**20
 
 
 class Topic(Protocol):
@@ -112,6 +114,7 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
 
     def segments(self, spark: SparkSession) -> list[int]:
+        """The numbers of the segments that the topic still holds, oldest first."""
         return sorted(map(int, SharedPath(spark, self.path).suffixes("segment=")))
 
     def segment_path(self, spark: SparkSession, number: int) -> SharedPath:
@@ -121,22 +124,38 @@ class FolderTopic:
         """A new folder that readers ignore, in which segments can be prepared."""
         return SharedPath(spark, f"{self.path}/_drafts/{uuid4().hex}")
 
+    def add_segment(self, spark: SparkSession, draft: SharedPath, number: int) -> None:
+        """Make a prepared folder of records the newest segment.
+
+        A marker with its number outlives the segment, so that no number is ever used again.
+        """
+        root = SharedPath(spark, self.path)
+        last, marker = self._last_number(spark), root / f"{_MARKER}{number}"
+        if last is None:
+            marker.make_folder()
+        elif last < number:
+            (root / f"{_MARKER}{last}").move_to(marker)
+        draft.move_to(self.segment_path(spark, number))
+
     def publish(self, messages: DataFrame) -> None:
-        number = self._claim_segment(messages.sparkSession)
+        first_offset = self._next_number(messages.sparkSession) * _SEGMENT_OFFSETS
         row_in_task = F.monotonically_increasing_id() % _SEGMENT_OFFSETS
         records = messages.select(
-            (row_in_task + number * _SEGMENT_OFFSETS).alias("msg_offset"),
+            (row_in_task + first_offset).alias("msg_offset"),
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
             utc_now().alias("appended_at"),
         )
-        self._add_segment(records, number)
+        self.restore(records)
 
     def restore(self, records: DataFrame) -> None:
-        """Append records of another topic as one segment, keeping their positions and times."""
-        self._add_segment(records, self._claim_segment(records.sparkSession))
+        """Append whole topic records as one segment, keeping their positions and times."""
+        spark = records.sparkSession
+        draft = self.draft_path(spark)
+        records.write.parquet(str(draft))
+        self.add_segment(spark, draft, self._next_number(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
@@ -150,55 +169,35 @@ class FolderTopic:
         wanted = records if first is None else records.where(F.col("segment") >= first)
         return wanted.drop("segment")
 
-    def _next_segment(self, spark: SparkSession) -> int:
-        used = [*self.segments(spark), *map(int, SharedPath(spark, self.path).suffixes(_MARKER))]
-        return max(used, default=-1) + 1
-
-    def _claim_segment(self, spark: SparkSession) -> int:
-        """A new number. A marker that outlives the segments keeps it from being used again."""
-        root, number = SharedPath(spark, self.path), self._next_segment(spark)
-        marker = root / f"{_MARKER}{number}"
-        if earlier := root.suffixes(_MARKER):
-            (root / f"{_MARKER}{earlier[0]}").move_to(marker)
-        else:
-            marker.make_folder()
-        return number
+    def _last_number(self, spark: SparkSession) -> int | None:
+        return max(map(int, SharedPath(spark, self.path).suffixes(_MARKER)), default=None)
 
-    def _add_segment(self, records: DataFrame, number: int) -> None:
-        spark = records.sparkSession
-        draft = self.draft_path(spark)
-        records.write.parquet(str(draft))
-        draft.move_to(self.segment_path(spark, number))
+    def _next_number(self, spark: SparkSession) -> int:
+        last = self._last_number(spark)
+        return 0 if last is None else last + 1
 
     def _first_segment(self, spark: SparkSession, checkpoint: str, start: Start) -> int | None:
         """Where a consumer began. Its first start notes this beside its checkpoint for good."""
         note = SharedPath(spark, f"{checkpoint}/first-segment")
         if not note.exists():
-            note.write_text(str(self._next_segment(spark)) if start == "latest" else "")
+            note.write_text(str(self._next_number(spark)) if start == "latest" else "")
         text = note.read_text()
         return int(text) if text else None
 
 
-def _spread(records: DataFrame, path: str) -> DataFrame:
-    """Hand a small table to all cores. Parsing JSON costs far more than moving it.
-
-    Spark reads each Parquet row group in one task, so a table of one or two would leave most cores
-    idle. A larger table is parsed where it is read, without a shuffle.
-    """
-    spark = records.sparkSession
-    if SharedPath(spark, path).size() >= _SPREAD_BELOW_BYTES:
-        return records
-    return records.repartition(spark.sparkContext.defaultParallelism, *TOPIC_POSITION)
-
-
 def read_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``weather_messages`` table, ready to be decoded."""
-    return _spread(read_table(spark, data_dir, _RECORDING), table_path(data_dir, _RECORDING))
+    records = read_table(spark, data_dir, _RECORDING)
+    return spread_if_small(records, table_path(data_dir, _RECORDING), TOPIC_POSITION)
 
 
 def stream_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``weather_messages`` table as a stream from its beginning."""
     path = table_path(data_dir, _RECORDING)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(path)
     folder, _, name = path.rpartition("/")
     # A file stream needs a folder or a pattern, and the table may be a single file.
-    return _spread(spark.readStream.schema(TOPIC_RECORD).parquet(f"{folder}/{{{name}}}"), path)
+    pattern = f"{folder}/{{{name}}}"
+    records = spark.readStream.schema(TOPIC_RECORD).parquet(pattern, recursiveFileLookup=True)
+    return spread_if_small(records, path, TOPIC_POSITION)

@@ -81,7 +81,8 @@ class WindEpisodes(_SpanView):
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         windy = messages.where(self.strong.holds("wind_speed"))
-        return slot_spans(windy.withColumnRenamed("wind_speed", *self.PEAKS), self.gap_s, self.PEAKS)
+        windy = windy.withColumnRenamed("wind_speed", "peak_wind_speed")
+        return slot_spans(windy, self.gap_s, self.PEAKS)
 
     def settle(self, spans: DataFrame) -> DataFrame:
         return join_spans(spans, self.gap_s, self.PEAKS)
@@ -176,4 +177,4 @@ def departures_from_normal_stream(
     if not normals.exists():
         normals.replace(hourly_normals(read_table(spark, data_dir, "observations")))
     alerts = departures(stream_recorded_topic(spark, data_dir), normals.read(), max_z)
-    return drain_to_files(alerts, out_dir, "alerts")
+    return drain_to_files(alerts, f"{out_dir}/alerts", checkpoint_in(out_dir))

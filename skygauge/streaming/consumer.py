@@ -14,13 +14,14 @@ from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Appendable, ParquetTable, Partitioning, Upsertable
 from skygauge.sources.topics import (
+    DELIVERY_S,
     FolderTopic,
     Start,
     Topic,
     read_recorded_topic,
     stream_recorded_topic,
 )
-from skygauge.streaming.replay import DELIVERY_S, replay
+from skygauge.streaming.replay import replay
 from skygauge.streaming.runtime import (
     BACKLOG,
     LIVE,

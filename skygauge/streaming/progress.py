@@ -17,9 +17,9 @@ from skygauge.operators.messages import decode
 from skygauge.operators.windows import Windowing
 from skygauge.schemas import WINDOW_KEY
 from skygauge.sources.tables import ParquetTable, Partitioning
-from skygauge.sources.topics import read_recorded_topic
+from skygauge.sources.topics import DELIVERY_S, read_recorded_topic
 from skygauge.streaming.consumer import append_to, revision_table, start_consumer
-from skygauge.streaming.replay import DELIVERY_S, replay
+from skygauge.streaming.replay import replay
 from skygauge.workspace import new_folder
 
 PROGRESS = (
@@ -67,11 +67,13 @@ def delivery_progress(
     """Replay the topic, and log per delivery what was read, skipped, dropped, written and open."""
     out_dir = out_dir or new_folder(spark, "consumer")
     revisions = revision_table(spark, f"{out_dir}/weather_stats")
-    log = ParquetTable(spark, f"{out_dir}/progress", PROGRESS, Partitioning.by_day("delivery_start"))
+    by_day = Partitioning.by_day("delivery_start")
+    log = ParquetTable(spark, f"{out_dir}/progress", PROGRESS, by_day)
 
     def record(delivery: DataFrame, consumer: StreamingQuery) -> None:
+        counts = delivery_counts(delivery, consumer, revisions)
         start = clock_floor(F.col("first_appended_at"), delivery_s)
-        log.append(delivery_counts(delivery, consumer, revisions).withColumn("delivery_start", start))
+        log.append(counts.withColumn("delivery_start", start))
 
     records = read_recorded_topic(spark, data_dir)
     replay(records, partial(start_consumer, sink=append_to(revisions)), out_dir, delivery_s, record)

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.times import MINUTE, clock_period
-from skygauge.sources.topics import FolderTopic
+from skygauge.functions.times import clock_period
+from skygauge.sources.topics import DELIVERY_S, FolderTopic
 from skygauge.streaming.runtime import checkpoint_in, running
 
-DELIVERY_S = 10 * MINUTE
-
 
 def deliver(records: DataFrame, topic: FolderTopic, delivery_s: int) -> Iterator[DataFrame]:
     """Put ``records`` on ``topic`` one clock period of ``appended_at`` at a time, yielding each.
@@ -30,9 +28,8 @@ def deliver(records: DataFrame, topic: FolderTopic, delivery_s: int) -> Iterator
     drafts = topic.draft_path(spark)
     records.withColumn("period", period).write.partitionBy("period").parquet(str(drafts))
     for number in sorted(map(int, drafts.suffixes("period="))):
-        segment = topic.segment_path(spark, number)
-        (drafts / f"period={number}").move_to(segment)
-        yield spark.read.schema(records.schema).parquet(str(segment))
+        topic.add_segment(spark, drafts / f"period={number}", number)
+        yield spark.read.schema(records.schema).parquet(str(topic.segment_path(spark, number)))
 
 
 def replay(
@@ -42,7 +39,7 @@ def replay(
     delivery_s: int = DELIVERY_S,
     after_each: Callable[[DataFrame, StreamingQuery], None] = lambda delivery, query: None,
 ) -> None:
-    """Run ``start(stream, checkpoint)`` and feed it ``records``, finishing each delivery in turn."""
+    """Run ``start(stream, checkpoint)`` and feed it ``records``, one whole delivery at a time."""
     topic, checkpoint = FolderTopic(f"{out_dir}/topic"), checkpoint_in(out_dir)
     stream = topic.stream(records.sparkSession, checkpoint, "earliest")
     with running(start(stream, checkpoint)) as query:

@@ -1,5 +1,6 @@
 """Starting, feeding and stopping streaming queries."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skygauge.session import session_settings
+from skygauge.sources.files import SharedPath
 from skygauge.workspace import cached
 
 Sink = Callable[[DataFrame, int], None]
@@ -18,9 +20,26 @@ BACKLOG: Trigger = {"availableNow": True}
 # Keep running, and start a batch as soon as there is something to read.
 LIVE: Trigger = {"processingTime": "0 seconds"}
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State grows with the number of places, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted disk renames are atomic and Hadoop already keeps checksums. Spark's defaults would
+# write every checksum twice and start several processes for each rename.
+_CHECKPOINT_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _settings_lock = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def every(seconds: float) -> Trigger:
     """Keep running, and start a batch at this interval."""
@@ -28,12 +47,17 @@ def every(seconds: float) -> Trigger:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, idle_batches: bool) -> Iterator[None]:
-    """Apply settings for as long as it takes a new query to copy them."""
+def _writer(
+    stream: DataFrame, checkpoint: str, trigger: Trigger, idle_batches: bool
+) -> Iterator[DataStreamWriter]:
+    """A writer to start inside the block, where the session has the settings for it to copy.
+
+    Settings that only affect speed give way to those of the session.
+    """
+    spark = stream.sparkSession
     preferred = {
-        # State grows with the number of places, so it belongs on disk rather than on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **_STATE_ON_DISK,
+        **(_CHECKPOINT_ON_MOUNTED_DISK if SharedPath(spark, checkpoint).is_mounted() else {}),
         # The first start fixes the number of state partitions, and every batch pays for each.
         "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, 8)),
     }
@@ -46,11 +70,7 @@ def _stream_settings(spark: SparkSession, idle_batches: bool) -> Iterator[None]:
     with _settings_lock:
         unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
         with session_settings(spark, unset | required):
-            yield
-
-
-def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+            yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def start_batches(
@@ -60,22 +80,23 @@ def start_batches(
 
     If the sink raises, the query stops, and its next start hands over the same batch again.
     """
-    with _stream_settings(stream.sparkSession, idle_batches=False):
-        return _writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(sink).start()
+    with _writer(stream, checkpoint, trigger, idle_batches=False) as writer:
+        return writer.outputMode("update").foreachBatch(sink).start()
 
 
 def start_files(
     stream: DataFrame, path: str, checkpoint: str, trigger: Trigger, folders: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each final row to a Parquet table exactly once, also across restarts."""
-    with _stream_settings(stream.sparkSession, idle_batches=True):
-        return _writer(stream, checkpoint, trigger).partitionBy(*folders).start(path, "parquet")
+    with _writer(stream, checkpoint, trigger, idle_batches=True) as writer:
+        return writer.partitionBy(*folders).start(path, "parquet")
 
 
-def drain_to_files(stream: DataFrame, out_dir: str, name: str, *folders: str) -> DataFrame:
-    """Work a stream's backlog off into the table ``name`` in ``out_dir``, and return the table."""
-    path = f"{out_dir}/{name}"
-    finish(start_files(stream, path, checkpoint_in(out_dir), BACKLOG, folders))
+def drain_to_files(
+    stream: DataFrame, path: str, checkpoint: str, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Work a stream's backlog off into the Parquet table at ``path``, and return the table."""
+    finish(start_files(stream, path, checkpoint, BACKLOG, folders))
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
@@ -90,8 +111,9 @@ def unless_empty(sink: Sink) -> Sink:
     def guarded(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs every partition, which a stateful query needs to commit its state.
-            if batch.count():
+            if n_rows := batch.count():
                 sink(batch, batch_id)
+                log.info("batch %d: %d rows stored", batch_id, n_rows)
 
     return guarded
 
