@@ -1,4 +1,4 @@
-"""The jobs that run on a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Everything that the command line can run by name."""
 
 from skygauge.plans.climate.heat import (
     feels_like_daily,
@@ -46,16 +46,23 @@ from skygauge.plans.topic.lateness import (
 from skygauge.plans.topic.republishing import republish_archive
 from skygauge.plans.topic.transport import ingest_lag_profile, topic_offset_gaps
 from skygauge.streaming.alerts import (
+    Departures,
+    Silences,
+    WindEpisodes,
     departures_from_normal_stream,
     silent_places_stream,
     wind_alerts_stream,
 )
 from skygauge.streaming.archiving import (
+    Archive,
+    DeadLetters,
+    DistinctMessages,
     archive_topic_stream,
     dead_letter_messages,
     deduplicate_messages_stream,
 )
 from skygauge.streaming.consumer import (
+    ClosedWindows,
     closed_windows_stream,
     window_averages_restart,
     window_averages_stream,
@@ -64,13 +71,34 @@ from skygauge.streaming.consumer import (
 from skygauge.streaming.progress import delivery_progress
 from skygauge.streaming.service import readings_to_stats
 from skygauge.streaming.summaries import (
+    CurrentConditions,
+    DailySummary,
+    ProvinceMinutes,
+    SlidingAverages,
     current_conditions_stream,
     incremental_daily_summary,
     province_minutes_stream,
     sliding_averages_stream,
 )
-from skygauge.streaming.traffic import dominant_places_stream
+from skygauge.streaming.traffic import DominantPlaces, dominant_places_stream
 
+# The tables that can follow a live topic. Each is made from ``(spark, out_dir)``.
+VIEWS = {
+    "archive": Archive,
+    "closed-windows": ClosedWindows,
+    "current-conditions": CurrentConditions,
+    "daily-summary": DailySummary,
+    "dead-letters": DeadLetters,
+    "departures": Departures,
+    "distinct-messages": DistinctMessages,
+    "dominant-places": DominantPlaces,
+    "province-minutes": ProvinceMinutes,
+    "silences": Silences,
+    "sliding-averages": SlidingAverages,
+    "wind-episodes": WindEpisodes,
+}
+
+# The jobs that run on a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 JOBS = (
     publish_observations,
     poll_outcomes,

@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skygauge.catalog import JOBS
+from skygauge.catalog import JOBS, VIEWS
 from skygauge.operators.lookup import RequestLimits
 from skygauge.operators.windows import Windowing
 from skygauge.plans.producer.shared_lookup import conditions_for_feeds
@@ -20,10 +20,9 @@ from skygauge.session import build_session
 from skygauge.sources.database import Database, DatabaseTable, KeyedDatabaseTable
 from skygauge.sources.location_lists import LocationListError
 from skygauge.sources.provider import HttpProvider
-from skygauge.sources.tables import read_table
+from skygauge.sources.snapshots import read_snapshot
+from skygauge.sources.tables import read_table, read_tables
 from skygauge.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from skygauge.streaming.alerts import Silences, WindEpisodes
-from skygauge.streaming.archiving import DistinctMessages, archive_backlog
 from skygauge.streaming.consumer import (
     append_to,
     keyed_table,
@@ -32,29 +31,11 @@ from skygauge.streaming.consumer import (
     upsert_into,
 )
 from skygauge.streaming.polling import POLL_INTERVAL_S, Poller, pollable_locations
-from skygauge.streaming.runtime import BACKLOG, Sink, Trigger, checkpoint_in, every, finish
+from skygauge.streaming.runtime import BACKLOG, Sink, Trigger, every, finish
 from skygauge.streaming.service import serve
-from skygauge.streaming.summaries import (
-    CurrentConditions,
-    DailySummary,
-    ProvinceMinutes,
-    SlidingAverages,
-)
-from skygauge.streaming.traffic import DominantPlaces
 
 PASSWORD_VARIABLE = "SKYGAUGE_JDBC_PASSWORD"
 
-VIEWS = {
-    "current-conditions": CurrentConditions,
-    "daily-summary": DailySummary,
-    "distinct-messages": DistinctMessages,
-    "dominant-places": DominantPlaces,
-    "province-minutes": ProvinceMinutes,
-    "silences": Silences,
-    "sliding-averages": SlidingAverages,
-    "wind-episodes": WindEpisodes,
-}
-
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -81,10 +62,11 @@ def _provider_options(parser: ArgumentParser) -> None:
     parser.add_argument("--provider-url", required=True, help="the forecast endpoint")
     parser.add_argument("--request-size", type=int, default=RequestLimits.size)
     parser.add_argument("--concurrency", type=int, default=RequestLimits.concurrency)
+    parser.add_argument("--attempts", type=int, default=RequestLimits.attempts)
 
 
 def _limits(args: Namespace) -> RequestLimits:
-    return RequestLimits(args.request_size, args.concurrency)
+    return RequestLimits(args.request_size, args.concurrency, args.attempts)
 
 
 def _poller_options(parser: ArgumentParser) -> None:
@@ -131,7 +113,8 @@ def _sink(spark: SparkSession, args: Namespace) -> Sink:
 
 
 def _pace_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--start", choices=("latest", "earliest"), default="latest")
+    where = "where a new checkpoint begins (default: %(default)s)"
+    parser.add_argument("--start", choices=("latest", "earliest"), default="latest", help=where)
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every-s", type=float, default=0, help="seconds between batches")
     pace.add_argument("--catch-up", action="store_true", help="work off the backlog, then stop")
@@ -141,9 +124,18 @@ def _trigger(args: Namespace) -> Trigger:
     return BACKLOG if args.catch_up else every(args.every_s)
 
 
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="PATH", help="write the result as Parquet, not a preview")
+
+
 def _data_options(parser: ArgumentParser) -> None:
     parser.add_argument("data_dir", help="the folder of input tables")
-    parser.add_argument("--save", metavar="PATH", help="write the result as Parquet, not a preview")
+    _result_options(parser)
+
+
+def _view_options(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=VIEWS)
+    parser.add_argument("--out-dir", required=True, help="folder for its tables and checkpoint")
 
 
 def _present(result: DataFrame, args: Namespace) -> None:
@@ -173,18 +165,27 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the topic."""
-    records = _topic(args).stream(spark, checkpoint_in(args.out_dir), args.start)
-    finish(VIEWS[args.view](spark, args.out_dir).start(records, _trigger(args)))
+    view = VIEWS[args.view](spark, args.out_dir)
+    if args.archive:
+        if not hasattr(view, "load_archive"):
+            sys.exit(f"skygauge: {args.view} has no use for an archive")
+        view.load_archive(read_table(spark, args.archive, "observations"))
+    finish(view.start(_topic(args).stream(spark, view.checkpoint, args.start), _trigger(args)))
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Read a view as of its last batch, whether or not it is being followed."""
+    _present(VIEWS[args.view](spark, args.out_dir).read(), args)
 
 
-def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Add what is new on the topic to the archive, and stop."""
-    archive_backlog(spark, _topic(args), args.out_dir)
+def _read(spark: SparkSession, args: Namespace) -> None:
+    """Read the current version of a Parquet table that a job upserts into or rewrites."""
+    _present(read_snapshot(spark, args.table_dir), args)
 
 
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Look up the current conditions for all feeds, asking once per coordinate."""
-    tables = [read_table(spark, args.data_dir, name) for name in ("feed_locations", "locations")]
+    tables = read_tables(spark, args.data_dir, "feed_locations", "locations")
     _present(conditions_for_feeds(*tables, HttpProvider(args.provider_url), _limits(args)), args)
 
 
@@ -222,10 +223,11 @@ def build_parser() -> ArgumentParser:
     command(_serve, _poller_options, _topic_options, _consumer_options)
     command(_poll, _poller_options, _topic_options)
     command(_consume, _topic_options, _consumer_options, _pace_options)
-    follow = command(_follow, _topic_options, _pace_options)
-    follow.add_argument("view", choices=VIEWS)
-    follow.add_argument("--out-dir", required=True)
-    command(_archive, _topic_options).add_argument("--out-dir", required=True)
+    follow = command(_follow, _view_options, _topic_options, _pace_options)
+    follow.add_argument("--archive", metavar="DATA_DIR", help="observations to start the view from")
+    follow.set_defaults(start="earliest")
+    command(_show, _view_options, _result_options)
+    command(_read, _result_options).add_argument("table_dir")
     command(_lookup, _data_options, _provider_options)
 
     jobs = command(_run).add_subparsers(metavar="JOB", required=True)

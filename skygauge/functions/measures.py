@@ -23,7 +23,8 @@ class Range(NamedTuple):
 
     def clamp(self, value: Column) -> Column:
         """The nearest value inside the range; null for null."""
-        return F.when(value < self.low, self.low).when(value > self.high, self.high).otherwise(value)
+        low, high = self
+        return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 # What the atmosphere can do. Anything outside is a sentinel, a wrong unit or a fault.

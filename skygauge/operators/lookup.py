@@ -70,14 +70,19 @@ def _ask(provider: Provider, request: Request, limits: RequestLimits) -> pa.Reco
     return pa.RecordBatch.from_pylist(rows, schema=_ARROW_ANSWER)
 
 
+def distinct_coordinates(locations: DataFrame, limits: RequestLimits) -> DataFrame:
+    """Each ``lat`` and ``lng`` once, dealt out evenly to as many tasks as may ask at a time."""
+    return locations.select(*COORDINATE).distinct().repartition(limits.concurrency)
+
+
 def look_up(
-    locations: DataFrame,
+    coordinates: DataFrame,
     provider: Provider,
     path: str,
     poll_id: int = 0,
     limits: RequestLimits = RequestLimits(),
 ) -> DataFrame:
-    """The current conditions at each distinct ``lat`` and ``lng`` of ``locations``.
+    """The current conditions at each of some ``distinct_coordinates``.
 
     When a request fails, or its response has the wrong length, ``is_answered`` is false for all
     its coordinates. One unreadable answer sets only that row's ``error_text``. A provider does not
@@ -90,5 +95,5 @@ def look_up(
                 chunk = batch.slice(offset, limits.size).to_pydict()
                 yield _ask(provider, Request(poll_id, chunk["lat"], chunk["lng"]), limits)
 
-    coordinates = locations.select(*COORDINATE).distinct().repartition(limits.concurrency)
-    return store(coordinates.mapInArrow(ask_in_turn, _ANSWER), path)
+    askers = coordinates.coalesce(limits.concurrency)
+    return store(askers.mapInArrow(ask_in_turn, _ANSWER), path)

@@ -1,5 +1,7 @@
 """The wire format: one UTF-8 JSON object per observation. Works on tables and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from skygauge.functions.times import event_time
 from skygauge.operators.json_values import with_json
 from skygauge.schemas import MEASURES, MESSAGE_FIELDS, PLACE
 
-_MESSAGE_TYPE = "struct<" + ", ".join(f"`{f}`: {kind}" for f, kind in MESSAGE_FIELDS.items()) + ">"
+_ALL_FIELDS = (*PLACE, *MEASURES)
 
 
 def message_text() -> Column:
@@ -18,7 +20,8 @@ def message_text() -> Column:
     text = F.to_json(record, {"ignoreNullFields": "false"})
     # Spark puts NaN and the infinities in quotes, which other consumers would take for text.
     unquoted = F.regexp_replace(text, r'(,"(?:temperature|wind_speed)":)"(NaN|-?Infinity)"', "$1$2")
-    return F.when(FINITE.holds("temperature") & FINITE.holds("wind_speed"), text).otherwise(unquoted)
+    is_finite = FINITE.holds("temperature") & FINITE.holds("wind_speed")
+    return F.when(is_finite, text).otherwise(unquoted)
 
 
 def encode(observations: DataFrame) -> DataFrame:
@@ -38,27 +41,29 @@ def _name(field: str) -> Column:
     return F.when(~(in_doubt & is_unquoted), name)
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame:
     """Add to each topic record what its ``msg_value`` says.
 
-    The new columns are those of an observation, ``event_time`` (an instant, null unless the stamp
+    The new columns are ``fields``, ``epoch_s``, ``event_time`` (an instant, null unless the stamp
     is credible) and ``is_readable`` (the value is a complete JSON object). No message fails: an
-    unreadable one has only nulls, and an absent or mistyped field is null by itself.
+    unreadable one has only nulls, and an absent or mistyped field is null by itself. The parser
+    skips over fields that are not asked for.
     """
+    members = ", ".join(f"`{name}`: {MESSAGE_FIELDS[name]}" for name in (*fields, "timestamp"))
+    parsed = with_json(records, "_record", utf8_text(F.col("msg_value")), f"struct<{members}>")
     record = F.col("_record")
-    return with_json(records, "_record", utf8_text(F.col("msg_value")), _MESSAGE_TYPE).select(
+    return parsed.select(
         *records.columns,
-        *[_name(field).alias(field) for field in PLACE],
-        *[record[field].alias(field) for field in MEASURES],
+        *[(_name(name) if name in PLACE else record[name]).alias(name) for name in fields],
         record["timestamp"].alias("epoch_s"),
         event_time(record["timestamp"]).alias("event_time"),
         record.isNotNull().alias("is_readable"),
     )
 
 
-def timed_messages(records: DataFrame) -> DataFrame:
+def timed_messages(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame:
     """The decoded messages that can be placed in time. The others are dead letters."""
-    return decode(records).where(F.col("event_time").isNotNull())
+    return decode(records, fields).where(F.col("event_time").isNotNull())
 
 
 def dead_letters(records: DataFrame) -> DataFrame:
@@ -69,5 +74,5 @@ def dead_letters(records: DataFrame) -> DataFrame:
         .when(F.col("epoch_s").isNull(), "no_time")
         .otherwise("bad_time")
     )
-    skipped = decode(records).where(F.col("event_time").isNull())
+    skipped = decode(records, fields=()).where(F.col("event_time").isNull())
     return skipped.select(*records.columns, reason.alias("reason"))

@@ -46,6 +46,14 @@ def distinct_hours_of_day(condition: Column) -> Column:
     return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0))).cast("bigint")
 
 
+def distinct_dates() -> Column:
+    """An aggregate: on how many local dates a group has rows.
+
+    Credible stamps span a century, which bounds the set, and a set needs no second shuffle.
+    """
+    return F.size(F.collect_set("local_date")).cast("bigint")
+
+
 def hourly_temperatures(observations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per place and local hour, however often the place was polled."""
     return (

@@ -1,4 +1,9 @@
-"""Exact order statistics of groups of any size."""
+"""Exact order statistics of groups of any size.
+
+Values are first counted in *bands*: any coarsening that keeps their order, such as whole degrees.
+The sizes of the bands show which of them hold a wanted position, and only those are sorted, so no
+task ever sorts or holds a whole group.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -26,44 +31,50 @@ def upper_middle(n: Column) -> Column:
     return n + 1 - lower_middle(n)
 
 
-def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], value: str, band: Column, ranks: Mapping[str, Rank]
-) -> DataFrame:
-    """One row per group: its size ``n`` and the ``value`` at each named ascending position.
+def bands_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """The bands of each group that hold one of its ``ranks``.
 
-    Each row of ``counts`` stands for ``n`` equal values. ``band`` coarsens the value without
-    changing its order. The sizes of the bands show which of them hold a wanted position, and only
-    those are sorted, so no task ever sorts or holds a whole group.
+    Each row of ``counts`` stands for ``n`` values in one ``band``. The result says how many values
+    the group has (``n_total``) and how many of them lie in lower bands (``n_below``).
     """
-    banded = counts.select(*keys, value, "n", band.alias("_band"))
-    by_band = Window.partitionBy(*keys).orderBy("_band")
+    by_band = Window.partitionBy(*keys).orderBy("band")
     whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    below, size = F.col("_below"), F.col("_size")
-    positions = {name: rank(F.col("_total")) for name, rank in ranks.items()}
-    holds_position = F.array(*[at.between(below + 1, below + size) for at in positions.values()])
-    wanted_bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("n").alias("_size"))
-        .withColumns(
-            {"_below": F.sum(size).over(by_band) - size, "_total": F.sum(size).over(whole_group)}
-        )
-        .where(F.array_contains(holds_position, True))
-    )
-    reached = below + F.sum("n").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    n, below = F.col("n"), F.col("n_below")
+    holds = [rank(F.col("n_total")).between(below + 1, below + n) for rank in ranks.values()]
     return (
-        join_on(banded, wanted_bands, [*keys, "_band"])
-        .withColumn("_reached", reached)
-        .groupBy(*keys)
-        .agg(
-            F.max("_total").alias("n"),
-            *[
-                F.min(F.when(F.col("_reached") >= at, F.col(value))).alias(name)
-                for name, at in positions.items()
-            ],
-        )
+        counts.groupBy(*keys, "band")
+        .agg(F.sum(n).alias("n"))
+        .withColumns({"n_below": F.sum(n).over(by_band) - n, "n_total": F.sum(n).over(whole_group)})
+        .where(F.array_contains(F.array(*holds), True))
+        .drop("n")
     )
 
 
+def values_in_bands(
+    members: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    """One row per group: its size ``n`` and the ``value`` at each named ascending position.
+
+    ``members`` is ``bands_at_ranks`` joined with the values in those bands, ``n`` to a row.
+    """
+    reached = F.col("n_below") + F.sum("n").over(Window.partitionBy(*keys, "band").orderBy(value))
+    found = [
+        F.min(F.when(F.col("_reached") >= rank(F.col("n_total")), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    groups = members.withColumn("_reached", reached).groupBy(*keys)
+    return groups.agg(F.max("n_total").alias("n"), *found)
+
+
+def values_at_ranks(
+    counts: DataFrame, keys: Sequence[str], value: str, band: Column, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    """Both steps for a table in which each row stands for ``n`` times one ``value``."""
+    banded = counts.select(*keys, value, "n", band.alias("band"))
+    members = join_on(banded, bands_at_ranks(banded, keys, ranks), [*keys, "band"])
+    return values_in_bands(members, keys, value, ranks)
+
+
 def medians(counts: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     """One row per group: its size ``n`` and its ``median``, the mean of the middle values."""
     middles = {"lower": lower_middle, "upper": upper_middle}

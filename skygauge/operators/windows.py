@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import LOCAL_ZONE, period_number, wall_clock
+from skygauge.functions.times import LOCAL_ZONE, is_credible, local_time, period_number, wall_clock
 from skygauge.schemas import PLACE, WINDOW_KEY
 
 
@@ -22,6 +22,18 @@ class Windowing:
         return (period_number(epoch_s, self.length_s) + 1) * self.length_s
 
 
+def in_windows(observations: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """The observations with a credible ``epoch_s``, each with the local bounds of its window."""
+    stamp = F.col("epoch_s")
+    end_s = windowing.end_of(stamp)
+    return observations.where(is_credible(stamp)).withColumns(
+        {
+            "window_start": local_time(end_s - windowing.length_s, windowing.zone),
+            "window_end": local_time(end_s, windowing.zone),
+        }
+    )
+
+
 def average_windows(
     observations: DataFrame, windowing: Windowing = Windowing(), **extras: Column
 ) -> DataFrame:

@@ -39,10 +39,11 @@ def sketch_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def sketch_hours(observations: DataFrame) -> DataFrame:
     """Rows for a ``sketch_table``."""
+    places = F.hll_sketch_agg(place_hash(), SKETCH_BITS).alias("places")
     return (
         timed(observations)
         .groupBy("hour")
-        .agg(F.count("*").alias("n_obs"), F.hll_sketch_agg(place_hash(), SKETCH_BITS).alias("places"))
+        .agg(F.count("*").alias("n_obs"), places)
         .select(period_start(F.col("hour"), HOUR).alias("hour_start"), "n_obs", "places")
     )
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.times import HOUR, period_start
 from skygauge.operators.joins import join_on
-from skygauge.operators.observations import hourly_temperatures, with_temperature
+from skygauge.operators.observations import distinct_dates, hourly_temperatures, with_temperature
 from skygauge.operators.ranks import medians
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
+from skygauge.workspace import stage
 
 
 def fill_gaps(hourly: DataFrame, max_gap_hours: int) -> DataFrame:
@@ -38,26 +39,31 @@ def fill_gaps(hourly: DataFrame, max_gap_hours: int) -> DataFrame:
 def normal_day(observations: DataFrame) -> DataFrame:
     """Mean, sample deviation and exact median per place and hour of the day.
 
-    All figures come from one table of value counts, so the archive is read and shuffled once.
+    Producers round to hundredths, so a group's median takes at most 15,001 counters however many
+    rows it has, and one pass gives all figures. Only groups with finer values get a second look.
     """
     keys = (*PLACE, "hour_of_day")
-    counts = (
-        with_temperature(observations)
-        .groupBy(*keys, "local_date", "temperature")
-        .agg(F.count("*").alias("n"))
+    rows = with_temperature(observations)
+    temperature = F.col("temperature")
+    rounded = F.rint(temperature * 100) / 100
+    is_flat = (F.min(temperature) == F.max(temperature)) & (F.count("*") > 1)
+    figures = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_obs"),
+        distinct_dates().alias("n_days"),
+        F.avg(temperature).alias("avg_temp"),
+        F.when(is_flat, 0.0).otherwise(F.stddev_samp(temperature)).alias("sd_temp"),
+        F.when(F.every(rounded == temperature), F.median(rounded)).alias("median_temp"),
     )
-    temperature, n_obs = F.col("temperature"), F.sum("n")
-    mean = F.sum(F.col("n") * temperature) / n_obs
-    squares = F.greatest(F.sum(F.col("n") * temperature**2) - n_obs * mean**2, F.lit(0.0))
-    deviation = F.when(F.min(temperature) < F.max(temperature), F.sqrt(squares / (n_obs - 1)))
-    moments = counts.groupBy(*keys).agg(
-        n_obs.alias("n_obs"),
-        F.count_distinct("local_date").alias("n_days"),
-        mean.alias("avg_temp"),
-        deviation.when(n_obs > 1, 0.0).alias("sd_temp"),
-    )
-    middles = medians(counts, keys, "temperature", band=F.floor(temperature)).drop("n")
-    return join_on(moments, middles.withColumnRenamed("median", "median_temp"), keys)
+    profile = stage(figures, "normal-days")
+
+    finer = profile.where(F.isnull("median_temp")).select(*keys)
+    if finer.isEmpty():
+        return profile
+    counts = rows.groupBy(*keys, temperature).agg(F.count("*").alias("n"))
+    exact = medians(join_on(counts, finer, keys, "semi"), keys, "temperature", band=rounded)
+    median = F.coalesce("median_temp", "median")
+    completed = join_on(profile, exact, keys, "left").withColumn("median_temp", median)
+    return completed.select(*profile.columns)
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:

@@ -22,9 +22,8 @@ def load_location_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _side(newer: str, older: str, is_new: bool) -> Column:
     """The part that a file plays in the comparison of two editions."""
-    return F.struct(
-        F.col(newer).alias("newer_id"), F.col(older).alias("older_id"), F.lit(is_new).alias("is_new")
-    )
+    pair = (F.col(newer).alias("newer_id"), F.col(older).alias("older_id"))
+    return F.struct(*pair, F.lit(is_new).alias("is_new"))
 
 
 def list_changes(files: DataFrame) -> DataFrame:

@@ -12,15 +12,16 @@ log = logging.getLogger(__name__)
 
 
 def report_errors(
-    tested: DataFrame, actual: str, predicted: str, baseline: str, path: str
+    tested: DataFrame, actual: str, predicted: str, baseline: str, out_dir: str
 ) -> dict[str, float | None]:
-    """Write the mean absolute errors of a model and of its baseline to a JSON file."""
+    """Write the mean absolute errors of a model and of its baseline to ``errors.json``."""
     report = tested.agg(
         F.count("*").alias("n_tested"),
         F.avg(F.abs(F.col(predicted) - F.col(actual))).alias("model_error"),
         F.avg(F.abs(F.col(baseline) - F.col(actual))).alias("baseline_error"),
     )
     figures = report.first().asDict()
-    SharedPath(tested.sparkSession, path).write_text(json.dumps(figures, indent=2))
+    path = SharedPath(tested.sparkSession, f"{out_dir}/errors.json")
+    path.write_text(json.dumps(figures, indent=2))
     log.info("%s against %s: %s", predicted, baseline, figures)
     return figures

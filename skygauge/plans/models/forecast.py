@@ -88,7 +88,8 @@ class Forecaster:
     def predict(self, changes: DataFrame) -> DataFrame:
         """Add ``predicted_temp``. It does not look at ``actual_temp``, which may be absent."""
         predicted = F.col("previous_temp") + F.col("expected") + weighted_sum(self.weights)
-        return self._with_features(changes).select(*changes.columns, predicted.alias("predicted_temp"))
+        features = self._with_features(changes)
+        return features.select(*changes.columns, predicted.alias("predicted_temp"))
 
     def _with_features(self, changes: DataFrame) -> DataFrame:
         def expected(hours_ago: int) -> Column:
@@ -122,5 +123,5 @@ def next_hour_forecast(
         model = Forecaster.train(changes.where(is_training), f"{out_dir}/model")
         tested = model.predict(changes.where(~is_training)).drop("hour_of_day", "earlier_temp")
         tested = store(tested, f"{out_dir}/forecasts")
-    report_errors(tested, "actual_temp", "predicted_temp", "previous_temp", f"{out_dir}/errors.json")
+    report_errors(tested, "actual_temp", "predicted_temp", "previous_temp", out_dir)
     return tested

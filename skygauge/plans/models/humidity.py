@@ -58,7 +58,7 @@ class HumidityModel:
         return cls(**shared, places=spark.read.parquet(f"{path}/places"))
 
     def predict(self, observations: DataFrame) -> DataFrame:
-        """Add ``predicted_humidity``, and ``usual_humidity``: the plain mean that it should beat."""
+        """Add ``predicted_humidity``, and ``usual_humidity``: the plain mean it should beat."""
         at_means = sum(weight * mean_of(name) for name, weight in self.weights.items())
         levels = self.places.select(
             *PLACE, "mean_humidity", (mean_of("humidity") - at_means).alias("intercept")
@@ -92,5 +92,5 @@ def impute_humidity(
     model = HumidityModel.train(rows.where(F.isnull("row_role")), f"{out_dir}/model")
     predicted = store(model.predict(rows.dropna(subset="row_role")), f"{out_dir}/predictions")
     tested = predicted.where(F.col("row_role") == "test")
-    report_errors(tested, "humidity", "predicted_humidity", "usual_humidity", f"{out_dir}/errors.json")
+    report_errors(tested, "humidity", "predicted_humidity", "usual_humidity", out_dir)
     return predicted.drop("usual_humidity")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skygauge.operators.joins import join_on
 from skygauge.operators.locations import check_coordinates, typed
-from skygauge.operators.lookup import COORDINATE, RequestLimits, look_up
+from skygauge.operators.lookup import COORDINATE, RequestLimits, distinct_coordinates, look_up
 from skygauge.schemas import MEASURES
 from skygauge.sources.provider import Provider
 from skygauge.workspace import new_folder
@@ -29,7 +29,8 @@ def conditions_for_feeds(
     )
     listed = feed_locations.select("location_id").distinct()
     wanted = known.where(F.col("status") == "ok").join(listed, "location_id", "semi")
-    answers = look_up(wanted, provider, new_folder(known.sparkSession, "answers"), limits=limits)
+    path = new_folder(known.sparkSession, "answers")
+    answers = look_up(distinct_coordinates(wanted, limits), provider, path, limits=limits)
     conditions = join_on(known, answers, COORDINATE, "left")
     return join_on(feed_locations, conditions, ["location_id"], "left").select(
         "feed_id",

@@ -4,6 +4,8 @@ Pairing every site with every neighbour would cost the square of a town's size i
 histograms of grid cubes first clear the ordinary sites, and only the few others meet neighbours.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,24 @@ from skygauge.functions.times import HOUR, period_start
 from skygauge.operators.locations import sites
 from skygauge.operators.observations import hourly_temperatures
 from skygauge.operators.proximity import cubes_in_reach, with_cube
-from skygauge.operators.ranks import lower_middle, upper_middle, values_at_ranks
+from skygauge.operators.ranks import (
+    Rank,
+    bands_at_ranks,
+    lower_middle,
+    upper_middle,
+    values_in_bands,
+)
 from skygauge.schemas import PLACE
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_tables
 from skygauge.workspace import stage
 
 _SITE_HOUR = ["location_id", "hour"]
 _CUBE_HOUR = [*AXES, "hour"]
-_BANDS_PER_DEGREE = 2
+_SEARCH = ["centre_id", "hour"]
+
+# Histogram bands per degree: for clearing all sites, and for closing in on a suspect's median.
+_COARSE_BANDS = 2
+_FINE_BANDS = 32
 
 
 def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
@@ -40,8 +52,8 @@ def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _band(anomaly: Column) -> Column:
-    return F.floor(anomaly * _BANDS_PER_DEGREE)
+def _band(anomaly: Column, per_degree: int = _COARSE_BANDS) -> Column:
+    return F.floor(anomaly * per_degree)
 
 
 def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours: int) -> DataFrame:
@@ -75,6 +87,30 @@ def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours:
     return placed.join(uncleared, _SITE_HOUR, "semi")
 
 
+def _anomalies_at_ranks(
+    searches: DataFrame, placed: DataFrame, radius_m: float, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    """Per search, the anomalies at some positions among the sites within ``radius_m`` of it.
+
+    ``searches`` has a row for each cube in reach of a ``centre``. A cube wholly inside the radius
+    is counted from its histogram, and is opened only at the few narrow bands that hold a position.
+    """
+    members = placed.select(
+        *_CUBE_HOUR,
+        "spot",
+        "anomaly",
+        _band(F.col("anomaly"), _FINE_BANDS).alias("band"),
+        F.lit(1).cast("bigint").alias("n"),
+    )
+    histograms = members.groupBy(*_CUBE_HOUR, "band").agg(F.sum("n").alias("n"))
+    is_near = F.col("is_inside") | (distance_m(F.col("centre"), F.col("spot")) <= radius_m)
+    inner = searches.where("is_inside").join(histograms, _CUBE_HOUR)
+    on_rim = searches.where(~F.col("is_inside")).join(members, _CUBE_HOUR).where(is_near)
+    bands = bands_at_ranks(inner.unionByName(on_rim.select(*inner.columns)), _SEARCH, ranks)
+    opened = bands.join(searches, _SEARCH).join(members, [*_CUBE_HOUR, "band"]).where(is_near)
+    return values_in_bands(opened, _SEARCH, "anomaly", ranks)
+
+
 def with_neighbours_median(
     doubtful: DataFrame, placed: DataFrame, reach: DataFrame, radius_m: float
 ) -> DataFrame:
@@ -85,14 +121,10 @@ def with_neighbours_median(
     """
     first_on_spot = F.min("location_id").over(Window.partitionBy("hour", "spot"))
     doubtful = stage(doubtful.drop(*AXES).withColumn("centre_id", first_on_spot), "suspects")
-    search = ["centre_id", "hour"]
-    in_radius = (
+    searches = (
         doubtful.where(F.col("location_id") == F.col("centre_id"))
         .join(reach, "location_id")
-        .select(*search, *AXES, F.col("spot").alias("centre"))
-        .join(placed, _CUBE_HOUR)
-        .where(distance_m(F.col("centre"), F.col("spot")) <= radius_m)
-        .withColumn("n", F.lit(1))
+        .select(*_SEARCH, *AXES, "is_inside", F.col("spot").alias("centre"))
     )
     ranks = {
         "lower": lambda n: lower_middle(n - 1),
@@ -100,13 +132,13 @@ def with_neighbours_median(
         "upper": lambda n: upper_middle(n - 1),
         "after_upper": lambda n: upper_middle(n - 1) + 1,
     }
-    middles = values_at_ranks(in_radius, search, "anomaly", _band(F.col("anomaly")), ranks)
+    middles = _anomalies_at_ranks(searches, placed, radius_m, ranks)
     lower, upper = (
         F.when(F.col(name) < F.col("anomaly"), F.col(name)).otherwise(F.col(f"after_{name}"))
         for name in ("lower", "upper")
     )
     figures = {"n_neighbours": F.col("n") - 1, "median": (lower + upper) / 2}
-    return doubtful.join(middles, search).withColumns(figures)
+    return doubtful.join(middles, _SEARCH).withColumns(figures)
 
 
 def local_departures(
@@ -141,6 +173,5 @@ def neighbour_check(
     min_neighbours: int = 3,
 ) -> DataFrame:
     """Find hours in which a place is unusual and its neighbours are not: storms or bad data."""
-    locations = read_table(spark, data_dir, "locations")
-    anomalies = site_anomalies(locations, read_table(spark, data_dir, "observations"))
+    anomalies = site_anomalies(*read_tables(spark, data_dir, "locations", "observations"))
     return local_departures(anomalies, radius_m, limit, min_neighbours)

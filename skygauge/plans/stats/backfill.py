@@ -1,16 +1,21 @@
 """Window averages recomputed from the archive, where no observation is ever late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import event_time, is_credible
-from skygauge.operators.windows import Windowing, average_windows, latest_revisions
+from skygauge.operators.windows import Windowing, average_windows, in_windows, latest_revisions
 from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
 from skygauge.workspace import new_folder
 
 
+def window_dates(rows: DataFrame) -> list[str]:
+    """The local dates on which the windows of some rows start. Only one column is read."""
+    return Partitioning.by_day("window_start").touched_by(rows)
+
+
 def archive_windows(observations: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """The consumer's averages over a table of observations, with ``local_date`` and ``n_obs``."""
     stamp = F.col("epoch_s")
@@ -34,7 +39,8 @@ def window_averages_backfill(
     A run replaces the dates that its archive covers and leaves the table's other dates alone.
     """
     table = backfill_table(spark, f"{out_dir or new_folder(spark, 'backfill')}/window_averages")
-    table.replace(archive_windows(read_table(spark, data_dir, "observations")))
+    observations = read_table(spark, data_dir, "observations")
+    table.replace(archive_windows(observations), window_dates(in_windows(observations)))
     return table.read()
 
 
@@ -44,24 +50,42 @@ def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, schema, Partitioning.by_day("window_start"))
 
 
-def merge_windows(table: SnapshotTable, windows: DataFrame) -> None:
-    """Put ``windows`` in place of stored ones, or add them. Safe to interrupt and to repeat."""
-
-    def combine(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            recomputed.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-        )
-        was = {name: F.bool_or(F.col("action") == name) for name in ("inserted", "updated")}
-        action = (
-            F.when(F.every("is_new"), "inserted")
-            .when(F.bool_or("is_new") | was["updated"], "updated")
-            .when(was["inserted"], "inserted")
-            .otherwise("kept")
+def _repair(stored: DataFrame, observations: DataFrame) -> DataFrame:
+    """Group stored windows with raw observations, so one shuffle both averages and matches."""
+    is_stored, is_archived = F.count("action") > 0, F.count("epoch_s") > 0
+
+    def mean(measure: str, name: str) -> Column:
+        return F.when(is_archived, F.avg(measure)).otherwise(F.max(name)).alias(name)
+
+    def was(action: str) -> Column:
+        return F.bool_or(F.col("action") == action)
+
+    action = (
+        F.when(~is_stored, "inserted")
+        .when(is_archived | was("updated"), "updated")
+        .when(was("inserted"), "inserted")
+        .otherwise("kept")
+    )
+    return (
+        stored.unionByName(observations, allowMissingColumns=True)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            F.max_by("window_end", F.isnotnull("epoch_s")).alias("window_end"),
+            mean("temperature", "avg_temp"),
+            mean("wind_speed", "avg_wind_speed"),
+            action.alias("action"),
         )
-        values = [F.max_by(c, "is_new").alias(c) for c in STATS_COLUMNS if c not in WINDOW_KEY]
-        return both.groupBy(*WINDOW_KEY).agg(*values, action.alias("action"))
+    )
 
-    table.merge(windows.select(*STATS_COLUMNS), combine)
+
+def merge_archive(
+    table: SnapshotTable, observations: DataFrame, windowing: Windowing = Windowing()
+) -> None:
+    """Put the averages of ``observations`` in place of stored ones, or add them.
+
+    Only the dates that the observations cover are rewritten. Safe to interrupt and to repeat.
+    """
+    table.merge(in_windows(observations, windowing), _repair)
 
 
 def merge_backfill_into_stats(
@@ -70,7 +94,8 @@ def merge_backfill_into_stats(
     """Repair the statistics from the archive: replace stale windows and add lost ones."""
     table = repaired_table(spark, f"{out_dir or new_folder(spark, 'repair')}/repaired_stats")
     if not table.exists():
-        stored = latest_revisions(read_table(spark, data_dir, "weather_stats"))
-        table.replace(stored.withColumn("action", F.lit("kept")))
-    merge_windows(table, archive_windows(read_table(spark, data_dir, "observations")))
+        stats = read_table(spark, data_dir, "weather_stats")
+        kept = latest_revisions(stats).withColumn("action", F.lit("kept"))
+        table.replace(kept, window_dates(stats))
+    merge_archive(table, read_table(spark, data_dir, "observations"))
     return table.read()

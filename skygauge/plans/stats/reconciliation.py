@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import FINITE
-from skygauge.functions.times import is_credible, local_time
 from skygauge.operators.sequences import with_neighbours
-from skygauge.operators.windows import Windowing
+from skygauge.operators.windows import Windowing, in_windows
 from skygauge.schemas import PLACE, WINDOW_KEY
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_table, read_tables
 
 TOLERANCE = 1e-6
 
@@ -21,11 +20,8 @@ def reconcile(
     Stored revisions and raw observations are grouped together, so one shuffle picks the newest
     revision, averages the archive and matches the two.
     """
-    stamp = F.col("epoch_s")
-    window_start = local_time(windowing.end_of(stamp) - windowing.length_s, windowing.zone)
-    archive = observations.where(is_credible(stamp)).withColumn("window_start", window_start)
     windows = (
-        stats.unionByName(archive, allowMissingColumns=True)
+        stats.unionByName(in_windows(observations, windowing), allowMissingColumns=True)
         .groupBy(*WINDOW_KEY)
         .agg(
             (F.count("batch_id") > 0).alias("is_stored"),
@@ -71,8 +67,7 @@ def audit_batches(stats: DataFrame, block_size: int = 65_536) -> DataFrame:
 
 def reconcile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored averages against the archive, to find windows that are lost or stale."""
-    stats = read_table(spark, data_dir, "weather_stats")
-    return reconcile(stats, read_table(spark, data_dir, "observations"))
+    return reconcile(*read_tables(spark, data_dir, "weather_stats", "observations"))
 
 
 def stored_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

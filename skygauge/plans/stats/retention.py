@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.measures import FINITE
 from skygauge.functions.times import HOUR, clock_floor, clock_literal
 from skygauge.operators.windows import latest_revisions
+from skygauge.plans.stats.backfill import window_dates
 from skygauge.schemas import PLACE, WINDOW_STATS
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
@@ -32,7 +33,8 @@ def compact_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     path = f"{out_dir or new_folder(spark, 'compaction')}/compacted_stats"
     table = SnapshotTable(spark, path, COMPACTED, Partitioning.by_day("window_start"))
-    table.replace(compact(read_table(spark, data_dir, "weather_stats")), table.partitions())
+    stats = read_table(spark, data_dir, "weather_stats")
+    table.replace(compact(stats), {*table.partitions(), *window_dates(stats)})
     return table.read()
 
 
@@ -82,6 +84,7 @@ def downsample_old_stats(
     """Shrink a stored copy of the statistics: hourly rows before the cut-off, windows after it."""
     table = tiered_table(spark, f"{out_dir or new_folder(spark, 'retention')}/tiered_stats")
     if not table.exists():
-        table.replace(full_resolution(read_table(spark, data_dir, "weather_stats")))
+        stats = read_table(spark, data_dir, "weather_stats")
+        table.replace(full_resolution(stats), window_dates(stats))
     downsample(table, cutoff)
     return table.read()

@@ -41,7 +41,8 @@ def lag_by_minute(records: DataFrame) -> DataFrame:
     arrived_ms = clock_millis(F.col("appended_at"))
     stamped_ms = F.floor(F.col("epoch_s") * 1000 + 0.5)
     minute = clock_floor(F.col("appended_at"), MINUTE).alias("minute_start")
-    counts = timed_messages(records).groupBy(minute, (arrived_ms - stamped_ms).alias("lag_ms"))
+    stamps = timed_messages(records, fields=())
+    counts = stamps.groupBy(minute, (arrived_ms - stamped_ms).alias("lag_ms"))
     counts = stage(counts.agg(F.count("*").alias("n")), "lags")
 
     lag, n = F.col("lag_ms"), F.col("n")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -49,6 +50,9 @@ class Database:
             raise ValueError(
                 f"executors cannot share an embedded database: set {SETTINGS_PREFIX}url"
             )
+        # Errors are raised anyway, so Derby need not leave a log in the working folder.
+        no_log = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(*no_log)
         return cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true", max_connections=4)
 
     @property
@@ -163,26 +167,40 @@ class KeyedDatabaseTable(_StoredTable):
     """
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Load ``rows`` into a staging table, then swap them in with a single transaction."""
+        """Load ``rows`` into a staging table, then swap them in with a single transaction.
+
+        A task that commits and is then lost with its executor loads its rows a second time, so only
+        the first arrival of each key is swapped in.
+        """
         self._prepare()
         digest = F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256)
         keyed = rows.select(*map(self._outgoing, self._schema)).withColumn("row_key", digest)
+        columns = ", ".join(f'"{name}"' for name in keyed.columns)
         staging = f"{self._name}_{uuid4().hex[:12]}"
-        self._create(staging)
+        execute = partial(self._database.execute, self._spark)
+        self._create_keyless(staging)
         try:
+            execute(
+                f'ALTER TABLE {staging} ADD COLUMN "arrival" BIGINT GENERATED ALWAYS AS IDENTITY',
+                f'ALTER TABLE {staging} ADD PRIMARY KEY ("row_key", "arrival")',
+            )
             self._save(keyed, staging, "append")
-            self._database.execute(
-                self._spark,
+            execute(
                 f'DELETE FROM {self._name} WHERE "row_key" IN (SELECT "row_key" FROM {staging})',
-                f"INSERT INTO {self._name} SELECT * FROM {staging}",
+                f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staging} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {staging} earlier "
+                'WHERE earlier."row_key" = s."row_key" AND earlier."arrival" < s."arrival")',
             )
         finally:
-            self._database.execute(self._spark, f"DROP TABLE {staging}")
+            execute(f"DROP TABLE {staging}")
 
-    def _create(self, name: str) -> None:
+    def _create_keyless(self, name: str) -> None:
         no_rows = read_folders(self._spark, self._schema, []).withColumn("row_key", F.lit(""))
+        self._save(no_rows, name, "errorifexists", createTableColumnTypes="row_key CHAR(64)")
+
+    def _create(self, name: str) -> None:
         try:
-            self._save(no_rows, name, "errorifexists", createTableColumnTypes="row_key CHAR(64)")
+            self._create_keyless(name)
         except AnalysisException as error:
             if "already exists" not in str(error):
                 raise

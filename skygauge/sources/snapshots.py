@@ -9,7 +9,7 @@ it was. A table has one writer at a time.
 import json
 import posixpath
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from skygauge.operators.joins import join_on
 from skygauge.sources.files import SharedPath
 from skygauge.sources.tables import Partitioning, read_folders
-from skygauge.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -112,13 +111,16 @@ class SnapshotTable:
         return batch_id == last
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None
+        self, rows: DataFrame, partitions: Collection[str] = (), batch_id: int | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in, and of those named."""
+        """Make ``rows`` the whole content of the partitions they fall in, and of those named.
+
+        Naming the partitions of ``rows`` is optional, but spares a shuffle when they are few.
+        """
         before = self._current()
         name, prefix = f"data-{uuid4().hex}", f"{self.partitioning.name}="
         folder = self._root / name
-        self.partitioning.writer(rows.to(self._schema)).parquet(str(folder))
+        self.partitioning.writer(rows.to(self._schema), len(partitions)).parquet(str(folder))
         written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}
         kept = {value: before.folders[value] for value in before.folders.keys() - set(partitions)}
         last_batch_id = before.last_batch_id if batch_id is None else batch_id
@@ -131,12 +133,12 @@ class SnapshotTable:
         """Replace the partitions that ``changes`` fall in by ``combine(stored, changes)``.
 
         With a ``batch_id``, the replay of a micro-batch changes nothing, even if ``combine`` adds
-        up. Without changes nothing is written. Returns the partitions concerned.
+        up. Without changes nothing is written. Returns the partitions concerned, which a first pass
+        over ``changes`` finds, so changes that are costly to compute should be cached.
         """
-        with cached(changes):
-            touched = self.partitioning.touched_by(changes)
-            if touched and (batch_id is None or not self.holds_batch(batch_id)):
-                self.replace(combine(self.read(touched), changes), touched, batch_id)
+        touched = self.partitioning.touched_by(changes)
+        if touched and (batch_id is None or not self.holds_batch(batch_id)):
+            self.replace(combine(self.read(touched), changes), touched, batch_id)
         return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -13,6 +13,7 @@ from skygauge.schemas import TABLES, column_names
 from skygauge.sources.files import SharedPath
 
 _SMALL_TABLE_BYTES = 128 * 2**20
+_FEW_FOLDERS = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,13 +73,22 @@ class Partitioning(NamedTuple):
     def by_hash(cls, columns: Sequence[str], buckets: int) -> "Partitioning":
         return cls("bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
 
+    @classmethod
+    def undivided(cls) -> "Partitioning":
+        return cls("part", F.lit(0))
+
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in: one short string per folder."""
-        return [str(value) for value, in rows.select(self.value).distinct().collect()]
+        return [str(value) for (value,) in rows.select(self.value).distinct().collect()]
+
+    def writer(self, rows: DataFrame, n_folders: int | None = None) -> DataFrameWriter:
+        """A writer that packs small partitions into few files and spreads large ones over many.
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that packs small partitions into few files and spreads large ones over many."""
-        divided = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        That takes a shuffle, which is left out if the rows are known to fall into few folders.
+        """
+        divided = rows.withColumn(self.name, self.value)
+        if not n_folders or n_folders > _FEW_FOLDERS:
+            divided = divided.hint("rebalance", self.name)
         return divided.write.partitionBy(self.name)
 
 

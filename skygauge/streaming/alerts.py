@@ -11,20 +11,18 @@ from skygauge.operators.joins import join_on
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.observations import timed, with_temperature
 from skygauge.operators.spans import join_spans, slot_spans
-from skygauge.schemas import PLACE, TOPIC_POSITION
+from skygauge.schemas import PLACE, column_names
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
 from skygauge.sources.topics import stream_recorded_topic
-from skygauge.streaming.runtime import checkpoint_in, drain_to_files
-from skygauge.streaming.view import LiveView
-from skygauge.workspace import new_folder
+from skygauge.streaming.view import AppendedView, FoldedView
 
 # Four missed polls end an episode, or begin a silence.
 GAP_S = 120
 STRONG_WIND = 29
 
-NORMALS = "city string, province string, hour_of_day int, normal_temp double, sd_temp double"
 MIN_NORMAL_VALUES = 10
+MAX_Z = 3.0
 
 _SPAN = (
     "city string, province string, started_at timestamp, ended_at timestamp, "
@@ -37,7 +35,7 @@ def _day(instant: Column) -> Column:
     return period_number(F.unix_seconds(instant), DAY)
 
 
-class _SpanView(LiveView):
+class _SpanView(FoldedView):
     """A table of each place's spans, filed under the day on which the next span starts.
 
     A message can change only the span it follows and later ones, and those are all filed under its
@@ -134,23 +132,40 @@ def hourly_normals(observations: DataFrame) -> DataFrame:
     )
 
 
-def departures(records: DataFrame, normals: DataFrame, max_z: float) -> DataFrame:
-    """The messages more than ``max_z`` deviations from their normal. Needs no state."""
-    messages = timed(timed_messages(records)).where(FINITE.holds("temperature"))
-    z_score = F.try_divide(F.col("temperature") - F.col("normal_temp"), "sd_temp")
-    return (
-        join_on(messages, normals, [*PLACE, "hour_of_day"])
-        .where(F.abs(z_score) > max_z)
-        .select(
-            *TOPIC_POSITION,
-            *PLACE,
-            wall_clock(F.col("event_time")).alias("event_time"),
-            "temperature",
-            "normal_temp",
-            "sd_temp",
-            z_score.alias("z_score"),
-        )
+class Departures(AppendedView):
+    """The messages more than ``max_z`` deviations from the normal for their place and hour."""
+
+    TABLE = "alerts"
+    SCHEMA = (
+        "partition_id bigint, msg_offset bigint, city string, province string, "
+        "event_time timestamp_ntz, temperature double, normal_temp double, sd_temp double, "
+        "z_score double"
     )
+    NORMALS = "city string, province string, hour_of_day int, normal_temp double, sd_temp double"
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, max_z: float = MAX_Z):
+        super().__init__(spark, out_dir)
+        self.max_z = max_z
+        path = f"{self.out_dir}/normals"
+        self.normals = SnapshotTable(spark, path, self.NORMALS, Partitioning.undivided())
+
+    def load_archive(self, observations: DataFrame) -> None:
+        """Learn the normals. Existing ones are kept, so that alerts stay comparable."""
+        if not self.normals.exists():
+            self.normals.replace(hourly_normals(observations))
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        if not self.normals.exists():
+            raise ValueError(f"there are no normals in {self.out_dir} yet: load an archive first")
+        messages = timed(timed_messages(records, (*PLACE, "temperature")))
+        measured = messages.where(FINITE.holds("temperature"))
+        z_score = F.try_divide(F.col("temperature") - F.col("normal_temp"), "sd_temp")
+        return (
+            join_on(measured, self.normals.read(), [*PLACE, "hour_of_day"])
+            .withColumns({"z_score": z_score, "event_time": wall_clock(F.col("event_time"))})
+            .where(F.abs("z_score") > self.max_z)
+            .select(*column_names(self.SCHEMA))
+        )
 
 
 def wind_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,15 +181,9 @@ def silent_places_stream(
 
 
 def departures_from_normal_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_z: float = 3.0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_z: float = MAX_Z
 ) -> DataFrame:
-    """Raise an alert for each temperature far from the archive's normal for its place and hour.
-
-    The normals are computed on the first run and kept, so that alerts stay comparable.
-    """
-    out_dir = out_dir or new_folder(spark, "departures")
-    normals = SnapshotTable(spark, f"{out_dir}/normals", NORMALS, Partitioning.by_hash(PLACE, 1))
-    if not normals.exists():
-        normals.replace(hourly_normals(read_table(spark, data_dir, "observations")))
-    alerts = departures(stream_recorded_topic(spark, data_dir), normals.read(), max_z)
-    return drain_to_files(alerts, f"{out_dir}/alerts", checkpoint_in(out_dir))
+    """Raise an alert for each temperature far from the archive's normal for its place and hour."""
+    alerts = Departures(spark, out_dir, max_z)
+    alerts.load_archive(read_table(spark, data_dir, "observations"))
+    return alerts.catch_up(stream_recorded_topic(spark, data_dir))

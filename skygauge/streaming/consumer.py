@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skygauge.functions.times import LOCAL_ZONE, MINUTE, clock_floor, clock_literal
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.windows import Windowing, average_windows, latest_revisions
-from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
+from skygauge.schemas import PLACE, STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
+from skygauge.sources.database import Database, DatabaseTable
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Appendable, ParquetTable, Partitioning, Upsertable
 from skygauge.sources.topics import (
@@ -30,13 +31,15 @@ from skygauge.streaming.runtime import (
     checkpoint_in,
     finish,
     start_batches,
-    start_files,
     unless_empty,
 )
+from skygauge.streaming.view import AppendedView
 from skygauge.workspace import new_folder
 
 REVISIONS = f"{WINDOW_STATS}, n_messages bigint, last_appended_at timestamp_ntz, batch_id bigint"
 
+_AVERAGED_FIELDS = (*PLACE, "temperature", "wind_speed")
+
 
 def revision_table(spark: SparkSession, path: str) -> ParquetTable:
     """A keyless table of every revision that a consumer has made."""
@@ -73,7 +76,7 @@ def start_consumer(
 ) -> StreamingQuery:
     """Hand ``sink`` a revision of every window and place that a batch of topic records touched."""
     revisions = average_windows(
-        timed_messages(records),
+        timed_messages(records, _AVERAGED_FIELDS),
         windowing,
         n_messages=F.count("*"),
         last_appended_at=F.max("appended_at"),
@@ -81,16 +84,20 @@ def start_consumer(
     return start_batches(revisions, sink, checkpoint, trigger)
 
 
-def start_closed_windows(
-    records: DataFrame,
-    checkpoint: str,
-    path: str,
-    windowing: Windowing = Windowing(),
-    trigger: Trigger = LIVE,
-) -> StreamingQuery:
-    """Write each window to the table at ``path`` once, when the watermark has closed it."""
-    windows = average_windows(timed_messages(records), windowing)
-    return start_files(windows, path, checkpoint, trigger)
+class ClosedWindows(AppendedView):
+    """Each window's averages once, when the watermark has closed it, so none is ever revised."""
+
+    TABLE = "closed_windows"
+    SCHEMA = WINDOW_STATS
+
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, windowing: Windowing = Windowing()
+    ):
+        super().__init__(spark, out_dir)
+        self.windowing = windowing
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        return average_windows(timed_messages(records, _AVERAGED_FIELDS), self.windowing)
 
 
 def consume_backlog(
@@ -107,18 +114,26 @@ def consume_backlog(
 
 
 def window_averages_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    zone: str = LOCAL_ZONE,
+    table: str = "weather_revisions",
 ) -> DataFrame:
     """Average temperature and wind per place over 15-second windows, from the topic to a table.
 
-    All messages are waiting when the job starts, so none is late. Window bounds are wall-clock
-    times in ``zone``.
+    The table is in the database of the session's ``spark.skygauge.jdbc.*`` settings or, without
+    those, beside the checkpoint in ``out_dir``. All messages are waiting when the job starts, so
+    none is late. Window bounds are wall-clock times in ``zone``.
     """
     out_dir = out_dir or new_folder(spark, "consumer")
-    table = revision_table(spark, f"{out_dir}/weather_stats")
+    if database := Database.from_settings(spark):
+        stored = DatabaseTable(spark, database, table, REVISIONS)
+    else:
+        stored = revision_table(spark, f"{out_dir}/{table}")
     records, checkpoint = stream_recorded_topic(spark, data_dir), checkpoint_in(out_dir)
-    finish(start_consumer(records, checkpoint, append_to(table), Windowing(zone=zone), BACKLOG))
-    return latest_revisions(table.read()).select(*STATS_COLUMNS)
+    finish(start_consumer(records, checkpoint, append_to(stored), Windowing(zone=zone), BACKLOG))
+    return latest_revisions(stored.read()).select(*STATS_COLUMNS)
 
 
 def window_revisions_stream(
@@ -158,8 +173,7 @@ def closed_windows_stream(
 
     The last windows stay open in the checkpoint until later messages close them.
     """
-    out_dir = out_dir or new_folder(spark, "closed-windows")
-    path = f"{out_dir}/closed_windows"
+    closed = ClosedWindows(spark, out_dir)
     records = read_recorded_topic(spark, data_dir)
-    replay(records, partial(start_closed_windows, path=path), out_dir, delivery_s)
-    return spark.read.schema(WINDOW_STATS).parquet(path)
+    replay(records, lambda stream, _: closed.start(stream), closed.out_dir, delivery_s)
+    return closed.read()

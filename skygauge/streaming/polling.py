@@ -5,6 +5,7 @@ import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skygauge.functions.times import period_start
 from skygauge.operators.joins import join_on
 from skygauge.operators.locations import check_coordinates, usable_locations
-from skygauge.operators.lookup import COORDINATE, RequestLimits, look_up
+from skygauge.operators.lookup import COORDINATE, RequestLimits, distinct_coordinates, look_up
 from skygauge.operators.messages import encode
 from skygauge.operators.readings import accepted_observations, reading_fault
 from skygauge.schemas import MEASURES, PLACE
@@ -55,10 +56,15 @@ class Poller:
     limits: RequestLimits = RequestLimits()
     clock: Callable[[int], float] = lambda poll_id: time.time()
 
+    @cached_property
+    def _coordinates(self) -> DataFrame:
+        """What every poll asks about, worked out once so that asking needs no shuffle."""
+        return stage(distinct_coordinates(self.locations, self.limits), "coordinates")
+
     def poll(self, poll_id: int) -> bool:
         """Poll once. If any request fails, nothing is published and the result is False."""
         with scratch_folder(self.locations.sparkSession, "poll") as scratch:
-            answers = look_up(self.locations, self.provider, scratch, poll_id, self.limits)
+            answers = look_up(self._coordinates, self.provider, scratch, poll_id, self.limits)
             polled_at = period_start(F.lit(int(self.clock(poll_id))), 1)
             answers = answers.withColumns(
                 {"polled_at": polled_at, "reason": reading_fault(is_listed=F.lit(True))}

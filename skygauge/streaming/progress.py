@@ -41,7 +41,7 @@ def delivery_counts(
     after = max(before, times.get("max", before) - timedelta(seconds=windowing.delay_s))
 
     window_end_s = windowing.end_of(F.unix_seconds("event_time"))
-    read = decode(delivery).agg(
+    read = decode(delivery, fields=()).agg(
         F.min("appended_at").alias("first_appended_at"),
         F.count("*").alias("n_messages"),
         F.count_if(F.isnull("event_time")).alias("n_skipped"),

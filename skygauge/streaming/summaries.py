@@ -13,12 +13,12 @@ from skygauge.schemas import MEASURES, PLACE, TOPIC_POSITION, WINDOW_KEY
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
 from skygauge.sources.topics import stream_recorded_topic
-from skygauge.streaming.view import LiveView, add_up
+from skygauge.streaming.view import FoldedView, add_up
 
 _PARTITION_S = 10 * MINUTE
 
 
-class SlidingAverages(LiveView):
+class SlidingAverages(FoldedView):
     """Means per place over windows of ``length_s`` seconds, one starting every ``slide_s``."""
 
     SUMS = ("n_messages", "temp_sum", "n_temps", "wind_sum", "n_winds")
@@ -71,7 +71,7 @@ class SlidingAverages(LiveView):
         )
 
 
-class CurrentConditions(LiveView):
+class CurrentConditions(FoldedView):
     """Each place's newest message. Ties go to the one that reached the topic last."""
 
     SCHEMA = (
@@ -99,7 +99,7 @@ class CurrentConditions(LiveView):
         return self.table.read().select(*PLACE, moment, *measures, "n_messages")
 
 
-class ProvinceMinutes(LiveView):
+class ProvinceMinutes(FoldedView):
     """Province temperatures per minute, in which each place and 15-second window counts once.
 
     A late message changes a window's mean, and with it a minimum or maximum that cannot be
@@ -147,7 +147,7 @@ class ProvinceMinutes(LiveView):
         return self.table.read()
 
 
-class DailySummary(LiveView):
+class DailySummary(FoldedView):
     """Each place's daily low, high and mean temperature and its strongest wind."""
 
     KEYS = ("local_date", *PLACE)

@@ -7,11 +7,11 @@ from skygauge.schemas import PLACE
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning
 from skygauge.sources.topics import stream_recorded_topic
-from skygauge.streaming.view import LiveView, add_up
+from skygauge.streaming.view import FoldedView, add_up
 from skygauge.workspace import cached
 
 
-class DominantPlaces(LiveView):
+class DominantPlaces(FoldedView):
     """Every place with at least ``min_share`` of all messages, from a Misra-Gries summary.
 
     Each batch is counted exactly and added to the counters. The greatest ones are kept, less the
@@ -30,11 +30,11 @@ class DominantPlaces(LiveView):
         n_counters: int = 2000,
     ):
         if n_counters * min_share < 1:
-            raise ValueError(f"{n_counters} counters could miss a place with a share of {min_share}")
+            raise ValueError(f"{n_counters} counters could miss a share of {min_share}")
         super().__init__(spark, out_dir)
         self.min_share, self.n_counters = min_share, n_counters
-        undivided = Partitioning.by_hash(PLACE, 1)
-        self.table = SnapshotTable(spark, f"{self.out_dir}/counters", self.SCHEMA, undivided)
+        path = f"{self.out_dir}/counters"
+        self.table = SnapshotTable(spark, path, self.SCHEMA, Partitioning.undivided())
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         return messages.groupBy(*PLACE).agg(F.count("*").alias("n"))

@@ -65,10 +65,11 @@ def _mostly(random: Random, usual: object, *rare: object) -> object:
 
 def _measures(random: Random) -> tuple:
     temperature = random.choice([24.0, 26.99, 27.0, 35.0, round(random.uniform(18, 38), 2)])
+    wind_speeds = [0.0, 6.0, 28.99, 29.0, 41.5]
     return (
         _mostly(random, temperature, None, NAN, INF, -INF, -999.0, -90.0, 60.0, 60.01, 0.0),
         _mostly(random, random.randint(40, 95), None, 0, 100, 101, -1, 255),
-        _mostly(random, random.choice([0.0, 6.0, 28.99, 29.0, 41.5]), None, NAN, -1.0, 400.0, 401.0),
+        _mostly(random, random.choice(wind_speeds), None, NAN, -1.0, 400.0, 401.0),
     )
 
 
@@ -148,7 +149,8 @@ def _observations(random: Random) -> list[tuple]:
     start = _epoch(datetime(2024, 2, 28, 17))
     rows = []
     for _ in range(5000):
-        stamp = start + 3600 * random.randint(0, 95) + random.choice([0, 0, 14.999, 15, 599, 3599.5])
+        hour_start = start + 3600 * random.randint(0, 95)
+        stamp = hour_start + random.choice([0, 0, 14.999, 15, 599, 3599.5])
         rows.append((*_place(random), *_measures(random), _mostly(random, stamp, *BAD_STAMPS)))
     for step in range(200):
         stuck = 21.0 + (step // 45) % 2

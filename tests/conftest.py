@@ -12,7 +12,8 @@ from tests.rows import write_tables
 def spark():
     # A zone with daylight saving time shows up anything that depends on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Denver"}
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

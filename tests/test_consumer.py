@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skygauge.definitions import sql_for
 from skygauge.operators.windows import Windowing, latest_revisions
-from skygauge.schemas import WINDOW_STATS
+from skygauge.plans.topic.lateness import late_window_corrections
+from skygauge.schemas import WINDOW_KEY, WINDOW_STATS
+from skygauge.session import session_settings
 from skygauge.sources.database import Database, DatabaseTable, KeyedDatabaseTable
-from skygauge.sources.topics import FolderTopic
+from skygauge.sources.topics import FolderTopic, read_recorded_topic
 from skygauge.streaming.consumer import (
     append_to,
     closed_windows_stream,
@@ -16,10 +19,11 @@ from skygauge.streaming.consumer import (
     revision_table,
     start_consumer,
     upsert_into,
+    window_averages_stream,
 )
 from skygauge.streaming.replay import replay
 from skygauge.streaming.runtime import BACKLOG, finish
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import START_S, frame, local, message, record, utc, write_tables
 
 
@@ -67,7 +71,8 @@ def test_revisions_and_late_messages_batch_by_batch(spark, out_dir):
 
     replay(frame(spark, "weather_messages", records), start, out_dir, after_each=note_state)
 
-    expected = [(0, 0, 15), (0, 15, 30), (1, 0, 30), (1, 105, 40), (2, 75, 50), (3, 105, 30), (4, 75, 60)]
+    expected = [(0, 0, 15), (0, 15, 30), (1, 0, 30), (1, 105, 40)]
+    expected += [(2, 75, 50), (3, 105, 30), (4, 75, 60)]
     assert_rows(
         table.read().select("batch_id", "window_start", "avg_temp"),
         [(batch_id, local(start_s), float(mean)) for batch_id, start_s, mean in expected],
@@ -124,6 +129,26 @@ def test_averages_reach_a_database_in_the_chosen_zone(spark, send, consume, out_
     assert_rows(table.read(), [(utc(3600), utc(3660), "Alder", "North", 15.0, 4.0)])
 
 
+def test_the_job_stores_in_the_database_that_the_session_names(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", weather_messages=[message(0, 10.0), message(1)])
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    with session_settings(spark, {"spark.skygauge.jdbc.url": database.url}):
+        for _ in range(2):
+            stats = window_averages_stream(spark, data_dir, out_dir, table="averages")
+    assert_rows(averages(stats), [(local(0), 15.0)])
+    assert spark.read.jdbc(database.url, "averages").count() == 1
+
+
+def test_corrections_undo_what_the_watermark_dropped(spark, awkward_data, out_dir):
+    table = keyed_table(spark, f"{out_dir}/stats")
+    start = partial(start_consumer, sink=upsert_into(table))
+    replay(read_recorded_topic(spark, awkward_data), start, out_dir)
+    corrections = late_window_corrections(spark, awkward_data)
+    assert not corrections.isEmpty()
+    table.upsert(corrections, WINDOW_KEY)
+    assert_matches_sql(table.read(), sql_for(window_averages_stream), awkward_data)
+
+
 @pytest.mark.parametrize("store", ["appended", "keyed", "keyed database"])
 def test_failed_and_replayed_writes_lose_and_double_nothing(spark, send, consume, out_dir, store):
     if store == "appended":

@@ -31,9 +31,12 @@ def test_appends_keep_names_and_earlier_rows(spark, database):
     table = DatabaseTable(spark, database, "weather_stats", WINDOW_STATS)
     assert table.read().isEmpty()
     cities = [None, "", " padded ", "Bến Mây", "Bến", "O'Brien", "long " * 20_000]
-    rows = [(local(15 * n), local(15 * n + 15), city, None, 1 / 3, 0.0) for n, city in enumerate(cities)]
+    rows = [
+        (local(15 * n), local(15 * n + 15), city, None, 1 / 3, 0.0) for n, city in enumerate(cities)
+    ]
     table.append(frame(spark, WINDOW_STATS, rows))
-    DatabaseTable(spark, database, "weather_stats", WINDOW_STATS).append(frame(spark, WINDOW_STATS, rows))
+    reopened = DatabaseTable(spark, database, "weather_stats", WINDOW_STATS)
+    reopened.append(frame(spark, WINDOW_STATS, rows))
     assert_rows(table.read(), rows * 2)
 
 
@@ -46,7 +49,8 @@ def test_values_the_database_cannot_hold_become_null(spark, database):
 def test_the_database_holds_wall_clock_times(spark, database, machine_in_nepal):
     skipped_in_the_session_zone = datetime(2024, 3, 10, 2, 30, 0, 250_000)
     table = DatabaseTable(spark, database, "weather_stats", WINDOW_STATS)
-    table.append(frame(spark, "weather_stats", [stats_row(0, window_start=skipped_in_the_session_zone)]))
+    row = stats_row(0, window_start=skipped_in_the_session_zone)
+    table.append(frame(spark, "weather_stats", [row]))
 
     query = '(SELECT HOUR("window_start") h, MINUTE("window_start") m FROM weather_stats) parts'
     assert_rows(spark.read.jdbc(database.url, query), [(2, 30)])
@@ -78,6 +82,15 @@ def test_upserts_match_null_names_and_fail_as_a_whole(spark, database):
     assert_rows(found, [(0, None, 3.0), (0, "null", 2.0), (15, None, 4.0)])
 
 
+def test_rows_that_a_retried_task_loads_again_are_upserted_once(spark, database):
+    table = KeyedDatabaseTable(spark, database, "weather_stats", WINDOW_STATS)
+    rows = frame(spark, "weather_stats", [stats_row(15 * n, float(n)) for n in range(2000)])
+    table.upsert(rows.union(rows), WINDOW_KEY)
+    assert_rows(table.read().select("avg_temp"), [(float(n),) for n in range(2000)])
+    own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names"
+    assert_rows(spark.read.jdbc(database.url, own_tables), [("WEATHER_STATS",)])
+
+
 def test_the_export_takes_its_database_from_the_settings(spark, database, tmp_path):
     data_dir = write_tables(tmp_path / "data", weather_stats=[stats_row(0), stats_row(86_400)])
     with session_settings(spark, {"spark.skygauge.jdbc.url": database.url}):

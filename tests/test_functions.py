@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,7 +62,10 @@ def test_local_dates_turn_at_local_midnight(spark):
 
 
 def test_local_time_follows_daylight_saving_time(spark):
-    cases = [(1711846799.0, datetime(2024, 3, 31, 1, 59, 59)), (1711846800.0, datetime(2024, 3, 31, 3))]
+    cases = [
+        (1711846799.0, datetime(2024, 3, 31, 1, 59, 59)),
+        (1711846800.0, datetime(2024, 3, 31, 3)),
+    ]
     check(spark, "double", lambda stamp: times.local_time(stamp, "Europe/Berlin"), cases)
 
 
@@ -82,13 +86,18 @@ def test_names_fold_to_plain_lower_case(spark):
 
 def test_place_hash_tells_null_and_empty_names_apart(spark):
     spellings = [None, "", "A"]
-    places = frame(spark, "city string, province string", [(c, p) for c in spellings for p in spellings])
+    places = frame(spark, "city string, province string", product(spellings, repeat=2))
     assert places.select(names.place_hash()).distinct().count() == 9
 
 
 @pytest.mark.parametrize(
     ("one", "other", "degrees"),
-    [((0, 0), (0, 1), 1), ((0, 179.5), (0, -179.5), 1), ((89, 0), (89, 180), 2), ((0, 0), (0, 180), 180)],
+    [
+        ((0, 0), (0, 1), 1),
+        ((0, 179.5), (0, -179.5), 1),
+        ((89, 0), (89, 180), 2),
+        ((0, 0), (0, 180), 180),
+    ],
 )
 def test_distances_follow_the_great_circle(spark, one, other, degrees):
     ends = [geo.position(F.lit(lat), F.lit(lng)) for lat, lng in (one, other)]

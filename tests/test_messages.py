@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,12 +10,14 @@ from skygauge.operators.messages import dead_letters, decode, encode, timed_mess
 from skygauge.plans.topic.decoding import field_census
 from skygauge.plans.topic.republishing import republish_archive
 from skygauge.schemas import MESSAGE_FIELDS, OBSERVATION_COLUMNS
+from skygauge.sources.tables import read_table
 from tests.comparison import assert_rows, connect, rows_of
 from tests.rows import INF, NAN, frame, message, observation, record
 
 NOTHING = (None,) * 6
 
-names = st.none() | st.text() | st.sampled_from(["true", "[1]", '{"city":{', '","temperature":"NaN"'])
+like_json = st.sampled_from(["true", "[1]", '{"city":{', '","temperature":"NaN"'])
+names = st.none() | st.text() | like_json
 numbers = st.none() | st.floats()
 observations = st.tuples(
     names, names, numbers, st.none() | st.integers(-(2**31), 2**31 - 1), numbers, numbers
@@ -24,7 +27,8 @@ observations = st.tuples(
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(observations, min_size=20, max_size=40))
 def test_decoding_undoes_encoding(spark, rows):
-    assert_rows(decode(encode(frame(spark, "observations", rows))).select(*OBSERVATION_COLUMNS), rows)
+    decoded = decode(encode(frame(spark, "observations", rows)))
+    assert_rows(decoded.select(*OBSERVATION_COLUMNS), rows)
 
 
 def test_messages_are_plain_json_with_every_field(spark):
@@ -38,7 +42,7 @@ def test_messages_are_plain_json_with_every_field(spark):
 def test_a_bad_field_is_null_by_itself_and_a_bad_message_altogether(spark):
     cases = {
         '{"city": "B\\u1ebfn", "humidity": 70, "extra": {"city": "X"}}': ("Bến", None, None, 70),
-        '{"city": 6, "province": true, "temperature": NaN, "humidity": 70.0}': ("6", None, NAN, None),
+        '{"city":6,"province":true,"temperature":NaN,"humidity":70.0}': ("6", None, NAN, None),
         '{"city": "true", "province": {}, "temperature": "20.5"}': ("true", None, None, None),
         '{"City": "A", "temperature": 20, "humidity": 2147483648}': (None, None, 20.0, None),
         '{"city": "A"} trailing': NOTHING[:4],
@@ -52,6 +56,14 @@ def test_a_bad_field_is_null_by_itself_and_a_bad_message_altogether(spark):
     assert_rows(decoded.select("msg_value", *OBSERVATION_COLUMNS[:4]), expected)
 
 
+@pytest.mark.parametrize("fields", [(), ("province", "wind_speed")])
+def test_skipping_fields_changes_none_of_the_others(spark, awkward_data, fields):
+    records = read_table(spark, awkward_data, "weather_messages")
+    narrow = decode(records, fields)
+    assert "city" not in narrow.columns
+    assert_rows(narrow, rows_of(decode(records).select(*narrow.columns)))
+
+
 def test_every_record_is_either_timed_or_a_dead_letter(spark):
     reasons = {
         None: "empty",
@@ -76,8 +88,8 @@ def test_field_census_tells_quoted_values_from_bare_ones(spark):
         f'"\\u0068": "true", "i": false, "j": null, "k": [], "l": {long_text}}}'
     )
     census = field_census(frame(spark, "weather_messages", [record(text), record(text[:-3])]))
-    kinds = {"b": "fraction", "d": "whole", "f": "object", "i": "boolean", "j": "null", "k": "array"}
-    kinds |= dict.fromkeys("acehl", "string")
+    kinds = {"b": "fraction", "d": "whole", "f": "object", "i": "boolean", "j": "null"}
+    kinds |= {"k": "array", **dict.fromkeys("acehl", "string")}
     expected = [(name, kind, 1) for name, kind in kinds.items()]
     assert_rows(census.select("field_name", "value_kind", "n_messages"), expected)
 

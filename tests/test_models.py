@@ -25,7 +25,8 @@ def temperatures(data_dir):
     with connect(data_dir) as database:
         rows = database.sql("SELECT * FROM observations").df()
     usable = rows.epoch_s.between(946684800, 4102444800, "left") & rows.temperature.between(-90, 60)
-    rows = rows.assign(place=list(zip(rows.city, rows.province)), days=(rows.epoch_s - MARCH_1) / 86400)
+    days = (rows.epoch_s - MARCH_1) / 86400
+    rows = rows.assign(place=list(zip(rows.city, rows.province)), days=days)
     return rows[usable].astype({"humidity": float})
 
 
@@ -112,9 +113,9 @@ def test_a_forecast_does_not_see_its_own_hour_or_later_ones(spark, small_data, t
 
 def test_every_row_outside_the_training_gets_a_possible_humidity(spark, any_data):
     expected = [
-        (*row.place, row.epoch_s, row.temperature, "test" if 0 <= row.humidity <= 100 else "imputed")
+        (*row.place, row.epoch_s, row.temperature, "test" if is_known else "imputed")
         for row in temperatures(any_data).itertuples()
-        if row.days >= 2 or not 0 <= row.humidity <= 100
+        if not (is_known := 0 <= row.humidity <= 100) or row.days >= 2
     ]
     predictions = impute_humidity(spark, any_data)
     assert_rows(predictions.drop("humidity", "predicted_humidity"), expected)
@@ -152,7 +153,7 @@ def test_places_get_their_climate_and_a_zone(spark, any_data, out_dir):
     rows = temperatures(any_data)
     complete = rows[rows.humidity.between(0, 100) & rows.wind_speed.between(0, 400)]
     expected = [
-        (*place, of.temperature.mean(), of.temperature.std(), of.humidity.mean(), of.wind_speed.mean())
+        (*place, *of.temperature.agg(["mean", "std"]), of.humidity.mean(), of.wind_speed.mean())
         for place, of in complete.groupby("place")
         if len(of) >= 24
     ]
@@ -179,7 +180,9 @@ def test_zones_are_tighter_than_temperature_quartiles(spark, request, data):
 @pytest.mark.parametrize("levels", [[20.0], [20.0, 20.0, 30.0]])
 def test_fewer_climates_than_zones(spark, tmp_path, levels):
     observations = [
-        observation(n, level, city=f"Town {town}") for town, level in enumerate(levels) for n in range(24)
+        observation(n, level, city=f"Town {town}")
+        for town, level in enumerate(levels)
+        for n in range(24)
     ]
     zones = climate_zones(spark, write_tables(tmp_path, observations=observations))
     assert_rows(zones.select("avg_temp", "zone_id"), [(level, int(level > 20)) for level in levels])

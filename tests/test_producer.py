@@ -7,12 +7,13 @@ from urllib.parse import parse_qs, urlsplit
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from skygauge.definitions import sql_for
+from skygauge.operators.lookup import RequestLimits, look_up
 from skygauge.plans.producer import publishing
 from skygauge.plans.producer.shared_lookup import conditions_for_feeds
-from skygauge.operators.lookup import RequestLimits, look_up
 from skygauge.sources.location_lists import LocationListError
 from skygauge.sources.provider import VARIABLES, HttpProvider, Request
 from skygauge.sources.tables import read_table
@@ -80,7 +81,8 @@ def test_each_coordinate_is_requested_once_in_bounded_requests(spark, tmp_path):
         Path(tmp_path, uuid4().hex).write_text(json.dumps(list(request.lats)))
         return [(lat, 50, 1) for lat in request.lats]
 
-    locations = [location(n, lat=n % 25) for n in range(50)] + [location(50, "n/a"), location(51, 80)]
+    locations = [location(n, lat=n % 25) for n in range(50)]
+    locations += [location(50, "n/a"), location(51, 80)]
     lists = [(feed, n, n) for feed in (1, 2) for n in [*range(51), 99]]
     conditions = conditions_for_feeds(
         frame(spark, "feed_locations", lists),
@@ -99,7 +101,8 @@ def test_each_coordinate_is_requested_once_in_bounded_requests(spark, tmp_path):
 
 
 def test_a_bad_response_is_discarded_and_a_bad_answer_only_itself(spark, out_dir):
-    responses = {0: [(1, 2, None)], 1: [], 2: [(1, 2, 3)] * 2, 3: [None], 4: [("x", 2, 3)], 5: [(1, 2)]}
+    responses = {0: [(1, 2, None)], 1: [], 2: [(1, 2, 3)] * 2}
+    responses |= {3: [None], 4: [("x", 2, 3)], 5: [(1, 2)]}
     coordinates = frame(spark, "lat double, lng double", [(float(n), 0.0) for n in range(7)])
     answers = look_up(
         coordinates, lambda request: responses[request.lats[0]], out_dir, limits=RequestLimits(1, 2)
@@ -110,6 +113,29 @@ def test_a_bad_response_is_discarded_and_a_bad_answer_only_itself(spark, out_dir
     assert_rows(outcomes, [(0, 1.0, True, True), *discarded, *unreadable])
 
 
+@pytest.mark.parametrize(("attempts", "is_answered"), [(2, False), (3, True)])
+def test_a_request_is_tried_as_often_as_allowed(spark, out_dir, attempts, is_answered):
+    calls = []
+
+    def third_time_lucky(request):
+        calls.append(request)
+        return [(1, 2, 3)] if len(calls) == 3 else []
+
+    coordinates = frame(spark, "lat double, lng double", [(1.0, 2.0)])
+    limits = RequestLimits(attempts=attempts, retry_after_s=0)
+    answers = look_up(coordinates, third_time_lucky, out_dir, limits=limits)
+    assert_rows(answers.select("is_answered"), [(is_answered,)])
+
+
+def test_no_more_tasks_ask_than_the_provider_allows(spark, out_dir):
+    def name_the_task(request):
+        return [(TaskContext.get().partitionId(), 0, 0)] * len(request.lats)
+
+    coordinates = spark.range(0, 60, numPartitions=12).selectExpr("double(id) lat", "0d lng")
+    answers = look_up(coordinates, name_the_task, out_dir, limits=RequestLimits(concurrency=3))
+    assert_rows(answers.groupBy("temperature").count(), [(0.0, 20), (1.0, 20), (2.0, 20)])
+
+
 def test_the_http_provider_asks_for_all_coordinates_at_once():
     asked = []
 

@@ -77,7 +77,7 @@ def test_earlier_maximum_looks_back_over_all_blocks(spark, block_size):
 
 
 def _unrolled(series):
-    return {key: [step for step, _, n in points for _ in range(n)] for key, points in series.items()}
+    return {key: [step for step, _, n in rows for _ in range(n)] for key, rows in series.items()}
 
 
 def test_values_at_ranks_are_exact(series, rows, block):

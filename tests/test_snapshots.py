@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skygauge.sources.snapshots import SnapshotTable
+from skygauge.sources.snapshots import SnapshotTable, read_snapshot
 from skygauge.sources.tables import Partitioning
 from skygauge.streaming.view import add_up
 from tests.comparison import assert_rows
@@ -16,7 +16,8 @@ KEYS = ["shelf", "name"]
 @pytest.fixture
 def open_table(spark, out_dir):
     def opened(**options):
-        return SnapshotTable(spark, out_dir, SCHEMA, Partitioning("part", F.col("shelf")), **options)
+        by_shelf = Partitioning("part", F.col("shelf"))
+        return SnapshotTable(spark, out_dir, SCHEMA, by_shelf, **options)
 
     return opened
 
@@ -48,6 +49,25 @@ def test_replace_can_empty_a_partition(spark, open_table):
     assert_rows(table.read(), [(1, "d", 4), (3, "c", 3)])
 
 
+def test_a_reader_needs_only_the_path(spark, open_table, out_dir):
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, out_dir)
+    for n in (1, 2):
+        open_table().upsert(frame(spark, SCHEMA, [(1, "a", n), (n, "b", n)]), KEYS)
+    assert_rows(read_snapshot(spark, out_dir), [(1, "a", 2), (1, "b", 1), (2, "b", 2)])
+
+
+@pytest.mark.parametrize(("n_shelves", "n_files"), [(2, 8), (40, 40)])
+def test_rows_are_shuffled_only_to_keep_many_folders_tidy(
+    spark, open_table, out_dir, n_shelves, n_files
+):
+    numbers = spark.range(0, 400, numPartitions=4)
+    rows = numbers.selectExpr(f"id % {n_shelves} AS shelf", "'a' AS name", "id AS n")
+    open_table().replace(rows, [str(shelf) for shelf in range(n_shelves)])
+    assert len(files_in(out_dir)) == n_files
+    assert open_table().read().count() == 400
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, open_table):
     table = open_table()
     rows = frame(spark, SCHEMA, [(1, "a", 1), (2, "b", 2)])

@@ -73,7 +73,8 @@ def test_nearest_targets_are_exact(spark, k, leaf_size):
             expected += [(origin_id, group, *found) for found in near[:k]]
 
     def placed(points, name):
-        rows = frame(spark, "id bigint, lat double, lng double", [(n, *p) for n, p in points.items()])
+        flat = [(n, *point) for n, point in points.items()]
+        rows = frame(spark, "id bigint, lat double, lng double", flat)
         return rows.select("id", position(F.col("lat"), F.col("lng"))).toDF(f"{name}_id", name)
 
     grouped = placed(targets, "target").withColumn("group", F.col("target_id") % 2)

@@ -1,12 +1,27 @@
 """Every job that SQL can state returns exactly what its statement says."""
 
+from random import Random
+
 import pytest
 
 from skygauge.catalog import JOBS
 from skygauge.definitions import has_sql, sql_for
+from skygauge.plans.climate.temperatures import diurnal_profile
 from tests.comparison import assert_matches_sql
+from tests.rows import observation, write_tables
 
 
 @pytest.mark.parametrize("job", list(filter(has_sql, JOBS)))
 def test_job_matches_its_statement(spark, job, any_data):
     assert_matches_sql(job(spark, any_data), sql_for(job), any_data)
+
+
+def test_medians_of_unrounded_temperatures_are_exact(spark, tmp_path):
+    random = Random(8)
+    observations = [
+        observation(1800 * n, round(random.gauss(25, 0.02), decimals), city=city)
+        for city, decimals in [("Alder", 2), ("Birch", 3), (None, 12)]
+        for n in random.choices(range(200), k=500)
+    ]
+    data_dir = write_tables(tmp_path, observations=observations)
+    assert_matches_sql(diurnal_profile(spark, data_dir), sql_for(diurnal_profile), data_dir)

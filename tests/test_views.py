@@ -14,7 +14,7 @@ from skygauge.streaming import alerts, archiving, summaries
 from skygauge.streaming.runtime import checkpoint_in
 from skygauge.streaming.traffic import DominantPlaces, dominant_places_stream
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.rows import frame, local, message
+from tests.rows import frame, local, message, observation
 
 VIEWS = {
     summaries.SlidingAverages: summaries.sliding_averages_stream,
@@ -113,6 +113,20 @@ def test_dominant_places_keep_their_bounds_with_few_counters(spark, out_dir):
         assert_dominant(rows_of(view.read()), counts, 0.1, 0.05)
 
 
+def test_departures_are_judged_by_the_normals_of_the_first_run(spark, tmp_path, out_dir):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    view = alerts.Departures(spark, out_dir)
+    with pytest.raises(ValueError, match="no normals"):
+        view.catch_up(topic.stream(spark, view.checkpoint, "earliest"))
+
+    for usual in (20.0, 40.0):
+        archive = [observation(n, usual + n % 2) for n in range(10)]
+        view.load_archive(frame(spark, "observations", archive))
+        topic.restore(frame(spark, "weather_messages", [message(0, 21.0), message(1, 41.0)]))
+        found = view.catch_up(topic.stream(spark, view.checkpoint, "earliest"))
+    assert_rows(found.select("temperature", "normal_temp"), [(41.0, 20.5)] * 2)
+
+
 def test_dead_letters_keep_their_bytes_and_are_written_once(spark, awkward_data, out_dir):
     first = rows_of(archiving.dead_letter_messages(spark, awkward_data, out_dir))
     assert_rows(archiving.dead_letter_messages(spark, awkward_data, out_dir), first)
@@ -124,6 +138,7 @@ def test_the_archive_files_late_messages_under_their_own_date(spark, tmp_path, o
     topic = FolderTopic(str(tmp_path / "topic"))
     for stamps in [(86_400,), (0, 86_401)]:
         topic.restore(frame(spark, "weather_messages", map(message, stamps)))
-        archive = archiving.archive_backlog(spark, topic, out_dir)
+        stream = topic.stream(spark, checkpoint_in(out_dir), "earliest")
+        archive = archiving.Archive(spark, out_dir).catch_up(stream)
     folder = F.regexp_extract(F.input_file_name(), r"local_date=([\d-]+)", 1)
     assert_rows(archive.groupBy(folder).count(), [("2024-01-01", 1), ("2024-01-02", 2)])
