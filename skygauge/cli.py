@@ -3,6 +3,7 @@
 import inspect
 import logging
 import os
+import shlex
 import signal
 import sys
 from argparse import ArgumentParser, Namespace
@@ -20,7 +21,7 @@ from skygauge.session import build_session
 from skygauge.sources.database import Database, DatabaseTable, KeyedDatabaseTable
 from skygauge.sources.location_lists import LocationListError
 from skygauge.sources.provider import HttpProvider
-from skygauge.sources.snapshots import read_snapshot
+from skygauge.sources.snapshots import read_snapshot, unused_folders
 from skygauge.sources.tables import read_table, read_tables
 from skygauge.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from skygauge.streaming.consumer import (
@@ -183,6 +184,12 @@ def _read(spark: SparkSession, args: Namespace) -> None:
     _present(read_snapshot(spark, args.table_dir), args)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that such a table no longer needs. Nothing is deleted."""
+    for folder in unused_folders(spark, args.table_dir):
+        print(folder)
+
+
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Look up the current conditions for all feeds, asking once per coordinate."""
     tables = read_tables(spark, args.data_dir, "feed_locations", "locations")
@@ -210,7 +217,13 @@ def _subparser(choices, function: Callable, *options: Callable) -> ArgumentParse
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="skygauge", description="Weather observations on Apache Spark.")
+    parser = ArgumentParser(
+        prog="skygauge",
+        description="Weather observations on Apache Spark.",
+        epilog="@FILE stands for the options in a file.",
+        fromfile_prefix_chars="@",
+    )
+    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--conf", metavar="KEY=VALUE", type=_pair, action="append")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
@@ -228,6 +241,7 @@ def build_parser() -> ArgumentParser:
     follow.set_defaults(start="earliest")
     command(_show, _view_options, _result_options)
     command(_read, _result_options).add_argument("table_dir")
+    command(_unused).add_argument("table_dir")
     command(_lookup, _data_options, _provider_options)
 
     jobs = command(_run).add_subparsers(metavar="JOB", required=True)

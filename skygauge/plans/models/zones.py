@@ -1,8 +1,14 @@
-"""Climate zones: k-means over what the archive says about each place."""
+"""Climate zones: clusters of what the archive says about each place.
+
+Asked for a few clusters, k-means can settle on a poor split, depending on how the places happen to
+be partitioned. So it is asked for several times as many, and the closest of those are merged.
+"""
 
 import json
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +25,7 @@ MIN_OBSERVATIONS = 24
 
 # A feature that varies by less than this differs only in rounding, and is left out.
 _MIN_DEVIATION = 1e-9
+_CLUSTERS_PER_ZONE = 8
 
 
 def place_climates(observations: DataFrame) -> DataFrame:
@@ -42,6 +49,21 @@ def _standardised(means: list[float], scales: list[float]) -> list[Column]:
     return [(F.col(name) - mean) * scale for name, mean, scale in zip(FEATURES, means, scales)]
 
 
+def _merged(centres: list[np.ndarray], sizes: list[int], n_zones: int) -> list[list[float]]:
+    """Merge the two clusters that add least to the squared distances, until ``n_zones`` remain."""
+    clusters = [(centre, size) for centre, size in zip(centres, sizes) if size]
+
+    def added_cost(pair: tuple[int, int]) -> float:
+        (one, m), (other, n) = (clusters[index] for index in pair)
+        return m * n / (m + n) * np.sum((one - other) ** 2)
+
+    while len(clusters) > n_zones:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_cost)
+        (one, m), (other, n) = clusters[first], clusters.pop(second)
+        clusters[first] = ((m * one + n * other) / (m + n), m + n)
+    return sorted(centre.tolist() for centre, _ in clusters)
+
+
 @dataclass(frozen=True)
 class Zones:
     """How features are standardised, and the centre of each zone in those units."""
@@ -62,9 +84,10 @@ class Zones:
         point = array_to_vector(F.array(*_standardised(means, scales)))
         points = climates.select(point.alias("features"))
         # MLlib fails when it is asked for more clusters than there are distinct points.
-        k = points.distinct().limit(n_zones).count()
-        centres = KMeans(k=k, seed=seed).fit(points).clusterCenters()
-        return cls(means, scales, sorted(centre.tolist() for centre in centres))
+        k = points.distinct().limit(_CLUSTERS_PER_ZONE * n_zones).count()
+        model = KMeans(k=k, maxIter=10, seed=seed).fit(points)
+        centres = _merged(model.clusterCenters(), model.summary.clusterSizes, n_zones)
+        return cls(means, scales, centres)
 
     def save(self, spark: SparkSession, path: str) -> None:
         SharedPath(spark, path).write_text(json.dumps(asdict(self), indent=2))

@@ -1,11 +1,15 @@
 """Location lists: UTF-8 files that each hold one JSON array of places to poll."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.operators.locations import list_entries
 from skygauge.workspace import stage
 
+log = logging.getLogger(__name__)
+
 
 class LocationListError(ValueError):
     """A list cannot be polled, because it is unreadable or names no usable location."""
@@ -33,4 +37,5 @@ def load_location_list(spark: SparkSession, path: str) -> DataFrame:
         raise LocationListError(f"not a JSON array of objects: {example or f'a file in {path}'}")
     if not n_entries:
         raise LocationListError(f"the location list is empty: {path}")
+    log.info("loaded %d locations from %d files", n_entries, n_readable)
     return entries.where(status == "ok").drop("status")

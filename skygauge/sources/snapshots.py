@@ -23,6 +23,7 @@ from skygauge.sources.tables import Partitioning, read_folders
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _VERSIONS, _VERSION_PREFIX = "_versions", "version-"
+_DATA_PREFIX = "data-"
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,32 @@ class _Version:
         return {self.file, *folders, *map(posixpath.dirname, folders)}
 
 
+def _completed(root: SharedPath) -> _Version:
+    version = _Version.current(root)
+    if not version.number:
+        raise FileNotFoundError(f"no table has been completed at {root}")
+    return version
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, for readers that know nothing else about it."""
     root = SharedPath(spark, path)
-    version = _Version.current(root)
-    if not version.number:
-        raise FileNotFoundError(f"no table has been completed at {path}")
+    version = _completed(root)
     folders = [f"{root}/{folder}" for folder in version.folders.values()]
     return read_folders(spark, StructType.fromDDL(version.schema), folders)
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders at ``path`` that hold only replaced rows, or those of a change that failed.
+
+    A change that is still being written looks the same, so ask while the table has no writer.
+    """
+    root = SharedPath(spark, path)
+    needed = _completed(root).paths
+    names = [f"{_DATA_PREFIX}{suffix}" for suffix in root.suffixes(_DATA_PREFIX)]
+    return [f"{root}/{name}" for name in names if name not in needed]
+
+
 class SnapshotTable:
     """A partitioned table that changes all at once or not at all.
 
@@ -118,7 +135,7 @@ class SnapshotTable:
         Naming the partitions of ``rows`` is optional, but spares a shuffle when they are few.
         """
         before = self._current()
-        name, prefix = f"data-{uuid4().hex}", f"{self.partitioning.name}="
+        name, prefix = f"{_DATA_PREFIX}{uuid4().hex}", f"{self.partitioning.name}="
         folder = self._root / name
         self.partitioning.writer(rows.to(self._schema), len(partitions)).parquet(str(folder))
         written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}

@@ -42,6 +42,10 @@ _SEGMENT_OFFSETS = 2**33
 _MARKER = "_last-segment-"
 
 _RECORDING = "weather_messages"
+_BATCH_BYTES_PER_CORE = 2**30
+
+# By default a file stream passes over files that are a week older than its newest.
+_ANY_AGE = "36500d"
 
 
 class Topic(Protocol):
@@ -76,6 +80,7 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def read_options(self, start: Start) -> dict[str, str]:
         return {
@@ -93,13 +98,15 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         values = messages.select(F.col("msg_value").alias("value"))
-        values.write.save(format="kafka", mode="append", **self.write_options())
+        values.write.save(format=self.connector, mode="append", **self.write_options())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_records(spark.read.load(format="kafka", **self.read_options("earliest")))
+        reader = spark.read.format(self.connector)
+        return kafka_records(reader.load(**self.read_options("earliest")))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        return kafka_records(spark.readStream.load(format="kafka", **self.read_options(start)))
+        reader = spark.readStream.format(self.connector)
+        return kafka_records(reader.load(**self.read_options(start)))
 
 
 @dataclass(frozen=True)
@@ -164,7 +171,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         SharedPath(spark, self.path).make_folder()
         reader = spark.readStream.schema(_SEGMENT_RECORD).option("ignoreMissingFiles", "true")
-        records = reader.option("maxFileAge", "36500d").parquet(self.path)
+        records = reader.option("maxFileAge", _ANY_AGE).parquet(self.path)
         first = self._first_segment(spark, checkpoint, start)
         wanted = records if first is None else records.where(F.col("segment") >= first)
         return wanted.drop("segment")
@@ -191,13 +198,22 @@ def read_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(records, table_path(data_dir, _RECORDING), TOPIC_POSITION)
 
 
-def stream_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's ``weather_messages`` table as a stream from its beginning."""
+def stream_recorded_topic(
+    spark: SparkSession, data_dir: str, bytes_per_core: int | None = _BATCH_BYTES_PER_CORE
+) -> DataFrame:
+    """The data folder's ``weather_messages`` table as a stream from its beginning.
+
+    A large table comes in batches of whole files, ``bytes_per_core`` for each core, so a crash
+    costs one batch and not the backlog. Files are in no order of time, so a job with a watermark
+    passes None and gets a single batch.
+    """
     path = table_path(data_dir, _RECORDING)
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(path)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFileAge", _ANY_AGE)
+    if bytes_per_core:
+        reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
     folder, _, name = path.rpartition("/")
     # A file stream needs a folder or a pattern, and the table may be a single file.
-    pattern = f"{folder}/{{{name}}}"
-    records = spark.readStream.schema(TOPIC_RECORD).parquet(pattern, recursiveFileLookup=True)
+    records = reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
     return spread_if_small(records, path, TOPIC_POSITION)

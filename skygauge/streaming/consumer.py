@@ -131,7 +131,8 @@ def window_averages_stream(
         stored = DatabaseTable(spark, database, table, REVISIONS)
     else:
         stored = revision_table(spark, f"{out_dir}/{table}")
-    records, checkpoint = stream_recorded_topic(spark, data_dir), checkpoint_in(out_dir)
+    records = stream_recorded_topic(spark, data_dir, bytes_per_core=None)
+    checkpoint = checkpoint_in(out_dir)
     finish(start_consumer(records, checkpoint, append_to(stored), Windowing(zone=zone), BACKLOG))
     return latest_revisions(stored.read()).select(*STATS_COLUMNS)
 

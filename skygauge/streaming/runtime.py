@@ -1,6 +1,7 @@
 """Starting, feeding and stopping streaming queries."""
 
 import logging
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ BACKLOG: Trigger = {"availableNow": True}
 # Keep running, and start a batch as soon as there is something to read.
 LIVE: Trigger = {"processingTime": "0 seconds"}
 
+_ROWS_PER_WRITER = 50_000
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State grows with the number of places, so it belongs on disk rather than on the heap.
@@ -92,27 +95,23 @@ def start_files(
         return writer.partitionBy(*folders).start(path, "parquet")
 
 
-def drain_to_files(
-    stream: DataFrame, path: str, checkpoint: str, folders: Sequence[str] = ()
-) -> DataFrame:
-    """Work a stream's backlog off into the Parquet table at ``path``, and return the table."""
-    finish(start_files(stream, path, checkpoint, BACKLOG, folders))
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 def checkpoint_in(out_dir: str) -> str:
     """Where a job keeps its checkpoint: beside its tables, since neither is of use alone."""
     return f"{out_dir}/checkpoint"
 
 
 def unless_empty(sink: Sink) -> Sink:
-    """Call ``sink`` only for batches with rows, and compute each batch only once."""
+    """Call ``sink`` only for batches with rows, and compute each batch only once.
+
+    A batch comes in as many parts as the state has partitions. The sink gets it in as few as its
+    size calls for, so that a quiet batch costs one file or one connection.
+    """
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs every partition, which a stateful query needs to commit its state.
             if n_rows := batch.count():
-                sink(batch, batch_id)
+                sink(batch.coalesce(math.ceil(n_rows / _ROWS_PER_WRITER)), batch_id)
                 log.info("batch %d: %d rows stored", batch_id, n_rows)
 
     return guarded

@@ -67,6 +67,13 @@ def test_a_job_takes_its_settings_as_options(saved, tmp_path):
     assert_rows(result.select("resolution", "avg_temp"), [("hour", 15.0), ("window", 7.0)])
 
 
+def test_options_can_be_kept_in_a_file(tmp_path):
+    settings = tmp_path / "consumer.conf"
+    settings.write_text("# Made up\n--kafka broker.invalid:9092\n--table-dir 'my table'\n")
+    args = build_parser().parse_args(["consume", f"@{settings}", "--checkpoint", "here"])
+    assert (args.kafka, args.table_dir, args.start) == ("broker.invalid:9092", "my table", "latest")
+
+
 def test_the_service_polls_into_a_database(spark, skygauge, topic, provider_url, tmp_path):
     (tmp_path / "list.json").write_text(json.dumps([location(1)]))
     database = Database.embedded(spark, str(tmp_path / "database"))

@@ -122,6 +122,13 @@ def test_an_empty_batch_does_not_reach_the_table(spark, send, consume, out_dir):
     assert not Path(out_dir).exists()
 
 
+def test_a_quiet_batch_is_one_file(spark, send, consume, out_dir):
+    table = revision_table(spark, out_dir)
+    send(*[message(0, city=f"Town {n}") for n in range(50)])
+    consume(append_to(table))
+    assert (table.read().count(), len(table.read().inputFiles())) == (50, 1)
+
+
 def test_averages_reach_a_database_in_the_chosen_zone(spark, send, consume, out_dir):
     table = DatabaseTable(spark, Database.embedded(spark, out_dir), "weather_stats", WINDOW_STATS)
     send(message(0, 10.0), message(59, 20.0, wind_speed=None))

@@ -15,7 +15,7 @@ from skygauge.plans.models.humidity import HumidityModel, impute_humidity
 from skygauge.plans.models.zones import FEATURES, Zones, climate_zones
 from skygauge.sources.tables import read_table, table_path
 from tests.comparison import assert_rows, connect, rows_of
-from tests.rows import observation, write_tables
+from tests.rows import frame, observation, write_tables
 
 MARCH_1 = datetime.fromisoformat("2024-03-01 00:00+07:00").timestamp()
 
@@ -177,6 +177,16 @@ def test_zones_are_tighter_than_temperature_quartiles(spark, request, data):
     assert cost(zones) <= 0.9 * cost(np.array_split(points, 4))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_distinct_climates_are_found_however_uneven_their_sizes(spark, seed):
+    random = np.random.default_rng(9)
+    kinds = {600: (15, 2, 60, 5), 40: (20, 4, 60, 9), 25: (25, 2, 80, 9), 10: (30, 4, 80, 5)}
+    rows = [(n, *random.normal(kind, 0.2)) for n, kind in kinds.items() for _ in range(n)]
+    climates = frame(spark, "n int, " + ", ".join(f"{name} double" for name in FEATURES), rows)
+    zoned = Zones.train(climates, n_zones=4, seed=seed).assign(climates)
+    assert_rows(zoned.select("zone_id", "n").distinct(), enumerate(kinds))
+
+
 @pytest.mark.parametrize("levels", [[20.0], [20.0, 20.0, 30.0]])
 def test_fewer_climates_than_zones(spark, tmp_path, levels):
     observations = [

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skygauge.sources.snapshots import SnapshotTable, read_snapshot
+from skygauge.sources.snapshots import SnapshotTable, read_snapshot, unused_folders
 from skygauge.sources.tables import Partitioning
 from skygauge.streaming.view import add_up
 from tests.comparison import assert_rows
@@ -102,3 +102,10 @@ def test_only_its_own_replaced_files_are_removed(spark, open_table, out_dir):
     assert of_earlier_run < files_in(out_dir)
     assert len(files_in(out_dir) - of_earlier_run) == 3
     assert_rows(table.read(), [(1, "a", 4), (2, "never replaced", 0)])
+
+
+def test_what_earlier_runs_left_behind_can_be_listed(spark, open_table, out_dir):
+    for rows in ([(1, "replaced", 0)], [(1, "a", 1), (2, "b", 1)], [(1, "a", 2)]):
+        open_table().replace(frame(spark, SCHEMA, rows))
+    (unused,) = unused_folders(spark, out_dir)
+    assert_rows(spark.read.parquet(unused).select("name"), [("replaced",)])

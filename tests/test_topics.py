@@ -1,10 +1,16 @@
+import json
+import os
+
 from pyspark.sql import functions as F
 
-from skygauge.sources.topics import FolderTopic, KafkaTopic, kafka_records
-from skygauge.streaming.consumer import window_averages_stream
+from skygauge.operators.messages import encode
+from skygauge.sources.topics import FolderTopic, KafkaTopic, kafka_records, stream_recorded_topic
+from skygauge.streaming.consumer import consume_backlog, window_averages_stream
 from skygauge.streaming.replay import deliver
+from skygauge.streaming.runtime import BACKLOG, finish, start_batches
 from tests.comparison import assert_rows
-from tests.rows import START_S, frame, message, utc
+from tests.fake_kafka import FakeKafka
+from tests.rows import START_S, frame, message, observation, utc
 
 
 def test_published_messages_are_keyless_and_have_positions_of_their_own(spark, out_dir):
@@ -34,6 +40,30 @@ def test_a_recorded_topic_may_be_a_folder_of_files(spark, tmp_path):
     assert_rows(window_averages_stream(spark, str(tmp_path)).select("avg_temp"), [(20.0,)])
 
 
+def test_a_large_recording_comes_in_batches_whatever_the_age_of_its_files(spark, tmp_path, out_dir):
+    table = tmp_path / "weather_messages.parquet"
+    recording = frame(spark, "weather_messages", map(message, range(9)))
+    recording.coalesce(1).write.option("maxRecordsPerFile", 3).parquet(str(table))
+    os.utime(next(table.glob("*.parquet")), (START_S, START_S))
+    sizes = []
+    records = stream_recorded_topic(spark, str(tmp_path), bytes_per_core=1)
+    finish(start_batches(records, lambda batch, _: sizes.append(batch.count()), out_dir, BACKLOG))
+    assert (len(sizes), sum(sizes)) == (3, 9)
+
+
+def test_observations_reach_the_consumer_through_the_kafka_connector(spark, tmp_path, out_dir):
+    spark.dataSource.register(FakeKafka)
+    options = {"folder": str(tmp_path)}
+    topic = KafkaTopic("broker.invalid:9092", options=options, connector=FakeKafka.name())
+    topic.publish(encode(frame(spark, "observations", [observation(0, 10.0), observation(1)])))
+
+    assert_rows(topic.read(spark).select("topic", "msg_key"), [("weather_data", None)] * 2)
+    assert_rows(consume_backlog(spark, topic, out_dir).select("avg_temp"), [(15.0,)])
+    received = json.loads((tmp_path / "options.json").read_text())
+    assert received["kafka.bootstrap.servers"] == "broker.invalid:9092"
+    assert received["startingoffsets"] == "earliest"
+
+
 def test_kafka_rows_become_topic_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint"
     rows = frame(spark, schema, [(None, b"{}", "weather_data", 3, 2**33)])
