@@ -15,13 +15,19 @@ from skygauge.plans.dashboard.overviews import (
 )
 from skygauge.plans.dashboard.series import chart_series, moving_averages
 from skygauge.plans.gazetteer.editions import load_location_files, location_list_changes
+from skygauge.plans.gazetteer.lists import feed_list_audit
 from skygauge.plans.gazetteer.updates import upsert_locations
 from skygauge.plans.gazetteer.validation import validate_locations
 from skygauge.plans.models.daily_cycle import daily_cycle_fit
 from skygauge.plans.models.forecast import next_hour_forecast
 from skygauge.plans.models.humidity import impute_humidity
 from skygauge.plans.models.zones import climate_zones
-from skygauge.plans.producer.health import feed_cadence, feed_outages, provider_error_kinds
+from skygauge.plans.producer.health import (
+    feed_cadence,
+    feed_clock_offsets,
+    feed_outages,
+    provider_error_kinds,
+)
 from skygauge.plans.producer.publishing import (
     poll_outcomes,
     publish_observations,
@@ -43,6 +49,7 @@ from skygauge.plans.topic.lateness import (
     late_window_corrections,
     watermark_delay_losses,
 )
+from skygauge.plans.topic.recovery import recover_dead_letters
 from skygauge.plans.topic.republishing import republish_archive
 from skygauge.plans.topic.transport import ingest_lag_profile, topic_offset_gaps
 from skygauge.streaming.alerts import (
@@ -105,6 +112,7 @@ JOBS = (
     rejected_readings,
     feed_outages,
     feed_cadence,
+    feed_clock_offsets,
     provider_error_kinds,
     window_averages_stream,
     window_revisions_stream,
@@ -126,6 +134,7 @@ JOBS = (
     decode_messages,
     late_messages,
     late_window_corrections,
+    recover_dead_letters,
     republish_archive,
     topic_offset_gaps,
     ingest_lag_profile,
@@ -135,6 +144,7 @@ JOBS = (
     validate_locations,
     upsert_locations,
     location_list_changes,
+    feed_list_audit,
     stats_to_database,
     window_averages_backfill,
     compact_stats,

@@ -79,9 +79,18 @@ def clock_seconds(clock: Column) -> Column:
     return (clock - clock_literal(date.min)).cast("bigint") - (_ORIGIN - date.min).days * DAY
 
 
+def _exact_seconds(clock: Column) -> Column:
+    return (clock - clock_literal(_ORIGIN)).cast("decimal(19,6)")
+
+
 def clock_millis(clock: Column) -> Column:
     """The milliseconds from 1970 to a clock value, rounded to the nearest."""
-    return F.round((clock - clock_literal(_ORIGIN)).cast("decimal(19,6)") * 1000).cast("bigint")
+    return F.round(_exact_seconds(clock) * 1000).cast("bigint")
+
+
+def clock_micros(clock: Column) -> Column:
+    """The microseconds from 1970 to a clock value."""
+    return (_exact_seconds(clock) * 1_000_000).cast("bigint")
 
 
 def clock_period(clock: Column, length_s: int) -> Column:

@@ -67,6 +67,12 @@ def usable_locations(locations: DataFrame) -> DataFrame:
     return with_province(typed(accepted.drop("reject_reason")))
 
 
+def lookup_status(locations: DataFrame) -> DataFrame:
+    """Each location's id and coordinates, and its ``status``: 'ok' or 'bad_coordinates'."""
+    status = F.when(F.isnull("reject_reason"), "ok").otherwise("bad_coordinates").alias("status")
+    return typed(check_coordinates(locations)).select("location_id", "lat", "lng", status)
+
+
 def sites(locations: DataFrame) -> DataFrame:
     """One row per fully named place: its usable location with the lowest id."""
     return (

@@ -3,11 +3,13 @@
 A window function over a key sorts all rows of that key in a single task. The operators here cut
 each series into *blocks*, do the work block by block, and then settle what crosses a border from
 at most two rows per block. ``block`` is any expression that never decreases along the order, such
-as the minute of a timestamp. It decides how the work is spread, and never changes the result.
+as that of ``in_even_blocks``. It decides how the work is spread, and never changes the result.
 """
 
 from collections.abc import Callable, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -23,6 +25,22 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def in_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
+    """Add a ``block`` that rises with the number ``position``, about two blocks for every task.
+
+    The cuts lie at quantiles, which a first pass over that one column finds. So a burst is split
+    as finely as it needs to be, and a larger cluster gets more blocks.
+    """
+    spark = rows.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = 2 * max(n_tasks, spark.sparkContext.defaultParallelism)
+    placed = rows.withColumn("_position", position.cast("double"))
+    shares = [number / n_blocks for number in range(1, n_blocks)]
+    cuts = set(placed.approxQuantile("_position", shares, 0.25 / n_blocks)) or {0.0}
+    cutter = Bucketizer(splits=[-inf, *sorted(cuts), inf], inputCol="_position", outputCol="block")
+    return cutter.transform(placed).drop("_position")
+
+
 def _blocks_then_borders(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import HOUR, clock_period
+from skygauge.functions.times import clock_micros
 from skygauge.operators.joins import join_on
 from skygauge.operators.locations import list_entries, typed, with_province
-from skygauge.operators.sequences import with_neighbours
+from skygauge.operators.sequences import in_even_blocks, with_neighbours
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
 from skygauge.workspace import stage
@@ -36,8 +36,8 @@ def list_changes(files: DataFrame) -> DataFrame:
     edition = ("feed_id", "issued_at", "file_id")
     entries = stage(entries.select(*edition, "slot", *PLACE, "lat", "lng"), "entries")
 
-    hour = clock_period(F.col("issued_at"), HOUR)
-    editions = with_neighbours(entries.select(*edition).distinct(), edition[:1], edition[1:], hour)
+    issued = in_even_blocks(entries.select(*edition), clock_micros(F.col("issued_at"))).distinct()
+    editions = with_neighbours(issued, edition[:1], edition[1:], F.col("block"))
     sides = F.array(
         _side("file_id", "previous.file_id", True), _side("next.file_id", "file_id", False)
     )

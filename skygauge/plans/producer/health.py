@@ -1,11 +1,12 @@
 """How the feeds are doing. A lost or skipped poll is never made up, so each is a hole in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import MINUTE, clock_millis, clock_period
+from skygauge.functions.times import MINUTE, clock_micros, clock_millis
 from skygauge.operators.joins import join_on
-from skygauge.operators.sequences import runs, with_neighbours
+from skygauge.operators.sequences import in_even_blocks, runs, with_neighbours
+from skygauge.operators.windows import Windowing
 from skygauge.plans.producer.publishing import read_judged_polls
 from skygauge.sources.tables import read_table, read_tables
 
@@ -13,8 +14,8 @@ _FEED = ["feed_id"]
 _POLL_ORDER = ["polled_at", "poll_id"]
 
 
-def _minute() -> Column:
-    return clock_period(F.col("polled_at"), MINUTE)
+def _in_blocks(polls: DataFrame) -> DataFrame:
+    return in_even_blocks(polls, clock_micros(F.col("polled_at")))
 
 
 def outages(judged: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def outages(judged: DataFrame) -> DataFrame:
         (F.col("status") != "complete").alias("is_lost"),
         (F.col("status") == "failed").cast("int").alias("n_errors"),
     )
-    lost = runs(polls, _FEED, _POLL_ORDER, _minute(), "is_lost", ["n_errors"], F.col("is_lost"))
+    block, is_lost = F.col("block"), F.col("is_lost")
+    lost = runs(_in_blocks(polls), _FEED, _POLL_ORDER, block, "is_lost", ["n_errors"], is_lost)
     return lost.select(
         *_FEED,
         F.col("first.poll_id").alias("first_poll_id"),
@@ -38,7 +40,8 @@ def outages(judged: DataFrame) -> DataFrame:
 
 def cadence(polls: DataFrame, pause_s: int) -> DataFrame:
     """Per feed, the time between its polls. An interval of more than ``pause_s`` is a pause."""
-    linked = with_neighbours(polls.select(*_FEED, *_POLL_ORDER), _FEED, _POLL_ORDER, _minute())
+    calls = _in_blocks(polls.select(*_FEED, *_POLL_ORDER))
+    linked = with_neighbours(calls, _FEED, _POLL_ORDER, F.col("block"))
     interval_ms = clock_millis(F.col("polled_at")) - clock_millis(F.col("previous.polled_at"))
     interval_s = F.col("interval_s")
     return (
@@ -54,6 +57,28 @@ def cadence(polls: DataFrame, pause_s: int) -> DataFrame:
     )
 
 
+def clock_offsets(polls: DataFrame, delay_s: int, n_peers: int = 64) -> DataFrame:
+    """Per feed, how far its clock is from that of the others.
+
+    Poll ids are handed out as the calls come in, so ``n_peers`` consecutive ids belong to nearly
+    one moment, which the median of their stamps tells. A feed that is 'behind' by the watermark
+    delay has its own messages dropped as late; one that is as far 'ahead' does that to all others.
+    """
+    stamp_us = clock_micros(F.col("polled_at"))
+    peers = Window.partitionBy(F.floor(F.col("poll_id") / n_peers))
+    offset_s = F.avg("offset_us") / 1e6
+    status = F.when(offset_s <= -delay_s, "behind").when(offset_s >= delay_s, "ahead")
+    return (
+        polls.select(*_FEED, (stamp_us - F.median(stamp_us).over(peers)).alias("offset_us"))
+        .groupBy(*_FEED)
+        .agg(
+            F.count("*").alias("n_polls"),
+            offset_s.alias("offset_s"),
+            status.otherwise("ok").alias("status"),
+        )
+    )
+
+
 def error_kind(text: Column) -> Column:
     """An error text without what varies between its occurrences: numbers and quoted web pages."""
     without_pages = F.regexp_replace(text, r"(?is)<(!doctype|html).*", "<page>")
@@ -91,6 +116,13 @@ def feed_cadence(spark: SparkSession, data_dir: str, pause_s: int = MINUTE) -> D
     return cadence(read_table(spark, data_dir, "polls"), pause_s)
 
 
+def feed_clock_offsets(
+    spark: SparkSession, data_dir: str, delay_s: int = Windowing.delay_s
+) -> DataFrame:
+    """Find the feeds whose clocks are so far off that the consumer's watermark drops messages."""
+    return clock_offsets(read_table(spark, data_dir, "polls"), delay_s)
+
+
 def provider_error_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the provider's errors by kind, to tell rate limits from timeouts and outages."""
     return error_kinds(*read_tables(spark, data_dir, "polls", "readings"))

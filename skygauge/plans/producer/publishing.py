@@ -52,7 +52,7 @@ def publish_recorded_polls(spark: SparkSession, data_dir: str, topic: Topic, out
         judged = store(read_judged_polls(spark, data_dir), f"{scratch}/polls")
         screened = store(_screened(spark, data_dir, judged), f"{scratch}/readings")
         rejected = store(rejects(screened), f"{out_dir}/rejected_readings")
-        outgoing = spread_if_small(screened, f"{scratch}/readings", ["poll_id", "location_id"])
+        outgoing = spread_if_small(screened, f"{scratch}/readings")
         topic.publish(encode(accepted_observations(outgoing)))
         store(account_for_polls(judged, rejected), f"{out_dir}/poll_outcomes")
 

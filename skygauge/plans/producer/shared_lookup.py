@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.operators.joins import join_on
-from skygauge.operators.locations import check_coordinates, typed
+from skygauge.operators.locations import lookup_status
 from skygauge.operators.lookup import COORDINATE, RequestLimits, distinct_coordinates, look_up
 from skygauge.schemas import MEASURES
 from skygauge.sources.provider import Provider
@@ -22,11 +22,7 @@ def conditions_for_feeds(
     ``status`` is 'ok', 'bad_coordinates' or 'unknown_location'. Only 'ok' slots are looked up.
     Their measures are unrounded, and null if the provider's response had to be discarded.
     """
-    known = typed(check_coordinates(locations)).select(
-        "location_id",
-        *COORDINATE,
-        F.when(F.isnull("reject_reason"), "ok").otherwise("bad_coordinates").alias("status"),
-    )
+    known = lookup_status(locations)
     listed = feed_locations.select("location_id").distinct()
     wanted = known.where(F.col("status") == "ok").join(listed, "location_id", "semi")
     path = new_folder(known.sparkSession, "answers")

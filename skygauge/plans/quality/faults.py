@@ -1,11 +1,11 @@
 """Temperatures that are possible in themselves but not in their series."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import HOUR, MINUTE, local_time, period_number
+from skygauge.functions.times import HOUR, local_time
 from skygauge.operators.observations import with_temperature
-from skygauge.operators.sequences import runs, with_neighbours
+from skygauge.operators.sequences import in_even_blocks, runs, with_neighbours
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
 
@@ -14,18 +14,16 @@ _ORDER = ("epoch_s", "temperature")
 
 def _points(observations: DataFrame) -> DataFrame:
     """Each place's distinct pairs of time and temperature, so that repeats change nothing."""
-    return with_temperature(observations).select(*PLACE, *_ORDER).distinct()
-
-
-def _block() -> Column:
-    return period_number(F.col("epoch_s"), 10 * MINUTE)
+    rows = with_temperature(observations).select(*PLACE, *_ORDER)
+    return in_even_blocks(rows, F.col("epoch_s")).distinct()
 
 
 def frozen_runs(observations: DataFrame, min_points: int, min_span_s: int) -> DataFrame:
     """Runs of one exact temperature with at least ``min_points`` points over ``min_span_s``."""
     first, last = F.col("first.epoch_s"), F.col("last.epoch_s")
     is_frozen = (F.col("n_rows") >= min_points) & (last - first >= min_span_s)
-    frozen = runs(_points(observations), PLACE, _ORDER, _block(), "temperature", wanted=is_frozen)
+    points = _points(observations)
+    frozen = runs(points, PLACE, _ORDER, F.col("block"), "temperature", wanted=is_frozen)
     return frozen.select(
         *PLACE,
         local_time(first).alias("started_at"),
@@ -43,7 +41,7 @@ def spikes(observations: DataFrame, jump: float, within_s: int) -> DataFrame:
     height = F.greatest(F.least(*rises), -F.greatest(*rises))
     # Rounding keeps a jump of exactly the limit from counting. It is slow, so it is tried last.
     is_spike = near[0] & near[1] & (height > jump) & (F.round(height, 6) > jump)
-    return with_neighbours(_points(observations), PLACE, _ORDER, _block(), is_spike).select(
+    return with_neighbours(_points(observations), PLACE, _ORDER, F.col("block"), is_spike).select(
         *PLACE,
         local_time(F.col("epoch_s")).alias("event_time"),
         "temperature",

@@ -15,14 +15,14 @@ from skygauge.workspace import new_folder, store
 log = logging.getLogger(__name__)
 
 
-def republish(observations: DataFrame, topic: Topic) -> DataFrame:
-    """Publish the observations, and return one row with ``n_sent`` and ``n_left_out``.
-
-    Rows without a credible stamp are left out: one of them could close every window downstream.
-    """
-    is_sent = is_credible(F.col("epoch_s"))
-    topic.publish(encode(observations.where(is_sent)))
-    n_sent = F.count_if(is_sent)
+def republish(observations: DataFrame, topic: Topic) -> None:
+    """Publish the observations with a credible stamp. Another could close every open window."""
+    topic.publish(encode(observations.where(is_credible(F.col("epoch_s")))))
+
+
+def tally(observations: DataFrame) -> DataFrame:
+    """One row that says how many observations ``republish`` sends and leaves out."""
+    n_sent = F.count_if(is_credible(F.col("epoch_s")))
     return observations.agg(n_sent.alias("n_sent"), (F.count("*") - n_sent).alias("n_left_out"))
 
 
@@ -31,9 +31,8 @@ def republish_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "republished")
     topic = FolderTopic(f"{out_dir}/topic")
     archive = read_table(spark, data_dir, "observations")
-    archive = spread_if_small(archive, table_path(data_dir, "observations"), ["epoch_s"])
-    report = republish(archive, topic)
-    report = store(report, f"{out_dir}/reports/segment={topic.segments(spark)[-1]}")
+    republish(spread_if_small(archive, table_path(data_dir, "observations")), topic)
+    report = store(tally(archive), f"{out_dir}/reports/segment={topic.segments(spark)[-1]}")
     log.info("sent %d observations and left out %d", *report.first())
     text = F.col("msg_value").cast("string").alias("message_text")
     return decode(topic.read(spark)).select("topic", text, *OBSERVATION_COLUMNS)

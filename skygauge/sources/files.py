@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark reads and writes."""
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,16 @@ class SharedPath:
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self}/{name}")
+
+    def fresh(self, prefix: str = "") -> "OwnPath":
+        """A path in this folder that nobody has used before."""
+        return OwnPath(self._spark, f"{self}/{prefix}{uuid4().hex}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -42,12 +51,13 @@ class SharedPath:
         entries = self._files.listStatus(self._path, matching)
         return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
 
-    def move_to(self, target: "SharedPath") -> None:
+    def move_to(self, target: "SharedPath") -> Self:
         """Rename in one step. An existing target is an error and is left alone."""
         if target.exists():
             raise FileExistsError(str(target))
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
+        return type(self)(self._spark, str(target))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -56,16 +66,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_text(self, text: str) -> "OwnPath":
         """Create the file so that readers see all of it or nothing."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_{uuid4().hex}")
+        draft = SharedPath(self._spark, self._path.getParent().toString()).fresh("_")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        draft.move_to(self)
+        return draft.move_to(self)
+
+
+class OwnPath(SharedPath):
+    """A file or folder that this run has made. No other kind of path can be removed."""
 
     def remove(self) -> None:
-        """Delete the path. Only for files and folders that the caller itself has just made."""
         self._files.delete(self._path, True)

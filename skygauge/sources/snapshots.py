@@ -11,13 +11,12 @@ import posixpath
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skygauge.operators.joins import join_on
-from skygauge.sources.files import SharedPath
+from skygauge.sources.files import OwnPath, SharedPath
 from skygauge.sources.tables import Partitioning, read_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -100,8 +99,8 @@ class SnapshotTable:
         self._schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
         self._keep_versions = keep_versions
-        self._written_here: set[str] = set()
-        self._replaced: deque[set[str]] = deque()
+        self._own: dict[str, OwnPath] = {}
+        self._replaced: deque[list[OwnPath]] = deque()
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
@@ -135,15 +134,18 @@ class SnapshotTable:
         Naming the partitions of ``rows`` is optional, but spares a shuffle when they are few.
         """
         before = self._current()
-        name, prefix = f"{_DATA_PREFIX}{uuid4().hex}", f"{self.partitioning.name}="
-        folder = self._root / name
+        folder, prefix = self._root.fresh(_DATA_PREFIX), f"{self.partitioning.name}="
         self.partitioning.writer(rows.to(self._schema), len(partitions)).parquet(str(folder))
+
+        name = folder.name
         written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}
         kept = {value: before.folders[value] for value in before.folders.keys() - set(partitions)}
         last_batch_id = before.last_batch_id if batch_id is None else batch_id
         after = _Version(before.number + 1, last_batch_id, kept | written, self._schema.toDDL())
-        (self._root / after.file).write_text(json.dumps(asdict(after), sort_keys=True))
-        self._written_here |= {after.file, name, *written.values()}
+        note = (self._root / after.file).write_text(json.dumps(asdict(after), sort_keys=True))
+
+        self._own |= {after.file: note, name: folder}
+        self._own |= {path: folder / posixpath.basename(path) for path in written.values()}
         self._retire((before.paths | {name}) - after.paths)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> list[str]:
@@ -172,8 +174,7 @@ class SnapshotTable:
 
     def _retire(self, names: set[str]) -> None:
         """Line up for removal those of the unused ``names`` that this object wrote."""
-        self._replaced.append(names & self._written_here)
-        self._written_here -= names
+        self._replaced.append([self._own.pop(name) for name in names if name in self._own])
         if len(self._replaced) > self._keep_versions:
-            for name in self._replaced.popleft():
-                (self._root / name).remove()
+            for path in self._replaced.popleft():
+                path.remove()

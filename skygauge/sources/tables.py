@@ -32,8 +32,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread_if_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Hand the rows of a small table to all cores, ahead of reading or writing JSON.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Hand the rows of the small table at ``path`` to all cores, ahead of reading or writing JSON.
 
     Spark reads each Parquet row group in one task, so a table of one or two would leave most cores
     idle, and JSON costs far more than a shuffle. A larger table stays where it is read.
@@ -41,7 +41,8 @@ def spread_if_small(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     if SharedPath(spark, path).size() >= _SMALL_TABLE_BYTES:
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
+    return numbered.repartition(spark.sparkContext.defaultParallelism, "_row").select(*rows.columns)
 
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:

@@ -7,14 +7,13 @@ read.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import MINUTE, utc_now, wall_clock
-from skygauge.schemas import TOPIC_POSITION, TOPIC_RECORD
-from skygauge.sources.files import SharedPath
+from skygauge.schemas import TOPIC_RECORD
+from skygauge.sources.files import OwnPath, SharedPath
 from skygauge.sources.tables import read_table, spread_if_small, table_path
 
 DEFAULT_TOPIC = "weather_data"
@@ -124,14 +123,11 @@ class FolderTopic:
         """The numbers of the segments that the topic still holds, oldest first."""
         return sorted(map(int, SharedPath(spark, self.path).suffixes("segment=")))
 
-    def segment_path(self, spark: SparkSession, number: int) -> SharedPath:
-        return SharedPath(spark, f"{self.path}/segment={number}")
-
-    def draft_path(self, spark: SparkSession) -> SharedPath:
+    def draft_path(self, spark: SparkSession) -> OwnPath:
         """A new folder that readers ignore, in which segments can be prepared."""
-        return SharedPath(spark, f"{self.path}/_drafts/{uuid4().hex}")
+        return SharedPath(spark, f"{self.path}/_drafts").fresh()
 
-    def add_segment(self, spark: SparkSession, draft: SharedPath, number: int) -> None:
+    def add_segment(self, spark: SparkSession, draft: OwnPath, number: int) -> OwnPath:
         """Make a prepared folder of records the newest segment.
 
         A marker with its number outlives the segment, so that no number is ever used again.
@@ -142,7 +138,7 @@ class FolderTopic:
             marker.make_folder()
         elif last < number:
             (root / f"{_MARKER}{last}").move_to(marker)
-        draft.move_to(self.segment_path(spark, number))
+        return draft.move_to(root / f"segment={number}")
 
     def publish(self, messages: DataFrame) -> None:
         first_offset = self._next_number(messages.sparkSession) * _SEGMENT_OFFSETS
@@ -157,12 +153,12 @@ class FolderTopic:
         )
         self.restore(records)
 
-    def restore(self, records: DataFrame) -> None:
+    def restore(self, records: DataFrame) -> OwnPath:
         """Append whole topic records as one segment, keeping their positions and times."""
         spark = records.sparkSession
         draft = self.draft_path(spark)
         records.write.parquet(str(draft))
-        self.add_segment(spark, draft, self._next_number(spark))
+        return self.add_segment(spark, draft, self._next_number(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
@@ -195,7 +191,7 @@ class FolderTopic:
 def read_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``weather_messages`` table, ready to be decoded."""
     records = read_table(spark, data_dir, _RECORDING)
-    return spread_if_small(records, table_path(data_dir, _RECORDING), TOPIC_POSITION)
+    return spread_if_small(records, table_path(data_dir, _RECORDING))
 
 
 def stream_recorded_topic(
@@ -216,4 +212,4 @@ def stream_recorded_topic(
     folder, _, name = path.rpartition("/")
     # A file stream needs a folder or a pattern, and the table may be a single file.
     records = reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
-    return spread_if_small(records, path, TOPIC_POSITION)
+    return spread_if_small(records, path)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,8 @@ from skygauge.workspace import scratch_folder, stage
 
 POLL_INTERVAL_S = 30
 
+_LOST_POLL = ("poll_id", "polled_at", "error_text")
+
 log = logging.getLogger(__name__)
 
 
@@ -45,8 +47,9 @@ def pollable_locations(spark: SparkSession, list_path: str, out_dir: str) -> Dat
 class Poller:
     """Polls ``locations`` and publishes one message for each.
 
-    ``out_dir`` holds the checkpoint and the table ``rejected_readings``. ``clock`` gives the stamp
-    of a poll, in epoch seconds: one for all its messages, so that they share a window.
+    ``out_dir`` holds the checkpoint and the tables ``lost_polls`` and ``rejected_readings``.
+    ``clock`` gives the stamp of a poll, in epoch seconds: one for all its messages, so that they
+    share a window.
     """
 
     locations: DataFrame
@@ -75,7 +78,7 @@ class Poller:
                 F.min(F.when(~F.col("is_answered"), F.col("error_text"))),
             ).first()
             if failure is not None:
-                log.warning("poll %d is lost: %s", poll_id, failure)
+                self._note_loss(poll_id, polled_at, failure)
                 return False
 
             readings = join_on(self.locations, answers, COORDINATE)
@@ -87,6 +90,12 @@ class Poller:
             log.info("poll %d: %d coordinates, %d rejected", poll_id, n_asked, n_rejected)
             return True
 
+    def _note_loss(self, poll_id: int, polled_at: Column, failure: str) -> None:
+        log.warning("poll %d is lost: %s", poll_id, failure)
+        poll = self.locations.sparkSession.range(poll_id, poll_id + 1, numPartitions=1)
+        loss = poll.select("id", polled_at, F.lit(failure)).toDF(*_LOST_POLL)
+        loss.write.mode("append").parquet(f"{self.out_dir}/lost_polls")
+
     def run(
         self,
         interval_s: float = POLL_INTERVAL_S,

@@ -28,8 +28,8 @@ def deliver(records: DataFrame, topic: FolderTopic, delivery_s: int) -> Iterator
     drafts = topic.draft_path(spark)
     records.withColumn("period", period).write.partitionBy("period").parquet(str(drafts))
     for number in sorted(map(int, drafts.suffixes("period="))):
-        topic.add_segment(spark, drafts / f"period={number}", number)
-        yield spark.read.schema(records.schema).parquet(str(topic.segment_path(spark, number)))
+        segment = topic.add_segment(spark, drafts / f"period={number}", number)
+        yield spark.read.schema(records.schema).parquet(str(segment))
 
 
 def replay(

@@ -3,11 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skygauge.sources.files import SharedPath
+from skygauge.sources.files import OwnPath, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,19 +23,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _fresh(spark: SparkSession, label: str) -> OwnPath:
+    return SharedPath(spark, f"{shared_root(spark)}/skygauge").fresh(f"{label}-")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/skygauge/{label}-{uuid4().hex}"
+    return str(_fresh(spark, label))
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for intermediate tables, removed again when the block ends."""
-    folder = new_folder(spark, label)
+    folder = _fresh(spark, label)
     try:
-        yield folder
+        yield str(folder)
     finally:
-        SharedPath(spark, folder).remove()
+        folder.remove()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -47,6 +48,10 @@ def consume(spark, topic, tmp_path):
     return run
 
 
+def expire(topic, segment):
+    shutil.rmtree(f"{topic.path}/segment={segment}")
+
+
 def averages(stats):
     return stats.select("window_start", "avg_temp")
 
@@ -97,7 +102,7 @@ def test_latest_applies_only_to_the_first_start(spark, topic, send, out_dir):
     send(message(2, 99.0))
     send(message(3, 20.0))
     for expired in topic.segments(spark)[:-1]:
-        topic.segment_path(spark, expired).remove()
+        expire(topic, expired)
     assert_rows(averages(consume_backlog(spark, topic, out_dir, "latest")), [(local(0), 15.0)])
 
 
@@ -105,7 +110,7 @@ def test_a_topic_that_has_expired_altogether_can_be_filled_again(spark, topic, o
     for temperature in (10.0, 30.0):
         topic.publish(frame(spark, "weather_messages", [message(0, temperature)]))
         stats = consume_backlog(spark, topic, out_dir, "latest")
-        topic.segment_path(spark, *topic.segments(spark)).remove()
+        expire(topic, *topic.segments(spark))
     assert_rows(averages(stats), [(local(0), 30.0)])
 
 

@@ -1,6 +1,8 @@
 """The wire format. The broken messages here are made up for the tests."""
 
 import json
+from datetime import UTC, datetime
+from itertools import cycle
 
 import pytest
 from hypothesis import given, settings
@@ -8,11 +10,12 @@ from hypothesis import strategies as st
 
 from skygauge.operators.messages import dead_letters, decode, encode, timed_messages
 from skygauge.plans.topic.decoding import field_census
+from skygauge.plans.topic.recovery import mend, recover_dead_letters
 from skygauge.plans.topic.republishing import republish_archive
 from skygauge.schemas import MESSAGE_FIELDS, OBSERVATION_COLUMNS
 from skygauge.sources.tables import read_table
 from tests.comparison import assert_rows, connect, rows_of
-from tests.rows import INF, NAN, frame, message, observation, record
+from tests.rows import INF, NAN, START_S, frame, message, observation, record, write_tables
 
 NOTHING = (None,) * 6
 
@@ -81,6 +84,42 @@ def test_every_record_is_either_timed_or_a_dead_letter(spark):
     assert timed_messages(records).count() == 1
 
 
+def test_only_dead_letters_with_an_unmistakable_stamp_are_mended(spark):
+    mended = {
+        '[{"city": "A", "timestamp": 1704067200}]': (0, "unwrapped"),
+        '{"city": "A", "timestamp": "1704067200.5"}': (0.5, "quoted_stamp"),
+        ' [{"city": "A", "timestamp": 1704067201250}] ': (1.25, "milliseconds"),
+        '{"city": "A", "timestamp": "2024-01-01T07:00:02+07:00"}': (2, "time_as_text"),
+    }
+    hopeless = [
+        None,
+        b"\x80\xc1",
+        '{"city": "A", "timestamp": "2024-01-01T07:00:02"}',
+        '{"city": "A", "timestamp": "2024-02-30T07:00:02Z"}',
+        '{"city": "A", "timestamp": 12}',
+        '{"city": "A", "timestamp": "1704067200"',
+        '[{"timestamp": 1704067200}, {"timestamp": 1704067200}]',
+    ]
+    records = frame(spark, "weather_messages", [*map(record, [*mended, *hopeless]), message(0)])
+    assert_rows(
+        mend(dead_letters(records)).select("city", "epoch_s", "repair"),
+        [("A", START_S + float(seconds), repair) for seconds, repair in mended.values()],
+    )
+
+
+def test_observations_survive_bad_notation_and_recovery(spark, sample_data, tmp_path):
+    with connect(sample_data) as database:
+        archive = database.sql("SELECT * FROM observations USING SAMPLE 400 (reservoir, 1)")
+        rows = [row for row in archive.fetchall() if row[-1] and 1e9 < row[-1] < 2e9]
+    notations = [repr, lambda s: s * 1000, lambda s: datetime.fromtimestamp(s, UTC).isoformat()]
+    texts = [
+        json.dumps(dict(zip(MESSAGE_FIELDS, (*values, notation(stamp)))))
+        for (*values, stamp), notation in zip(rows, cycle(notations))
+    ]
+    data_dir = write_tables(tmp_path, weather_messages=map(record, texts))
+    assert_rows(recover_dead_letters(spark, data_dir).select(*OBSERVATION_COLUMNS), rows)
+
+
 def test_field_census_tells_quoted_values_from_bare_ones(spark):
     long_text = json.dumps('a\\"' * 50_000)
     text = (

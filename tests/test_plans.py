@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skygauge.operators.joins import join_on
 from skygauge.operators.messages import timed_messages
+from skygauge.operators.sequences import in_even_blocks
 from skygauge.operators.windows import average_windows
 from skygauge.plans.climate import heat, sketches, temperatures, wind
 from skygauge.plans.dashboard import overviews, series
@@ -87,3 +88,12 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(spark, plan_o
         joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
         assert all(row["count"] for row in joined.collect())
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_burst_with_a_third_of_the_rows_is_cut_into_several_blocks(spark):
+    moment = F.when(F.col("id") % 3 == 0, 5000 + F.col("id") / 1e6).otherwise(F.col("id"))
+    rows = in_even_blocks(spark.range(30_000).select(moment.alias("moment")), F.col("moment"))
+    blocks = rows.groupBy("block").agg(F.min("moment"), F.max("moment"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(blocks.collect()))
+    assert max(sizes) < 3000
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from skygauge.definitions import sql_for
 from skygauge.operators.lookup import RequestLimits, look_up
 from skygauge.plans.producer import publishing
+from skygauge.plans.producer.health import clock_offsets
 from skygauge.plans.producer.shared_lookup import conditions_for_feeds
 from skygauge.sources.location_lists import LocationListError
 from skygauge.sources.provider import VARIABLES, HttpProvider, Request
@@ -22,7 +23,7 @@ from skygauge.streaming.consumer import append_to, revision_table
 from skygauge.streaming.polling import Poller, pollable_locations
 from skygauge.streaming.service import serve
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import NAN, START_S, frame, local, location
+from tests.rows import NAN, START_S, frame, local, location, utc
 
 ENTRIES = [
     {"city": "Alder", "admin_name": "North", "lat": "28.125", "lng": "105.25"},
@@ -76,6 +77,16 @@ def test_a_bad_list_stops_the_poller(spark, tmp_path, out_dir, texts, complaint)
         pollable_locations(spark, str(folder), out_dir)
 
 
+def test_wrong_clocks_stand_out_from_the_other_feeds(spark):
+    errors_s = {3: -90, 11: 45, 12: 10}
+    polls = [(n, n % 21, utc(n / 10 + errors_s.get(n % 21, 0))) for n in range(2048)]
+    found = clock_offsets(frame(spark, "polls", polls), delay_s=30)
+    for feed in found.collect():
+        assert feed.offset_s == pytest.approx(errors_s.get(feed.feed_id, 0), abs=1)
+    off = found.where("status != 'ok'").select("feed_id", "status")
+    assert_rows(off, [(3, "behind"), (11, "ahead")])
+
+
 def test_each_coordinate_is_requested_once_in_bounded_requests(spark, tmp_path):
     def provider(request):
         Path(tmp_path, uuid4().hex).write_text(json.dumps(list(request.lats)))
@@ -173,6 +184,7 @@ def test_polling_goes_on_after_a_lost_poll(spark, make_poller, out_dir):
             ("Alder", "North", 28.12, 79, 3.38, START_S + 60),
         ],
     )
+    assert_rows(spark.read.parquet(f"{out_dir}/lost_polls"), [(1, utc(30), "TimeoutError()")])
     readings = spark.read.parquet(f"{out_dir}/rejected_readings")
     assert_rows(readings.select("city", "reason"), [("Bến Mây", "bad_humidity")])
     locations = spark.read.parquet(f"{out_dir}/rejected_locations")
