@@ -36,9 +36,18 @@ def is_credible(epoch_s: Column) -> Column:
     return (epoch_s >= FIRST_CREDIBLE_S) & (epoch_s < END_CREDIBLE_S)
 
 
+def _instant(epoch_s: Column) -> Column:
+    """Epoch seconds to the nearest microsecond of the same second.
+
+    A cast would cut the fraction off, and so lose a microsecond where a double lies a hair too low.
+    """
+    micros = F.least(epoch_s * 1e6 + 0.5, F.floor(epoch_s) * 1e6 + 999_999)
+    return F.timestamp_micros(F.floor(micros))
+
+
 def event_time(epoch_s: Column) -> Column:
     """The instant of credible epoch seconds, to the microsecond; otherwise null."""
-    return F.when(is_credible(epoch_s), epoch_s.try_cast("timestamp"))
+    return F.when(is_credible(epoch_s), _instant(epoch_s))
 
 
 def wall_clock(instant: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -49,7 +58,7 @@ def wall_clock(instant: Column, zone: str = LOCAL_ZONE) -> Column:
 
 def local_time(epoch_s: Column, zone: str = LOCAL_ZONE) -> Column:
     """What clocks in ``zone`` show at the given epoch seconds, fraction kept."""
-    return wall_clock(epoch_s.try_cast("timestamp"), zone)
+    return wall_clock(_instant(epoch_s), zone)
 
 
 def period_number(seconds: Column, length_s: int) -> Column:

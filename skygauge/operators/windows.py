@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.functions.times import LOCAL_ZONE, is_credible, local_time, period_number, wall_clock
+from skygauge.functions.times import LOCAL_ZONE, is_credible, period_number, wall_clock
 from skygauge.schemas import PLACE, WINDOW_KEY
 
 
@@ -26,10 +26,11 @@ def in_windows(observations: DataFrame, windowing: Windowing = Windowing()) -> D
     """The observations with a credible ``epoch_s``, each with the local bounds of its window."""
     stamp = F.col("epoch_s")
     end_s = windowing.end_of(stamp)
+    start_s = end_s - windowing.length_s
     return observations.where(is_credible(stamp)).withColumns(
         {
-            "window_start": local_time(end_s - windowing.length_s, windowing.zone),
-            "window_end": local_time(end_s, windowing.zone),
+            "window_start": wall_clock(F.timestamp_seconds(start_s), windowing.zone),
+            "window_end": wall_clock(F.timestamp_seconds(end_s), windowing.zone),
         }
     )
 

@@ -10,8 +10,14 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows up anything that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Denver"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving time shows up anything that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/Denver",
+        # Thousands of tiny jobs never pay back the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+    }
     # Each task gets a second attempt, as on a cluster.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -55,6 +55,14 @@ def test_only_credible_stamps_become_event_times(spark):
     check(spark, "double", lambda stamp: times.wall_clock(times.event_time(stamp), "UTC"), cases)
 
 
+def test_fractions_are_rounded_but_never_into_the_next_second(spark):
+    def a_hair_below(seconds):
+        return float(np.nextafter(START_S + seconds, 0))
+
+    cases = [(a_hair_below(0.123), local(0.123)), (a_hair_below(15), local(14.999999))]
+    check(spark, "double", times.local_time, [*cases, (None, None)])
+
+
 def test_local_dates_turn_at_local_midnight(spark):
     midnight = START_S + 17 * times.HOUR
     cases = [(midnight - 0.001, date(2024, 1, 1)), (float(midnight), date(2024, 1, 2))]
