@@ -39,6 +39,8 @@ PASSWORD_VARIABLE = "SKYGAUGE_JDBC_PASSWORD"
 
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+log = logging.getLogger(__name__)
+
 
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
@@ -258,15 +260,27 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _interrupt_on_signals() -> None:
+    """Turn a request to stop into ``KeyboardInterrupt``, so that queries stop on the way out.
+
+    No other exception will do. Only for this one does Py4J give up the call that it is waiting on,
+    behind which the call to stop the query would otherwise queue for ever.
+    """
+    for request_to_stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request_to_stop, signal.default_int_handler)
+    logging.root.addFilter(lambda record: "KeyboardInterrupt" not in record.getMessage())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skygauge").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf or ()))
-    # Leaving by an exception lets every running query be stopped on the way out.
-    for request_to_stop in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request_to_stop, lambda number, frame: sys.exit(128 + number))
+    _interrupt_on_signals()
     try:
         args.action(spark, args)
     except LocationListError as error:
         sys.exit(f"skygauge: {error}")
+    except KeyboardInterrupt:
+        log.info("stopped on request")
+        sys.exit(128 + signal.SIGINT)

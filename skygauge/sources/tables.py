@@ -1,5 +1,6 @@
 """The input tables of a data folder, and append-only Parquet tables for results."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Protocol
 
@@ -119,7 +120,11 @@ class ParquetTable:
         self.partitioning = partitioning
 
     def append(self, rows: DataFrame) -> None:
-        self.partitioning.writer(rows.to(self._schema)).mode("append").parquet(str(self._root))
+        # Appends share one attempt number by default, so each would also commit the files that a
+        # crashed one left pending.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        writer = self.partitioning.writer(rows.to(self._schema)).options(**attempt)
+        writer.mode("append").parquet(str(self._root))
 
     def partitions(self) -> list[str]:
         return self._root.suffixes(f"{self.partitioning.name}=")

@@ -18,11 +18,12 @@ from skygauge.operators.lookup import COORDINATE, RequestLimits, distinct_coordi
 from skygauge.operators.messages import encode
 from skygauge.operators.readings import accepted_observations, reading_fault
 from skygauge.schemas import MEASURES, PLACE
+from skygauge.sources.files import SharedPath
 from skygauge.sources.location_lists import LocationListError, load_location_list
 from skygauge.sources.provider import Provider
 from skygauge.sources.topics import Topic
 from skygauge.streaming.runtime import checkpoint_in, every, running, start_batches
-from skygauge.workspace import scratch_folder, stage
+from skygauge.workspace import scratch_folder, store
 
 POLL_INTERVAL_S = 30
 
@@ -31,13 +32,18 @@ _LOST_POLL = ("poll_id", "polled_at", "error_text")
 log = logging.getLogger(__name__)
 
 
+def _keep(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Store rows that every poll reads. A poller may outlast anything in the shared folder."""
+    return store(rows, str(SharedPath(rows.sparkSession, f"{out_dir}/loaded").fresh()))
+
+
 def pollable_locations(spark: SparkSession, list_path: str, out_dir: str) -> DataFrame:
     """Load a location list, and add entries with unusable coordinates to ``rejected_locations``."""
     entries = load_location_list(spark, list_path)
     unusable = check_coordinates(entries).dropna(subset="reject_reason")
     unusable = unusable.withColumn("loaded_at", F.current_timestamp())
     unusable.write.mode("append").parquet(f"{out_dir}/rejected_locations")
-    usable = stage(usable_locations(entries).select(*PLACE, *COORDINATE), "locations")
+    usable = _keep(usable_locations(entries).select(*PLACE, *COORDINATE), out_dir)
     if usable.isEmpty():
         raise LocationListError(f"no location has usable coordinates: {list_path}")
     return usable
@@ -62,7 +68,7 @@ class Poller:
     @cached_property
     def _coordinates(self) -> DataFrame:
         """What every poll asks about, worked out once so that asking needs no shuffle."""
-        return stage(distinct_coordinates(self.locations, self.limits), "coordinates")
+        return _keep(distinct_coordinates(self.locations, self.limits), self.out_dir)
 
     def poll(self, poll_id: int) -> bool:
         """Poll once. If any request fails, nothing is published and the result is False."""

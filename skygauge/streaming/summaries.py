@@ -141,7 +141,7 @@ class ProvinceMinutes(FoldedView):
                 F.max(mean).alias("max_temp"),
             )
         )
-        self.table.replace(minutes)
+        self.table.replace(minutes, touched)
 
     def read(self) -> DataFrame:
         return self.table.read()

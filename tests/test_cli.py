@@ -2,6 +2,8 @@
 
 import json
 import signal
+import threading
+import time
 
 import pytest
 
@@ -26,9 +28,11 @@ from tests.rows import (
 
 
 @pytest.fixture
-def skygauge(spark, monkeypatch):
-    monkeypatch.setattr(signal, "signal", lambda number, handler: None)
-    return lambda line: main(line.split())
+def skygauge(spark):
+    handlers = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
+    yield lambda line: main(line.split())
+    for number, handler in handlers.items():
+        signal.signal(number, handler)
 
 
 @pytest.fixture
@@ -112,6 +116,22 @@ def test_a_consumer_upserts_into_a_table_that_can_be_read(spark, skygauge, saved
     assert_rows(saved(f"read {out_dir}/stats"), [(utc(0), utc(60), "Alder", "North", 15.0, 4.0)])
 
 
+def test_a_request_to_terminate_stops_a_waiting_consumer(spark, skygauge, topic, out_dir):
+    def terminate_once_started():
+        while not spark.streams.active:
+            time.sleep(0.1)
+        time.sleep(2)
+        signal.pthread_kill(threading.main_thread().ident, signal.SIGTERM)
+
+    threading.Thread(target=terminate_once_started, daemon=True).start()
+    with pytest.raises(SystemExit, match="130"):
+        skygauge(
+            f"consume --topic-dir {topic.path} --table-dir {out_dir}/stats "
+            f"--checkpoint {out_dir}/checkpoint"
+        )
+    assert not spark.streams.active
+
+
 @pytest.mark.parametrize("view", VIEWS)
 def test_every_view_can_be_followed_and_shown(spark, skygauge, saved, topic, tmp_path, view):
     records = [message(0, 45.0, wind_speed=50.0), message(500), record("made-up junk")]

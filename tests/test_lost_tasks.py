@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skygauge.operators.lookup import RequestLimits, look_up
 from skygauge.session import session_settings
 from skygauge.sources.snapshots import SnapshotTable
-from skygauge.sources.tables import Partitioning
+from skygauge.sources.tables import ParquetTable, Partitioning
 from skygauge.sources.topics import FolderTopic
 from skygauge.workspace import SHARED_FOLDER_SETTING, scratch_folder, shared_root, stage, store
 from tests.comparison import assert_rows
@@ -46,6 +46,14 @@ def test_a_table_gets_each_row_once(spark, numbers_at_second_attempt, out_dir):
     assert_rows(table.read(), [(n,) for n in range(N_ROWS)])
 
 
+def test_an_append_does_not_take_in_what_a_crashed_one_left_pending(spark, out_dir):
+    spark.range(5).write.parquet(f"{out_dir}/_temporary/0/task_202401010000_0001_m_000000/part=0")
+    table = ParquetTable(spark, out_dir, "id bigint", Partitioning.undivided())
+    assert table.read().isEmpty()
+    table.append(spark.range(5))
+    assert_rows(table.read(), [(n,) for n in range(5)])
+
+
 def test_a_lookup_outlives_the_process_that_was_asking(spark, out_dir):
     def provider(request):
         if TaskContext.get().attemptNumber() == 0 and request.lats[0] >= 20:
