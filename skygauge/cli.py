@@ -97,10 +97,11 @@ def _consumer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--zone", default=Windowing.zone, help="(default: %(default)s)")
     parser.add_argument("--window-s", type=int, default=Windowing.length_s)
     parser.add_argument("--delay-s", type=int, default=Windowing.delay_s)
+    parser.add_argument("--max-ahead-s", type=int, help="skip messages stamped this far ahead")
 
 
 def _windowing(args: Namespace) -> Windowing:
-    return Windowing(args.window_s, args.delay_s, args.zone)
+    return Windowing(args.window_s, args.delay_s, args.zone, args.max_ahead_s)
 
 
 def _sink(spark: SparkSession, args: Namespace) -> Sink:

@@ -11,11 +11,16 @@ from skygauge.schemas import PLACE, WINDOW_KEY
 
 @dataclass(frozen=True)
 class Windowing:
-    """Window length, watermark delay, and the zone in which window bounds are stored."""
+    """Window length, watermark delay, and the zone in which window bounds are stored.
+
+    All places share one watermark, so a single clock that runs a day ahead closes a day of windows.
+    With ``max_ahead_s``, consumers skip messages stamped more than that after their arrival.
+    """
 
     length_s: int = 15
     delay_s: int = 30
     zone: str = LOCAL_ZONE
+    max_ahead_s: int | None = None
 
     def end_of(self, epoch_s: Column) -> Column:
         """The epoch second at which the window of a stamp ends."""

@@ -8,7 +8,7 @@ from skygauge.operators.locations import sites
 from skygauge.operators.observations import with_temperature
 from skygauge.operators.proximity import nearest_by_group
 from skygauge.schemas import PLACE
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_tables
 from skygauge.workspace import stage
 
 
@@ -50,6 +50,5 @@ def estimate_unobserved_locations(
     spark: SparkSession, data_dir: str, neighbours: int = 4, radius_m: int = 25_000
 ) -> DataFrame:
     """Estimate daily temperatures for places that no feed covered, from their neighbours."""
-    locations = read_table(spark, data_dir, "locations")
-    observations = read_table(spark, data_dir, "observations")
+    locations, observations = read_tables(spark, data_dir, "locations", "observations")
     return interpolate_days(locations, observations, neighbours, radius_m)

@@ -11,7 +11,7 @@ from skygauge.operators.locations import sites, usable_locations
 from skygauge.operators.observations import with_temperature
 from skygauge.operators.proximity import nearest_by_group
 from skygauge.schemas import PLACE
-from skygauge.sources.tables import read_table
+from skygauge.sources.tables import read_table, read_tables
 from skygauge.workspace import stage
 
 CELLS_PER_DEGREE = 8
@@ -100,6 +100,5 @@ def location_clusters(spark: SparkSession, data_dir: str, link_m: int = 5_000) -
 
 def heat_regions(spark: SparkSession, data_dir: str, heat_limit: float = HEAT_LIMIT) -> DataFrame:
     """Track heat events across the map and over days, each named after its first cell."""
-    locations = read_table(spark, data_dir, "locations")
-    observations = read_table(spark, data_dir, "observations")
+    locations, observations = read_tables(spark, data_dir, "locations", "observations")
     return heat_events(hot_cells(locations, observations, heat_limit))

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from skygauge.functions.measures import FINITE
 from skygauge.sources.tables import read_folders
@@ -69,6 +69,20 @@ class Database:
             **self.properties,
         }
 
+    def storable(self, column: StructField) -> Column:
+        """A column in a form that this database takes, so that no value can block a stream.
+
+        Clock values travel as text, because JDBC would shift them by the zone of the machine. Only
+        PostgreSQL can hold NaN and the infinities, and it cannot hold the character NUL.
+        """
+        if column.dataType == TimestampNTZType():
+            return F.col(column.name).cast("string")
+        if column.dataType == DoubleType() and not self.is_postgres:
+            return FINITE.keep(column.name)
+        if column.dataType == StringType() and self.is_postgres:
+            return F.replace(column.name, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
+        return F.col(column.name)
+
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in one transaction."""
         properties = spark._jvm.java.util.Properties()
@@ -92,11 +106,7 @@ def _as_text(expression: str) -> str:
 
 
 class _StoredTable:
-    """A table that is created on first use.
-
-    Clock values travel as text, because JDBC would shift them by the zone of the machine. NaN and
-    the infinities are stored as null, except in PostgreSQL, which can hold them.
-    """
+    """A table that is created on first use."""
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
         self._spark = spark
@@ -142,12 +152,8 @@ class _StoredTable:
         writer = rows.write.format("jdbc").options(**self._database.options(), **options)
         writer.save(mode=mode, dbtable=name)
 
-    def _outgoing(self, column: StructField) -> Column:
-        if column.name in self._clocks:
-            return F.col(column.name).cast("string").alias(column.name)
-        if column.dataType == DoubleType() and not self._database.is_postgres:
-            return FINITE.keep(column.name).alias(column.name)
-        return F.col(column.name)
+    def _outgoing(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[self._database.storable(f).alias(f.name) for f in self._schema])
 
 
 class DatabaseTable(_StoredTable):
@@ -156,7 +162,7 @@ class DatabaseTable(_StoredTable):
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Each task is one transaction, so a retried job may store rows twice."""
         self._prepare()
-        self._save(rows.select(*map(self._outgoing, self._schema)), self._name, "append")
+        self._save(self._outgoing(rows), self._name, "append")
 
 
 class KeyedDatabaseTable(_StoredTable):
@@ -174,7 +180,7 @@ class KeyedDatabaseTable(_StoredTable):
         """
         self._prepare()
         digest = F.sha2(F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), 256)
-        keyed = rows.select(*map(self._outgoing, self._schema)).withColumn("row_key", digest)
+        keyed = self._outgoing(rows).withColumn("row_key", digest)
         columns = ", ".join(f'"{name}"' for name in keyed.columns)
         staging = f"{self._name}_{uuid4().hex[:12]}"
         execute = partial(self._database.execute, self._spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.times import LOCAL_ZONE, MINUTE, clock_floor, clock_literal
+from skygauge.functions.times import LOCAL_ZONE, MINUTE, clock_floor, clock_literal, clock_seconds
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.windows import Windowing, average_windows, latest_revisions
 from skygauge.schemas import PLACE, STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
@@ -38,8 +38,6 @@ from skygauge.workspace import new_folder
 
 REVISIONS = f"{WINDOW_STATS}, n_messages bigint, last_appended_at timestamp_ntz, batch_id bigint"
 
-_AVERAGED_FIELDS = (*PLACE, "temperature", "wind_speed")
-
 
 def revision_table(spark: SparkSession, path: str) -> ParquetTable:
     """A keyless table of every revision that a consumer has made."""
@@ -67,6 +65,14 @@ def upsert_into(table: Upsertable) -> Sink:
     return unless_empty(lambda batch, _: table.upsert(batch, WINDOW_KEY))
 
 
+def _to_average(records: DataFrame, windowing: Windowing) -> DataFrame:
+    messages = timed_messages(records, (*PLACE, "temperature", "wind_speed"))
+    if windowing.max_ahead_s is None:
+        return messages
+    ahead_s = F.unix_seconds("event_time") - clock_seconds(F.col("appended_at"))
+    return messages.where(ahead_s <= windowing.max_ahead_s)
+
+
 def start_consumer(
     records: DataFrame,
     checkpoint: str,
@@ -76,7 +82,7 @@ def start_consumer(
 ) -> StreamingQuery:
     """Hand ``sink`` a revision of every window and place that a batch of topic records touched."""
     revisions = average_windows(
-        timed_messages(records, _AVERAGED_FIELDS),
+        _to_average(records, windowing),
         windowing,
         n_messages=F.count("*"),
         last_appended_at=F.max("appended_at"),
@@ -97,7 +103,7 @@ class ClosedWindows(AppendedView):
         self.windowing = windowing
 
     def rows(self, records: DataFrame) -> DataFrame:
-        return average_windows(timed_messages(records, _AVERAGED_FIELDS), self.windowing)
+        return average_windows(_to_average(records, self.windowing), self.windowing)
 
 
 def consume_backlog(

@@ -121,6 +121,15 @@ def test_a_stamp_in_milliseconds_closes_no_window(spark, topic, send, out_dir):
     assert_rows(averages(consume_backlog(spark, topic, out_dir)), [(local(0), 20.0)])
 
 
+@pytest.mark.parametrize(("max_ahead_s", "means"), [(None, [10.0, 99.0]), (60, [20.0])])
+def test_a_clock_that_runs_ahead_can_be_kept_out(spark, send, consume, out_dir, max_ahead_s, means):
+    table = revision_table(spark, out_dir)
+    for batch in ([message(60, 10.0), message(86_400, 99.0)], [message(61, 30.0, arrived=61)]):
+        send(*batch)
+        consume(append_to(table), Windowing(max_ahead_s=max_ahead_s))
+    assert_rows(latest_revisions(table.read()).select("avg_temp"), zip(means))
+
+
 def test_an_empty_batch_does_not_reach_the_table(spark, send, consume, out_dir):
     send(record("made-up junk"))
     consume(append_to(revision_table(spark, out_dir)))

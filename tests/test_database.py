@@ -104,3 +104,9 @@ def test_postgres_gets_untyped_strings_and_secrets_stay_out_of_logs():
     database = Database("jdbc:postgresql://db.invalid/weather", {"password": "not-a-secret"})
     assert database.options()["stringtype"] == "unspecified"
     assert "not-a-secret" not in repr(database)
+
+
+def test_postgres_keeps_nan_and_is_spared_the_character_that_it_refuses(spark):
+    database = Database("jdbc:postgresql://db.invalid/weather")
+    rows = frame(spark, "city string, avg_temp double", [("A\0B", NAN), (None, INF)])
+    assert_rows(rows.select(*map(database.storable, rows.schema)), [("A\ufffdB", NAN), (None, INF)])
