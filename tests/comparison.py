@@ -1,12 +1,14 @@
 """Comparing a Spark result with a SQL statement run by DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from skygauge.definitions import sql_for
 from skygauge.schemas import TABLES
 from skygauge.sources.tables import table_path
 
@@ -68,3 +70,17 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())
+
+
+def assert_job_matches(spark: SparkSession, job: Callable, *data_dirs: str) -> None:
+    """Hold a job to its statement on several folders, side by side, since tiny jobs mostly wait."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), sql_for(job), data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor(len(data_dirs)) as threads:
+        list(threads.map(check, data_dirs))

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,13 @@ from skygauge.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+# Thousands of tiny jobs never pay back the optimising compiler, and start a process for each file.
+FOR_TINY_JOBS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,8 +22,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Denver",
-        # Thousands of tiny jobs never pay back the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(FOR_TINY_JOBS),
         "spark.driver.memory": "4g",
     }
     # Each task gets a second attempt, as on a cluster.

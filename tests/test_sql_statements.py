@@ -5,15 +5,15 @@ from random import Random
 import pytest
 
 from skygauge.catalog import JOBS
-from skygauge.definitions import has_sql, sql_for
+from skygauge.definitions import has_sql
 from skygauge.plans.climate.temperatures import diurnal_profile
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_job_matches
 from tests.rows import observation, write_tables
 
 
 @pytest.mark.parametrize("job", list(filter(has_sql, JOBS)))
-def test_job_matches_its_statement(spark, job, any_data):
-    assert_matches_sql(job(spark, any_data), sql_for(job), any_data)
+def test_job_matches_its_statement(spark, job, sample_data, awkward_data, empty_data):
+    assert_job_matches(spark, job, sample_data, awkward_data, empty_data)
 
 
 def test_medians_of_unrounded_temperatures_are_exact(spark, tmp_path):
@@ -23,5 +23,4 @@ def test_medians_of_unrounded_temperatures_are_exact(spark, tmp_path):
         for city, decimals in [("Alder", 2), ("Birch", 3), (None, 12)]
         for n in random.choices(range(200), k=500)
     ]
-    data_dir = write_tables(tmp_path, observations=observations)
-    assert_matches_sql(diurnal_profile(spark, data_dir), sql_for(diurnal_profile), data_dir)
+    assert_job_matches(spark, diurnal_profile, write_tables(tmp_path, observations=observations))
