@@ -174,6 +174,18 @@ def _components(
     return connected_components(joined.select("digest", "first_id", F.col("component").alias("node")), bridges)
 
 
+def _groups(docs: DataFrame, likeness: Likeness, banding: Banding, tile_nodes: int) -> DataFrame:
+    """For the key of each row that has words, its ``n_shingles`` and ``component_id``."""
+    sketch = partial(shingles.sketch, width=likeness.shingle_words, banding=banding)
+    sketched = docs.select(row_key().alias("row"), arrays.run_udf(sketch, shingles.SKETCH)("text").alias("of"))
+    sketches = stage(sketched.select("row", "of.*"), "sketches")
+    sets = stage(_components(docs, _nodes(sketches), likeness, tile_nodes), "sets")
+    names = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    rows = sketches.select("row", "digest", "n_shingles").distinct()
+    named = rows.join(join_on(sets, names, ["component"]), "digest")
+    return named.select("row", F.struct("n_shingles", "component_id"))
+
+
 def group_near_duplicates(
     docs: DataFrame,
     likeness: Likeness = Likeness(),
@@ -191,15 +203,6 @@ def group_near_duplicates(
     names a component only if that has no other. See the package for repeated rows, empty tables and
     extra columns.
     """
-    sketch = partial(shingles.sketch, width=likeness.shingle_words, banding=banding)
-    sketched = docs.select(row_key().alias("row"), arrays.run_udf(sketch, shingles.SKETCH)("text").alias("of"))
-    sketches = stage(sketched.select("row", "of.*"), "sketches")
-    sets = stage(_components(docs, _nodes(sketches), likeness, tile_nodes), "sets")
-    names = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    rows = sketches.select("row", "digest", "n_shingles").distinct()
-    named = rows.join(join_on(sets, names, ["component"]), "digest")
-    findings = named.select("row", F.struct("n_shingles", "component_id"))
-
     name = spare_name(docs, "_group")
     group = F.col(name)
     component_id = F.coalesce(group["component_id"], "doc_id")
@@ -208,4 +211,15 @@ def group_near_duplicates(
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col("doc_id")),
     }
-    return attach(docs, findings, name).withColumns(verdict).drop(name)
+    groups = _groups(docs, likeness, banding, tile_nodes)
+    return attach(docs, groups, name).withColumns(verdict).drop(name)
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The rows that ``group_near_duplicates`` keeps, those equal in id and text only once."""
+    key, name = spare_name(docs, "_row"), spare_name(docs, "_group")
+    # The join reuses the shuffle that drops repeated rows.
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    grouped = attach(distinct, _groups(docs, likeness, Banding(), TILE_NODES), name, F.col(key))
+    first_id = F.col(name)["component_id"]
+    return grouped.where(first_id.isNull() | (first_id == F.col("doc_id"))).drop(key, name)

@@ -8,8 +8,14 @@ from skygauge.llm.languages import identify_languages, learn_languages
 from skygauge.llm.license_templates import NAMES, NOTICES
 from skygauge.llm.licenses import scan_licenses
 from skygauge.llm.near_duplicates import Likeness, group_near_duplicates
+from skygauge.llm.neighbours import build_index, nearest_neighbours
+from skygauge.llm.ngram_scores import learn_ngrams, score_documents
 from skygauge.llm.passages import remove_repeated_passages
-from skygauge.llm.tables import read_table
+from skygauge.llm.pieces import encode_pieces, load_piece_model
+from skygauge.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_table, tokenizer_path
+from skygauge.llm.token_files import read_token_files, write_token_files
+from skygauge.llm.toxicity import classify, train_chain
+from skygauge.workspace import new_folder
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +70,35 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.8 in 4-word shingles."""
     return group_near_duplicates(_texts(spark, data_dir), Likeness(shingle_words=4)).drop("text")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(_texts(spark, data_dir), load_piece_model(tokenizer_path(PIECE_MODEL)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a chain that first judges whether it is of low quality."""
+    docs = _texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").withColumn("low_quality", F.col("quality") == 0)
+    return classify(docs, train_chain(docs, labels, ["low_quality", "toxic"])).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products with all other vectors, for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, size and checksum."""
+    path = out_dir or new_folder(spark, "token-files")
+    write_token_files(_texts(spark, data_dir), path, tokenizer_path(BYTE_TOKENIZER), end_id=2)
+    stored = read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model that has not seen the seventh marked ``held_out``."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, 7))
+    return score_documents(docs, learn_ngrams(docs.where(~F.col("held_out")))).drop("text")

@@ -20,6 +20,8 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
 _WRITING = {
@@ -54,6 +56,9 @@ class Shared:
         shell = cloudpickle.dumps(value, buffer_callback=buffers.append)
         self._parts, self._value = spark.sparkContext.broadcast((shell, buffers)), None
 
+    def __getstate__(self) -> dict:
+        return {"_parts": self._parts, "_value": None}
+
     @property
     def value(self) -> Any:
         if self._value is None:
