@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.times import is_credible
 from skygauge.operators.messages import decode, encode
 from skygauge.schemas import OBSERVATION_COLUMNS
-from skygauge.sources.tables import read_table, spread_if_small, table_path
+from skygauge.sources.tables import read_table
 from skygauge.sources.topics import FolderTopic, Topic
 from skygauge.workspace import new_folder, store
 
@@ -31,7 +31,7 @@ def republish_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "republished")
     topic = FolderTopic(f"{out_dir}/topic")
     archive = read_table(spark, data_dir, "observations")
-    republish(spread_if_small(archive, table_path(data_dir, "observations")), topic)
+    republish(archive, topic)
     report = store(tally(archive), f"{out_dir}/reports/segment={topic.segments(spark)[-1]}")
     log.info("sent %d observations and left out %d", *report.first())
     text = F.col("msg_value").cast("string").alias("message_text")

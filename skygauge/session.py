@@ -20,6 +20,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process. Under ``local-cluster`` they do not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, and then put back what was there."""

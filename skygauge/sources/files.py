@@ -36,10 +36,6 @@ class SharedPath:
         """Whether the path is on an ordinary disk or mount, rather than HDFS or an object store."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -13,9 +13,6 @@ from skygauge.functions.times import clock_period
 from skygauge.schemas import TABLES, column_names
 from skygauge.sources.files import SharedPath
 
-_SMALL_TABLE_BYTES = 128 * 2**20
-_FEW_FOLDERS = 16
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file or a folder of them."""
@@ -33,19 +30,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Hand the rows of the small table at ``path`` to all cores, ahead of reading or writing JSON.
-
-    Spark reads each Parquet row group in one task, so a table of one or two would leave most cores
-    idle, and JSON costs far more than a shuffle. A larger table stays where it is read.
-    """
-    spark = rows.sparkSession
-    if SharedPath(spark, path).size() >= _SMALL_TABLE_BYTES:
-        return rows
-    numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
-    return numbered.repartition(spark.sparkContext.defaultParallelism, "_row").select(*rows.columns)
-
-
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     """The rows of any number of Parquet folders, including none."""
     if not folders:
@@ -83,14 +67,9 @@ class Partitioning(NamedTuple):
         """The partitions that ``rows`` fall in: one short string per folder."""
         return [str(value) for (value,) in rows.select(self.value).distinct().collect()]
 
-    def writer(self, rows: DataFrame, n_folders: int | None = None) -> DataFrameWriter:
-        """A writer that packs small partitions into few files and spreads large ones over many.
-
-        That takes a shuffle, which is left out if the rows are known to fall into few folders.
-        """
-        divided = rows.withColumn(self.name, self.value)
-        if not n_folders or n_folders > _FEW_FOLDERS:
-            divided = divided.hint("rebalance", self.name)
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that packs small partitions into few files and spreads large ones over many."""
+        divided = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
         return divided.write.partitionBy(self.name)
 
 
@@ -131,7 +110,6 @@ class ParquetTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
-        present = set(self.partitions())
-        chosen = present if partitions is None else present.intersection(partitions)
-        folders = [f"{self._root}/{self.partitioning.name}={value}" for value in sorted(chosen)]
-        return read_folders(self._spark, self._schema, folders)
+        chosen = self.partitions() if partitions is None else sorted(partitions)
+        folders = (self._root / f"{self.partitioning.name}={value}" for value in chosen)
+        return read_folders(self._spark, self._schema, [str(f) for f in folders if f.exists()])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.times import MINUTE, utc_now, wall_clock
 from skygauge.schemas import TOPIC_RECORD
 from skygauge.sources.files import OwnPath, SharedPath
-from skygauge.sources.tables import read_table, spread_if_small, table_path
+from skygauge.sources.tables import read_table, table_path
 
 DEFAULT_TOPIC = "weather_data"
 
@@ -190,8 +190,7 @@ class FolderTopic:
 
 def read_recorded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's ``weather_messages`` table, ready to be decoded."""
-    records = read_table(spark, data_dir, _RECORDING)
-    return spread_if_small(records, table_path(data_dir, _RECORDING))
+    return read_table(spark, data_dir, _RECORDING)
 
 
 def stream_recorded_topic(
@@ -211,5 +210,4 @@ def stream_recorded_topic(
         reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
     folder, _, name = path.rpartition("/")
     # A file stream needs a folder or a pattern, and the table may be a single file.
-    records = reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
-    return spread_if_small(records, path)
+    return reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)

@@ -6,10 +6,10 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skygauge.session import session_settings
+from skygauge.session import is_one_process, session_settings
 from skygauge.sources.files import SharedPath
 from skygauge.workspace import cached
 
@@ -21,6 +21,9 @@ BACKLOG: Trigger = {"availableNow": True}
 # Keep running, and start a batch as soon as there is something to read.
 LIVE: Trigger = {"processingTime": "0 seconds"}
 
+STATE_PARTITIONS_SETTING = "spark.skygauge.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_WRITER = 50_000
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -49,6 +52,18 @@ def every(seconds: float) -> Trigger:
     return {"processingTime": f"{round(seconds * 1000)} milliseconds"}
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts a new checkpoint's state gets, for good. Every batch pays for each.
+
+    Without a setting, only a single process goes by its cores: a cluster may yet grow.
+    """
+    conf = spark.conf
+    if chosen := conf.get(STATE_PARTITIONS_SETTING, None) or conf.get(_SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    least = 1 if is_one_process(spark) else int(conf.get(_SHUFFLE_PARTITIONS))
+    return max(least, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def _writer(
     stream: DataFrame, checkpoint: str, trigger: Trigger, idle_batches: bool
@@ -61,8 +76,6 @@ def _writer(
     preferred = {
         **_STATE_ON_DISK,
         **(_CHECKPOINT_ON_MOUNTED_DISK if SharedPath(spark, checkpoint).is_mounted() else {}),
-        # The first start fixes the number of state partitions, and every batch pays for each.
-        "spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, 8)),
     }
     required = {
         # Judge lateness against all earlier batches. By default the watermark for late rows trails
@@ -71,6 +84,7 @@ def _writer(
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     with _settings_lock:
+        required[_SHUFFLE_PARTITIONS] = str(state_partitions(spark))
         unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
         with session_settings(spark, unset | required):
             yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

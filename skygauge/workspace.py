@@ -3,24 +3,27 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skygauge.session import is_one_process
 from skygauge.sources.files import OwnPath, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _own_root() -> str:
+    return tempfile.mkdtemp(prefix="skygauge-")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a session on one machine may go without the setting."""
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skygauge-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    """The cluster's shared folder. Only a session in one process may go without the setting."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_one_process(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return (root or _own_root()).rstrip("/")
 
 
 def _fresh(spark: SparkSession, label: str) -> OwnPath:

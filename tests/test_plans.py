@@ -15,9 +15,12 @@ from skygauge.plans.models.daily_cycle import daily_cycle_fit
 from skygauge.plans.quality import faults, profiles
 from skygauge.plans.stats.backfill import archive_windows
 from skygauge.plans.stats.reconciliation import reconcile_stats
+from skygauge.plans.topic.decoding import decode_messages
 from skygauge.plans.topic.transport import topic_offset_gaps
 from skygauge.session import session_settings
 from skygauge.sources.tables import read_table
+from skygauge.streaming.runtime import STATE_PARTITIONS_SETTING, state_partitions
+from skygauge.workspace import shared_root
 
 MOST_SHUFFLES = {
     heat.feels_like_daily: 1,
@@ -55,6 +58,24 @@ def test_averaging_parses_once_and_adds_up_before_its_only_shuffle(spark, small_
     assert "ReadSchema: struct<msg_value:binary>" in plan
 
 
+def test_decoding_needs_no_shuffle(spark, small_data, plan_of):
+    assert "Exchange" not in plan_of(decode_messages(spark, small_data))
+
+
+def test_separate_executors_get_no_defaults_meant_for_one_process(spark, monkeypatch):
+    assert shared_root(spark) and spark.sparkContext.getCheckpointDir() is None
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert state_partitions(spark) == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+        assert state_partitions(spark) >= 200
+    with session_settings(spark, {STATE_PARTITIONS_SETTING: "24"}):
+        assert state_partitions(spark) == 24
+    with pytest.raises(ValueError, match="all executors share"):
+        shared_root(spark)
+
+
 def test_filters_and_the_choice_of_columns_reach_the_files(spark, small_data, plan_of):
     plan = plan_of(archive_windows(read_table(spark, small_data, "observations")), "formatted")
     assert "GreaterThanOrEqual(epoch_s" in plan and "humidity" not in plan

@@ -57,14 +57,12 @@ def test_a_reader_needs_only_the_path(spark, open_table, out_dir):
     assert_rows(read_snapshot(spark, out_dir), [(1, "a", 2), (1, "b", 1), (2, "b", 2)])
 
 
-@pytest.mark.parametrize(("n_shelves", "n_files"), [(2, 8), (40, 40)])
-def test_rows_are_shuffled_only_to_keep_many_folders_tidy(
-    spark, open_table, out_dir, n_shelves, n_files
-):
+@pytest.mark.parametrize("n_shelves", [2, 40])
+def test_a_small_partition_is_one_file(spark, open_table, out_dir, n_shelves):
     numbers = spark.range(0, 400, numPartitions=4)
     rows = numbers.selectExpr(f"id % {n_shelves} AS shelf", "'a' AS name", "id AS n")
     open_table().replace(rows, [str(shelf) for shelf in range(n_shelves)])
-    assert len(files_in(out_dir)) == n_files
+    assert len(files_in(out_dir)) == n_shelves
     assert open_table().read().count() == 400
 
 
