@@ -11,6 +11,7 @@ WITH objects AS (
     SELECT
         partition_id, msg_offset, appended_at, msg_value, doc,
         ['BIGINT', 'UBIGINT', 'DOUBLE'] AS numbers,
+        ['NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF'] AS specials,
         members[list_position(names, 'city')] AS c,
         members[list_position(names, 'province')] AS p,
         members[list_position(names, 'temperature')] AS t,
@@ -23,10 +24,13 @@ SELECT
     partition_id, msg_offset, appended_at, msg_value, doc,
     CASE WHEN json_type(c) = 'VARCHAR' OR json_type(c) IN numbers THEN c ->> '$' END AS city,
     CASE WHEN json_type(p) = 'VARCHAR' OR json_type(p) IN numbers THEN p ->> '$' END AS province,
-    CASE WHEN json_type(t) IN numbers THEN (t ->> '$')::DOUBLE END AS temperature,
+    CASE WHEN json_type(t) IN numbers OR (t ->> '$') IN specials
+        THEN (t ->> '$')::DOUBLE END AS temperature,
     CASE WHEN json_type(h) LIKE '%BIGINT' THEN try_cast(h ->> '$' AS INTEGER) END AS humidity,
-    CASE WHEN json_type(w) IN numbers THEN (w ->> '$')::DOUBLE END AS wind_speed,
-    CASE WHEN json_type(s) IN numbers THEN (s ->> '$')::DOUBLE END AS epoch_s,
+    CASE WHEN json_type(w) IN numbers OR (w ->> '$') IN specials
+        THEN (w ->> '$')::DOUBLE END AS wind_speed,
+    CASE WHEN json_type(s) IN numbers OR (s ->> '$') IN specials
+        THEN (s ->> '$')::DOUBLE END AS epoch_s,
     CASE WHEN epoch_s >= 946684800 AND epoch_s < 4102444800
         THEN make_timestamp(round(epoch_s * 1000000)::BIGINT) END AS event_time
 FROM picked

@@ -1,25 +1,53 @@
 """Strict JSON parsing that runs exactly once per row."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# No text can know this number, which a double holds exactly.
+_SECRET = 2**52 + secrets.randbits(52)
+
+
+def _end_marker(kind: DataType, parsed: Column) -> tuple[str, Column]:
+    """JSON of this type that holds the secret, and where the secret is once that is ``parsed``."""
+    if isinstance(kind, ArrayType):
+        marker, secret = _end_marker(kind.elementType, F.get(parsed, 0))
+        return f"[{marker}]", secret
+    field = kind.names[-1] if isinstance(kind, StructType) else "end"
+    return f'{{"{field}":{_SECRET}}}', parsed[field]
+
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the column ``name``: ``text`` parsed, if it is one complete JSON value of ``data_type``.
 
     On its own, ``from_json`` ignores whatever follows the first value, takes an object for an
     array of one, and returns the same struct of nulls for junk as for ``{}``. Parsing the text
-    inside an envelope tells these cases apart in the same pass: only a single well-formed value
-    lets the parser reach the end marker. A mistyped field is null and spoils no other.
+    in an array, before an end marker that it cannot forge, tells these cases apart in the same
+    pass: only after a single well-formed value is the marker the array's second element. A mistyped
+    field is null and spoils no other.
     """
-    wrapped = F.concat(F.lit('{"_body":['), text, F.lit('],"_end":true}'))
-    envelope = F.from_json(wrapped, f"_body array<{data_type}>, _end boolean", _OPTIONS)
-    value = F.when(F.col("_end") & (F.size("_body") == 1), F.col("_body")[0])
+    marker, secret = _end_marker(DataType.fromDDL(data_type), F.get("_body", 1))
+    wrapped = F.concat(F.lit(f'{{"_{_SECRET}":['), text, F.lit(f",{marker}]}}"))
+    envelope = F.from_json(wrapped, f"_{_SECRET} array<{data_type}>", _OPTIONS)
+    value = F.when(secret.try_cast("bigint") == _SECRET, F.col("_body")[0])
     # Catalyst would copy the parse into every later filter, but pushes nothing past a generator.
     return (
         rows.withColumn("_envelope", envelope)
-        .select(*rows.columns, F.inline(F.array("_envelope")))
+        .select(*rows.columns, F.inline(F.array("_envelope")).alias("_body"))
         .select(*rows.columns, value.alias(name))
     )
+
+
+def literal_member(text: Column, name: str) -> Column:
+    """The top-level member of a well-formed object if it is a string, or a number as it is written.
+
+    The parser would reformat a number, and turn any other value into text as well. So all strings
+    and numbers first become strings that start with a mark. This is slow; keep it for rare rows.
+    """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|([-+\dNI][^\s,\]}]*+)', '"~$1$2"')
+    member = F.from_json(marked, f"`~{name}` string")[f"~{name}"]
+    return F.when(member.startswith("~"), F.substr(member, F.lit(2)))

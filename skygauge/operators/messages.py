@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skygauge.functions.measures import FINITE
 from skygauge.functions.parsing import utf8_text
 from skygauge.functions.times import event_time
-from skygauge.operators.json_values import with_json
+from skygauge.operators.json_values import literal_member, with_json
 from skygauge.schemas import MEASURES, MESSAGE_FIELDS, PLACE
 
 _ALL_FIELDS = (*PLACE, *MEASURES)
@@ -32,13 +32,12 @@ def encode(observations: DataFrame) -> DataFrame:
 def _name(field: str) -> Column:
     """A name: a JSON string, or the text of a number.
 
-    Spark also turns booleans, arrays and objects into text. For the rare name that looks like one
-    of those, the message shows whether it stood in quotes.
+    Only for the rare name that may have been anything but a string is the message read again.
     """
     name = F.col("_record")[field]
-    in_doubt = name.isin("true", "false") | name.startswith("[") | name.startswith("{")
-    is_unquoted = F.col("msg_value").cast("string").rlike(rf'"{field}"\s*:\s*[tf\[{{]')
-    return F.when(~(in_doubt & is_unquoted), name)
+    in_doubt = name.rlike(r'\A(?:["\[{]|(?:[-\d.E]+|true|false)\z)')
+    as_written = literal_member(F.col("msg_value").cast("string"), field)
+    return F.when(in_doubt, as_written).otherwise(name)
 
 
 def decode(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame:
@@ -46,8 +45,8 @@ def decode(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame
 
     The new columns are ``fields``, ``epoch_s``, ``event_time`` (an instant, null unless the stamp
     is credible) and ``is_readable`` (the value is a complete JSON object). No message fails: an
-    unreadable one has only nulls, and an absent or mistyped field is null by itself. The parser
-    skips over fields that are not asked for.
+    unreadable one has only nulls, and an absent or mistyped field is null by itself. NaN and the
+    infinities count as numbers even in quotes. The parser skips over fields that are not asked for.
     """
     members = ", ".join(f"`{name}`: {MESSAGE_FIELDS[name]}" for name in (*fields, "timestamp"))
     parsed = with_json(records, "_record", utf8_text(F.col("msg_value")), f"struct<{members}>")

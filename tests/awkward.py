@@ -45,6 +45,8 @@ JUNK = [
     b"{'city': 'A', 'timestamp': 1709484100}",
     b'{"city": "A", "Timestamp": 1709484100, "meta": {"timestamp": 1709484100}}',
     b'{"city": "A", "timestamp": "1709484100"}',
+    b'{"city": "A", "temperature": "+INF", "wind_speed": "nan", "timestamp": "NaN"}',
+    b'{"city": "A", "timestamp": 1709484100}],"x":[1',
     b'{"city": "A", "city": "B", "n": "x", "n": 2.0, "timestamp": 1709484100}',
     b'{"city": true, "province": [1], "wind_speed": {"a": 1}, "timestamp": 1.7094841e9}',
     b'{"city": 7, "humidity": 3000000000, "t\\u00e9": "\\"", "": null, "timestamp": 1709484100}',

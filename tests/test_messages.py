@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skygauge.operators.locations import list_entries
 from skygauge.operators.messages import dead_letters, decode, encode, timed_messages
 from skygauge.plans.topic.decoding import field_census
 from skygauge.plans.topic.recovery import mend, recover_dead_letters
@@ -145,3 +146,35 @@ def test_republished_messages_say_exactly_what_the_archive_does(spark, any_data,
     assert_rows([tuple(json.loads(row[1]).values()) for row in sent], credible)
     report = spark.read.parquet(f"{out_dir}/reports").select("n_sent", "n_left_out")
     assert_rows(report, [(len(credible), len(archive) - len(credible))])
+
+
+def test_no_ending_makes_broken_json_readable(spark):
+    start = '{"city":"A","timestamp":1709484000}'
+    endings = ['],"x":[1', '],"_end":true} junk', '],"_body":[' + start, f",{start}]}}", ',{"x":"']
+    letters = dead_letters(frame(spark, "weather_messages", [record(start + e) for e in endings]))
+    assert_rows(letters.select("reason"), [("unreadable",)] * len(endings))
+
+    start = '[{"city":"a","lat":1.50,"population":123}]'
+    files = frame(spark, "file_text string", [(start + e,) for e in ("", '],"x":[1', ",[]]}")])
+    expected = [("ok", "a"), ("unreadable", None), ("unreadable", None)]
+    assert_rows(list_entries(files).select("status", "city"), expected)
+
+
+def test_names_are_kept_as_they_were_written(spark):
+    numbers = ["12345678.5", "1.50", "-0", "1e3", "1E+400", "NaN", "-Infinity", "9" * 30]
+    strings = ["[Old] Town", '"NaN"', "1.50", "true", "{\\", '["é", 1]']
+    cities = {number: number for number in numbers} | {json.dumps(s): s for s in strings}
+    cities |= dict.fromkeys(["true", "[1]", '{"city": 2}', "null"])
+    layout = '{{"meta": {{"city": {{"id": 1}}}}, "note": "\\"city\\": 5", "city": {}}}'
+    texts = {layout.format(written).encode(): city for written, city in cities.items()}
+    decoded = decode(frame(spark, "weather_messages", map(record, texts)))
+    assert_rows(decoded.select("msg_value", "city"), texts.items())
+
+
+def test_only_nan_and_the_infinities_are_numbers_in_quotes(spark):
+    values = {"NaN": NAN, "Infinity": INF, "+Infinity": INF, "+INF": INF, "-Infinity": -INF}
+    values |= {"-INF": -INF, "INF": None, "nan": None, "1.5": None, "": None}
+    records = [message(0, text, city=text, epoch_s=text) for text in values]
+    records = frame(spark, "weather_messages", records)
+    assert_rows(decode(records).select("city", "temperature"), values.items())
+    assert_rows(dead_letters(records).groupBy("reason").count(), [("bad_time", 6), ("no_time", 4)])
