@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from skygauge.functions.measures import FINITE
+from skygauge.session import is_one_process
 from skygauge.sources.tables import read_folders
 
 SETTINGS_PREFIX = "spark.skygauge.jdbc."
@@ -46,7 +47,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database in ``folder``. Only the process that opens it can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_one_process(spark):
             raise ValueError(
                 f"executors cannot share an embedded database: set {SETTINGS_PREFIX}url"
             )

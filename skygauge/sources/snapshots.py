@@ -10,29 +10,36 @@ import json
 import posixpath
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skygauge.operators.joins import join_on
 from skygauge.sources.files import OwnPath, SharedPath
 from skygauge.sources.tables import Partitioning, read_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Settle = Callable[[DataFrame], DataFrame]
 
 _VERSIONS, _VERSION_PREFIX = "_versions", "version-"
 _DATA_PREFIX = "data-"
+_ADDED_IN = "_added_in"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a table. ``folders`` maps each partition to a path below the table's root."""
+    """One state of a table. ``folders`` maps each partition to a path below the table's root.
+
+    ``additions`` has the paths of rows added to a partition since, and ``keys`` those of upserts.
+    """
 
     number: int = 0
     last_batch_id: int | None = None
     folders: dict[str, str] = field(default_factory=dict)
     schema: str = ""
+    additions: dict[str, list[str]] = field(default_factory=dict)
+    keys: Sequence[str] = ()
 
     @classmethod
     def current(cls, root: SharedPath) -> "_Version":
@@ -48,9 +55,19 @@ class _Version:
     @property
     def paths(self) -> set[str]:
         """Every file and folder that a reader of this version needs."""
-        folders = self.folders.values()
+        folders = self.folders_of(self.folders)
         return {self.file, *folders, *map(posixpath.dirname, folders)}
 
+    def folders_of(self, partitions: Iterable[str]) -> list[str]:
+        lists = ([self.folders[name], *self.additions.get(name, ())] for name in sorted(partitions))
+        return [folder for folders in lists for folder in folders]
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            raise ValueError("only the view that keeps this table knows how its rows add up")
+        added_in, others = F.zeroifnull(_ADDED_IN), rows.drop(*self.keys).columns
+        return rows.groupBy(*self.keys).agg(*[F.max_by(c, added_in).alias(c) for c in others])
+
 
 def _completed(root: SharedPath) -> _Version:
     version = _Version.current(root)
@@ -61,10 +78,8 @@ def _completed(root: SharedPath) -> _Version:
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, for readers that know nothing else about it."""
-    root = SharedPath(spark, path)
-    version = _completed(root)
-    folders = [f"{root}/{folder}" for folder in version.folders.values()]
-    return read_folders(spark, StructType.fromDDL(version.schema), folders)
+    schema = _completed(SharedPath(spark, path)).schema
+    return SnapshotTable(spark, path, schema, Partitioning.undivided()).read()
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
@@ -81,9 +96,13 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 class SnapshotTable:
     """A partitioned table that changes all at once or not at all.
 
-    A change rewrites only the partitions it touches. Files that this object wrote itself are
-    removed ``keep_versions`` changes after they were replaced, which gives readers time to finish
-    and keeps a long-running stream from filling the disk. Files of earlier runs are never removed.
+    ``replace`` and ``merge`` rewrite the partitions they touch. ``add`` and ``upsert`` write just
+    their own rows, which a read combines with the earlier ones by ``settle``, or by taking the
+    newest. Only after ``max_additions`` of those is a partition rewritten.
+
+    Files that this object wrote itself are removed ``keep_versions`` changes after they were
+    replaced, which gives readers time to finish and keeps a long-running stream from filling the
+    disk. Files of earlier runs are never removed.
     """
 
     def __init__(
@@ -92,12 +111,15 @@ class SnapshotTable:
         path: str,
         schema: str,
         partitioning: Partitioning,
+        settle: Settle | None = None,
+        max_additions: int = 32,
         keep_versions: int = 20,
     ):
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
+        self._settle, self._max_additions = settle, max_additions
         self._keep_versions = keep_versions
         self._own: dict[str, OwnPath] = {}
         self._replaced: deque[list[OwnPath]] = deque()
@@ -111,10 +133,18 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        folders = self._current().folders
-        chosen = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._root}/{folders[partition]}" for partition in sorted(chosen)]
-        return read_folders(self._spark, self._schema, paths)
+        version = self._current()
+        chosen = version.folders.keys() & set(version.folders if partitions is None else partitions)
+
+        def stored(names: set[str], schema: StructType) -> DataFrame:
+            paths = [f"{self._root}/{folder}" for folder in version.folders_of(names)]
+            return read_folders(self._spark, schema, paths)
+
+        rows = stored(chosen - version.additions.keys(), self._schema)
+        if unsettled := chosen & version.additions.keys():
+            parts = stored(unsettled, StructType([*self._schema]).add(_ADDED_IN, "long"))
+            rows = rows.union((self._settle or version.newest)(parts).select(*rows.columns))
+        return rows
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is the replay of one that has been applied."""
@@ -129,45 +159,63 @@ class SnapshotTable:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] = (), batch_id: int | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in, and of those named.
-
-        Naming the partitions of ``rows`` is optional, but spares a shuffle when they are few.
-        """
+        """Make ``rows`` the whole content of the partitions they fall in, and of those named."""
         before = self._current()
-        folder, prefix = self._root.fresh(_DATA_PREFIX), f"{self.partitioning.name}="
-        self.partitioning.writer(rows.to(self._schema)).parquet(str(folder))
+        written = self._write(rows.to(self._schema))
+        kept = before.folders.keys() - {*partitions, *written}
+        folders = {name: before.folders[name] for name in kept} | written
+        additions = {name: before.additions[name] for name in kept & before.additions.keys()}
+        self._commit(before, batch_id, folders=folders, additions=additions)
 
-        name = folder.name
-        written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}
-        kept = {value: before.folders[value] for value in before.folders.keys() - set(partitions)}
-        last_batch_id = before.last_batch_id if batch_id is None else batch_id
-        after = _Version(before.number + 1, last_batch_id, kept | written, self._schema.toDDL())
-        note = (self._root / after.file).write_text(json.dumps(asdict(after), sort_keys=True))
-
-        self._own |= {after.file: note, name: folder}
-        self._own |= {path: folder / posixpath.basename(path) for path in written.values()}
-        self._retire((before.paths | {name}) - after.paths)
-
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> list[str]:
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(stored, changes)``.
 
-        With a ``batch_id``, the replay of a micro-batch changes nothing, even if ``combine`` adds
-        up. Without changes nothing is written. Returns the partitions concerned, which a first pass
-        over ``changes`` finds, so changes that are costly to compute should be cached.
+        A first pass finds those, so changes that are costly to compute should be cached.
         """
-        touched = self.partitioning.touched_by(changes)
-        if touched and (batch_id is None or not self.holds_batch(batch_id)):
-            self.replace(combine(self.read(touched), changes), touched, batch_id)
-        return touched
+        if touched := self.partitioning.touched_by(changes):
+            self.replace(combine(self.read(touched), changes), touched)
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, for ``settle`` to combine. Its replay changes nothing."""
+        if not self.holds_batch(batch_id) and not changes.isEmpty():
+            self._add(self._settle(changes), batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with equal keys. The keys must fix the partition."""
+        if not rows.isEmpty():
+            self._add(rows, batch_id=None, keys=keys)
 
-        def newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            untouched = join_on(stored, changes.select(*keys), keys, "left_anti")
-            return untouched.unionByName(changes.to(self._schema))
-
-        self.merge(rows, newer_wins)
+    def _add(self, rows: DataFrame, batch_id: int | None, keys: Sequence[str] = ()) -> None:
+        before = self._current()
+        added_in = F.lit(before.number + 1).cast("bigint")
+        written = self._write(rows.to(self._schema).withColumn(_ADDED_IN, added_in))
+        grown = {
+            name: [*before.additions.get(name, ()), written[name]]
+            for name in written.keys() & before.folders.keys()
+        }
+        folders, additions = written | before.folders, before.additions | grown
+        self._commit(before, batch_id, folders=folders, additions=additions, keys=keys)
+        if crowded := [name for name in grown if len(grown[name]) > self._max_additions]:
+            self.replace(self.read(crowded), crowded)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return the folder of each partition."""
+        folder, prefix = self._root.fresh(_DATA_PREFIX), f"{self.partitioning.name}="
+        self.partitioning.writer(rows).parquet(str(folder))
+        name = folder.name
+        written = {value: f"{name}/{prefix}{value}" for value in folder.suffixes(prefix)}
+        for path in written.values():
+            self._own |= {name: folder, path: folder / posixpath.basename(path)}
+        if not written:
+            folder.remove()
+        return written
+
+    def _commit(self, before: _Version, batch_id: int | None, **changed) -> None:
+        changed["last_batch_id"] = before.last_batch_id if batch_id is None else batch_id
+        after = replace(before, number=before.number + 1, schema=self._schema.toDDL(), **changed)
+        note = json.dumps(asdict(after), sort_keys=True)
+        self._own[after.file] = (self._root / after.file).write_text(note)
+        self._retire(before.paths - after.paths)
 
     def _current(self) -> _Version:
         return _Version.current(self._root)

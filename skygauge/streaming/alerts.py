@@ -1,8 +1,9 @@
 """Alerts from the topic: strong wind, silence and unusual temperatures."""
 
-from abc import abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import FINITE, WIND_SPEED
@@ -24,42 +25,30 @@ STRONG_WIND = 29
 MIN_NORMAL_VALUES = 10
 MAX_Z = 3.0
 
-_SPAN = (
-    "city string, province string, started_at timestamp, ended_at timestamp, "
-    "n_messages bigint, next_start timestamp"
-)
-_NO_NEXT_DAY = 999_999
-
-
-def _day(instant: Column) -> Column:
-    return period_number(F.unix_seconds(instant), DAY)
+_SPAN = "city string, province string, started_at timestamp, ended_at timestamp, n_messages bigint"
 
 
 class _SpanView(FoldedView):
-    """A table of each place's spans, filed under the day on which the next span starts.
+    """A table of each place's spans, filed under the day on which they start.
 
-    A message can change only the span it follows and later ones, and those are all filed under its
-    day or after it. So a live batch rewrites today and the last span of each place, and no more.
+    A batch adds its own spans and reads nothing, however old its stamps. Spans that touch are joined
+    when they are read, and for good when their day is next rewritten.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, gap_s: int, name: str, extra: str):
+    PEAKS: ClassVar[Sequence[str]] = ()
+
+    def __init__(self, spark: SparkSession, out_dir: str | None, gap_s: int, name: str):
         super().__init__(spark, out_dir)
         self.gap_s = gap_s
-        next_day = F.coalesce(_day(F.col("next_start")), F.lit(_NO_NEXT_DAY))
-        path, schema = f"{self.out_dir}/{name}", f"{_SPAN}, {extra}"
-        self.table = SnapshotTable(spark, path, schema, Partitioning("next_day", next_day))
+        by_day = Partitioning("day", period_number(F.unix_seconds("started_at"), DAY))
+        schema = ", ".join([_SPAN, *(f"{peak} double" for peak in self.PEAKS)])
+        self.table = SnapshotTable(spark, f"{self.out_dir}/{name}", schema, by_day, self.joined)
 
-    @abstractmethod
-    def settle(self, spans: DataFrame) -> DataFrame:
-        """The table's rows for some stored and new spans."""
+    def joined(self, spans: DataFrame) -> DataFrame:
+        return join_spans(spans, self.gap_s, self.PEAKS)
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        first_day = changes.agg(_day(F.min("started_at"))).first()[0]
-        if first_day is None or self.table.holds_batch(batch_id):
-            return
-        onward = [day for day in self.table.partitions() if int(day) >= first_day]
-        spans = self.table.read(onward).select(*changes.columns).unionByName(changes)
-        self.table.replace(self.settle(spans), onward, batch_id)
+        self.table.add(changes, batch_id)
 
 
 class WindEpisodes(_SpanView):
@@ -74,7 +63,7 @@ class WindEpisodes(_SpanView):
         gap_s: int = GAP_S,
         min_speed: float = STRONG_WIND,
     ):
-        super().__init__(spark, out_dir, gap_s, "wind_alerts", "peak_wind_speed double")
+        super().__init__(spark, out_dir, gap_s, "wind_alerts")
         self.strong = WIND_SPEED._replace(low=min_speed)
 
     def summarise(self, messages: DataFrame) -> DataFrame:
@@ -82,12 +71,9 @@ class WindEpisodes(_SpanView):
         windy = windy.withColumnRenamed("wind_speed", "peak_wind_speed")
         return slot_spans(windy, self.gap_s, self.PEAKS)
 
-    def settle(self, spans: DataFrame) -> DataFrame:
-        return join_spans(spans, self.gap_s, self.PEAKS)
-
     def read(self) -> DataFrame:
         bounds = [wall_clock(F.col(name)).alias(name) for name in ("started_at", "ended_at")]
-        return self.table.read().select(*PLACE, *bounds, "n_messages", *self.PEAKS)
+        return self.joined(self.table.read()).select(*PLACE, *bounds, "n_messages", *self.PEAKS)
 
 
 class Silences(_SpanView):
@@ -98,22 +84,20 @@ class Silences(_SpanView):
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, gap_s: int = GAP_S):
-        super().__init__(spark, out_dir, gap_s, "silences", "silence_s bigint")
+        super().__init__(spark, out_dir, gap_s, "silences")
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         whole_second = F.timestamp_seconds(F.unix_seconds("event_time"))
         return slot_spans(messages.withColumn("event_time", whole_second), self.gap_s)
 
-    def settle(self, spans: DataFrame) -> DataFrame:
-        until = F.coalesce("next_start", spans.select(F.max("ended_at")).scalar())
-        silence_s = F.unix_seconds(until) - F.unix_seconds("ended_at")
-        return join_spans(spans, self.gap_s).withColumn("silence_s", silence_s)
-
     def read(self) -> DataFrame:
+        spans = self.table.read()
+        until = F.coalesce("next_start", spans.select(F.max("ended_at")).scalar())
+        silence_s = (F.unix_seconds(until) - F.unix_seconds("ended_at")).alias("silence_s")
         silent_from = wall_clock(F.col("ended_at")).alias("silent_from")
         resumed_at = wall_clock(F.col("next_start")).alias("resumed_at")
-        silences = self.table.read().where(F.col("silence_s") > self.gap_s)
-        return silences.select(*PLACE, silent_from, resumed_at, "silence_s")
+        pauses = self.joined(spans).select(*PLACE, silent_from, resumed_at, silence_s)
+        return pauses.where(F.col("silence_s") > self.gap_s)
 
 
 def hourly_normals(observations: DataFrame) -> DataFrame:

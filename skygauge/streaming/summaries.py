@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import TEMPERATURE, WIND_SPEED
-from skygauge.functions.times import MINUTE, clock_floor, wall_clock
+from skygauge.functions.times import HOUR, MINUTE, clock_floor, wall_clock
+from skygauge.operators.joins import join_on
 from skygauge.operators.observations import timed
 from skygauge.operators.windows import average_windows
 from skygauge.schemas import MEASURES, PLACE, TOPIC_POSITION, WINDOW_KEY
@@ -14,8 +15,7 @@ from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
 from skygauge.sources.topics import stream_recorded_topic
 from skygauge.streaming.view import FoldedView, add_up
-
-_PARTITION_S = 10 * MINUTE
+from skygauge.workspace import cached
 
 
 class SlidingAverages(FoldedView):
@@ -36,8 +36,9 @@ class SlidingAverages(FoldedView):
     ):
         super().__init__(spark, out_dir)
         self.length_s, self.slide_s = length_s, slide_s
-        by_time = Partitioning.by_period("window_start", _PARTITION_S)
-        self.table = SnapshotTable(spark, f"{self.out_dir}/sliding_sums", self.SCHEMA, by_time)
+        by_time = Partitioning.by_period("window_start", 10 * MINUTE)
+        path, settle = f"{self.out_dir}/sliding_sums", add_up([*WINDOW_KEY, "window_end"], self.SUMS)
+        self.table = SnapshotTable(spark, path, self.SCHEMA, by_time, settle)
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         # Messages are added up in panes first, so that only panes are copied into every window.
@@ -58,7 +59,7 @@ class SlidingAverages(FoldedView):
         )
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.merge(changes, add_up([*WINDOW_KEY, "window_end"], self.SUMS), batch_id)
+        self.table.add(changes, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -83,7 +84,8 @@ class CurrentConditions(FoldedView):
     def __init__(self, spark: SparkSession, out_dir: str | None = None, buckets: int = 8):
         super().__init__(spark, out_dir)
         by_place = Partitioning.by_hash(PLACE, buckets)
-        self.table = SnapshotTable(spark, f"{self.out_dir}/conditions", self.SCHEMA, by_place)
+        path, settle = f"{self.out_dir}/conditions", add_up(PLACE, ["n_messages"], highs=["newest"])
+        self.table = SnapshotTable(spark, path, self.SCHEMA, by_place, settle)
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         message = F.struct("event_time", "appended_at", *TOPIC_POSITION, *MEASURES)
@@ -91,7 +93,7 @@ class CurrentConditions(FoldedView):
         return places.agg(F.count("*").alias("n_messages"), F.max(message).alias("newest"))
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.merge(changes, add_up(PLACE, ["n_messages"], highs=["newest"]), batch_id)
+        self.table.add(changes, batch_id)
 
     def read(self) -> DataFrame:
         moment = wall_clock(F.col("newest.event_time")).alias("event_time")
@@ -116,10 +118,15 @@ class ProvinceMinutes(FoldedView):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        by_window = Partitioning.by_period("window_start", _PARTITION_S)
-        by_minute = Partitioning.by_period("minute_start", _PARTITION_S)
-        self.windows = SnapshotTable(spark, f"{self.out_dir}/window_sums", self.WINDOWS, by_window)
-        self.table = SnapshotTable(spark, f"{self.out_dir}/minutes", self.SCHEMA, by_minute)
+        self.windows = SnapshotTable(
+            spark,
+            f"{self.out_dir}/window_sums",
+            self.WINDOWS,
+            Partitioning.by_period("window_start", MINUTE),
+            add_up(WINDOW_KEY, ["temp_sum", "n_temps"]),
+        )
+        by_hour = Partitioning.by_period("minute_start", HOUR)
+        self.table = SnapshotTable(spark, f"{self.out_dir}/minutes", self.SCHEMA, by_hour)
 
     def summarise(self, messages: DataFrame) -> DataFrame:
         sums = {"temp_sum": F.sum("temperature"), "n_temps": F.count("*")}
@@ -127,21 +134,20 @@ class ProvinceMinutes(FoldedView):
         return average_windows(plausible, **sums).select(*WINDOW_KEY, *sums)
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.windows.merge(changes, add_up(WINDOW_KEY, ["temp_sum", "n_temps"]), batch_id)
-        if not touched:
-            return
+        self.windows.add(changes, batch_id)
+        keys = ["province", "minute_start"]
+        minute = {"minute_start": clock_floor(F.col("window_start"), MINUTE)}
+        stored = self.windows.read(self.windows.partitioning.touched_by(changes))
+        revised = changes.withColumns(minute).select(*keys).distinct()
         mean = F.col("temp_sum") / F.col("n_temps")
-        minutes = (
-            self.windows.read(touched)
-            .groupBy("province", clock_floor(F.col("window_start"), MINUTE).alias("minute_start"))
-            .agg(
-                F.count("*").alias("n_windows"),
-                F.avg(mean).alias("avg_temp"),
-                F.min(mean).alias("min_temp"),
-                F.max(mean).alias("max_temp"),
-            )
+        minutes = stored.withColumns(minute).groupBy(*keys).agg(
+            F.count("*").alias("n_windows"),
+            F.avg(mean).alias("avg_temp"),
+            F.min(mean).alias("min_temp"),
+            F.max(mean).alias("max_temp"),
         )
-        self.table.replace(minutes, touched)
+        with cached(join_on(minutes, revised, keys, "left_semi")) as rows:
+            self.table.upsert(rows, keys)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -159,7 +165,9 @@ class DailySummary(FoldedView):
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         by_day = Partitioning.by_day("local_date")
-        self.table = SnapshotTable(spark, f"{self.out_dir}/daily_sums", self.SCHEMA, by_day)
+        sums = ["n_obs", "temp_sum", "n_temps"]
+        settle = add_up(self.KEYS, sums, lows=["min_temp"], highs=["max_temp", "max_wind_speed"])
+        self.table = SnapshotTable(spark, f"{self.out_dir}/daily_sums", self.SCHEMA, by_day, settle)
 
     def load_archive(self, observations: DataFrame) -> None:
         """Fill a new summary from the archive. An existing one is left as it is."""
@@ -182,9 +190,7 @@ class DailySummary(FoldedView):
         )
 
     def fold(self, changes: DataFrame, batch_id: int) -> None:
-        sums = ["n_obs", "temp_sum", "n_temps"]
-        combine = add_up(self.KEYS, sums, lows=["min_temp"], highs=["max_temp", "max_wind_speed"])
-        self.table.merge(changes, combine, batch_id)
+        self.table.add(changes, batch_id)
 
     def read(self) -> DataFrame:
         mean = F.try_divide("temp_sum", "n_temps").alias("avg_temp")

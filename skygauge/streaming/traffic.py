@@ -45,7 +45,7 @@ class DominantPlaces(FoldedView):
             return
         stored = self.table.read()
         slack, n_total = stored.select("slack", "n_total").first() or (0, 0)
-        counts = add_up(PLACE, ["n"])(stored.select(*PLACE, "n"), changes)
+        counts = add_up(PLACE, ["n"])(stored.select(*PLACE, "n").unionByName(changes))
         with cached(counts.orderBy(F.desc("n"), *PLACE).limit(self.n_counters + 1)) as greatest:
             n_places, least = greatest.agg(F.count("*"), F.min("n")).first()
             deduction = least if n_places > self.n_counters else 0

@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +65,6 @@ def test_decoding_needs_no_shuffle(spark, small_data, plan_of):
 
 
 def test_separate_executors_get_no_defaults_meant_for_one_process(spark, monkeypatch):
-    assert shared_root(spark) and spark.sparkContext.getCheckpointDir() is None
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert state_partitions(spark) == 3
         spark.conf.unset("spark.sql.shuffle.partitions")
@@ -73,8 +73,13 @@ def test_separate_executors_get_no_defaults_meant_for_one_process(spark, monkeyp
         assert state_partitions(spark) >= 200
     with session_settings(spark, {STATE_PARTITIONS_SETTING: "24"}):
         assert state_partitions(spark) == 24
+
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    without_settings = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(without_settings)
+    context.master = spark.sparkContext.master
     with pytest.raises(ValueError, match="all executors share"):
-        shared_root(spark)
+        shared_root(without_settings)
 
 
 def test_filters_and_the_choice_of_columns_reach_the_files(spark, small_data, plan_of):

@@ -78,11 +78,23 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, open_table):
 
 def test_a_batch_is_added_once_and_an_older_one_is_refused(spark, open_table):
     changes = frame(spark, SCHEMA, [(1, "a", 5)])
+    summed = add_up(KEYS, ["n"])
     for batch_id in (0, 1, 1):
-        open_table().merge(changes, add_up(KEYS, ["n"]), batch_id)
-    assert_rows(open_table().read(), [(1, "a", 10)])
+        open_table(settle=summed).add(changes, batch_id)
+    assert_rows(open_table(settle=summed).read(), [(1, "a", 10)])
     with pytest.raises(ValueError, match="another checkpoint"):
-        open_table().merge(changes, add_up(KEYS, ["n"]), 0)
+        open_table(settle=summed).add(changes, 0)
+    with pytest.raises(ValueError, match="how its rows add up"):
+        open_table().read()
+
+
+def test_a_partition_is_rewritten_once_it_has_too_many_additions(spark, open_table):
+    table, n_files = open_table(max_additions=2), []
+    for n in range(5):
+        table.upsert(frame(spark, SCHEMA, [(1, "a", n), (1, str(n), None)]), KEYS)
+        n_files.append(len(table.read().inputFiles()))
+    assert n_files == [1, 2, 3, 1, 2]
+    assert_rows(table.read(), [(1, "a", 4), *[(1, str(n), None) for n in range(5)]])
 
 
 def test_no_changes_write_nothing(spark, open_table, out_dir):

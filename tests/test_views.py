@@ -1,16 +1,20 @@
 """Live views give the same result however messages are batched, stopped and replayed."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skygauge.definitions import sql_for
 from skygauge.operators.messages import timed_messages
+from skygauge.operators.windows import average_windows
 from skygauge.sources.tables import read_table
 from skygauge.sources.topics import FolderTopic
 from skygauge.streaming import alerts, archiving, summaries
+from skygauge.streaming.consumer import keyed_table, upsert_into
 from skygauge.streaming.runtime import checkpoint_in
 from skygauge.streaming.traffic import DominantPlaces, dominant_places_stream
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -57,6 +61,24 @@ def test_a_batch_without_messages_changes_nothing(spark, out_dir, kind):
     assert view.table.partitions() == []
 
 
+@pytest.mark.parametrize("kind", [*VIEWS, keyed_table])
+def test_a_batch_writes_what_it_changes_however_old_its_stamps(spark, out_dir, kind):
+    def gust(seconds, town):
+        return message(seconds, wind_speed=40.0, city=f"Town {town}", province=f"Land {town % 20}")
+
+    backlog = [gust(130 * poll, town) for poll in range(8) for town in range(200)]
+    n_rows = []
+    for batch_id, batch in enumerate([backlog, [gust(-10**8, 1), gust(1, 2), gust(911, 3)]]):
+        records, target = frame(spark, "weather_messages", batch), kind(spark, out_dir)
+        if kind is keyed_table:
+            upsert_into(target)(average_windows(timed_messages(records)), batch_id)
+        else:
+            apply(target, records, batch_id)
+        n_rows.append(sum(pq.read_metadata(f).num_rows for f in Path(out_dir).rglob("*.parquet")))
+    per_message = {summaries.SlidingAverages: 5, summaries.ProvinceMinutes: 2}.get(kind, 1)
+    assert n_rows[0] >= 200 and n_rows[1] - n_rows[0] == 3 * per_message
+
+
 def test_a_late_message_joins_two_wind_episodes_of_an_earlier_day(spark, out_dir):
     view = alerts.WindEpisodes(spark, out_dir)
     for batch_id, stamps in enumerate([(-120, 120, 240.001), (200_000,), (0,)]):
