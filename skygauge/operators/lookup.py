@@ -27,13 +27,12 @@ _ARROW_ANSWER = pa.schema(
 class RequestLimits:
     """What the provider allows: coordinates in one request, and requests under way at a time.
 
-    One failed request loses a whole poll, so a list of many requests should allow several
-    ``attempts`` at each.
+    One failed request loses a whole poll, so each gets several ``attempts``.
     """
 
     size: int = 200
     concurrency: int = 8
-    attempts: int = 1
+    attempts: int = 3
     retry_after_s: float = 1.0
 
     def __post_init__(self) -> None:
@@ -81,19 +80,24 @@ def look_up(
     path: str,
     poll_id: int = 0,
     limits: RequestLimits = RequestLimits(),
+    give_up: bool = False,
 ) -> DataFrame:
     """The current conditions at each of some ``distinct_coordinates``.
 
     When a request fails, or its response has the wrong length, ``is_answered`` is false for all
     its coordinates. One unreadable answer sets only that row's ``error_text``. A provider does not
     say the same thing twice, so the answers are written to ``path`` and read back from there.
+    With ``give_up``, a task asks nothing more after a failed request.
     """
 
     def ask_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, limits.size):
                 chunk = batch.slice(offset, limits.size).to_pydict()
-                yield _ask(provider, Request(poll_id, chunk["lat"], chunk["lng"]), limits)
+                answers = _ask(provider, Request(poll_id, chunk["lat"], chunk["lng"]), limits)
+                yield answers
+                if give_up and answers["is_answered"].false_count:
+                    return
 
     askers = coordinates.coalesce(limits.concurrency)
     return store(askers.mapInArrow(ask_in_turn, _ANSWER), path)

@@ -4,6 +4,7 @@ Every kind of topic yields rows of ``schemas.TOPIC_RECORD``, so jobs do not know
 read.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
@@ -50,6 +51,9 @@ _ANY_AGE = "36500d"
 class Topic(Protocol):
     """A log of keyless messages."""
 
+    def check(self, spark: SparkSession) -> None:
+        """Raise an error if the topic cannot be reached. It need not exist yet."""
+
     def publish(self, messages: DataFrame) -> None:
         """Append the ``msg_value`` column. When this returns, the messages are stored."""
 
@@ -95,6 +99,11 @@ class KafkaTopic:
         address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return {**address, **KAFKA_WRITE_OPTIONS, **self.options}
 
+    def check(self, spark: SparkSession) -> None:
+        options = self.read_options("earliest")
+        options["subscribePattern"] = re.escape(options.pop("subscribe"))
+        spark.read.format(self.connector).load(**options).isEmpty()
+
     def publish(self, messages: DataFrame) -> None:
         values = messages.select(F.col("msg_value").alias("value"))
         values.write.save(format=self.connector, mode="append", **self.write_options())
@@ -140,6 +149,9 @@ class FolderTopic:
             (root / f"{_MARKER}{last}").move_to(marker)
         return draft.move_to(root / f"segment={number}")
 
+    def check(self, spark: SparkSession) -> None:
+        self.draft_path(spark).write_text("").remove()
+
     def publish(self, messages: DataFrame) -> None:
         first_offset = self._next_number(messages.sparkSession) * _SEGMENT_OFFSETS
         row_in_task = F.monotonically_increasing_id() % _SEGMENT_OFFSETS

@@ -6,10 +6,12 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skygauge.functions.times import period_start
 from skygauge.operators.joins import join_on
@@ -22,12 +24,15 @@ from skygauge.sources.files import SharedPath
 from skygauge.sources.location_lists import LocationListError, load_location_list
 from skygauge.sources.provider import Provider
 from skygauge.sources.topics import Topic
-from skygauge.streaming.runtime import checkpoint_in, every, running, start_batches
+from skygauge.streaming.runtime import LIVE, checkpoint_in, running, start_batches
 from skygauge.workspace import scratch_folder, store
 
 POLL_INTERVAL_S = 30
 
-_LOST_POLL = ("poll_id", "polled_at", "error_text")
+POLL_LOG = (
+    "poll_id bigint, polled_at timestamp_ntz, status string, n_locations bigint, n_sent bigint, "
+    "n_rejected bigint, wait_s double, error_text string"
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +54,23 @@ def pollable_locations(spark: SparkSession, list_path: str, out_dir: str) -> Dat
     return usable
 
 
+class Outcome(NamedTuple):
+    """What became of a poll: 'published', 'provider_failed' or 'publish_failed'."""
+
+    status: str
+    epoch_s: int
+    n_sent: int = 0
+    n_rejected: int = 0
+    error_text: str | None = None
+
+
 @dataclass(frozen=True)
 class Poller:
     """Polls ``locations`` and publishes one message for each.
 
-    ``out_dir`` holds the checkpoint and the tables ``lost_polls`` and ``rejected_readings``.
-    ``clock`` gives the stamp of a poll, in epoch seconds: one for all its messages, so that they
-    share a window.
+    ``out_dir`` holds the checkpoint and the tables ``poll_log``, ``lost_polls`` and
+    ``rejected_readings``. ``clock`` gives the stamp of a poll, in epoch seconds: one for all its
+    messages, so that they share a window. ``sleep`` can stand in for the waiting between polls.
     """
 
     locations: DataFrame
@@ -64,43 +79,69 @@ class Poller:
     out_dir: str
     limits: RequestLimits = RequestLimits()
     clock: Callable[[int], float] = lambda poll_id: time.time()
+    sleep: Callable[[float], None] | None = None
 
     @cached_property
     def _coordinates(self) -> DataFrame:
         """What every poll asks about, worked out once so that asking needs no shuffle."""
         return _keep(distinct_coordinates(self.locations, self.limits), self.out_dir)
 
-    def poll(self, poll_id: int) -> bool:
-        """Poll once. If any request fails, nothing is published and the result is False."""
-        with scratch_folder(self.locations.sparkSession, "poll") as scratch:
-            answers = look_up(self._coordinates, self.provider, scratch, poll_id, self.limits)
-            polled_at = period_start(F.lit(int(self.clock(poll_id))), 1)
-            answers = answers.withColumns(
-                {"polled_at": polled_at, "reason": reading_fault(is_listed=F.lit(True))}
-            )
-            n_asked, n_rejected, failure = answers.agg(
-                F.count("*"),
-                F.count("reason"),
-                F.min(F.when(~F.col("is_answered"), F.col("error_text"))),
-            ).first()
-            if failure is not None:
-                self._note_loss(poll_id, polled_at, failure)
-                return False
-
-            readings = join_on(self.locations, answers, COORDINATE)
-            self.topic.publish(encode(accepted_observations(readings)))
-            if n_rejected:
-                kept = ("polled_at", *PLACE, *COORDINATE, *MEASURES, "error_text", "reason")
-                rejected = readings.dropna(subset="reason").select(*kept)
-                rejected.write.mode("append").parquet(f"{self.out_dir}/rejected_readings")
-            log.info("poll %d: %d coordinates, %d rejected", poll_id, n_asked, n_rejected)
-            return True
-
-    def _note_loss(self, poll_id: int, polled_at: Column, failure: str) -> None:
-        log.warning("poll %d is lost: %s", poll_id, failure)
-        poll = self.locations.sparkSession.range(poll_id, poll_id + 1, numPartitions=1)
-        loss = poll.select("id", polled_at, F.lit(failure)).toDF(*_LOST_POLL)
-        loss.write.mode("append").parquet(f"{self.out_dir}/lost_polls")
+    def poll(self, poll_id: int) -> Outcome:
+        """Poll once. If any request fails, nothing is published. Errors are returned, not raised."""
+        outcome, failure_status = None, "provider_failed"
+        try:
+            with scratch_folder(self.locations.sparkSession, "poll") as scratch:
+                asked = (self._coordinates, self.provider, scratch, poll_id, self.limits)
+                answers, epoch_s = look_up(*asked, give_up=True), int(self.clock(poll_id))
+                readings = join_on(self.locations, answers, COORDINATE).withColumns(
+                    {
+                        "polled_at": period_start(F.lit(epoch_s), 1),
+                        "reason": reading_fault(is_listed=F.lit(True)),
+                    }
+                )
+                n_sent, n_rejected, failure = readings.agg(
+                    F.count_if(F.isnull("reason")),
+                    F.count("reason"),
+                    F.min(F.when(~F.col("is_answered"), F.col("error_text"))),
+                ).first()
+                if failure is not None:
+                    return Outcome(failure_status, epoch_s, error_text=failure)
+
+                failure_status = "publish_failed"
+                self.topic.publish(encode(accepted_observations(readings)))
+                outcome = Outcome("published", epoch_s, n_sent, n_rejected)
+                if n_rejected:
+                    kept = ("polled_at", *PLACE, *COORDINATE, *MEASURES, "error_text", "reason")
+                    self._append(readings.dropna(subset="reason").select(*kept), "rejected_readings")
+        except Exception as error:
+            log.exception("poll %d met an error", poll_id)
+            lost = Outcome(failure_status, int(self.clock(poll_id)), error_text=repr(error))
+            return outcome or lost
+        return outcome
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        rows.write.mode("append").parquet(f"{self.out_dir}/{table}")
+
+    def _record(self, poll_id: int, outcome: Outcome, **figures: float) -> None:
+        """Add a poll to the log. Not even a log that cannot be written stops the polling."""
+        is_lost = outcome.status != "published"
+        log.log(logging.WARNING if is_lost else logging.INFO, "poll %d: %s", poll_id, outcome)
+        values = {"poll_id": poll_id, **outcome._asdict(), **figures}
+        columns = {name: F.lit(value) for name, value in values.items()}
+        columns["polled_at"] = period_start(columns["epoch_s"], 1)
+        row = self.locations.sparkSession.range(1, numPartitions=1).withColumns(columns)
+        entry = row.to(StructType.fromDDL(POLL_LOG))
+        try:
+            self._append(entry, "poll_log")
+            if is_lost:
+                self._append(entry.select("poll_id", "polled_at", "error_text"), "lost_polls")
+        except Exception:
+            log.exception("poll %d could not be recorded", poll_id)
+
+    def read_log(self) -> DataFrame:
+        """One row for each poll so far, with the messages it sent and the wait that followed."""
+        reader = self.locations.sparkSession.read.schema(POLL_LOG)
+        return reader.parquet(f"{self.out_dir}/poll_log")
 
     def run(
         self,
@@ -110,25 +151,33 @@ class Poller:
     ) -> None:
         """Poll at every tick of a stream, without end or ``n_polls`` times.
 
-        A lost poll is not made up: the provider knows only the present. The run also ends, with
-        the same error, when the query ``alongside`` does.
+        A topic that cannot be reached at the start is an error. After that, no error in a poll ends
+        the run: the poller waits ``interval_s``, or twice that after a failed publish, and goes on.
+        A lost poll is not made up, since the provider knows only the present. The run also ends,
+        with the same error, when the query ``alongside`` does.
         """
-        done = threading.Event()
-        n_made = 0
+        spark = self.locations.sparkSession
+        self.topic.check(spark)
+        done, n_locations = threading.Event(), self.locations.count()
+        n_made = wait_s = 0
 
         def on_tick(tick: DataFrame, poll_id: int) -> None:
-            nonlocal n_made
-            if n_made != n_polls:
-                self.poll(poll_id)
+            nonlocal n_made, wait_s
+            (self.sleep or done.wait)(wait_s)
+            if n_made != n_polls and not done.is_set():
+                outcome = self.poll(poll_id)
+                wait_s = interval_s * (2 if outcome.status == "publish_failed" else 1)
+                self._record(poll_id, outcome, n_locations=n_locations, wait_s=wait_s)
                 n_made += 1
             if n_made == n_polls:
                 done.set()
 
-        reader = self.locations.sparkSession.readStream.format("rate-micro-batch")
-        ticks = reader.load(rowsPerBatch=1, numPartitions=1)
-        polling = start_batches(ticks, on_tick, checkpoint_in(self.out_dir), every(interval_s))
-        with running(polling):
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        with running(start_batches(ticks, on_tick, checkpoint_in(self.out_dir), LIVE)) as polling:
             watched = [polling] if alongside is None else [polling, alongside]
-            while not done.wait(0.2):
-                if any(query.awaitTermination(0.001) for query in watched):
-                    break
+            try:
+                while not done.wait(0.2):
+                    if any(query.awaitTermination(0.001) for query in watched):
+                        break
+            finally:
+                done.set()

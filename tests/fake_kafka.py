@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _records(options):
-    topic, now = options["subscribe"], datetime.now(UTC)
+    topic, now = options.get("subscribe") or options["subscribePattern"], datetime.now(UTC)
     files = sorted(Path(options["folder"]).glob(f"{topic}-*"))
     return [(None, file.read_bytes(), topic, 0, n, now, 0) for n, file in enumerate(files)]
 

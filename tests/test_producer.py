@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 from uuid import uuid4
 
@@ -39,7 +42,7 @@ def make_poller(spark, tmp_path, out_dir):
         path.write_text(json.dumps(ENTRIES, indent=2, ensure_ascii=False), encoding="utf-8")
         locations = pollable_locations(spark, str(path), out_dir)
         topic = FolderTopic(str(tmp_path / "topic"))
-        limits = RequestLimits(size=1, concurrency=2)
+        limits = RequestLimits(size=1, concurrency=2, retry_after_s=0)
         return Poller(locations, provider, topic, out_dir, limits, lambda n: START_S + 30 * n + 0.9)
 
     return make
@@ -191,6 +194,54 @@ def test_polling_goes_on_after_a_lost_poll(spark, make_poller, out_dir):
     assert_rows(locations.select("city", "lat", "reject_reason"), [("Cedar", "n/a", "bad_lat")])
 
 
+def test_polling_goes_on_after_a_failed_publish(spark, make_poller, out_dir):
+    calls, waits = count(1), []
+
+    class FailingOnce(FolderTopic):
+        def publish(self, messages):
+            if next(calls) == 2:
+                raise OSError("away")
+            super().publish(messages)
+
+    poller = make_poller(lambda request: [(request.poll_id, 50, 1)])
+    twice, topic = poller.locations.union(poller.locations), FailingOnce(poller.topic.path)
+    poller = replace(poller, locations=twice, topic=topic, sleep=waits.append)
+    poller.run(n_polls=5)
+
+    sent = publishing.published_observations(spark, topic).groupBy("temperature").count()
+    assert_rows(sent, [(0.0, 4), (2.0, 4), (3.0, 4), (4.0, 4)])
+    assert_rows(spark.read.parquet(f"{out_dir}/lost_polls"), [(1, utc(30), "OSError('away')")])
+    expected = [(1, "publish_failed", 0), *[(n, "published", 4) for n in (0, 2, 3, 4)]]
+    assert_rows(poller.read_log().select("poll_id", "status", "n_sent"), expected)
+    assert waits[:5] == [0, 30, 60, 30, 30]
+
+
+def test_a_topic_that_is_out_of_reach_from_the_start_stops_the_poller(make_poller, tmp_path):
+    poller = make_poller(lambda request: [(20, 50, 1)])
+    below_a_file = FolderTopic(str(tmp_path / "locations.json" / "topic"))
+    with pytest.raises(Exception, match="locations.json"):
+        replace(poller, topic=below_a_file).run(interval_s=0, n_polls=1)
+    assert not Path(poller.out_dir, "poll_log").exists()
+
+
+def test_an_interrupt_does_not_wait_for_the_pause_to_end(spark, make_poller):
+    poller = make_poller(lambda request: [(20, 50, 1)])
+
+    def interrupt_after_one_poll(timeout):
+        if Path(poller.out_dir, "poll_log", "_SUCCESS").exists():
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        poller.run(3600, alongside=SimpleNamespace(awaitTermination=interrupt_after_one_poll))
+    assert poller.read_log().count() == 1 and not spark.streams.active
+
+
+def test_a_task_stops_asking_once_its_poll_is_lost(spark, out_dir):
+    coordinates = spark.range(0, 9, numPartitions=1).selectExpr("double(id) lat", "0d lng")
+    limits = RequestLimits(size=2, retry_after_s=0)
+    assert look_up(coordinates, lambda request: [], out_dir, 0, limits, give_up=True).count() == 2
+
+
 def test_the_service_stores_every_poll_from_the_first(spark, make_poller, tmp_path):
     poller = make_poller(lambda request: [(20 + request.poll_id, 50, 1)])
     table = revision_table(spark, str(tmp_path / "stats"))
