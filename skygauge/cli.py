@@ -7,7 +7,8 @@ import shlex
 import signal
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from skygauge.sources.location_lists import LocationListError
 from skygauge.sources.provider import HttpProvider
 from skygauge.sources.snapshots import read_snapshot, unused_folders
 from skygauge.sources.tables import read_table, read_tables
-from skygauge.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from skygauge.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic
+from skygauge.streaming.archiving import DeadLetters
 from skygauge.streaming.consumer import (
     append_to,
     keyed_table,
@@ -32,7 +34,7 @@ from skygauge.streaming.consumer import (
     upsert_into,
 )
 from skygauge.streaming.polling import POLL_INTERVAL_S, Poller, pollable_locations
-from skygauge.streaming.runtime import BACKLOG, Sink, Trigger, every, finish
+from skygauge.streaming.runtime import BACKLOG, Sink, Trigger, every, finish, running
 from skygauge.streaming.service import serve
 
 PASSWORD_VARIABLE = "SKYGAUGE_JDBC_PASSWORD"
@@ -98,6 +100,7 @@ def _consumer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--window-s", type=int, default=Windowing.length_s)
     parser.add_argument("--delay-s", type=int, default=Windowing.delay_s)
     parser.add_argument("--max-ahead-s", type=int, help="skip messages stamped this far ahead")
+    parser.add_argument("--dead-letter-dir", help="keep skipped messages; --max-ahead-s needs it")
 
 
 def _windowing(args: Namespace) -> Windowing:
@@ -116,6 +119,21 @@ def _sink(spark: SparkSession, args: Namespace) -> Sink:
     return append_to(DatabaseTable(spark, database, args.table, WINDOW_STATS))
 
 
+@contextmanager
+def _keeping_dead_letters(spark: SparkSession, args: Namespace, start: Start) -> Iterator[None]:
+    """For as long as a consumer runs, record the messages that it skips."""
+    if not args.dead_letter_dir:
+        if args.max_ahead_s is not None:
+            sys.exit("skygauge: --max-ahead-s needs a --dead-letter-dir for what it skips")
+        yield
+        return
+    letters = DeadLetters(spark, args.dead_letter_dir, args.max_ahead_s)
+    with running(letters.start(_topic(args).stream(spark, letters.checkpoint, start))) as query:
+        yield
+    query.awaitTermination()
+    letters.catch_up(_topic(args).stream(spark, letters.checkpoint, start))
+
+
 def _pace_options(parser: ArgumentParser) -> None:
     where = "where a new checkpoint begins (default: %(default)s)"
     parser.add_argument("--start", choices=("latest", "earliest"), default="latest", help=where)
@@ -158,13 +176,15 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     """Average the topic's messages over windows, into a table."""
     records = _topic(args).stream(spark, args.checkpoint, args.start)
     sink = _sink(spark, args)
-    finish(start_consumer(records, args.checkpoint, sink, _windowing(args), _trigger(args)))
+    with _keeping_dead_letters(spark, args, args.start):
+        finish(start_consumer(records, args.checkpoint, sink, _windowing(args), _trigger(args)))
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Poll and consume in one application."""
     poller, sink = _poller(spark, args), _sink(spark, args)
-    serve(poller, sink, args.checkpoint, _windowing(args), args.interval_s, args.polls)
+    with _keeping_dead_letters(spark, args, "latest"):
+        serve(poller, sink, args.checkpoint, _windowing(args), args.interval_s, args.polls)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:

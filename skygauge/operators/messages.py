@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.measures import FINITE
 from skygauge.functions.parsing import utf8_text
-from skygauge.functions.times import event_time
+from skygauge.functions.times import clock_seconds, event_time
 from skygauge.operators.json_values import literal_member, with_json
 from skygauge.schemas import MEASURES, MESSAGE_FIELDS, PLACE
 
@@ -60,18 +60,31 @@ def decode(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame
     )
 
 
-def timed_messages(records: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame:
-    """The decoded messages that can be placed in time. The others are dead letters."""
-    return decode(records, fields).where(F.col("event_time").isNotNull())
+def _is_timed(max_ahead_s: int | None) -> Column:
+    if max_ahead_s is None:
+        return F.col("event_time").isNotNull()
+    ahead_s = F.unix_seconds("event_time") - clock_seconds(F.col("appended_at"))
+    return F.col("event_time").isNotNull() & (ahead_s <= max_ahead_s)
 
 
-def dead_letters(records: DataFrame) -> DataFrame:
+def timed_messages(
+    records: DataFrame, fields: Sequence[str] = _ALL_FIELDS, max_ahead_s: int | None = None
+) -> DataFrame:
+    """The decoded messages that can be placed in time. The others are dead letters.
+
+    With ``max_ahead_s``, so are those stamped more than that after they reached the topic.
+    """
+    return decode(records, fields).where(_is_timed(max_ahead_s))
+
+
+def dead_letters(records: DataFrame, max_ahead_s: int | None = None) -> DataFrame:
     """The records that ``timed_messages`` skips, unchanged, with a ``reason``."""
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_readable"), "unreadable")
         .when(F.col("epoch_s").isNull(), "no_time")
-        .otherwise("bad_time")
+        .when(F.col("event_time").isNull(), "bad_time")
+        .otherwise("ahead")
     )
-    skipped = decode(records, fields=()).where(F.col("event_time").isNull())
+    skipped = decode(records, fields=()).where(~_is_timed(max_ahead_s))
     return skipped.select(*records.columns, reason.alias("reason"))

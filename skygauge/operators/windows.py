@@ -14,7 +14,8 @@ class Windowing:
     """Window length, watermark delay, and the zone in which window bounds are stored.
 
     All places share one watermark, so a single clock that runs a day ahead closes a day of windows.
-    With ``max_ahead_s``, consumers skip messages stamped more than that after their arrival.
+    With ``max_ahead_s``, consumers skip messages stamped more than that after their arrival. The
+    dead letters of the same setting hold those, with the reason 'ahead'.
     """
 
     length_s: int = 15

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.times import LOCAL_ZONE, MINUTE, clock_floor, clock_literal, clock_seconds
+from skygauge.functions.times import LOCAL_ZONE, MINUTE, clock_floor, clock_literal
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.windows import Windowing, average_windows, latest_revisions
 from skygauge.schemas import PLACE, STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
 from skygauge.sources.database import Database, DatabaseTable
+from skygauge.sources.files import SharedPath
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Appendable, ParquetTable, Partitioning, Upsertable
 from skygauge.sources.topics import (
@@ -45,7 +47,7 @@ def revision_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def keyed_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """A table of one row per window and place. A batch rewrites only the minutes it touches."""
+    """A table of one row per window and place. A batch writes only its own revisions."""
     partitioning = Partitioning.by_period("window_start", 10 * MINUTE)
     return SnapshotTable(spark, path, WINDOW_STATS, partitioning)
 
@@ -66,11 +68,7 @@ def upsert_into(table: Upsertable) -> Sink:
 
 
 def _to_average(records: DataFrame, windowing: Windowing) -> DataFrame:
-    messages = timed_messages(records, (*PLACE, "temperature", "wind_speed"))
-    if windowing.max_ahead_s is None:
-        return messages
-    ahead_s = F.unix_seconds("event_time") - clock_seconds(F.col("appended_at"))
-    return messages.where(ahead_s <= windowing.max_ahead_s)
+    return timed_messages(records, (*PLACE, "temperature", "wind_speed"), windowing.max_ahead_s)
 
 
 def start_consumer(
@@ -124,21 +122,28 @@ def window_averages_stream(
     data_dir: str,
     out_dir: str | None = None,
     zone: str = LOCAL_ZONE,
-    table: str = "weather_revisions",
+    table: str | None = None,
 ) -> DataFrame:
     """Average temperature and wind per place over 15-second windows, from the topic to a table.
 
     The table is in the database of the session's ``spark.skygauge.jdbc.*`` settings or, without
     those, beside the checkpoint in ``out_dir``. All messages are waiting when the job starts, so
     none is late. Window bounds are wall-clock times in ``zone``.
+
+    Batch ids mean nothing without their checkpoint. So a database table is named after ``out_dir``
+    by default, and a new checkpoint refuses a table that already has rows.
     """
     out_dir = out_dir or new_folder(spark, "consumer")
+    checkpoint = checkpoint_in(out_dir.rstrip("/"))
     if database := Database.from_settings(spark):
+        table = table or f"weather_revisions_{sha256(checkpoint.encode()).hexdigest()[:12]}"
         stored = DatabaseTable(spark, database, table, REVISIONS)
     else:
-        stored = revision_table(spark, f"{out_dir}/{table}")
+        table = f"{out_dir}/{table or 'weather_revisions'}"
+        stored = revision_table(spark, table)
+    if not SharedPath(spark, checkpoint).exists() and not stored.read().isEmpty():
+        raise ValueError(f"{table} holds the rows of another checkpoint than {checkpoint}")
     records = stream_recorded_topic(spark, data_dir, bytes_per_core=None)
-    checkpoint = checkpoint_in(out_dir)
     finish(start_consumer(records, checkpoint, append_to(stored), Windowing(zone=zone), BACKLOG))
     return latest_revisions(stored.read()).select(*STATS_COLUMNS)
 

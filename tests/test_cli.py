@@ -148,3 +148,24 @@ def test_analyses_run_on_the_folder_of_a_live_archive(spark, skygauge, saved, to
     topic.restore(frame(spark, "weather_messages", [message(0, 36.0), message(86_400, 38.0)]))
     skygauge(f"follow archive --topic-dir {topic.path} --out-dir {out_dir} --catch-up")
     assert_rows(saved(f"run heat_spells {out_dir}").select("n_days", "peak_temp"), [(2, 38.0)])
+
+
+def test_messages_from_ahead_are_not_skipped_without_a_trace(spark, skygauge, saved, topic, out_dir):
+    topic.restore(frame(spark, "weather_messages", [message(60), message(61), record("junk")]))
+    consume = (
+        f"consume --topic-dir {topic.path} --table-dir {out_dir}/stats --max-ahead-s 60 "
+        f"--checkpoint {out_dir}/checkpoint --start earliest --catch-up"
+    )
+    with pytest.raises(SystemExit, match="--dead-letter-dir"):
+        skygauge(consume)
+    skygauge(f"{consume} --dead-letter-dir {out_dir}/dead")
+    assert_rows(spark.read.parquet(f"{out_dir}/stats").select("n_messages"), [(1,)])
+    letters = saved(f"show dead-letters --out-dir {out_dir}/dead")
+    assert_rows(letters.select("reason"), [("ahead",), ("unreadable",)])
+
+
+def test_an_export_can_start_at_a_date(saved, tmp_path):
+    stats = [stats_row(17 * 3600 - 15, 1.0), stats_row(17 * 3600, 2.0)]
+    data_dir = write_tables(tmp_path / "data", weather_stats=stats)
+    exported = saved(f"run stats_to_database {data_dir} --since 2024-01-02")
+    assert_rows(exported.select("avg_temp"), [(2.0,)])

@@ -160,6 +160,19 @@ def test_the_job_stores_in_the_database_that_the_session_names(spark, tmp_path,
     assert spark.read.jdbc(database.url, "averages").count() == 1
 
 
+def test_a_database_table_belongs_to_one_checkpoint(spark, tmp_path):
+    first, second = (
+        write_tables(tmp_path / str(n), weather_messages=[message(15 * n, 10.0 * n)]) for n in (1, 2)
+    )
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    with session_settings(spark, {"spark.skygauge.jdbc.url": database.url}):
+        assert_rows(averages(window_averages_stream(spark, first)), [(local(15), 10.0)])
+        assert_rows(averages(window_averages_stream(spark, second)), [(local(30), 20.0)])
+        window_averages_stream(spark, first, table="averages")
+        with pytest.raises(ValueError, match="another checkpoint"):
+            window_averages_stream(spark, second, table="averages")
+
+
 def test_corrections_undo_what_the_watermark_dropped(spark, awkward_data, out_dir):
     table = keyed_table(spark, f"{out_dir}/stats")
     start = partial(start_consumer, sink=upsert_into(table))
