@@ -41,6 +41,15 @@ def in_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
     return cutter.transform(placed).drop("_position")
 
 
+def numbered(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``number``, each row's position from 0 by a unique column. Only block sizes meet."""
+    blocked = in_even_blocks(rows, F.col(order))
+    n_before = F.zeroifnull(F.sum("count").over(_before(Window.orderBy("block"))))
+    starts = blocked.groupBy("block").count().select("block", n_before.alias("_start"))
+    number = F.col("_start") + F.row_number().over(Window.partitionBy("block").orderBy(order)) - 1
+    return blocked.join(starts, "block").select(*rows.columns, number.alias("number"))
+
+
 def _blocks_then_borders(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.times import MINUTE, clock_micros, clock_millis
 from skygauge.operators.joins import join_on
-from skygauge.operators.sequences import in_even_blocks, runs, with_neighbours
+from skygauge.operators.sequences import in_even_blocks, numbered, runs, with_neighbours
 from skygauge.operators.windows import Windowing
 from skygauge.plans.producer.publishing import read_judged_polls
 from skygauge.sources.tables import read_table, read_tables
+from skygauge.workspace import stage
 
 _FEED = ["feed_id"]
 _POLL_ORDER = ["polled_at", "poll_id"]
 
+_STATUS_CODE = r"(?:^|(?:status|code|error|http(?:/[0-9.]+)?)\W{1,3})[1-5][0-9]{2}\b"
+_ID_OR_NUMBER = r"[0-9a-f]{8}[0-9a-f-]*|[0-9]+(?:\.[0-9]+)?"
+
 
 def _in_blocks(polls: DataFrame) -> DataFrame:
     return in_even_blocks(polls, clock_micros(F.col("polled_at")))
@@ -58,31 +62,45 @@ def cadence(polls: DataFrame, pause_s: int) -> DataFrame:
 
 
 def clock_offsets(polls: DataFrame, delay_s: int, n_peers: int = 64) -> DataFrame:
-    """Per feed, how far its clock is from that of the others.
+    """Per feed, how far its clock is from the usual one, and how far behind the leading one.
 
-    Poll ids are handed out as the calls come in, so ``n_peers`` consecutive ids belong to nearly
-    one moment, which the median of their stamps tells. A feed that is 'behind' by the watermark
-    delay has its own messages dropped as late; one that is as far 'ahead' does that to all others.
+    Poll ids rise as the calls come in, so the stamps of ``n_peers`` successive polls should lie on
+    one line. The watermark follows the leading clock, and drops the messages of any feed that trails
+    that by ``delay_s``. Of two clocks so far apart, the one at fault is 'ahead' or 'behind'. A feed
+    that loses messages though its own clock is right is 'overtaken'. A feed that never polled among
+    others is 'unknown'.
     """
-    stamp_us = clock_micros(F.col("polled_at"))
-    peers = Window.partitionBy(F.floor(F.col("poll_id") / n_peers))
-    offset_s = F.avg("offset_us") / 1e6
-    status = F.when(offset_s <= -delay_s, "behind").when(offset_s >= delay_s, "ahead")
-    return (
-        polls.select(*_FEED, (stamp_us - F.median(stamp_us).over(peers)).alias("offset_us"))
+    stamp, number = F.col("stamp_us"), F.col("number") % n_peers
+    peers = Window.partitionBy(F.floor(F.col("number") / n_peers))
+    has_peers = F.min("feed_id").over(peers) < F.max("feed_id").over(peers)
+    feeds = stage(
+        numbered(polls, "poll_id")
+        .withColumn("stamp_us", clock_micros(F.col("polled_at")))
+        .withColumn("stamp_us", stamp - F.min(stamp).over(peers))
+        .withColumn("stamp_us", stamp - F.regr_slope(stamp, number).over(peers) * number)
+        .withColumn("offset_us", F.when(has_peers, stamp - F.median(stamp).over(peers)))
         .groupBy(*_FEED)
-        .agg(
-            F.count("*").alias("n_polls"),
-            offset_s.alias("offset_s"),
-            status.otherwise("ok").alias("status"),
-        )
+        .agg(F.count("*").alias("n_polls"), (F.avg("offset_us") / 1e6).alias("offset_s")),
+        "clocks",
+    )
+    offset_s = F.col("offset_s")
+    behind_s = feeds.select(F.max(offset_s)).scalar() - offset_s
+    ahead_s = offset_s - feeds.select(F.min(offset_s)).scalar()
+    status = (
+        F.when(offset_s.isNull(), "unknown")
+        .when((ahead_s >= delay_s) & (offset_s >= delay_s / 2), "ahead")
+        .when((behind_s >= delay_s) & (offset_s <= -delay_s / 2), "behind")
+        .when(behind_s >= delay_s, "overtaken")
+        .otherwise("ok")
     )
+    return feeds.select("*", behind_s.alias("behind_leader_s"), status.alias("status"))
 
 
 def error_kind(text: Column) -> Column:
-    """An error text without what varies between its occurrences: numbers and quoted web pages."""
+    """An error text with its status code, but without other numbers, ids and quoted web pages."""
     without_pages = F.regexp_replace(text, r"(?is)<(!doctype|html).*", "<page>")
-    return F.regexp_replace(without_pages, r"[0-9]+(\.[0-9]+)?", "#")
+    masked = F.regexp_replace(without_pages, f"(?i)({_STATUS_CODE})|{_ID_OR_NUMBER}", "$1#")
+    return F.regexp_replace(masked, "([0-9])#", "$1")
 
 
 def error_kinds(polls: DataFrame, readings: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ WITH errors AS (
 )
 SELECT
     scope,
-    regexp_replace(
+    regexp_replace(regexp_replace(
         regexp_replace(e.error_text, '(?is)<(!doctype|html).*', '<page>'),
-        '[0-9]+(\.[0-9]+)?', '#', 'g'
-    ) AS error_kind,
+        '(?i)((?:^|(?:status|code|error|http(?:/[0-9.]+)?)\W{1,3})[1-5][0-9]{2}\b)'
+            || '|[0-9a-f]{8}[0-9a-f-]*|[0-9]+(?:\.[0-9]+)?',
+        '\1#', 'g'
+    ), '([0-9])#', '\1', 'g') AS error_kind,
     count(*) AS n_errors,
     count(DISTINCT feed_id) AS n_feeds,
     min(polled_at) AS first_seen,

@@ -86,7 +86,7 @@ def test_wrong_clocks_stand_out_from_the_other_feeds(spark):
     found = clock_offsets(frame(spark, "polls", polls), delay_s=30)
     for feed in found.collect():
         assert feed.offset_s == pytest.approx(errors_s.get(feed.feed_id, 0), abs=1)
-    off = found.where("status != 'ok'").select("feed_id", "status")
+    off = found.where("status != 'overtaken'").select("feed_id", "status")
     assert_rows(off, [(3, "behind"), (11, "ahead")])
 
 
