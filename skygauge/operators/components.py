@@ -16,9 +16,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skygauge.operators.joins import join_on
-from skygauge.workspace import stage
+from skygauge.sources.tables import read_folders
+from skygauge.workspace import scratch_folder, stage, store
 
 CHUNK_LINKS = 2_000_000
 
@@ -70,7 +72,7 @@ def _contract(links: DataFrame, seed: int, chunk_links: int) -> tuple[DataFrame,
     remaining = crossing.select(
         F.least("piece", "home").alias("a"), F.greatest("piece", "home").alias("b")
     )
-    return homes, stage(remaining.distinct(), "links")
+    return homes, remaining.distinct()
 
 
 def connected_components(
@@ -81,16 +83,17 @@ def connected_components(
     ``links`` has the node ids ``a`` and ``b``. Several rows of ``nodes`` may share a node, and the
     size counts rows. A task works on at most ``chunk_links`` links at a time.
     """
-    links = stage(links.select("a", "b"), "links")
-    moves = []
+    spark, moves = nodes.sparkSession, []
     for seed in count():
-        if links.isEmpty():
-            break
-        homes, links = _contract(links, seed, chunk_links)
+        with scratch_folder(spark, "links") as scratch:
+            links = store(links.select("a", "b"), scratch)
+            if links.isEmpty():
+                break
+            homes, links = _contract(links, seed, chunk_links)
         moves.append(homes)
 
     # The moves are chained from the last and smallest, so only one join is of full size.
-    final = links.select(F.col("a").alias("node"), F.col("b").alias("_label"))
+    final = read_folders(spark, StructType.fromDDL("node bigint, _label bigint"), [])
     for homes in reversed(moves):
         onward = final.withColumnRenamed("node", "home")
         label = F.coalesce("_label", "home").alias("_label")

@@ -24,7 +24,8 @@ def _with_horizon(records: DataFrame, delivery_s: int, carried: Sequence[str] =
     # The messages are needed twice, and these few columns cost far less than a second parse.
     messages = stage(messages, "stamps")
     horizons = earlier_maximum(messages, "delivery", "event_time").toDF("delivery", "horizon")
-    return join_on(messages, horizons, ["delivery"], "left")
+    # Once they are stored, Spark knows the horizons' size before it would shuffle the messages.
+    return join_on(messages, stage(horizons, "horizons"), ["delivery"], "left")
 
 
 def _watermark_ms(windowing: Windowing) -> Column:
@@ -60,8 +61,11 @@ def corrected_windows(
 ) -> DataFrame:
     """The full averages of the windows and places from which such a consumer drops messages."""
     messages = _with_horizon(records, delivery_s, ["temperature", "wind_speed"])
+    messages = messages.withColumn("window_end_s", windowing.end_of(F.unix_seconds("event_time")))
+    keys = ["window_end_s", *PLACE]
+    hit = stage(messages.where(_is_late(windowing)).select(*keys).distinct(), "late-windows")
     counts = {"n_messages": F.count("*"), "n_late": F.count_if(_is_late(windowing))}
-    return average_windows(messages, windowing, **counts).where(F.col("n_late") > 0)
+    return average_windows(join_on(messages, hit, keys, "left_semi"), windowing, **counts)
 
 
 def losses_by_delay(

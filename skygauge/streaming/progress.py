@@ -5,20 +5,21 @@ count twice whatever is recomputed when an executor is lost. So only the batch i
 taken from the running query, and the counts from the rows that it read and wrote.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skygauge.functions.times import clock_floor, local_time
+from skygauge.functions.times import MINUTE, clock_floor, clock_literal
 from skygauge.operators.messages import decode
 from skygauge.operators.windows import Windowing
 from skygauge.schemas import WINDOW_KEY
 from skygauge.sources.tables import ParquetTable, Partitioning
 from skygauge.sources.topics import DELIVERY_S, read_recorded_topic
-from skygauge.streaming.consumer import append_to, revision_table, start_consumer
+from skygauge.streaming.consumer import REVISIONS, append_to, start_consumer
 from skygauge.streaming.replay import replay
 from skygauge.workspace import new_folder
 
@@ -27,6 +28,31 @@ PROGRESS = (
     "n_late bigint, n_written bigint, n_open bigint"
 )
 
+_PERIOD_S = 10 * MINUTE
+
+
+def periodic_revisions(spark: SparkSession, path: str) -> ParquetTable:
+    """A table of revisions in periods so short that the open windows are found in the last few."""
+    return ParquetTable(spark, path, REVISIONS, Partitioning.by_period("window_start", _PERIOD_S))
+
+
+def stored_counts(
+    revisions: ParquetTable, batch_id: int, before: datetime, after: datetime, windowing: Windowing
+) -> DataFrame:
+    """The revisions that a batch wrote, and the windows that are open after it.
+
+    ``before`` and ``after`` are its watermarks. A window closed before is neither, and is not read.
+    """
+    before, after = (mark.astimezone(ZoneInfo(windowing.zone)) for mark in (before, after))
+    oldest = (before.replace(tzinfo=UTC).timestamp() - windowing.length_s) // _PERIOD_S
+    recent = revisions.read(period for period in revisions.partitions() if int(period) >= oldest)
+    is_written = F.col("batch_id") == batch_id
+    is_open = F.col("window_end") > clock_literal(after.replace(tzinfo=None))
+    return recent.where(is_written | is_open).agg(
+        F.count_if(is_written).alias("n_written"),
+        F.count_distinct(F.when(is_open, F.struct(*WINDOW_KEY))).alias("n_open"),
+    )
+
 
 def delivery_counts(
     delivery: DataFrame,
@@ -47,15 +73,7 @@ def delivery_counts(
         F.count_if(F.isnull("event_time")).alias("n_skipped"),
         F.count_if(window_end_s <= before.timestamp()).alias("n_late"),
     )
-
-    # Windows that were closed before this batch can be neither written nor open.
-    oldest_day = str((before - timedelta(days=1, seconds=windowing.length_s)).date())
-    is_written = F.col("batch_id") == batch.batchId
-    is_open = F.col("window_end") > local_time(F.lit(after.timestamp()), windowing.zone)
-    stored = revisions.read(day for day in revisions.partitions() if day >= oldest_day).agg(
-        F.count_if(is_written).alias("n_written"),
-        F.count_distinct(F.when(is_open, F.struct(*WINDOW_KEY))).alias("n_open"),
-    )
+    stored = stored_counts(revisions, batch.batchId, before, after, windowing)
     return read.withColumn("stored", stored.select(F.struct("*")).scalar()).select(
         *read.columns, "stored.*"
     )
@@ -66,7 +84,7 @@ def delivery_progress(
 ) -> DataFrame:
     """Replay the topic, and log per delivery what was read, skipped, dropped, written and open."""
     out_dir = out_dir or new_folder(spark, "consumer")
-    revisions = revision_table(spark, f"{out_dir}/weather_stats")
+    revisions = periodic_revisions(spark, f"{out_dir}/weather_stats")
     by_day = Partitioning.by_day("delivery_start")
     log = ParquetTable(spark, f"{out_dir}/progress", PROGRESS, by_day)
 

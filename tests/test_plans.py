@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on a large cluster."""
 
 import re
+from datetime import UTC
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skygauge.operators.joins import join_on
 from skygauge.operators.messages import timed_messages
 from skygauge.operators.sequences import in_even_blocks
-from skygauge.operators.windows import average_windows
+from skygauge.operators.windows import Windowing, average_windows
 from skygauge.plans.climate import heat, sketches, temperatures, wind
 from skygauge.plans.dashboard import overviews, series
 from skygauge.plans.models.daily_cycle import daily_cycle_fit
@@ -17,11 +18,15 @@ from skygauge.plans.quality import faults, profiles
 from skygauge.plans.stats.backfill import archive_windows
 from skygauge.plans.stats.reconciliation import reconcile_stats
 from skygauge.plans.topic.decoding import decode_messages
+from skygauge.plans.topic.lateness import late_messages
 from skygauge.plans.topic.transport import topic_offset_gaps
 from skygauge.session import session_settings
 from skygauge.sources.tables import read_table
+from skygauge.streaming.consumer import REVISIONS
+from skygauge.streaming.progress import periodic_revisions, stored_counts
 from skygauge.streaming.runtime import STATE_PARTITIONS_SETTING, state_partitions
 from skygauge.workspace import shared_root
+from tests.rows import frame, stats_row, utc
 
 MOST_SHUFFLES = {
     heat.feels_like_daily: 1,
@@ -82,6 +87,21 @@ def test_separate_executors_get_no_defaults_meant_for_one_process(spark, monkeyp
         shared_root(without_settings)
 
 
+def test_messages_meet_their_horizon_without_a_shuffle(spark, sample_data, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plan = plan_of(late_messages(spark, sample_data))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+def test_progress_reads_only_recent_revisions_through_pushed_filters(spark, out_dir, plan_of):
+    revisions = periodic_revisions(spark, out_dir)
+    revisions.append(frame(spark, REVISIONS, [stats_row(600 * n, batch_id=n) for n in range(6)]))
+    before, after = (utc(seconds).replace(tzinfo=UTC) for seconds in (2430, 2970))
+    counts = stored_counts(revisions, 5, before, after, Windowing())
+    assert "Or(EqualTo(batch_id,5),GreaterThan(window_end," in plan_of(counts, "formatted")
+    assert (len(counts.inputFiles()), *counts.first()) == (2, 1, 1)
+
+
 def test_filters_and_the_choice_of_columns_reach_the_files(spark, small_data, plan_of):
     plan = plan_of(archive_windows(read_table(spark, small_data, "observations")), "formatted")
     assert "GreaterThanOrEqual(epoch_s" in plan and "humidity" not in plan
