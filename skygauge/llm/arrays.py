@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 RUN_BYTES = 3 * 2**20
 
 
@@ -98,7 +100,7 @@ def runs(columns: Iterable[pa.Array], size: int = RUN_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(weights)]))
 
 
-def in_runs(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+def in_runs(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Batches:
     return (batch[run] for batch in batches for run in runs(batch.columns, size))
 
 

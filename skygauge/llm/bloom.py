@@ -5,7 +5,6 @@ one octave after another until a probe fails gives the octave back: never too lo
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays, tables
+from skygauge.llm.arrays import Batches
 
 BITS_PER_ENTRY = 10
 
@@ -59,7 +59,7 @@ class LogFrequencyFilter:
         return found
 
 
-def _fill_pages(batches: Iterator[pa.RecordBatch], lowest: int, n_pages: int) -> Iterator[pa.RecordBatch]:
+def _fill_pages(batches: Batches, lowest: int, n_pages: int) -> Batches:
     words = np.zeros(n_pages * _PAGE_WORDS, np.uint64)
     touched = np.zeros(n_pages, bool)
     for batch in batches:
@@ -69,10 +69,11 @@ def _fill_pages(batches: Iterator[pa.RecordBatch], lowest: int, n_pages: int) ->
             np.bitwise_or.at(words, *_cells(keys, octave, n_pages))
             keys, counts = keys[counts >= 2**octave], counts[counts >= 2**octave]
     for page in np.flatnonzero(touched):
-        yield pa.record_batch({"page": [page], "bits": [words.reshape(n_pages, -1)[page].tobytes()]})
+        bits = words.reshape(n_pages, -1)[page].tobytes()
+        yield pa.record_batch({"page": [page], "bits": [bits]})
 
 
-def _merge_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_page(batches: Batches) -> Batches:
     merged = np.zeros(_PAGE_WORDS, np.uint64)
     for batch in batches:
         for bits in batch["bits"]:
@@ -95,6 +96,7 @@ def build_filter(counts: DataFrame, max_bytes: int) -> LogFrequencyFilter:
     filled = held.mapInArrow(partial(_fill_pages, lowest=lowest, n_pages=n_pages), schema)
     by_page = filled.repartition(math.ceil(n_pages / _PAGES_PER_FETCH), "page").groupBy("page")
     words = np.zeros((n_pages, _PAGE_WORDS), np.uint64)
-    for page, bits in tables.stage(by_page.applyInArrow(_merge_page, schema), "pages").toLocalIterator():
+    pages = tables.stage(by_page.applyInArrow(_merge_page, schema), "pages")
+    for page, bits in pages.toLocalIterator():
         words[page] = np.frombuffer(bits, np.uint64)
     return LogFrequencyFilter(words.ravel(), lowest)

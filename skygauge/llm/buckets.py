@@ -23,7 +23,8 @@ def text_size(docs: DataFrame) -> int:
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to keep each small, and to give every shuffle partition several."""
-    return max(math.ceil(total / per_bucket), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(total / per_bucket), 4 * n_partitions)
 
 
 def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -36,7 +37,8 @@ def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpack(packs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    parts = [np.frombuffer(pack, np.uint8).reshape(layout.itemsize, -1) for pack in packs.to_pylist()]
+    shape = (layout.itemsize, -1)
+    parts = [np.frombuffer(pack, np.uint8).reshape(shape) for pack in packs.to_pylist()]
     return np.frombuffer(b"".join(part.T.tobytes() for part in parts), layout)
 
 

@@ -67,8 +67,9 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
     placed = texts.withColumn("width", F.explode(widths)).withColumn(
         "at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
     )
-    windows = placed.withColumns({name: F.slice(name, "at", "width") for name in ("words", "template")})
-    return windows.withColumn("key", F.explode(F.array(F.xxhash64("words"), F.xxhash64("template"))))
+    views = ("words", "template")
+    windows = placed.withColumns({view: F.slice(view, "at", "width") for view in views})
+    return windows.withColumn("key", F.explode(F.array(*map(F.xxhash64, views))))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
@@ -123,7 +124,8 @@ def _item_overlaps(matches: DataFrame) -> DataFrame:
         "position", F.explode(F.when(consistent, F.col("matched")).otherwise(F.col("copied")))
     )
     return covered.groupBy("owner", "item", "item_length").agg(
-        F.size(F.collect_set("position")).alias("n_covered"), F.bool_or("replaced").alias("replaced")
+        F.size(F.collect_set("position")).alias("n_covered"),
+        F.bool_or("replaced").alias("replaced"),
     )
 
 
@@ -135,7 +137,7 @@ def flag_contamination(
     min_coverage: float = 0.8,
     min_item_words: int = 5,
 ) -> DataFrame:
-    """Flag documents that hold an item of ``benchmark`` (``item_id``, ``text``), whatever its values.
+    """Flag documents that hold a ``benchmark`` item (``item_id``, ``text``), whatever its values.
 
     A document holds an item if matching windows cover ``min_words`` of its words, or the share
     ``min_coverage`` of them. Case, punctuation and layout do not matter. Adds ``contaminated``,
@@ -143,9 +145,9 @@ def flag_contamination(
     (0 to 1) and ``reparameterised``.
 
     An item shorter than a window must match whole. Items that are null or have fewer than
-    ``min_item_words`` words identify nothing and are ignored; equal items count once. Null and empty
-    documents are clean, null ids are judged like any other, and texts of any length are read whole.
-    See the package for repeated rows, empty tables and extra columns.
+    ``min_item_words`` words identify nothing and are ignored; equal items count once. Null and
+    empty documents are clean, null ids are judged like any other, and texts of any length are read
+    whole. See the package for repeated rows, empty tables and extra columns.
     """
     index = stage(_item_windows(benchmark, window_words, min_item_words), "item-windows")
     overlaps = _item_overlaps(_matching_windows(docs, index))

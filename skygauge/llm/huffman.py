@@ -70,7 +70,7 @@ class HuffmanCode:
         return bits, arrays.to_lists(checkpoints, arrays.offsets_of(n_blocks))
 
     def decode(self, bits: pa.Array, checkpoints: pa.ListArray, counts: np.ndarray) -> np.ndarray:
-        """The ids of all sequences, one after another. All their blocks are decoded side by side."""
+        """The ids of all sequences, one after another. Their blocks are decoded side by side."""
         data, bounds = arrays.from_binary(bits)
         starts, block_offsets = arrays.from_lists(checkpoints)
         rows, nth = arrays.spread(np.diff(block_offsets))

@@ -45,7 +45,8 @@ class KMeansTree:
         self.n_leaves = 0
         self._root = self._grow(sample, np.random.default_rng(0), [])
 
-    def _grow(self, vectors: np.ndarray, random: np.random.Generator, leaves: list[np.ndarray]) -> int:
+    def _grow(self, vectors: np.ndarray, random: np.random.Generator, leaves: list) -> int:
+        """Build the subtree of some vectors, and add the centres of its leaves to ``leaves``."""
         k = min(self._branching, -(-len(vectors) // self._leaf_size))
         clusters = _clusters(vectors, k, random) if k > 1 else []
         if len(clusters) < 2:
@@ -71,7 +72,8 @@ class KMeansTree:
                 leaves[rows] = ~node
             elif len(rows):
                 nearest = _nearest(vectors[rows], self._nodes[node].centres)
-                pending += [(child, rows[nearest == n]) for n, child in enumerate(self._nodes[node].children)]
+                children = enumerate(self._nodes[node].children)
+                pending += [(child, rows[nearest == n]) for n, child in children]
         return leaves
 
     def visits(self, query: np.ndarray) -> Iterator[int]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
+from skygauge.llm.arrays import Batches
 from skygauge.llm.tables import Shared, octave, stage, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -106,7 +107,9 @@ class LanguageModels:
     limits: dict[str, float]
 
 
-def _cross_entropies(texts: pa.Array, models: list[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
+def _cross_entropies(
+    texts: pa.Array, models: list[CharacterModel]
+) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol for each model and text, and the number of symbols in each text."""
     grams, offsets = _grams(texts)
     gram_of, distinct = pd.factorize(grams)
@@ -119,7 +122,7 @@ def _cross_entropies(texts: pa.Array, models: list[CharacterModel]) -> tuple[np.
     return entropies, lengths
 
 
-def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.Array]]:
+def _by_label(batches: Batches) -> Iterator[tuple[str, bool, pa.Array]]:
     """Runs of texts that agree in language and in being set aside for calibration."""
     for batch in batches:
         labels = batch.select(["lang", "calibrates"]).to_pandas()
@@ -128,7 +131,7 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa
             yield from ((language, calibrates, texts[run]) for run in arrays.runs([texts]))
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches) -> Batches:
     for language, calibrates, texts in _by_label(batches):
         grams, n = np.unique(_grams(texts)[0], return_counts=True)
         columns = [pa.repeat(language, len(n)), grams.view(np.int64), n, n * (not calibrates)]
@@ -136,7 +139,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_grams(counts: DataFrame, max_grams: int) -> pd.DataFrame:
-    """Each language's share of ``max_grams``: its most frequent grams, in whole octaves of count."""
+    """Each language's share of ``max_grams``: its most frequent, in whole octaves of count."""
     n_languages = counts.select("lang").distinct().count()
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"{n_languages} labels are too many to be languages")
@@ -155,7 +158,7 @@ def _estimate(counts: pd.DataFrame, column: str) -> dict[str, CharacterModel]:
     }
 
 
-def _own_entropies(batches: Iterator[pa.RecordBatch], models: Shared) -> Iterator[pa.RecordBatch]:
+def _own_entropies(batches: Batches, models: Shared) -> Batches:
     for language, _, texts in _by_label(batches):
         if language in models.value:
             (bits,), _ = _cross_entropies(texts, [models.value[language]])
@@ -166,7 +169,8 @@ def _calibrate(
     unseen: DataFrame, models: dict[str, CharacterModel], false_rejections: float, margin: float
 ) -> dict[str, float]:
     shared = Shared(unseen.sparkSession, models)
-    entropies = unseen.mapInArrow(partial(_own_entropies, models=shared), "lang string, bits double")
+    measure = partial(_own_entropies, models=shared)
+    entropies = unseen.mapInArrow(measure, "lang string, bits double")
     step = (F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("bits")
     histogram = entropies.groupBy("lang", step).count().toArrow().to_pandas()
     limits = {}
@@ -196,10 +200,11 @@ def learn_languages(
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), calibrates.alias("calibrates"), whole_text().alias("text")
     )
-    partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_fit bigint")
-    totals = partial_counts.groupBy("lang", "gram").agg(*(F.sum(n).alias(n) for n in ("n", "n_fit")))
+    counted = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_fit bigint")
+    totals = counted.groupBy("lang", "gram").agg(*(F.sum(n).alias(n) for n in ("n", "n_fit")))
     counts = _frequent_grams(stage(totals, "grams"), max_grams)
-    limits = _calibrate(labelled.where("calibrates"), _estimate(counts, "n_fit"), false_rejections, margin)
+    unseen = labelled.where("calibrates")
+    limits = _calibrate(unseen, _estimate(counts, "n_fit"), false_rejections, margin)
     return LanguageModels(_estimate(counts, "n"), limits)
 
 
@@ -229,9 +234,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     symbol, and ``score`` its probability among the learnt languages. ``rejected`` says that even it
     fits worse than its calibrated limit, as with an unknown language or gibberish.
 
-    A text that is null or has no letter is ``und``, scores 0 and is rejected. If nothing was learnt,
-    all other texts are ``und`` too, but are not rejected. See the package for repeated rows, empty
-    tables and extra columns.
+    A text that is null or has no letter is ``und``, scores 0 and is rejected. If nothing was
+    learnt, all other texts are ``und`` too, but are not rejected. See the package for repeated
+    rows, empty tables and extra columns.
     """
     identify = arrays.run_udf(
         partial(_identify, learnt=Shared(docs.sparkSession, models)),

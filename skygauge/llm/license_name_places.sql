@@ -9,11 +9,16 @@ phrases(phrase, label) AS (
         (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')
 ),
 runs AS (
-    SELECT doc_id, unnest(range(len(words))) AS place, unnest([words[n + 1 : n + 4] FOR n IN range(len(words))]) AS run
+    SELECT doc_id, unnest(range(len(words))) AS place,
+        unnest([words[n + 1 : n + 4] FOR n IN range(len(words))]) AS run
     FROM split
 ),
-places AS (SELECT doc_id, place, label FROM runs JOIN phrases ON run[1] = phrase[1] AND run[: len(phrase)] = phrase)
+places AS (
+    SELECT doc_id, place, label
+    FROM runs JOIN phrases ON run[1] = phrase[1] AND run[: len(phrase)] = phrase
+)
 SELECT doc_id, len(any_value(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (doc_id)
 GROUP BY doc_id

@@ -28,7 +28,8 @@ def _split(text: str) -> list[str]:
 
 
 def _document_words() -> Column:
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    text = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
@@ -40,7 +41,8 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, fl
     """The inverse document frequency of each word. The empty word counts the documents."""
     held = F.array_append(F.array_intersect(_document_words(), _constants(vocabulary)), "")
     counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    n_docs = counts.get("", 0)
+    return {word: math.log1p((n_docs + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
 class _Index:
@@ -99,10 +101,10 @@ class _Index:
             return F.when(in_place, 0.0).otherwise(F.get(template["weights"], offset))
 
         def is_present(phrase: Column) -> Column:
-            due = start + phrase["offset"] + 1
+            wanted, due = phrase["words"], start + phrase["offset"] + 1
             return F.exists(
                 F.sequence(due - template["slack"], due + template["slack"]),
-                lambda at: F.when(at > 0, F.slice(words, at, F.size(phrase["words"])) == phrase["words"]),
+                lambda at: F.when(at > 0, F.slice(words, at, F.size(wanted)) == wanted),
             )
 
         score = F.aggregate(F.transform(template["words"], missed), F.lit(1.0), lambda a, b: a - b)
@@ -115,7 +117,8 @@ class _Index:
         return F.when((score >= self._min_score) & F.forall(template["phrases"], is_present), match)
 
     def matches(self, words: Column) -> Column:
-        return F.array_compact(F.transform(self._placements(words), lambda at: self._verified(words, at)))
+        verified = F.transform(self._placements(words), lambda at: self._verified(words, at))
+        return F.array_compact(verified)
 
 
 def scan_licenses(
@@ -125,9 +128,9 @@ def scan_licenses(
 
     A-Z is lower-cased, and words are separated by all ASCII other than letters and digits. A match
     has its ``template`` (the index in ``templates``), ``label``, ``start`` (in words, from 0) and
-    ``score``, the weighted share of the template's words that stand in place. It needs ``min_score``
-    and every key phrase within a few words of where it is due. Matches may overlap, and are ordered
-    by start and then template.
+    ``score``, the weighted share of the template's words that stand in place. It needs
+    ``min_score`` and every key phrase within a few words of where it is due. Matches may overlap,
+    and are ordered by start and then template.
 
     Null and empty texts have no words and no matches, and ``doc_id`` is not read. See the package
     for repeated rows, empty tables and extra columns.

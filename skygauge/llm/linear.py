@@ -54,7 +54,8 @@ class LinearModel(NamedTuple):
         for turn in range(_ITERATIONS):
             ahead = current + turn / (turn + 3) * (current - previous)
             errors = np.where(known, evidence.probabilities(ahead[:-1], ahead[-1]) - labels, 0)
-            slopes = np.bincount(columns, values * errors[rows], len(features)) + _PENALTY * (ahead[:-1] + 1)
+            penalties = _PENALTY * (ahead[:-1] + 1)
+            slopes = np.bincount(columns, values * errors[rows], len(features)) + penalties
             previous, current = current, ahead - steps * np.append(slopes, errors.sum())
             current[:-1] = np.maximum(current[:-1], 0)
         return cls(features, current[:-1], current[-1])

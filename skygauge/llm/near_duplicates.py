@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays, shingles
+from skygauge.llm.arrays import Batches
 from skygauge.llm.shingles import Banding
 from skygauge.llm.tables import attach, row_key, spare_name, stage
 from skygauge.operators.components import connected_components
@@ -55,7 +56,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """Each ``bucket``'s nodes but its ``pivot``, the one whose half keys are the most widely held."""
+    """Each ``bucket``'s nodes but its ``pivot``, the one whose half keys are most widely held."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     # A half key that nobody else holds is in no shared bucket, so most nodes form no keys at all.
     shared = halves.groupBy("half").count().where("count > 1")
@@ -66,7 +67,8 @@ def _members(nodes: DataFrame) -> DataFrame:
         "other", F.explode(F.slice("halves", 1, F.col("nth")))
     )
     keyed = pairs.select(F.xxhash64("other", "half").alias("bucket"), "node", "typicality")
-    pivots = keyed.groupBy("bucket").agg(F.max(F.struct("typicality", "node"))["node"].alias("pivot"))
+    most_typical = F.max(F.struct("typicality", "node"))["node"]
+    pivots = keyed.groupBy("bucket").agg(most_typical.alias("pivot"))
     members = join_on(keyed, pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
     return stage(members.drop("typicality"), "members")
 
@@ -81,23 +83,28 @@ def _texts(docs: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFram
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     pairs = candidates.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    similarity = arrays.run_udf(partial(shingles.similarities, width=likeness.shingle_words), "double")
-    return pairs.where(similarity("text_a", "text_b") >= likeness.threshold).drop("text_a", "text_b")
+    compare = partial(shingles.similarities, width=likeness.shingle_words)
+    similarity = arrays.run_udf(compare, "double")("text_a", "text_b")
+    return pairs.where(similarity >= likeness.threshold).select("a", "b")
 
 
 def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with each bucket's ``smallest`` set."""
     placed = members.join(nodes.select("node", "component", "n_shingles"), "node")
     buckets = placed.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("mixed"), F.min("n_shingles").alias("smallest")
+        (F.min("component") < F.max("component")).alias("mixed"),
+        F.min("n_shingles").alias("smallest"),
     )
     mixed = join_on(members, buckets.where("mixed"), ["bucket"])
     return stage(mixed.select("bucket", "node", "smallest"), "unsettled")
 
 
-def _linkable(unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _linkable(
+    unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness
+) -> DataFrame:
     """The members that share enough shingles with the rest to have a link in their bucket."""
-    listed = arrays.run_udf(partial(shingles.shingle_lists, width=likeness.shingle_words), "array<bigint>")
+    split = partial(shingles.shingle_lists, width=likeness.shingle_words)
+    listed = arrays.run_udf(split, "array<bigint>")
     concerned = texts.join(unsettled.select("node").distinct(), "node")
     held = concerned.select("node", F.explode(listed("text")).alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
@@ -106,11 +113,12 @@ def _linkable(unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, likeness
     partner = F.greatest("smallest", F.col("n_shingles") * likeness.threshold)
     in_common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
     able = described.where(in_common >= likeness.least_shared(F.col("n_shingles") + partner))
-    return stage(able.select("bucket", "node", "component", "component_size", "n_shingles", "parity"), "linkable")
+    kept = ("bucket", "node", "component", "component_size", "n_shingles", "parity")
+    return stage(able.select(*kept), "linkable")
 
 
 def _tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Set each block of a bucket's members against each block of those outside its main component."""
+    """Set each block of a bucket's members against each block outside its main component."""
     main = F.max(F.struct("component_size", "component"))["component"].alias("main")
     parts = members.groupBy("bucket", "component", "component_size").count()
     in_main = F.max(F.struct("component_size", "component", "count"))["count"]
@@ -139,7 +147,7 @@ def _blocks(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
     return zip(*(np.split(column, cuts) for column in [*map(np.asarray, numbers), bits]))
 
 
-def _screen_tiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+def _screen_tiles(batches: Batches, likeness: Likeness) -> Batches:
     """The pairs across components that neither their sizes nor their parity bits rule out."""
     for tiles in arrays.in_runs(batches, 32 * TILE_NODES):
         ends = []
@@ -159,7 +167,7 @@ def _components(
 ) -> DataFrame:
     """Add to the nodes their ``component``."""
     members = _members(nodes)
-    spokes = stage(members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), "spokes")
+    spokes = stage(members.select("pivot", "node").toDF("a", "b").distinct(), "spokes")
     texts = _texts(docs, nodes, spokes)
     joined = connected_components(nodes.drop("row", "halves"), _confirmed(spokes, texts, likeness))
     joined = stage(joined, "components")
@@ -171,13 +179,15 @@ def _components(
     for end in "ab":
         named = bridges.join(joined.select(F.col("node").alias(end), "component"), end)
         bridges = named.drop(end).withColumnRenamed("component", end)
-    return connected_components(joined.select("digest", "first_id", F.col("component").alias("node")), bridges)
+    contracted = joined.select("digest", "first_id", F.col("component").alias("node"))
+    return connected_components(contracted, bridges)
 
 
 def _groups(docs: DataFrame, likeness: Likeness, banding: Banding, tile_nodes: int) -> DataFrame:
     """For the key of each row that has words, its ``n_shingles`` and ``component_id``."""
     sketch = partial(shingles.sketch, width=likeness.shingle_words, banding=banding)
-    sketched = docs.select(row_key().alias("row"), arrays.run_udf(sketch, shingles.SKETCH)("text").alias("of"))
+    of_text = arrays.run_udf(sketch, shingles.SKETCH)("text")
+    sketched = docs.select(row_key().alias("row"), of_text.alias("of"))
     sketches = stage(sketched.select("row", "of.*"), "sketches")
     sets = stage(_components(docs, _nodes(sketches), likeness, tile_nodes), "sets")
     names = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))

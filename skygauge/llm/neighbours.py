@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
+from skygauge.llm.arrays import Batches
 from skygauge.llm.buckets import bucket_count
 from skygauge.llm.kmeans_tree import KMeansTree
 from skygauge.llm.tables import Shared, stage
@@ -51,8 +52,9 @@ class VectorIndex:
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    rows = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    return rows.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.max(vector).alias("vector"))
+    vec_id = F.col("vec_id").cast("bigint")
+    rows = vectors.where(vec_id.isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+    return rows.groupBy(vec_id.alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -74,9 +76,9 @@ def build_index(
 ) -> VectorIndex:
     """Index every ``embedding`` under its ``vec_id``.
 
-    The tree is fitted on at most ``sample_rows`` rows and ``MAX_SAMPLE_VALUES`` components. Rows take
-    no part if their id is null, or their vector is null, zero, not of the commonest length, or has a
-    null or non-finite component. Of rows that share an id, the greatest vector counts.
+    The tree is fitted on at most ``sample_rows`` rows and ``MAX_SAMPLE_VALUES`` components. Rows
+    take no part if their id is null, or their vector is null, zero, not of the commonest length, or
+    has a null or non-finite component. Of rows that share an id, the greatest vector counts.
     """
     spark, usable = vectors.sparkSession, stage(_usable(vectors), "vectors")
     dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
@@ -85,11 +87,12 @@ def build_index(
     tree = KMeansTree(_matrix(sample), branching, leaf_size)
 
     shared = Shared(spark, tree)
-    leaf = arrays.run_udf(lambda v: pa.array(shared.value.leaves_of(_matrix(pa.table({"vector": v})))), "bigint")
+    leaf = arrays.run_udf(partial(_leaves, tree=shared), "bigint")
     rows = stage(usable.withColumn("leaf", leaf("vector")), "index")
     counted = rows.groupBy("leaf").count().toArrow()
     sizes = np.bincount(counted["leaf"].to_numpy(), counted["count"].to_numpy(), tree.n_leaves)
-    return VectorIndex(rows, Shared(spark, _Layout(tree, arrays.offsets_of(sizes), shard_rows)), dimensions)
+    layout = _Layout(tree, arrays.offsets_of(sizes), shard_rows)
+    return VectorIndex(rows, Shared(spark, layout), dimensions)
 
 
 def _top(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
@@ -126,7 +129,7 @@ def _blocks(queries: pa.Table) -> Iterator[pa.Table]:
 def _ranked(found: DataFrame, n_queries: int, k: int) -> DataFrame:
     """Merge each query's lists. A task holds no more than the best so far of a few queries."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         best = []
         for run in arrays.in_runs(batches):
             pairs = []
@@ -137,17 +140,19 @@ def _ranked(found: DataFrame, n_queries: int, k: int) -> DataFrame:
             best = [_top(*map(np.concatenate, zip(*pairs)), k)]
         yield from best
 
-    bucket = F.pmod(F.xxhash64("query_id"), F.lit(bucket_count(found.sparkSession, n_queries, LANE_QUERIES)))
+    n_buckets = bucket_count(found.sparkSession, n_queries, LANE_QUERIES)
+    bucket = F.pmod(F.xxhash64("query_id"), F.lit(n_buckets))
     merged = found.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(merge, _FOUND)
     listed = merged.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
-    return listed.select("query_id", F.col("pos") + 1, "col.*").toDF("query_id", "rank", "vec_id", "score")
+    ranked = listed.select("query_id", F.col("pos") + 1, "col.*")
+    return ranked.toDF("query_id", "rank", "vec_id", "score")
 
 
 def _exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     """Brute force for a few queries: all of them against one block of rows after another."""
     shared = Shared(index.rows.sparkSession, queries)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for batch in batches:
             for block in _blocks(shared.value):
                 yield _best_of(_matrix(block) @ _matrix(batch).T, block, batch, k)
@@ -174,7 +179,7 @@ def _calibrate(index: VectorIndex, queries: pa.Table, k: int, recall: float) ->
     return n_visits
 
 
-def _route(batches: Iterator[pa.RecordBatch], layout: Shared, n_visits: int, k: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Batches, layout: Shared, n_visits: int, k: int) -> Batches:
     """One row for each query and shard, with the leaves to visit there."""
     tree, offsets, shard_rows = layout.value.tree, layout.value.offsets, layout.value.shard_rows
     sizes = np.diff(offsets).tolist()
@@ -196,7 +201,8 @@ def _route(batches: Iterator[pa.RecordBatch], layout: Shared, n_visits: int, k:
         shards, visits = (first[visits] + nth)[order], visits[order]
         starts = np.flatnonzero(arrays.changes(rows[visits], shards))
         probes = block.take(rows[visits[starts]]).append_column("shard", pa.array(shards[starts]))
-        yield probes.append_column("leaves", arrays.to_lists(leaves[visits], np.append(starts, len(visits))))
+        wanted = arrays.to_lists(leaves[visits], np.append(starts, len(visits)))
+        yield probes.append_column("leaves", wanted)
 
 
 def _shard(layout: Shared) -> Column:
@@ -232,7 +238,7 @@ def nearest_neighbours(
     calibration_queries: int = 256,
     lane_queries: int = LANE_QUERIES,
 ) -> DataFrame:
-    """The ``k`` largest inner products found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have ``vec_id`` and ``embedding`` and are screened like the index's rows; other columns
     are not read. A query never finds its own id, and finds all others if they are fewer than ``k``.

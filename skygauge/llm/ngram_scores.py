@@ -30,7 +30,7 @@ _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score doub
 
 @dataclass(frozen=True)
 class Smoothing:
-    """A context seen c times gets the weight ``trust * c / (c + prior)``; shorter ones get the rest."""
+    """A context seen c times has the weight ``trust * c / (c + prior)``, shorter ones the rest."""
 
     trust: float = 0.7
     prior: float = 20.0
@@ -70,7 +70,7 @@ class _Tokens:
         return np.where(self._positions > 0, np.roll(values, 1), at_start)
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1, the tokens that end an n-gram, and its keys. An end token precedes each text."""
+        """For each n, the tokens that end an n-gram, and its keys. An end precedes each text."""
         keys = self.keys
         for n in range(1, order + 1):
             if n > 1:
@@ -97,7 +97,8 @@ def _add_counts(counts: np.ndarray) -> pa.Table:
     counts = counts.take(np.argsort(counts["key"].copy()))
     first = np.flatnonzero(arrays.changes(counts["key"]))
     totals = np.add.reduceat(counts["n"].astype(np.int64), first)
-    return pa.table({"key": counts["key"][first].view(np.int64), "n": totals, "is_token": counts["is_token"][first]})
+    keys, is_token = counts["key"][first].view(np.int64), counts["is_token"][first]
+    return pa.table({"key": keys, "n": totals, "is_token": is_token})
 
 
 def learn_ngrams(
@@ -110,7 +111,8 @@ def learn_ngrams(
     spark = docs.sparkSession
     n_buckets = bucket_count(spark, order * text_size(docs), _TEXT_BYTES_PER_BUCKET)
     deal = partial(_deal_counts, order=order, n_buckets=n_buckets)
-    counted = regroup(docs.select("text"), _COUNT, deal, _add_counts, "key bigint, n bigint, is_token boolean")
+    schema = "key bigint, n bigint, is_token boolean"
+    counted = regroup(docs.select("text"), _COUNT, deal, _add_counts, schema)
     counts = tables.stage(counted, "ngrams")
 
     n, types = F.col("n"), counts.where("is_token")
@@ -119,7 +121,8 @@ def learn_ngrams(
     common = types.where(is_common).select("key", "n").toArrow()
     n_tokens, n_texts = types.agg(F.sum(n), F.sum(F.when(F.col("key") == int(_END), n))).first()
     bloom = build_filter(counts, filter_bytes)
-    summary = _Summary(order, bloom, _by_key(*common.columns), n_texts or 0, n_tokens or 0, int(n_types[0]))
+    totals = n_texts or 0, n_tokens or 0, int(n_types[0])
+    summary = _Summary(order, bloom, _by_key(*common.columns), *totals)
     rest = counts.where((n < 2 ** (bloom.lowest - 1)) | (F.col("is_token") & ~is_common))
     return NgramModel(Shared(spark, summary), rest.select("key", "n"))
 
@@ -147,7 +150,9 @@ def _wanted_keys(texts: pa.Array, summary: Shared) -> pa.ListArray:
     return arrays.to_lists(keys[np.argsort(rows, kind="stable")].view(np.int64), offsets)
 
 
-def _probabilities(tokens: _Tokens, known: _Summary, joined: pd.Series, smoothing: Smoothing) -> np.ndarray:
+def _probabilities(
+    tokens: _Tokens, known: _Summary, joined: pd.Series, smoothing: Smoothing
+) -> np.ndarray:
     """Each token's probability, interpolated from the shortest context to the longest."""
     middles = np.append(0, (3 * 2.0 ** np.arange(_TOP_OCTAVE) - 1) / 2)
     bounds, contexts = np.full(len(tokens.keys), known.n_tokens.bit_length(), np.uint8), None
@@ -164,14 +169,18 @@ def _probabilities(tokens: _Tokens, known: _Summary, joined: pd.Series, smoothin
             probabilities = known.add_one(np.minimum(middles[octaves], known.n_tokens))
         else:
             seen = middles[contexts]
-            probabilities += smoothing.trust * (middles[octaves] - seen * probabilities) / (seen + smoothing.prior)
+            excess = middles[octaves] - seen * probabilities
+            probabilities += smoothing.trust * excess / (seen + smoothing.prior)
         # An n-gram is no more frequent than either end of it, which rules out most false hits.
-        contexts = tokens.previous(octaves, np.uint8(known.n_texts.bit_length() * (contexts is None)))
+        at_start = known.n_texts.bit_length() if contexts is None else 0
+        contexts = tokens.previous(octaves, np.uint8(at_start))
         bounds = np.minimum(octaves, contexts)
     return probabilities
 
 
-def _score(texts: pa.Array, entries: pa.ListArray, summary: Shared, smoothing: Smoothing) -> pa.StructArray:
+def _score(
+    texts: pa.Array, entries: pa.ListArray, summary: Shared, smoothing: Smoothing
+) -> pa.StructArray:
     tokens, known, joined = _Tokens(texts), summary.value, _by_key(*entries.flatten().flatten())
     counts = _counts_of(tokens.keys, known.common)
     counts[counts == 0] = _counts_of(tokens.keys[counts == 0], joined)
@@ -184,11 +193,14 @@ def _score(texts: pa.Array, entries: pa.ListArray, summary: Shared, smoothing: S
     )
 
 
-def score_documents(docs: DataFrame, model: NgramModel, smoothing: Smoothing = Smoothing()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: NgramModel, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Add ``score``, the model's log10 probability of the whole ``text``, and its ``perplexity``.
 
     Also adds ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens`` and, to compare
-    with, ``base_score``: the same measure from exact counts of single tokens with add-one smoothing.
+    with, ``base_score``: the same measure from exact counts of single tokens with add-one
+    smoothing.
 
     A null or empty text is just its end token. A model of no texts gives every text the score 0.
     Null ids are scored like any other. See the package for repeated rows, empty tables and extra

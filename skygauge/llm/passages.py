@@ -9,7 +9,6 @@ An automaton holds only what its own shard may contain, so the work stays in pro
 corpus however many passages recur. Words are removed only on a literal match.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import ahocorasick
@@ -18,9 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from skygauge.llm import arrays
+from skygauge.llm.arrays import Batches
 from skygauge.llm.buckets import bucket_count, regroup, text_size
 from skygauge.llm.tables import spare_name, stage, with_fields
 from skygauge.llm.words import AS_WRITTEN, SPACE, Words
@@ -53,7 +54,9 @@ def _earliest(repeats: np.ndarray) -> np.ndarray:
     return repeats.compress(leads).take(np.cumsum(leads) - 1)
 
 
-def _deal_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _deal_windows(
+    docs: pa.RecordBatch, width: int, n_buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Send each distinct window to its hash's bucket once, however often the run holds it.
 
     Its other holders meet the run's earliest in a salted bucket, so no window makes a bucket hot.
@@ -80,10 +83,11 @@ def _link_to_earlier(windows: np.ndarray) -> pa.Table:
     sources = _earliest(repeats)
     later = repeats["doc_id"] > sources["doc_id"]
     links = {name: repeats[name][later] for name in ("doc_id", "position", "once")}
-    return pa.table(links | {"source_id": sources["doc_id"][later], "start": sources["position"][later]})
+    origins = {"source_id": sources["doc_id"][later], "start": sources["position"][later]}
+    return pa.table(links | origins)
 
 
-def _join_links(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _join_links(batches: Batches, width: int) -> Batches:
     """Join windows that follow each other in both documents into spans of the earlier one.
 
     Spans break at fixed positions of the source, so that near copies ask for the same ones. A
@@ -95,21 +99,23 @@ def _join_links(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         breaks = arrays.changes(doc_id, position - steps, once, source_id, start - steps, stretch)
         first = np.flatnonzero(breaks | ~once)
         length = np.diff(first, append=len(start)) + width - 1
-        yield pa.record_batch([doc_id[first], source_id[first], start[first], length], ["doc_id", *_SPAN])
+        spans = [doc_id[first], source_id[first], start[first], length]
+        yield pa.record_batch(spans, ["doc_id", *_SPAN])
 
 
 def _recurring_spans(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
     """For each ``doc_id``, spans of earlier documents that cover all it shares with any of them."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     deal = partial(_deal_windows, width=width, n_buckets=n_buckets)
-    links = regroup(texts, _WINDOW, deal, _link_to_earlier, _LINKS)
-    in_order = links.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+    # In a fixed order, a task that is run again deals and joins exactly as it did before.
+    links = regroup(texts.sortWithinPartitions("doc_id"), _WINDOW, deal, _link_to_earlier, _LINKS)
+    in_order = links.repartition("doc_id").sortWithinPartitions(*links.columns)
     schema = "doc_id bigint, source_id bigint, start int, length bigint"
     return in_order.mapInArrow(partial(_join_links, width=width), schema)
 
 
 class _Shard:
-    """Some documents as one ``line`` of words between single spaces; word i begins at ``gaps[i]``."""
+    """Documents as one ``line`` of words. The single space before word i is at ``gaps[i]``."""
 
     def __init__(self, docs: pa.Table):
         self.rows = docs["row"].combine_chunks()
@@ -128,8 +134,9 @@ def _cut_passages(docs: pa.Table, spans: pa.Table) -> pa.Table:
     starts = spans["first"].to_numpy() + spans["start"].to_numpy()
     ends = starts + spans["length"].to_numpy()
     inside = ends <= spans["end"].to_numpy()
-    passages = [shard.line[a : b + 1] for a, b in zip(shard.gaps[starts[inside]], shard.gaps[ends[inside]])]
-    return spans.filter(inside).select(_SPAN).append_column("passage", pa.array(passages, pa.binary()))
+    gaps = zip(shard.gaps[starts[inside]], shard.gaps[ends[inside]])
+    passages = pa.array([shard.line[before : after + 1] for before, after in gaps], pa.binary())
+    return spans.filter(inside).select(_SPAN).append_column("passage", passages)
 
 
 def _repeated_words(shard: _Shard, passages: pa.Table) -> np.ndarray:
@@ -138,7 +145,8 @@ def _repeated_words(shard: _Shard, passages: pa.Table) -> np.ndarray:
     doc_ids = shard.doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
     depth = np.zeros(len(rows) + 1, np.int64)
     # Of equal passages an automaton keeps the last, which must be that of the earliest document.
-    passages = passages.sort_by([("source_id", "descending")]).select(["passage", "source_id", "length"])
+    passages = passages.select(["passage", "source_id", "length"])
+    passages = passages.sort_by([("source_id", "descending")])
     for run in arrays.runs([passages["passage"]], AUTOMATON_BYTES):
         automaton = ahocorasick.Automaton()
         for passage, *origin in zip(*passages[run].to_pydict().values()):
@@ -153,7 +161,7 @@ def _repeated_words(shard: _Shard, passages: pa.Table) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
+def _clean_shard(docs: pa.Table, passages: pa.Table, row_type: pa.DataType) -> pa.Table:
     shard = _Shard(docs)
     words = shard.words
     removed = np.flatnonzero(_repeated_words(shard, passages))
@@ -167,7 +175,8 @@ def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
     for start, stop in zip(words.starts[first], resumes):
         keep[start:stop] = False
     cut = np.bincount(rows, resumes - words.starts[first], len(words.counts)).astype(np.int64)
-    texts = arrays.to_binary(words.written[keep], arrays.offsets_of(np.diff(words.bounds) - 1 - cut))
+    bounds = arrays.offsets_of(np.diff(words.bounds) - 1 - cut)
+    texts = arrays.to_binary(words.written[keep], bounds)
 
     spans = arrays.to_struct(start=first - words.offsets[rows], end=end - words.offsets[rows])
     cleaned = arrays.to_struct(
@@ -176,7 +185,7 @@ def _clean_shard(docs: pa.Table, passages: pa.Table) -> pa.Table:
         n_removed=np.diff(np.searchsorted(removed, words.offsets)),
         removed_spans=arrays.to_lists(spans, np.searchsorted(first, words.offsets)),
     )
-    return pa.table({"row": shard.rows, "cleaned": cleaned})
+    return pa.table({"row": shard.rows.cast(row_type), "cleaned": cleaned})
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -210,7 +219,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     )
     by_target = wanted.join(passages, list(_SPAN)).groupBy("shard")
     schema = StructType().add("row", docs.schema).add("cleaned", StructType.fromDDL(_CLEANED))
-    results = shards().cogroup(by_target).applyInArrow(_clean_shard, schema)
+    row_type, tasks = to_arrow_type(docs.schema), shards().cogroup(by_target)
+    results = tasks.applyInArrow(lambda rows, own: _clean_shard(rows, own, row_type), schema)
 
     name = spare_name(docs, "_cleaned")
     text = F.when(F.col("row.text").isNotNull(), F.col("cleaned.text"))

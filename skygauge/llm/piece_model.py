@@ -50,8 +50,9 @@ class PieceModel:
         self.longest_piece = max(map(len, self._ids))
 
         is_lossless = b"".join(surfaces[n] for n in library.encode(_PROBE)) == f" {_PROBE}".encode()
-        if not is_lossless or not all(library.get_score(n).is_integer() for n in self._ids.values()):
-            raise ValueError("only byte-pair models with byte fallback and no normalisation will do")
+        has_ranks = all(library.get_score(number).is_integer() for number in self._ids.values())
+        if not (is_lossless and has_ranks):
+            raise ValueError("not a byte-pair model with byte fallback and without normalisation")
 
         self._is_cut = (np.arange(2**16) >> 14) != 0b10
         for piece in self._ids:
@@ -59,7 +60,7 @@ class PieceModel:
 
     def pieces(self) -> pa.Table:
         """Each ``piece`` that encoding can produce, with its ``id`` and its ``merges``."""
-        ranks = {piece: -int(self._library.get_score(number)) for piece, number in self._ids.items()}
+        ranks = {piece: -int(self._library.get_score(n)) for piece, n in self._ids.items()}
         merges = pa.array([_merges(piece, ranks) for piece in ranks], pa.list_(pa.int64()))
         ids = pa.array(self._ids.values(), pa.int32())
         return pa.table({"piece": list(ranks), "id": ids, "merges": merges}).drop_null()
@@ -84,4 +85,5 @@ class PieceModel:
         numbers = np.where(known, values, self._library.unk_id()).astype(np.int32, copy=False)
         data, ends = arrays.from_binary(self._surfaces.take(numbers))
         texts = arrays.to_binary(data, ends[offsets])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)

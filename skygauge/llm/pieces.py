@@ -10,7 +10,6 @@ earliest merge wherever two paths differ, which is just what byte-pair encoding
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays, tables
+from skygauge.llm.arrays import Batches
 from skygauge.llm.lexicon import Lexicon
 from skygauge.llm.piece_model import PieceModel
 from skygauge.llm.tables import Shared, stage, whole_text
@@ -34,15 +34,17 @@ def load_piece_model(path: str) -> PieceModel:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The substrings of each word that are pieces. Any other character has minus its place as id."""
+    """Each word's substrings that are pieces. Any other character has minus its place as id."""
     length, start, end = F.length("word"), F.col("start"), F.col("end")
+    furthest = F.least(length, start + model.longest_piece)
     substrings = (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(length, start + model.longest_piece))))
+        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces()))
-    edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (end == start + 1))
+    is_edge = F.col("id").isNotNull() | (end == start + 1)
+    edges = substrings.join(pieces, "piece", "left").where(is_edge)
     edge = F.struct(start, end, F.coalesce("id", -end).alias("id"), "merges")
     return edges.select(*words.columns, edge.alias("edge"))
 
@@ -70,11 +72,13 @@ def _viterbi(edges: Column, length: Column) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct, non-empty ``word``."""
-    lattices = _edges(words, model).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
+    by_word = _edges(words, model).groupBy(*words.columns)
+    lattices = by_word.agg(F.collect_list("edge").alias("edges"))
 
     def spelt(piece_id: Column) -> Column:
         in_hex = F.regexp_extract_all(F.hex(F.substring("word", -piece_id, 1)), F.lit(".."), 0)
-        bytewise = F.transform(in_hex, lambda b: F.conv(b, 16, 10).cast("int") + model.first_byte_id)
+        first = model.first_byte_id
+        bytewise = F.transform(in_hex, lambda byte: first + F.conv(byte, 16, 10).cast("int"))
         return F.when(piece_id < 0, bytewise).otherwise(F.array(piece_id))
 
     path = _viterbi(F.col("edges"), F.length("word"))
@@ -85,7 +89,7 @@ def _fit_lattice(words: pa.Array) -> pa.BooleanArray:
     return pc.less_equal(pc.binary_length(words), LATTICE_WORD_BYTES)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], model: Shared) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches, model: Shared) -> Batches:
     for run in arrays.in_runs(batches, 4 * arrays.RUN_BYTES):
         words, n = model.value.split(run["text"]).values.value_counts().flatten()
         yield pa.record_batch({"word": words, "n": n}).filter(_fit_lattice(words))
@@ -103,15 +107,21 @@ def _compress(texts: pa.Array) -> pa.BinaryArray:
     return pa.array([compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
 
-def _assemble(compressed: pa.Array, rare: pa.ListArray, model: Shared, common: Shared) -> pa.StructArray:
-    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist()), pa.binary())
+def _assemble(
+    compressed: pa.Array, rare: pa.ListArray, model: Shared, common: Shared
+) -> pa.StructArray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = pa.array(map(decompress, compressed.to_pylist()), pa.binary())
     lexicon = common.value.extended(*rare.flatten().flatten())
     ids, _ = lexicon.encode(model.value.split(texts), model.value.encode_words)
     round_trips = pc.equal(model.value.decode(ids), texts)
-    return arrays.to_struct(ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), round_trips=round_trips)
+    n_pieces = ids.value_lengths().cast(pa.int64())
+    return arrays.to_struct(ids=ids, n_pieces=n_pieces, round_trips=round_trips)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 * 2**20) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 * 2**20
+) -> DataFrame:
     """Replace ``text`` by ``ids``, as the SentencePiece library gives them, and ``n_pieces``.
 
     ``round_trips`` says that decoding gives the text back, which fails only where it holds the
@@ -135,7 +145,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32
     n_tasks = max(1, math.ceil(sizes[0] / 5 / _LATTICE_BYTES_PER_TASK))
     lexicon = stage(segment_words(words.repartition(n_tasks, "word"), model), "lexicon")
 
-    is_common = tables.octave(F.col("n")) >= tables.lowest_octave(sizes, broadcast_bytes, at_least=2)
+    lowest = tables.lowest_octave(sizes, broadcast_bytes, at_least=2)
+    is_common = tables.octave(F.col("n")) >= lowest
     frequent = lexicon.where(is_common).select("word", "ids").toArrow()
     common = Lexicon.empty().extended(*(column.combine_chunks() for column in frequent.columns))
     known = {"model": shared, "common": Shared(spark, common)}
@@ -143,10 +154,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32
     rare = tables.look_up(docs, wanted, lexicon.where(~is_common).select("word", "ids"), "word")
 
     key, entries = tables.spare_name(docs, "_row"), tables.spare_name(docs, "_rare")
+    # The join moves every text, which it can do at little over half the size.
     compressed = docs.withColumn(key, tables.row_key()).withColumn(
         "text", arrays.run_udf(_compress, "binary")(whole_text())
     )
-    assemble = arrays.run_udf(partial(_assemble, **known), "ids array<int>, n_pieces bigint, round_trips boolean")
+    schema = "ids array<int>, n_pieces bigint, round_trips boolean"
+    assemble = arrays.run_udf(partial(_assemble, **known), schema)
     joined = tables.attach(compressed, rare, entries, F.col(key))
     return tables.with_fields(joined, assemble("text", entries)).drop("text", key, entries)
 

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with one row of findings per document."""
+"""Each operator applied to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
+    """The words that each document loses to 13-word runs of earlier ones, and the rest's digest."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window_words=13)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
@@ -78,7 +78,7 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, by a chain that first judges whether it is of low quality."""
+    """How likely each document is toxic, by a chain that first judges its quality."""
     docs = _texts(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").withColumn("low_quality", F.col("quality") == 0)
     return classify(docs, train_chain(docs, labels, ["low_quality", "toxic"])).drop("text")
@@ -99,6 +99,6 @@ def token_file_digests(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under a model that has not seen the seventh marked ``held_out``."""
+    """Each document's probability under a model that has not seen the ``held_out`` seventh."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, 7))
     return score_documents(docs, learn_ngrams(docs.where(~F.col("held_out")))).drop("text")

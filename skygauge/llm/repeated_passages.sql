@@ -1,17 +1,21 @@
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM words
 ),
 judged AS (
-    SELECT doc_id, word, place, len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats
+    SELECT doc_id, word, place,
+        len(run) = 13 AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats
     FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -11,7 +11,7 @@ from skygauge.llm import arrays
 from skygauge.llm.words import LOWER_CASE, Words
 
 PARITY_BITS = 1024
-SKETCH = "n_shingles bigint, digest struct<a: bigint, b: bigint>, halves array<bigint>, parity binary"
+SKETCH = "n_shingles bigint, digest struct<a bigint, b bigint>, halves array<bigint>, parity binary"
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class Banding:
     def halves(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row of half keys for each of the non-empty sets that begin at ``starts``."""
         multipliers = arrays.mix(np.arange(1, self.n_halves * self.hashes_per_half + 1)) | 1
-        halves, permuted = np.zeros((self.n_halves, len(starts)), np.uint64), np.empty_like(shingles)
+        halves = np.zeros((self.n_halves, len(starts)), np.uint64)
+        permuted = np.empty_like(shingles)
         for n, multiplier in enumerate(multipliers):
             minhashes = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
             halves[n % self.n_halves] = arrays.combine(halves[n % self.n_halves], minhashes)
@@ -74,7 +75,8 @@ def sketch(texts: pa.Array, width: int, banding: Banding) -> pa.StructArray:
     digest = np.zeros((2, len(texts)), np.uint64)
     parity = np.zeros((len(texts), PARITY_BITS // 64), np.uint64)
     halves[filled] = banding.halves(shingles, offsets[filled])
-    digest[:, filled] = [np.add.reduceat(s, offsets[filled]) for s in (shingles, arrays.mix(shingles))]
+    for sums, terms in zip(digest, (shingles, arrays.mix(shingles))):
+        sums[filled] = np.add.reduceat(terms, offsets[filled])
     cells = arrays.rows_of(offsets) * parity.shape[1] + arrays.hash_range(shingles, parity.shape[1])
     np.bitwise_xor.at(parity.ravel(), cells, np.uint64(1) << (shingles & 63))
 
@@ -89,7 +91,8 @@ def sketch(texts: pa.Array, width: int, banding: Banding) -> pa.StructArray:
 
 def similarities(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
     """The Jaccard similarity of each text's whole set with that of its counterpart."""
-    sets = [np.split(s, at[1:-1]) for s, at in (shingle_sets(side, width) for side in (texts, others))]
+    ragged = (shingle_sets(side, width) for side in (texts, others))
+    sets = [np.split(shingles, offsets[1:-1]) for shingles, offsets in ragged]
     shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)])
     total = np.array([len(a) + len(b) for a, b in zip(*sets)])
     return pa.array(shared / np.maximum(total - shared, 1))

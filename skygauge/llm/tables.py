@@ -106,7 +106,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, findings: DataFrame, name: str, key: Column | None = None) -> DataFrame:
-    """Add column ``name`` from ``findings``, which has a row key and a value for some of the rows."""
+    """Add the column ``name`` from ``findings``, which has a value for some of the row keys."""
     ours, theirs = spare_name(rows, "_our_key"), spare_name(rows, "_their_key")
     keyed = rows.withColumn(ours, row_key() if key is None else key)
     joined = keyed.join(findings.toDF(theirs, name), F.col(ours) == F.col(theirs), "left")
@@ -114,7 +114,7 @@ def attach(rows: DataFrame, findings: DataFrame, name: str, key: Column | None =
 
 
 def look_up(docs: DataFrame, wanted: Column, table: DataFrame, key: str) -> DataFrame:
-    """For each row key, the rows of ``table`` whose ``key`` is in the document's array ``wanted``."""
+    """For each row key, the rows of ``table`` whose ``key`` is in the document's ``wanted``."""
     requests = docs.select(row_key().alias("row"), F.explode(wanted).alias(key))
     entries = F.collect_set(F.struct(*table.columns)).alias("entries")
     return stage(requests.join(table, key).groupBy("row").agg(entries), "entries")

@@ -10,7 +10,6 @@ leaves nothing half-written:
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
+from skygauge.llm.arrays import Batches
 from skygauge.llm.huffman import HuffmanCode, code_lengths
 from skygauge.llm.tables import Shared, read_tokenizer, store, whole_text, with_fields
 from skygauge.llm.tokenising import TextEncoder
@@ -42,9 +42,7 @@ def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind).astype(np.intp), bounds // kind.itemsize
 
 
-def _tokenise(
-    batches: Iterator[pa.RecordBatch], tokenizer: Shared, end_id: int, kind: np.dtype
-) -> Iterator[pa.RecordBatch]:
+def _tokenise(batches: Batches, tokenizer: Shared, end_id: int, kind: np.dtype) -> Batches:
     encoder = TextEncoder(tokenizer.value)
     for run in arrays.in_runs(batches):
         ids, offsets = arrays.from_lists(encoder.encode(run["text"]))
@@ -53,7 +51,7 @@ def _tokenise(
 
 
 def _id_counts(tokenised: DataFrame, n_ids: int, kind: np.dtype) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         n = np.zeros(n_ids, np.int64)
         for run in arrays.in_runs(batches):
             n += np.bincount(_unpack(run["packed"], kind)[0], minlength=n_ids)
@@ -72,7 +70,7 @@ def _compress(packed: pa.Array, code: Shared, kind: np.dtype) -> pa.StructArray:
     return arrays.to_struct(n_tokens=np.diff(offsets), bits=bits, checkpoints=checkpoints)
 
 
-def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(batches: Batches) -> Batches:
     shard, n_before = np.int32(TaskContext.get().partitionId()), 0
     for batch in batches:
         offsets = n_before + arrays.offsets_of(batch["n_tokens"].to_numpy())
@@ -109,14 +107,16 @@ def write_token_files(
 
     with scratch_folder(spark, "coded") as coded_path:
         with scratch_folder(spark, "tokens") as tokens_path:
-            tokenised = store(texts.mapInArrow(tokenise, "doc_id bigint, packed binary"), tokens_path)
+            tokenised = texts.mapInArrow(tokenise, "doc_id bigint, packed binary")
+            tokenised = store(tokenised, tokens_path)
             counts = _id_counts(tokenised, n_ids, kind)
             lengths = code_lengths(counts, max_code_bits)
             listed = pa.table({"id": np.arange(n_ids), "length": lengths.astype(np.int32)})
             store(spark.createDataFrame(listed).coalesce(1), f"{path}/code")
 
             compress = partial(_compress, code=Shared(spark, HuffmanCode(lengths)), kind=kind)
-            coded = with_fields(tokenised, arrays.run_udf(compress, _CODED)("packed")).drop("packed")
+            compressed = arrays.run_udf(compress, _CODED)("packed")
+            coded = with_fields(tokenised, compressed).drop("packed")
             # The serial number lets a range end between equal rows.
             coded = store(coded.withColumn("serial", F.monotonically_increasing_id()), coded_path)
         _write_in_order(coded, path, counts.sum())
@@ -135,7 +135,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
         ids, offsets = code.value.decode(bits, checkpoints, counts), arrays.offsets_of(counts)
         return _pack(ids, offsets, np.dtype("<u4")) if packed else arrays.to_lists(ids, offsets)
 
-    ids = arrays.run_udf(decode, "binary" if packed else "array<int>")("bits", "checkpoints", "n_tokens")
+    decoded = arrays.run_udf(decode, "binary" if packed else "array<int>")
+    ids = decoded("bits", "checkpoints", "n_tokens")
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
     placed = documents.join(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), "shard")
     start = (F.col("first") + F.col("offset")).alias("start")

@@ -26,8 +26,8 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Gives the ids that the library gives for whole texts, without added special tokens.
 
-    A plain byte-level tokenizer never lets a token cross certain borders. With one, texts are cut at
-    those and the library sees each distinct word once, which is several times faster.
+    A plain byte-level tokenizer never lets a token cross certain borders. With one, texts are cut
+    at those and the library sees each distinct word once, which is several times faster.
     """
 
     def __init__(self, content: bytes):
@@ -62,12 +62,14 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = arrays.from_binary(texts)
         content = data.tobytes()
-        if not self._is_plain_byte_level() or any(token.encode() in content for token in self._added):
+        has_added_token = any(token.encode() in content for token in self._added)
+        if has_added_token or not self._is_plain_byte_level():
             return self._encode_each(texts)
         if len(self._lexicon.words) > REMEMBERED_WORDS:
             self._lexicon = Lexicon(*(column[: REMEMBERED_WORDS // 2] for column in self._lexicon))
         pairs = byte_pairs(data).astype(np.intp)
         cut_after = self._cut_between[pairs]
         cut_after[:-1] |= self._cut_before[pairs[1:]]
-        ids, self._lexicon = self._lexicon.encode(cut_into_words(data, bounds, cut_after), self._encode_each)
+        words = cut_into_words(data, bounds, cut_after)
+        ids, self._lexicon = self._lexicon.encode(words, self._encode_each)
         return ids

@@ -41,20 +41,24 @@ def _word_evidence(texts: pa.Array, wanted: np.ndarray | None = None) -> Evidenc
 def _with_verdict(evidence: Evidence, link: int, probabilities: np.ndarray) -> Evidence:
     """Add a category's probability and its complement, so that it can count for or against."""
     feature = 2**_FEATURE_BITS + 2 * link
-    return evidence.with_feature(feature, probabilities).with_feature(feature + 1, 1 - probabilities)
+    in_favour = evidence.with_feature(feature, probabilities)
+    return in_favour.with_feature(feature + 1, 1 - probabilities)
 
 
 def _evidence_column(wanted: np.ndarray | None = None) -> Column:
     def listed(texts: pa.Array) -> pa.StructArray:
         n_rows, rows, features, values = _word_evidence(texts, wanted)
         offsets = np.searchsorted(rows, np.arange(n_rows + 1))
-        return arrays.to_struct(features=arrays.to_lists(features, offsets), values=arrays.to_lists(values, offsets))
+        features, values = (arrays.to_lists(column, offsets) for column in (features, values))
+        return arrays.to_struct(features=features, values=values)
 
     return arrays.run_udf(listed, "features array<bigint>, values array<double>")("text")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, n_folds: int) -> DataFrame:
-    """Distinct texts with their ``labels`` and ``fold``, for at most ``max_rows`` ids drawn by lot."""
+def _examples(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, n_folds: int
+) -> DataFrame:
+    """Distinct texts with ``labels`` and a ``fold``, for at most ``max_rows`` ids drawn by lot."""
     links = range(len(categories))
     strongest = F.array(*(F.max(F.col("labels")[link]) for link in links)).alias("labels")
     marks = F.array(*((F.col(name).cast("double") > 0).cast("double") for name in categories))
@@ -68,16 +72,21 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
 def _tallies(n_links: int, n_folds: int) -> Column:
     """The examples by category, label and fold."""
     cells = np.ndindex(n_links, 2, n_folds)
-    counts = [F.count_if((F.col("labels")[link] == label) & (F.col("fold") == fold)) for link, label, fold in cells]
+    counts = [
+        F.count_if((F.col("labels")[link] == label) & (F.col("fold") == fold))
+        for link, label, fold in cells
+    ]
     return F.array(*counts).cast("array<int>").alias("tallies")
 
 
-def _telling_features(examples: DataFrame, n_links: int, n_folds: int, limit: int) -> dict[tuple[int, int], np.ndarray]:
+def _telling_features(
+    examples: DataFrame, n_links: int, n_folds: int, limit: int
+) -> dict[tuple[int, int], np.ndarray]:
     """For each category and left-out fold, the features most clearly over-represented in positives.
 
     Fold number ``n_folds`` leaves out nothing.
     """
-    held = examples.select("labels", "fold", F.explode(_evidence_column()["features"]).alias("feature"))
+    held = examples.withColumn("feature", F.explode(_evidence_column()["features"]))
     positives = F.count_if(F.array_max("labels") > 0).alias("positives")
     counted = held.groupBy("feature").agg(_tallies(n_links, n_folds), positives)
     counted = counted.where(F.col("positives") >= _MIN_POSITIVES).toArrow().sort_by("feature")
@@ -87,11 +96,14 @@ def _telling_features(examples: DataFrame, n_links: int, n_folds: int, limit: in
     chosen = {}
     for link, left_out in np.ndindex(n_links, n_folds + 1):
         folds = np.arange(n_folds) != left_out
-        (n_without, n_with), (all_without, all_with) = (holding[:, link] @ folds).T, overall[link] @ folds
+        n_without, n_with = (holding[:, link] @ folds).T
+        all_without, all_with = overall[link] @ folds
         share, n = (all_with + 1) / (all_with + all_without + 2), n_with + n_without
-        deviations = (n_with - share * n) / np.sqrt((n + 2) * share * (1 - share)) * (n_with >= _MIN_POSITIVES)
+        deviations = (n_with - share * n) / np.sqrt((n + 2) * share * (1 - share))
+        deviations[n_with < _MIN_POSITIVES] = 0
         best = np.argsort(-deviations, kind="stable")[:limit]
-        chosen[link, left_out] = np.sort(counted["feature"].to_numpy()[best[deviations[best] >= _MIN_DEVIATIONS]])
+        best = np.sort(best[deviations[best] >= _MIN_DEVIATIONS])
+        chosen[link, left_out] = counted["feature"].to_numpy()[best]
     return chosen
 
 
@@ -115,14 +127,19 @@ def train_chain(
     sample = examples.select("labels", "fold", words, F.xxhash64("text").alias("lot"))
     sample = sample.orderBy("lot").limit(max_rows).toArrow().flatten()
     features, offsets = arrays.from_lists(sample["words.features"])
-    evidence = Evidence(len(sample), arrays.rows_of(offsets), features, arrays.from_lists(sample["words.values"])[0])
+    values, _ = arrays.from_lists(sample["words.values"])
+    evidence = Evidence(len(sample), arrays.rows_of(offsets), features, values)
     folds, marks = sample["fold"].to_numpy(), arrays.from_lists(sample["labels"])[0]
 
     chain = {}
     for link, category in enumerate(categories):
         verdicts, own = 2**_FEATURE_BITS + np.arange(2 * link), marks[link :: len(categories)]
         *blind, chain[category] = (
-            LinearModel.fit(evidence, np.append(chosen[link, fold], verdicts), np.where(folds == fold, np.nan, own))
+            LinearModel.fit(
+                evidence,
+                np.append(chosen[link, fold], verdicts),
+                np.where(folds == fold, np.nan, own),
+            )
             for fold in range(n_folds + 1)
         )
         out_of_fold = np.choose(folds, [model.predict(evidence) for model in blind])
@@ -136,18 +153,20 @@ def _predict(texts: pa.Array, chain: Shared) -> pa.ListArray:
     for link, model in enumerate(models):
         columns.append(model.predict(evidence))
         evidence = _with_verdict(evidence, link, columns[-1])
-    return arrays.to_lists(np.column_stack(columns).ravel(), np.arange(len(texts) + 1) * len(models))
+    offsets = np.arange(len(texts) + 1) * len(models)
+    return arrays.to_lists(np.column_stack(columns).ravel(), offsets)
 
 
 def classify(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """Add for each category a flag of that name, and its probability as ``<category>_score``.
 
-    The flag needs a probability above ``threshold``. Only ``text`` is read, and all of it. A null or
-    empty one gets the probability of a text without any telling word. See the package for repeated
-    rows, empty tables and extra columns.
+    The flag needs a probability above ``threshold``. Only ``text`` is read, and all of it. A null
+    or empty one gets the probability of a text without any telling word. See the package for
+    repeated rows, empty tables and extra columns.
     """
     name, added = spare_name(docs, "_probabilities"), {}
     for link, category in reversed(list(enumerate(chain))):
         added |= {category: F.col(name)[link] > threshold, f"{category}_score": F.col(name)[link]}
-    predict = arrays.run_udf(partial(_predict, chain=Shared(docs.sparkSession, chain)), "array<double>")
+    shared = Shared(docs.sparkSession, chain)
+    predict = arrays.run_udf(partial(_predict, chain=shared), "array<double>")
     return docs.withColumn(name, predict("text")).withColumns(added).drop(name)

@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from skygauge.llm.arrays import combine, from_binary, mix, offsets_of, padded, rows_of, spread
+from skygauge.llm.arrays import combine, from_binary, offsets_of, padded, rows_of, spread
 
 SPACE = ord(" ")
 

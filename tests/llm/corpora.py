@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts in them are made up."""
 
 from collections.abc import Iterable, Sequence
+from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -8,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.definitions import sql_for
 from skygauge.llm.tables import TABLES
 from skygauge.sources.tables import table_path
 from tests.comparison import assert_rows
@@ -37,7 +37,8 @@ def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like results and working columns, and one whose name needs quoting."""
     working = ["row", "key", "shard", "words", "_fields", "_row", "_our_key", "odd.name"]
-    return rows.withColumns({name: F.lit("mine") for name in [*names, *working]})
+    added = {name: F.lit("mine") for name in [*names, *working]}
+    return rows.withColumns(added | {"fetched_at": F.timestamp_seconds(F.lit(0))})
 
 
 def by_id(rows: DataFrame) -> dict[int | None, Row]:
@@ -52,11 +53,12 @@ def write_documents(spark: SparkSession, folder: object, rows: Iterable[Sequence
     return str(folder)
 
 
-def assert_query_matches(spark: SparkSession, query, data_dir: str) -> None:
-    """The query gives what its statement says, in the columns that the statement has."""
+def assert_query_matches(spark: SparkSession, query, sql_file: str, data_dir: str) -> None:
+    """The query gives what a statement says, in the columns that the statement has."""
     documents = spark.read.schema(TABLES["documents"]).parquet(table_path(data_dir, "documents"))
+    statement = (files("skygauge.llm") / sql_file).read_text()
     with duckdb.connect() as database:
-        expected = database.register("documents", documents.toArrow()).sql(sql_for(query))
+        expected = database.register("documents", documents.toArrow()).sql(statement)
         actual = query(spark, data_dir)
         assert actual.columns[: len(expected.columns)] == expected.columns
         assert_rows(actual.select(expected.columns), expected.fetchall())

@@ -34,7 +34,8 @@ def test_recall_is_reached_with_uneven_lengths_and_a_third_of_the_rows_equal(spa
     table = vectors(spark, enumerate(points.tolist()))
     index = build_index(table, sample_rows=1000, shard_rows=300)
     queries = table.where("vec_id % 10 = 0")
-    found = nearest_neighbours(index, queries, k=10, calibration_queries=100, lane_queries=100).toPandas()
+    found = nearest_neighbours(index, queries, k=10, calibration_queries=100, lane_queries=100)
+    found = found.toPandas()
 
     recalls = {}
     for query_id, own in found.sort_values("rank").groupby("query_id"):
@@ -52,9 +53,11 @@ def test_recall_is_reached_with_uneven_lengths_and_a_third_of_the_rows_equal(spa
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = [(1, [1, 0]), (2, [2, 0]), (2, [2, 0]), (3, [2, 5]), (4, [-1, 0]), (4, [-7, 0])]
     bad = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 1, 1]]
-    table = with_clashes(vectors(spark, [*good, *enumerate(bad, 10), (None, [9, 9])]), "leaf", "score")
+    rows = [*good, *enumerate(bad, 10), (None, [9, 9])]
+    table = with_clashes(vectors(spark, rows), "leaf", "score")
     found = nearest_neighbours(build_index(table), table.where("vec_id = 1 or vec_id > 9"), k=20)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
 
 

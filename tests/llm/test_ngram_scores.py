@@ -26,7 +26,8 @@ from tests.llm.corpora import (
 def ngrams(text, order):
     """For each token, the n-grams that end in it, shortest first."""
     tokens = (None, *text.split(), None)
-    return [[tokens[end - n : end] for n in range(1, min(order, end) + 1)] for end in range(2, len(tokens) + 1)]
+    ends = range(2, len(tokens) + 1)
+    return [[tokens[end - n : end] for n in range(1, min(order, end) + 1)] for end in ends]
 
 
 def plain_scores(training, texts, order):
@@ -51,29 +52,34 @@ def test_a_full_filter_is_never_too_low_and_rarely_too_high(spark):
     keys, counts = mix(np.arange(300_000)), np.random.default_rng(0).zipf(2.0, 200_000)
     table = spark.createDataFrame(pa.table({"key": keys[:200_000].view(np.int64), "n": counts}))
     bloom = build_filter(table, max_bytes=2**20)
-    errors = bloom.octaves(keys, np.full(len(keys), 63)) - np.append(np.frexp(counts)[1], [0] * 100_000)
+    exact = np.append(np.frexp(counts)[1], [0] * 100_000)
+    errors = bloom.octaves(keys, np.full(len(keys), 63)) - exact
     assert bloom.lowest == 1 and errors.min() == 0 and np.mean(errors > 0) < 0.025
 
 
 @pytest.mark.parametrize("order, filter_bytes", [(3, 2**20), (2, 400)])
 def test_scores_do_not_depend_on_how_much_fits_in_the_filter(spark, order, filter_bytes):
     training = [prose(n % 20, 100) for n in range(30)] + [""]
-    texts = [training[0], " ".join(training[0].split()[::-1]), prose(0, 100, "bb"), "", prose(99, 20_000)]
+    backwards = " ".join(training[0].split()[::-1])
+    texts = [training[0], backwards, prose(0, 100, "bb"), "", prose(99, 20_000)]
     model = learn_ngrams(corpus(spark, enumerate(training)), order, filter_bytes, common_tokens=20)
     scored = by_id(score_documents(corpus(spark, enumerate(texts)), model))
     assert (model.summary.value.filter.lowest > 1) == (filter_bytes == 400)
-    assert [scored[n].score for n in range(len(texts))] == pytest.approx(plain_scores(training, texts, order), rel=1e-4)
+    expected = plain_scores(training, texts, order)
+    assert [scored[n].score for n in range(len(texts))] == pytest.approx(expected, rel=1e-4)
     assert scored[0].perplexity < scored[1].perplexity < scored[2].perplexity
 
 
 def test_exact_counts_match_their_statement(spark, small_data, tmp_path):
-    odd = write_documents(spark, tmp_path, enumerate([*ODD_TEXTS * 3, "X É é x", prose(0, 500)], -3))
+    texts = [*ODD_TEXTS * 3, "X É é x", prose(0, 500)]
+    odd = write_documents(spark, tmp_path, enumerate(texts, -3))
     for data_dir in (small_data, odd):
-        assert_query_matches(spark, language_model_scores, data_dir)
+        assert_query_matches(spark, language_model_scores, "add_one_scores.sql", data_dir)
 
 
 def test_rows_with_null_or_repeated_ids_are_scored_by_their_own_text(spark):
-    docs = with_clashes(corpus(spark, [(None, "a"), (1, "b b"), (1, "b b"), (1, "c z")]), "score", "_counts")
+    rows = [(None, "a"), (1, "b b"), (1, "b b"), (1, "c z")]
+    docs = with_clashes(corpus(spark, rows), "score", "_counts")
     scored = score_documents(docs, learn_ngrams(corpus(spark, [(None, "a b b c")])))
     expected = [(None, 2, 2, "mine"), (1, 3, 3, "mine"), (1, 3, 3, "mine"), (1, 3, 2, "mine")]
     assert_rows(scored.select("doc_id", "n_tokens", "n_known", "_counts"), expected)
@@ -82,4 +88,5 @@ def test_rows_with_null_or_repeated_ids_are_scored_by_their_own_text(spark):
 def test_a_model_of_nothing_scores_zero(spark):
     model = learn_ngrams(corpus(spark, []))
     assert score_documents(corpus(spark, []), model).collect() == []
-    assert_rows(score_documents(corpus(spark, [(1, "a b")]), model), [(1, "a b", 3, 0, 0, 0.0, 0.0, 1.0)])
+    scored = score_documents(corpus(spark, [(1, "a b")]), model)
+    assert_rows(scored, [(1, "a b", 3, 0, 0, 0.0, 0.0, 1.0)])

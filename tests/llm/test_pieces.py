@@ -48,10 +48,11 @@ def test_odd_rows_are_encoded_and_decoded(spark, model, library):
     rows = [*enumerate(texts), (None, "no id"), (50, "twice"), (50, "twice"), (50, "other")]
     encoded = encode_pieces(with_clashes(corpus(spark, rows), "ids", "word", "_rare"), model)
     expected = [
-        (doc_id, library.encode(text or ""), text != "a ▁mark", (text or "").replace("▁", " "), "mine")
+        (doc_id, library.encode(text or ""), text != "a ▁mark", (text or "").replace("▁", " "))
         for doc_id, text in rows
     ]
-    assert_rows(decode_pieces(encoded, model).select("doc_id", "ids", "round_trips", "text", "_rare"), expected)
+    decoded = decode_pieces(encoded, model).where("_rare = 'mine'")
+    assert_rows(decoded.select("doc_id", "ids", "round_trips", "text"), expected)
 
 
 def test_words_beyond_the_broadcast_get_their_ids_from_the_lattice_by_a_join(spark, library):
@@ -73,4 +74,5 @@ def test_bad_ids_decode_to_marks(spark, model):
 
 def test_an_empty_table_stays_empty(spark, model):
     encoded = encode_pieces(corpus(spark, []), model)
-    assert (encoded.columns, encoded.collect()) == (["doc_id", "ids", "n_pieces", "round_trips"], [])
+    assert encoded.columns == ["doc_id", "ids", "n_pieces", "round_trips"]
+    assert encoded.collect() == []

@@ -70,7 +70,8 @@ def test_encoding_by_words_changes_no_id(encoders, texts):
 
 def test_odd_rows_are_stored_in_order_of_id(spark, out_dir):
     texts = [*ODD_TEXTS, prose(0, 30_000), "a<|endoftext|>b"]
-    rows = [(-4, "first"), *enumerate(texts), *[(70, "same")] * 9, (70, "a longer one"), (None, "last")]
+    rows = [(-4, "first"), *enumerate(texts)]
+    rows += [*[(70, "same")] * 9, (70, "a longer one"), (None, "last")]
     docs = with_clashes(corpus(spark, rows[::-1]), "packed", "bits")
     write_token_files(docs, out_dir, tokenizer_path(BYTE_TOKENIZER), end_id=2)
     with pytest.raises(AnalysisException):
@@ -78,7 +79,8 @@ def test_odd_rows_are_stored_in_order_of_id(spark, out_dir):
 
     assert_rows(read_token_files(spark, out_dir), stored(rows))
     files = sorted(Path(out_dir, "documents").glob("*.parquet"))
-    assert [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()] == [n for n, _ in rows]
+    on_disk = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]
+    assert on_disk == [n for n, _ in rows]
 
 
 def test_digests_of_the_sample_corpus(spark, small_data):
