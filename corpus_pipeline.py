@@ -40,7 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 50 words or more to its smallest id. A text that loses all words goes.
 
-    ``n_chars`` is corrected where a text was cut. Other rows, null texts included, stay as they are.
+    ``n_chars`` is corrected where a text was cut. Other rows, null texts included, stay as they
+    are.
     """
     cleaned, was_cut = remove_repeated_passages(docs.select(COLUMNS)), F.col("n_removed") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
@@ -70,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
