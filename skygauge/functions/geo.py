@@ -14,6 +14,7 @@ AXES = ("x", "y", "z")
 
 # Positions are multiples of about a nanometre, so repeated splitting of a cube always ends.
 _STEPS_PER_METRE = 2.0**30
+SMALLEST_CUBE_M = 1 / _STEPS_PER_METRE
 
 
 def position(lat: Column, lng: Column) -> Column:
@@ -51,11 +52,11 @@ def whole_metres(distance: Column) -> Column:
     return F.greatest(F.floor(distance + 0.5), F.lit(1))
 
 
-def _cube_at(point: Column, side_m: float, shift_m: tuple[float, ...]) -> Column:
+def _cube_at(point: Column, side_m: float | Column, shift_m: tuple[float, ...]) -> Column:
     return F.struct(*[F.floor((point[a] + by) / side_m).alias(a) for a, by in zip(AXES, shift_m)])
 
 
-def cube(point: Column, side_m: float) -> Column:
+def cube(point: Column, side_m: float | Column) -> Column:
     """The grid cube that holds a position."""
     return _cube_at(point, side_m, (0, 0, 0))
 

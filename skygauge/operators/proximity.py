@@ -1,6 +1,6 @@
 """Exact neighbour searches that stay cheap where points crowd together."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -10,6 +10,7 @@ from pyspark.sql.window import WindowSpec
 
 from skygauge.functions.geo import (
     AXES,
+    SMALLEST_CUBE_M,
     box_distance_m,
     box_reach_m,
     cube,
@@ -18,11 +19,13 @@ from skygauge.functions.geo import (
     distance_m,
     whole_metres,
 )
+from skygauge.operators.joins import join_on
 from skygauge.workspace import stage
 
 Filter = Callable[[DataFrame], DataFrame]
 
 LEAF_SIZE = 64
+RIM_LEAF_SIZE = 16
 
 _SPLIT = 4
 _SEARCH = ("origin_id", "group")
@@ -64,6 +67,46 @@ def cubes_in_reach(points: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def cover_circles(
+    searches: DataFrame, points: DataFrame, keys: Sequence[str], radius_m: float
+) -> tuple[DataFrame, DataFrame]:
+    """Divide the points within ``radius_m`` of each search's ``centre`` among a few cells.
+
+    ``searches`` is like ``cubes_in_reach`` and ``points`` like ``with_cube``, and they meet only on
+    equal ``keys``. Returns each search once for every ``cell`` that lies wholly in its circle, and
+    each point once for every cell that it is in. A cell on the rim is split until its points are
+    few enough to be judged singly. So a search costs about the root of the number of points in
+    reach.
+    """
+    centre, low, high = F.col("centre"), F.col("low"), F.col("high")
+    top = F.array(F.struct(*AXES))
+    searches, points = (rows.withColumn("cell", top).drop(*AXES) for rows in (searches, points))
+    inside, members, side_m = [], [], radius_m / 2
+    while True:
+        inside.append(searches.where("is_inside").drop("is_inside", "centre"))
+        members.append(points)
+        on_rim = searches.where(~F.col("is_inside"))
+        if on_rim.isEmpty():
+            return reduce(DataFrame.unionByName, inside), reduce(DataFrame.unionByName, members)
+
+        side_m, cell = side_m / _SPLIT, [*keys, "cell"]
+        sizes = points.groupBy(*cell).count().join(on_rim.select(*cell).distinct(), cell)
+        side = F.when(F.col("count") > RIM_LEAF_SIZE, side_m).otherwise(SMALLEST_CUBE_M)
+        finer = {"parent": F.col("cell"), "cell": F.array_append("cell", cube(F.col("spot"), side))}
+        split = stage(join_on(points, sizes, cell).withColumns(finer), "cells")
+        boxes = split.groupBy(*cell, "parent").agg(
+            _per_axis(F.min, "spot").alias("low"), _per_axis(F.max, "spot").alias("high")
+        )
+        reached = (
+            on_rim.withColumnRenamed("cell", "parent")
+            .join(boxes, [*keys, "parent"])
+            .where(box_distance_m(centre, low, high) <= radius_m)
+            .withColumn("is_inside", box_reach_m(centre, low, high) <= radius_m)
+        )
+        searches = stage(reached.select(searches.columns), "rim")
+        points = split.select(points.columns)
+
+
 def _summarise(placed: DataFrame) -> DataFrame:
     """Per cube and group: how many targets there are, the box around them, and the first one."""
     return placed.groupBy("group", "parent", "cube").agg(

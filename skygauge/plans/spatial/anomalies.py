@@ -1,26 +1,22 @@
 """Hours in which one place departs from its normal temperature and its neighbours do not.
 
 Pairing every site with every neighbour would cost the square of a town's size in each hour. So
-histograms of grid cubes first clear the ordinary sites, and only the few others meet neighbours.
+histograms of grid cubes first clear the ordinary sites, and the medians of the few others are
+narrowed down in ever finer histograms. No site meets more than the neighbours on its very rim.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.geo import AXES, distance_m, position
+from skygauge.functions.geo import AXES, position
 from skygauge.functions.times import HOUR, period_start
 from skygauge.operators.locations import sites
 from skygauge.operators.observations import hourly_temperatures
-from skygauge.operators.proximity import cubes_in_reach, with_cube
-from skygauge.operators.ranks import (
-    Rank,
-    bands_at_ranks,
-    lower_middle,
-    upper_middle,
-    values_in_bands,
-)
+from skygauge.operators.proximity import cover_circles, cubes_in_reach, with_cube
+from skygauge.operators.ranks import Rank, lower_middle, upper_middle, values_in_bands
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_tables
 from skygauge.workspace import stage
@@ -29,9 +25,10 @@ _SITE_HOUR = ["location_id", "hour"]
 _CUBE_HOUR = [*AXES, "hour"]
 _SEARCH = ["centre_id", "hour"]
 
-# Histogram bands per degree: for clearing all sites, and for closing in on a suspect's median.
-_COARSE_BANDS = 2
-_FINE_BANDS = 32
+_BANDS_PER_DEGREE = 2
+# A band that holds a median and more than so many sites is cut into so many narrower ones.
+_SITES_PER_BAND = 128
+_BAND_SPLIT = 16
 
 
 def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
@@ -52,7 +49,7 @@ def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _band(anomaly: Column, per_degree: int = _COARSE_BANDS) -> Column:
+def _band(anomaly: Column, per_degree: int = _BANDS_PER_DEGREE) -> Column:
     return F.floor(anomaly * per_degree)
 
 
@@ -87,28 +84,50 @@ def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours:
     return placed.join(uncleared, _SITE_HOUR, "semi")
 
 
+def _bands_at_ranks(counts: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
+    """Of the bands within each ``wider`` one, those that hold one of the search's ``ranks``."""
+    wider = [*_SEARCH, "wider", "n_below", "n_total"]
+    in_order = Window.partitionBy(*wider).orderBy("band")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n, below = F.col("n"), F.col("n_below")
+    placed = {
+        "n_below": below + F.sum(n).over(in_order) - n,
+        "n_total": F.coalesce("n_total", F.sum(n).over(whole)),
+    }
+    holds = [rank(F.col("n_total")).between(below + 1, below + n) for rank in ranks.values()]
+    bands = counts.groupBy(*wider, "band").agg(F.sum(n).alias("n")).withColumns(placed)
+    return stage(bands.where(F.array_contains(F.array(*holds), True)).drop("wider"), "bands")
+
+
 def _anomalies_at_ranks(
     searches: DataFrame, placed: DataFrame, radius_m: float, ranks: Mapping[str, Rank]
 ) -> DataFrame:
     """Per search, the anomalies at some positions among the sites within ``radius_m`` of it.
 
-    ``searches`` has a row for each cube in reach of a ``centre``. A cube wholly inside the radius
-    is counted from its histogram, and is opened only at the few narrow bands that hold a position.
+    ``searches`` has a row for each cube in reach of a ``centre``. The cells that make up its circle
+    are counted from their histograms, and opened only at the few narrow bands that hold a position.
     """
-    members = placed.select(
-        *_CUBE_HOUR,
-        "spot",
-        "anomaly",
-        _band(F.col("anomaly"), _FINE_BANDS).alias("band"),
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    histograms = members.groupBy(*_CUBE_HOUR, "band").agg(F.sum("n").alias("n"))
-    is_near = F.col("is_inside") | (distance_m(F.col("centre"), F.col("spot")) <= radius_m)
-    inner = searches.where("is_inside").join(histograms, _CUBE_HOUR)
-    on_rim = searches.where(~F.col("is_inside")).join(members, _CUBE_HOUR).where(is_near)
-    bands = bands_at_ranks(inner.unionByName(on_rim.select(*inner.columns)), _SEARCH, ranks)
-    opened = bands.join(searches, _SEARCH).join(members, [*_CUBE_HOUR, "band"]).where(is_near)
-    return values_in_bands(opened, _SEARCH, "anomaly", ranks)
+    points = placed.select(*_CUBE_HOUR, "spot", "anomaly")
+    parts, members = cover_circles(searches, points, ["hour"], radius_m)
+    anomaly, n, cell = F.col("anomaly"), F.count("*").alias("n"), ["hour", "cell"]
+    everything = {"wider": F.lit(0), "n_below": F.lit(0), "n_total": F.lit(None).cast("bigint")}
+    pending, opened = parts.withColumns(everything), []
+    wider, per_degree = F.lit(0), _BANDS_PER_DEGREE
+    while True:
+        band = _band(anomaly, per_degree)
+        histograms = members.groupBy(*cell, wider.alias("wider"), band.alias("band"))
+        bands = _bands_at_ranks(pending.join(histograms.agg(n), [*cell, "wider"]), ranks)
+        # No band parts equal values, but then a cell counts those as one row.
+        is_narrow = (F.col("n") <= _SITES_PER_BAND) | (per_degree > _BAND_SPLIT**4)
+        values = members.groupBy(*cell, band.alias("band"), anomaly).agg(n)
+        narrow = bands.where(is_narrow).drop("n")
+        opened.append(narrow.join(parts, _SEARCH).join(values, [*cell, "band"]))
+        crowded = bands.where(~is_narrow).drop("n").withColumnRenamed("band", "wider")
+        if crowded.isEmpty():
+            # Bands of different widths may share a number, but never the count below them.
+            found = reduce(DataFrame.unionByName, opened).withColumn("band", F.col("n_below"))
+            return values_in_bands(found, _SEARCH, "anomaly", ranks)
+        pending, wider, per_degree = crowded.join(parts, _SEARCH), band, per_degree * _BAND_SPLIT
 
 
 def with_neighbours_median(

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from skygauge.definitions import sql_for
 from skygauge.functions.geo import position
 from skygauge.operators.components import connected_components
 from skygauge.operators.proximity import nearest_by_group
-from skygauge.plans.spatial.anomalies import neighbour_check
+from skygauge.plans.spatial.anomalies import local_departures, neighbour_check
 from skygauge.plans.spatial.interpolation import estimate_unobserved_locations
 from skygauge.plans.spatial.regions import heat_regions, location_clusters
+from skygauge.workspace import stage
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.rows import frame, location, observation, write_tables
 
@@ -112,3 +114,39 @@ def test_a_link_holds_up_to_the_rounded_distance(spark, tmp_path):
     locations = [location(n, metres * degrees_per_metre, 0) for n, metres in enumerate(along)]
     clusters = location_clusters(spark, write_tables(tmp_path, locations=locations))
     assert Counter(row.cluster_id for row in clusters.collect()) == {0: 3, 3: 1}
+
+
+def town(spark, n_sites):
+    """One hour's anomalies in a square of about 50 km, where one site in fifty is far too warm."""
+    random = Random(n_sites)
+    rows = [
+        (n, random.uniform(15, 15.45), random.uniform(105, 105.45), random.gauss(warmth, 0.3))
+        for n, warmth in enumerate([6, *[0] * 49] * (n_sites // 50))
+    ]
+    sites = frame(spark, "location_id bigint, lat double, lng double, anomaly double", rows)
+    usual = {"hour": F.lit(0), "avg_temp": F.col("anomaly"), "normal_temp": F.lit(0.0)}
+    return sites.withColumns(usual | {"spot": position(F.col("lat"), F.col("lng"))})
+
+
+def test_doubling_a_town_far_from_quadruples_its_candidate_pairs(spark, monkeypatch):
+    def counted(rows, label):
+        stored = stage(rows, label)
+        n_pairs[-1] += stored.count() * (label == "rim")
+        return stored
+
+    monkeypatch.setattr("skygauge.operators.proximity.stage", counted)
+    n_pairs = []
+    for n_sites in (3000, 6000):
+        n_pairs.append(0)
+        sites = town(spark, n_sites)
+        found = local_departures(sites, radius_m=25_000, limit=3, min_neighbours=3)
+    assert 0 < n_pairs[1] < 3.2 * n_pairs[0]
+
+    values = np.array(sites.orderBy("location_id").select("spot.*", "anomaly").collect())
+    chord_m = 2 * 6_371_000 * math.sin(25_000 / 2 / 6_371_000)
+    expected = []
+    for n in range(0, n_sites, 50):
+        others = np.delete(values, n, axis=0)
+        near = others[np.linalg.norm(others[:, :3] - values[n, :3], axis=1) <= chord_m, 3]
+        expected.append((n, len(near), float(np.median(near))))
+    assert_rows(found.select("location_id", "n_neighbours", "expected_temp"), expected)
