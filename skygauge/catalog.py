@@ -33,6 +33,7 @@ from skygauge.plans.producer.publishing import (
     publish_observations,
     rejected_readings,
 )
+from skygauge.plans.quality.curation import curate_observations
 from skygauge.plans.quality.faults import frozen_temperatures, temperature_spikes
 from skygauge.plans.quality.profiles import observation_quality_profile, place_coverage
 from skygauge.plans.quality.spellings import place_name_variants
@@ -162,6 +163,7 @@ JOBS = (
     frozen_temperatures,
     temperature_spikes,
     place_name_variants,
+    curate_observations,
     hourly_series_filled,
     diurnal_profile,
     feels_like_daily,

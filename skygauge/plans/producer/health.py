@@ -65,10 +65,10 @@ def clock_offsets(polls: DataFrame, delay_s: int, n_peers: int = 64) -> DataFram
     """Per feed, how far its clock is from the usual one, and how far behind the leading one.
 
     Poll ids rise as the calls come in, so the stamps of ``n_peers`` successive polls should lie on
-    one line. The watermark follows the leading clock, and drops the messages of any feed that trails
-    that by ``delay_s``. Of two clocks so far apart, the one at fault is 'ahead' or 'behind'. A feed
-    that loses messages though its own clock is right is 'overtaken'. A feed that never polled among
-    others is 'unknown'.
+    one line. The watermark follows the leading clock, and drops the messages of any feed that
+    trails that by ``delay_s``. Of two clocks so far apart, the one at fault is 'ahead' or 'behind'.
+    A feed that loses messages though its own clock is right is 'overtaken'. A feed that never
+    polled among others is 'unknown'.
     """
     stamp, number = F.col("stamp_us"), F.col("number") % n_peers
     peers = Window.partitionBy(F.floor(F.col("number") / n_peers))

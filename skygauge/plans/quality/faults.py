@@ -9,6 +9,9 @@ from skygauge.operators.sequences import in_even_blocks, runs, with_neighbours
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
 
+FROZEN_POINTS, FROZEN_SPAN_S = 3, 2 * HOUR
+SPIKE_JUMP, SPIKE_WITHIN_S = 8.0, 2 * HOUR
+
 _ORDER = ("epoch_s", "temperature")
 
 
@@ -18,22 +21,20 @@ def _points(observations: DataFrame) -> DataFrame:
     return in_even_blocks(rows, F.col("epoch_s")).distinct()
 
 
-def frozen_runs(observations: DataFrame, min_points: int, min_span_s: int) -> DataFrame:
+def frozen_runs(
+    observations: DataFrame, min_points: int = FROZEN_POINTS, min_span_s: int = FROZEN_SPAN_S
+) -> DataFrame:
     """Runs of one exact temperature with at least ``min_points`` points over ``min_span_s``."""
-    first, last = F.col("first.epoch_s"), F.col("last.epoch_s")
+    first, last = F.col("first.epoch_s").alias("first_s"), F.col("last.epoch_s").alias("last_s")
     is_frozen = (F.col("n_rows") >= min_points) & (last - first >= min_span_s)
     points = _points(observations)
     frozen = runs(points, PLACE, _ORDER, F.col("block"), "temperature", wanted=is_frozen)
-    return frozen.select(
-        *PLACE,
-        local_time(first).alias("started_at"),
-        local_time(last).alias("ended_at"),
-        "temperature",
-        F.col("n_rows").alias("n_points"),
-    )
+    return frozen.select(*PLACE, first, last, "temperature", F.col("n_rows").alias("n_points"))
 
 
-def spikes(observations: DataFrame, jump: float, within_s: int) -> DataFrame:
+def spikes(
+    observations: DataFrame, jump: float = SPIKE_JUMP, within_s: int = SPIKE_WITHIN_S
+) -> DataFrame:
     """Points more than ``jump`` degrees above, or below, both neighbours ``within_s`` of them."""
     sides = (F.col("previous"), F.col("next"))
     rises = [F.col("temperature") - side["temperature"] for side in sides]
@@ -41,24 +42,33 @@ def spikes(observations: DataFrame, jump: float, within_s: int) -> DataFrame:
     height = F.greatest(F.least(*rises), -F.greatest(*rises))
     # Rounding keeps a jump of exactly the limit from counting. It is slow, so it is tried last.
     is_spike = near[0] & near[1] & (height > jump) & (F.round(height, 6) > jump)
-    return with_neighbours(_points(observations), PLACE, _ORDER, F.col("block"), is_spike).select(
-        *PLACE,
-        local_time(F.col("epoch_s")).alias("event_time"),
-        "temperature",
-        F.col("previous.temperature").alias("previous_temp"),
-        F.col("next.temperature").alias("next_temp"),
-    )
+    return with_neighbours(_points(observations), PLACE, _ORDER, F.col("block"), is_spike)
 
 
 def frozen_temperatures(
-    spark: SparkSession, data_dir: str, min_points: int = 3, min_span_s: int = 2 * HOUR
+    spark: SparkSession,
+    data_dir: str,
+    min_points: int = FROZEN_POINTS,
+    min_span_s: int = FROZEN_SPAN_S,
 ) -> DataFrame:
     """Find places that report one temperature for hours: stale data under fresh stamps."""
-    return frozen_runs(read_table(spark, data_dir, "observations"), min_points, min_span_s)
+    return frozen_runs(read_table(spark, data_dir, "observations"), min_points, min_span_s).select(
+        *PLACE,
+        local_time(F.col("first_s")).alias("started_at"),
+        local_time(F.col("last_s")).alias("ended_at"),
+        "temperature",
+        "n_points",
+    )
 
 
 def temperature_spikes(
-    spark: SparkSession, data_dir: str, jump: float = 8.0, within_s: int = 2 * HOUR
+    spark: SparkSession, data_dir: str, jump: float = SPIKE_JUMP, within_s: int = SPIKE_WITHIN_S
 ) -> DataFrame:
     """Flag single temperatures that jump away from both neighbours and distort the averages."""
-    return spikes(read_table(spark, data_dir, "observations"), jump, within_s)
+    return spikes(read_table(spark, data_dir, "observations"), jump, within_s).select(
+        *PLACE,
+        local_time(F.col("epoch_s")).alias("event_time"),
+        "temperature",
+        F.col("previous.temperature").alias("previous_temp"),
+        F.col("next.temperature").alias("next_temp"),
+    )

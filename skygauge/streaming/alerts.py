@@ -31,8 +31,8 @@ _SPAN = "city string, province string, started_at timestamp, ended_at timestamp,
 class _SpanView(FoldedView):
     """A table of each place's spans, filed under the day on which they start.
 
-    A batch adds its own spans and reads nothing, however old its stamps. Spans that touch are joined
-    when they are read, and for good when their day is next rewritten.
+    A batch adds its own spans and reads nothing, however old its stamps. Spans that touch are
+    joined when they are read, and for good when their day is next rewritten.
     """
 
     PEAKS: ClassVar[Sequence[str]] = ()

@@ -87,7 +87,7 @@ class Poller:
         return _keep(distinct_coordinates(self.locations, self.limits), self.out_dir)
 
     def poll(self, poll_id: int) -> Outcome:
-        """Poll once. If any request fails, nothing is published. Errors are returned, not raised."""
+        """Poll once. If any request fails, nothing is published. Errors become the outcome."""
         outcome, failure_status = None, "provider_failed"
         try:
             with scratch_folder(self.locations.sparkSession, "poll") as scratch:
@@ -112,7 +112,8 @@ class Poller:
                 outcome = Outcome("published", epoch_s, n_sent, n_rejected)
                 if n_rejected:
                     kept = ("polled_at", *PLACE, *COORDINATE, *MEASURES, "error_text", "reason")
-                    self._append(readings.dropna(subset="reason").select(*kept), "rejected_readings")
+                    rejected = readings.dropna(subset="reason").select(*kept)
+                    self._append(rejected, "rejected_readings")
         except Exception as error:
             log.exception("poll %d met an error", poll_id)
             lost = Outcome(failure_status, int(self.clock(poll_id)), error_text=repr(error))

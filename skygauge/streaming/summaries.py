@@ -37,7 +37,8 @@ class SlidingAverages(FoldedView):
         super().__init__(spark, out_dir)
         self.length_s, self.slide_s = length_s, slide_s
         by_time = Partitioning.by_period("window_start", 10 * MINUTE)
-        path, settle = f"{self.out_dir}/sliding_sums", add_up([*WINDOW_KEY, "window_end"], self.SUMS)
+        path = f"{self.out_dir}/sliding_sums"
+        settle = add_up([*WINDOW_KEY, "window_end"], self.SUMS)
         self.table = SnapshotTable(spark, path, self.SCHEMA, by_time, settle)
 
     def summarise(self, messages: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def test_analyses_run_on_the_folder_of_a_live_archive(spark, skygauge, saved, to
     assert_rows(saved(f"run heat_spells {out_dir}").select("n_days", "peak_temp"), [(2, 38.0)])
 
 
-def test_messages_from_ahead_are_not_skipped_without_a_trace(spark, skygauge, saved, topic, out_dir):
+def test_messages_from_ahead_leave_a_trace(spark, skygauge, saved, topic, out_dir):
     topic.restore(frame(spark, "weather_messages", [message(60), message(61), record("junk")]))
     consume = (
         f"consume --topic-dir {topic.path} --table-dir {out_dir}/stats --max-ahead-s 60 "

@@ -162,7 +162,8 @@ def test_the_job_stores_in_the_database_that_the_session_names(spark, tmp_path,
 
 def test_a_database_table_belongs_to_one_checkpoint(spark, tmp_path):
     first, second = (
-        write_tables(tmp_path / str(n), weather_messages=[message(15 * n, 10.0 * n)]) for n in (1, 2)
+        write_tables(tmp_path / str(n), weather_messages=[message(15 * n, 10.0 * n)])
+        for n in (1, 2)
     )
     database = Database.embedded(spark, str(tmp_path / "database"))
     with session_settings(spark, {"spark.skygauge.jdbc.url": database.url}):

@@ -8,6 +8,7 @@ from skygauge.plans.dashboard.series import moving_averages
 from skygauge.plans.gazetteer.editions import location_list_changes
 from skygauge.plans.gazetteer.lists import feed_list_audit
 from skygauge.plans.producer.health import feed_cadence, feed_clock_offsets, provider_error_kinds
+from skygauge.plans.quality.curation import curate_observations
 from skygauge.plans.quality.profiles import place_coverage
 from skygauge.plans.stats.reconciliation import stored_batch_audit
 from skygauge.plans.topic.lateness import watermark_delay_losses
@@ -16,6 +17,7 @@ from skygauge.streaming.progress import delivery_progress
 from tests.comparison import assert_rows
 from tests.rows import (
     NAN,
+    START_S,
     local,
     location,
     message,
@@ -72,7 +74,7 @@ def test_replayed_and_absent_batches(run):
     stats += [stats_row(0, batch_id=5), stats_row(15, batch_id=70_000)]
     expected = [(4, 0, 30, 2, 2, 0), (5, 0, 0, 1, 0, 0), (70_000, 15, 15, 1, 0, 69_994)]
     found = run(stored_batch_audit, weather_stats=stats)
-    assert_rows(found, [(n, local(first), local(last), *rest) for n, first, last, *rest in expected])
+    assert_rows(found, [(n, local(low), local(high), *rest) for n, low, high, *rest in expected])
 
 
 def test_each_slot_of_a_list_is_counted_once(run):
@@ -86,7 +88,8 @@ def test_a_window_closes_exactly_thirty_seconds_after_its_end(run):
     records = [message(0), message(15, city=None), message(45, arrived=599.999), record(None)]
     records += [message(14.999, arrived=600), message(15, arrived=600), message(16, arrived=600)]
     records += [record("made-up junk", arrived=1800), message(60, arrived=2400)]
-    expected = [(0, 4, 1, 0, 3, 2), (600, 3, 0, 1, 1, 3), (1800, 1, 1, 0, 0, 3), (2400, 1, 0, 0, 1, 2)]
+    expected = [(0, 4, 1, 0, 3, 2), (600, 3, 0, 1, 1, 3)]
+    expected += [(1800, 1, 1, 0, 0, 3), (2400, 1, 0, 0, 1, 2)]
     found = run(delivery_progress, weather_messages=records)
     assert_rows(found, [(utc(start), *counts) for start, *counts in expected])
 
@@ -107,7 +110,8 @@ def test_lag_percentiles_take_the_position_rounded_up(run):
 
 
 def test_a_place_is_silent_after_more_than_two_hours(run):
-    stamps = {"Town 1": [3599.9, 3600, 10_800], "Town 2": [3600.2, 3600.7], "Town 3": [3599.9], None: [0]}
+    stamps = {"Town 1": [3599.9, 3600, 10_800], "Town 2": [3600.2, 3600.7]}
+    stamps |= {"Town 3": [3599.9], None: [0]}
     observations = [observation(s, None, city=city) for city, own in stamps.items() for s in own]
     locations = [*map(location, range(1, 5)), location(5, city="Town 1")]
     found = run(place_coverage, observations=observations, locations=locations)
@@ -125,7 +129,8 @@ def test_a_moving_frame_leaves_out_the_window_one_hour_before(run):
     stats = [stats_row(0, 1.0), stats_row(0, 60.0, batch_id=1, avg_wind_speed=400.0)] * 2
     stats += [stats_row(3585, -90.0), stats_row(3600, 60.01, avg_wind_speed=400.01)]
     stats += [stats_row(7185, NAN, avg_wind_speed=None)]
-    expected = [(0, 1, 60.0, 400.0), (3585, 2, -15.0, 400.0), (3600, 2, -90.0, 4.0), (7185, 2, None, None)]
+    expected = [(0, 1, 60.0, 400.0), (3585, 2, -15.0, 400.0)]
+    expected += [(3600, 2, -90.0, 4.0), (7185, 2, None, None)]
     found = run(moving_averages, weather_stats=stats).drop("city", "province")
     assert_rows(found, [(local(start), *figures) for start, *figures in expected])
 
@@ -143,3 +148,20 @@ def test_editions_are_compared_in_order_of_issue_and_then_id(run):
     ]
     found = run(location_list_changes, location_files=files).drop("feed_id", "province")
     assert_rows(found, [(2, 9, None, "removed"), (2, 9, "C", "added"), (3, 2, "B", "moved")])
+
+
+def test_curation_merges_spellings_and_moments_and_flags_temperatures(spark, tmp_path, out_dir):
+    rows = [observation(0, value, city="Bến") for value in (19.0, 20.0, 21.0, 22.0, 22.0, -999.0)]
+    later = [(1, NAN), (2, 20.0), (7200, 20.0), (7201, 28.01)]
+    later += [(14_401, 20.0), (14_402, 28.0), (14_403, 20.0)]
+    rows += [observation(*point, city=" ben" if n % 2 else "BEN") for n, point in enumerate(later)]
+    data_dir = write_tables(tmp_path / "data", observations=[*rows, observation(0, epoch_s=None)])
+    clean = curate_observations(spark, data_dir, out_dir)
+    expected = [(0, 20.0, 6, "frozen"), (1, None, 1, "missing"), (2, 20.0, 1, "frozen")]
+    expected += [(7200, 20.0, 1, "frozen"), (7201, 28.01, 1, "spike")]
+    expected += [(seconds, value, 1, "ok") for seconds, value in later[-3:]]
+    assert_rows(
+        clean.select("city", "epoch_s", "temperature", "n_rows", "temp_flag"),
+        [("Bến", float(START_S + seconds), *rest) for seconds, *rest in expected],
+    )
+    assert spark.read.parquet(f"{out_dir}/untimed_observations").count() == 1
