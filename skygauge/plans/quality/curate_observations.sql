@@ -15,10 +15,11 @@ WITH used AS (
 ), moments AS (
     SELECT
         place[1] AS city, place[2] AS province, epoch_s,
-        quantile_disc(DISTINCT temperature, 0.5) FILTER (temperature BETWEEN -90 AND 60)
-            AS temperature,
+        quantile_disc(DISTINCT temperature, 0.5)
+            FILTER (isfinite(temperature) AND temperature BETWEEN -90 AND 60) AS temperature,
         quantile_disc(DISTINCT humidity, 0.5) FILTER (humidity BETWEEN 0 AND 100) AS humidity,
-        quantile_disc(DISTINCT wind_speed, 0.5) FILTER (wind_speed BETWEEN 0 AND 400) AS wind_speed,
+        quantile_disc(DISTINCT wind_speed, 0.5)
+            FILTER (isfinite(wind_speed) AND wind_speed BETWEEN 0 AND 400) AS wind_speed,
         count(*) AS n_rows
     FROM respelt
     GROUP BY place, epoch_s
