@@ -97,11 +97,14 @@ def runs(columns: Iterable[pa.Array], size: int = RUN_BYTES) -> Iterator[slice]:
         elif not pa.types.is_primitive(column.type):
             weights += pc.binary_length(column).fill_null(0).to_numpy()
     starts = np.flatnonzero(changes(offsets_of(weights)[:-1] // size))
-    return (slice(start, end) for start, end in pairwise([*starts, len(weights)]))
+    for start, end in pairwise([*starts, len(weights)]):
+        yield slice(start, end)
 
 
 def in_runs(batches: Iterable[pa.RecordBatch], size: int = RUN_BYTES) -> Batches:
-    return (batch[run] for batch in batches for run in runs(batch.columns, size))
+    for batch in batches:
+        yield from (batch[run] for run in runs(batch.columns, size))
+        pa.default_memory_pool().release_unused()
 
 
 def run_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -109,6 +112,7 @@ def run_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Col
 
     def over_runs(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[run] for column in columns)) for run in runs(columns)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_runs, returns)

@@ -44,7 +44,10 @@ class Lexicon(NamedTuple):
     ) -> tuple[pa.ListArray, Self]:
         """The ids of texts that are cut into words, and this lexicon with the words it lacked."""
         words = texts.values.dictionary_encode()
-        entries = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy().copy()
+        # Hashing the few words of the texts is cheaper than hashing the whole lexicon.
+        matches = pc.index_in(self.words, words.dictionary)
+        entries = np.full(len(words.dictionary), -1)
+        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         new_words = words.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self.words) + np.arange(len(new_words))
         grown = self.extended(new_words, encode_new(new_words)) if len(new_words) else self

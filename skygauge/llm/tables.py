@@ -49,22 +49,22 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class Shared:
-    """A broadcast model whose classes travel with it, so executors need not have the package."""
+    """A broadcast model whose classes travel with it, so executors need not have the package.
+
+    Each Python worker unpacks it once and keeps it, with what it has cached, from task to task.
+    """
 
     def __init__(self, spark: SparkSession, value: Any):
         buffers = []
         shell = cloudpickle.dumps(value, buffer_callback=buffers.append)
-        self._parts, self._value = spark.sparkContext.broadcast((shell, buffers)), None
-
-    def __getstate__(self) -> dict:
-        return {"_parts": self._parts, "_value": None}
+        self._broadcast = spark.sparkContext.broadcast({"shell": shell, "buffers": buffers})
 
     @property
     def value(self) -> Any:
-        if self._value is None:
-            shell, buffers = self._parts.value
-            self._value = pickle.loads(shell, buffers=buffers)
-        return self._value
+        parts = self._broadcast.value
+        if "value" not in parts:
+            parts["value"] = pickle.loads(parts["shell"], buffers=parts["buffers"])
+        return parts["value"]
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from skygauge.llm import arrays
 from skygauge.llm.arrays import Batches
 from skygauge.llm.huffman import HuffmanCode, code_lengths
-from skygauge.llm.tables import Shared, read_tokenizer, store, whole_text, with_fields
+from skygauge.llm.tables import Shared, read_tokenizer, store, whole_text
 from skygauge.llm.tokenising import TextEncoder
 from skygauge.workspace import scratch_folder
 
 SHARD_TOKENS = 2**25
 
 _CODE = "id bigint, length int"
-_CODED = "n_tokens bigint, bits binary, checkpoints array<bigint>"
-_DOCUMENTS = f"doc_id bigint, {_CODED}, shard int, offset bigint"
+_CODED = "doc_id bigint, n_tokens bigint, bits binary, checkpoints array<bigint>"
+_DOCUMENTS = f"{_CODED}, shard int, offset bigint"
 _SHARDS = "shard int, first bigint"
 
 
@@ -42,10 +42,9 @@ def _unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind).astype(np.intp), bounds // kind.itemsize
 
 
-def _tokenise(batches: Batches, tokenizer: Shared, end_id: int, kind: np.dtype) -> Batches:
-    encoder = TextEncoder(tokenizer.value)
+def _tokenise(batches: Batches, encoder: Shared, end_id: int, kind: np.dtype) -> Batches:
     for run in arrays.in_runs(batches):
-        ids, offsets = arrays.from_lists(encoder.encode(run["text"]))
+        ids, offsets = arrays.from_lists(encoder.value.encode(run["text"]))
         ended = _pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)), kind)
         yield pa.record_batch({"doc_id": run["doc_id"], "packed": ended})
 
@@ -64,10 +63,11 @@ def _id_counts(tokenised: DataFrame, n_ids: int, kind: np.dtype) -> np.ndarray:
     return counts
 
 
-def _compress(packed: pa.Array, code: Shared, kind: np.dtype) -> pa.StructArray:
-    ids, offsets = _unpack(packed, kind)
-    bits, checkpoints = code.value.encode(ids, offsets)
-    return arrays.to_struct(n_tokens=np.diff(offsets), bits=bits, checkpoints=checkpoints)
+def _compress(batches: Batches, code: Shared, kind: np.dtype) -> Batches:
+    for run in arrays.in_runs(batches, arrays.RUN_BYTES // 8):
+        ids, offsets = _unpack(run["packed"], kind)
+        columns = [run["doc_id"], np.diff(offsets), *code.value.encode(ids, offsets)]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "bits", "checkpoints"])
 
 
 def _place(batches: Batches) -> Batches:
@@ -99,10 +99,10 @@ def write_token_files(
     are all written, the shortest first. Other columns are not stored, and an empty table gives a
     folder that reads as empty. A folder that already holds tokens is an error and is left alone.
     """
-    spark, content = docs.sparkSession, read_tokenizer(tokenizer_path)
-    n_ids = max(TextEncoder(content).n_ids, end_id + 1)
+    spark, encoder = docs.sparkSession, TextEncoder(read_tokenizer(tokenizer_path))
+    n_ids = max(encoder.n_ids, end_id + 1)
     kind = np.min_scalar_type(n_ids - 1)
-    tokenise = partial(_tokenise, tokenizer=Shared(spark, content), end_id=end_id, kind=kind)
+    tokenise = partial(_tokenise, encoder=Shared(spark, encoder), end_id=end_id, kind=kind)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
     with scratch_folder(spark, "coded") as coded_path:
@@ -115,8 +115,7 @@ def write_token_files(
             store(spark.createDataFrame(listed).coalesce(1), f"{path}/code")
 
             compress = partial(_compress, code=Shared(spark, HuffmanCode(lengths)), kind=kind)
-            compressed = arrays.run_udf(compress, _CODED)("packed")
-            coded = with_fields(tokenised, compressed).drop("packed")
+            coded = tokenised.mapInArrow(compress, _CODED)
             # The serial number lets a range end between equal rows.
             coded = store(coded.withColumn("serial", F.monotonically_increasing_id()), coded_path)
         _write_in_order(coded, path, counts.sum())
@@ -130,14 +129,17 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     listed = spark.read.schema(_CODE).parquet(f"{path}/code").toArrow().sort_by("id")
     code = Shared(spark, HuffmanCode(listed["length"].to_numpy()))
 
-    def decode(bits: pa.Array, checkpoints: pa.ListArray, n_tokens: pa.Array) -> pa.Array:
-        counts = n_tokens.to_numpy()
-        ids, offsets = code.value.decode(bits, checkpoints, counts), arrays.offsets_of(counts)
-        return _pack(ids, offsets, np.dtype("<u4")) if packed else arrays.to_lists(ids, offsets)
+    def decode(batches: Batches) -> Batches:
+        for run in arrays.in_runs(batches, arrays.RUN_BYTES // 4):
+            counts = run["n_tokens"].to_numpy()
+            ids = code.value.decode(run["bits"], run["checkpoints"], counts)
+            offsets = arrays.offsets_of(counts)
+            ids = _pack(ids, offsets, np.dtype("<u4")) if packed else arrays.to_lists(ids, offsets)
+            yield run.drop_columns(["bits", "checkpoints"]).append_column("ids", ids)
 
-    decoded = arrays.run_udf(decode, "binary" if packed else "array<int>")
-    ids = decoded("bits", "checkpoints", "n_tokens")
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
     placed = documents.join(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), "shard")
     start = (F.col("first") + F.col("offset")).alias("start")
-    return placed.select("doc_id", start, "n_tokens", ids.alias("ids"))
+    coded = placed.select("doc_id", start, "n_tokens", "bits", "checkpoints")
+    kind = "binary" if packed else "array<int>"
+    return coded.mapInArrow(decode, f"doc_id bigint, start bigint, n_tokens bigint, ids {kind}")

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from skygauge.llm import arrays
 from skygauge.llm.lexicon import Lexicon, byte_pairs, cut_into_words
 
-REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2000
+REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_TEXT = 500
+_BYTES_PER_CALL = 2**16
 
 
 def _among(values: Iterable[int]) -> np.ndarray:
@@ -36,7 +37,10 @@ class TextEncoder:
         self._library.no_padding()
         self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._lexicon = Lexicon.empty()
-        self.n_ids = self._library.get_vocab_size()
+        vocabulary = self._library.get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._n_bytes = np.zeros(self.n_ids, np.int32)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
         letter, ascii_ = _among(string.ascii_letters.encode()), _among(range(128))
         visible = _among(range(0x21, 0x7F))
@@ -53,12 +57,29 @@ class TextEncoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for run in arrays.runs([texts], _BYTES_PER_CALL):
+            some = texts[run].to_numpy(zero_copy_only=False).tolist()
             encodings = self._library.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
 
+    def _cut_after(self, data: np.ndarray) -> np.ndarray:
+        pairs = byte_pairs(data)
+        cut_after = self._cut_between[pairs]
+        cut_after[:-1] |= self._cut_before[pairs[1:]]
+        return cut_after
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are strung together wherever that makes a border, since each text has a price."""
+        data, bounds = arrays.from_binary(words)
+        is_break = np.concatenate([[True], ~self._cut_after(data)[bounds[1:-1] - 1], [True]])
+        is_break[::_WORDS_PER_TEXT] = True
+        ids = self._encode_each(arrays.to_binary(data, bounds[is_break]).view(pa.string())).values
+        starts = arrays.offsets_of(self._n_bytes[ids])
+        if starts[-1] != len(data):
+            return self._encode_each(words)
+        return arrays.to_lists(ids, np.searchsorted(starts, bounds))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = arrays.from_binary(texts)
         content = data.tobytes()
@@ -67,9 +88,6 @@ class TextEncoder:
             return self._encode_each(texts)
         if len(self._lexicon.words) > REMEMBERED_WORDS:
             self._lexicon = Lexicon(*(column[: REMEMBERED_WORDS // 2] for column in self._lexicon))
-        pairs = byte_pairs(data).astype(np.intp)
-        cut_after = self._cut_between[pairs]
-        cut_after[:-1] |= self._cut_before[pairs[1:]]
-        words = cut_into_words(data, bounds, cut_after)
-        ids, self._lexicon = self._lexicon.encode(words, self._encode_each)
+        words = cut_into_words(data, bounds, self._cut_after(data))
+        ids, self._lexicon = self._lexicon.encode(words, self._encode_words)
         return ids
