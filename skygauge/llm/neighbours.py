@@ -67,6 +67,10 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.where(lot * rows.count() <= 1.1 * size + 100).orderBy(lot).limit(size).toArrow()
 
 
+def _leaves(vectors: pa.ListArray, tree: Shared) -> pa.Array:
+    return pa.array(tree.value.leaves_of(_matrix(pa.table({"vector": vectors}))))
+
+
 def build_index(
     vectors: DataFrame,
     branching: int = 32,
@@ -86,8 +90,7 @@ def build_index(
     sample = _sample(usable, min(sample_rows, MAX_SAMPLE_VALUES // dimensions))
     tree = KMeansTree(_matrix(sample), branching, leaf_size)
 
-    shared = Shared(spark, tree)
-    leaf = arrays.run_udf(partial(_leaves, tree=shared), "bigint")
+    leaf = arrays.run_udf(partial(_leaves, tree=Shared(spark, tree)), "bigint")
     rows = stage(usable.withColumn("leaf", leaf("vector")), "index")
     counted = rows.groupBy("leaf").count().toArrow()
     sizes = np.bincount(counted["leaf"].to_numpy(), counted["count"].to_numpy(), tree.n_leaves)
