@@ -124,7 +124,7 @@ def learn_ngrams(
     totals = n_texts or 0, n_tokens or 0, int(n_types[0])
     summary = _Summary(order, bloom, _by_key(*common.columns), *totals)
     rest = counts.where((n < 2 ** (bloom.lowest - 1)) | (F.col("is_token") & ~is_common))
-    return NgramModel(Shared(spark, summary), rest.select("key", "n"))
+    return NgramModel(Shared(spark, summary), rest.select("key", F.struct("key", "n")))
 
 
 def _by_key(keys: pa.Array, counts: pa.Array) -> pd.Series:
@@ -208,7 +208,7 @@ def score_documents(
     """
     wanted = arrays.run_udf(partial(_wanted_keys, summary=model.summary), "array<bigint>")("text")
     name = tables.spare_name(docs, "_counts")
-    joined = tables.attach(docs, tables.look_up(docs, wanted, model.rest, "key"), name)
+    joined = tables.attach(docs, tables.look_up(docs, wanted, model.rest), name)
     score = arrays.run_udf(partial(_score, summary=model.summary, smoothing=smoothing), _SCORES)
     scored = tables.with_fields(joined, score("text", name)).drop(name)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -9,8 +9,8 @@ from skygauge.llm import arrays
 from skygauge.llm.lexicon import byte_pairs, cut_into_words
 
 SPACE_MARK = "▁"
+RANK_STEP = 2**32
 
-_RANK_STEP = 2**32
 _PROBE = "  ﬁ\tÁ  b\n\U0010ffff "
 
 
@@ -27,7 +27,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
             return None
         rank, boundary = min(options)
         bounds.remove(boundary)
-        merges.append(rank * _RANK_STEP + boundary)
+        merges.append(rank * RANK_STEP + boundary)
     return merges
 
 
@@ -78,12 +78,16 @@ class PieceModel:
         ids = [self._library.encode(lead + word)[skipped:] for word in words.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+    def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 bytes of each list of ids."""
         values, offsets = arrays.from_lists(ids)
         known = (values >= 0) & (values < len(self._surfaces))
         numbers = np.where(known, values, self._library.unk_id()).astype(np.int32, copy=False)
         data, ends = arrays.from_binary(self._surfaces.take(numbers))
-        texts = arrays.to_binary(data, ends[offsets])
+        return arrays.to_binary(data, ends[offsets])
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """What the ids spell, less the space that encoding puts before a text."""
+        texts = self.spell(ids)
         without_first = pc.binary_replace_slice(texts, 0, 1, "")
         return pc.if_else(pc.starts_with(texts, " "), without_first, texts)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skygauge.llm import arrays, tables
 from skygauge.llm.arrays import Batches
 from skygauge.llm.lexicon import Lexicon
-from skygauge.llm.piece_model import PieceModel
+from skygauge.llm.piece_model import RANK_STEP, PieceModel
 from skygauge.llm.tables import Shared, stage, whole_text
 
 LATTICE_WORD_BYTES = 96
@@ -50,24 +50,23 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(edges: Column, length: Column) -> Column:
-    """The ids along the best path. The fold keeps the best path up to each position."""
+    """The positions along the best path. The fold keeps the lowest cost up to each position."""
 
     def advance(best: Column, end: Column) -> Column:
         def through(edge: Column) -> Column:
-            before = F.get(best, edge["start"])
             merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-            cost = F.sort_array(F.concat(before["cost"], merges))
-            return F.struct(
-                F.when(edge["start"] == end - 1, before["cost"]).otherwise(cost).alias("cost"),
-                F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
-            )
+            return F.sort_array(F.concat(F.get(best, edge["start"]), merges))
 
-        arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, through))))
+        # A single character takes no merge, so its edge costs nothing.
+        longer = F.filter(edges, lambda edge: (edge["end"] == end) & (edge["start"] != end - 1))
+        lowest = F.least(F.get(best, end - 1), F.array_min(F.transform(longer, through)))
+        return F.concat(best, F.array(lowest))
 
-    origin = F.array(F.struct(F.array(F.lit(_AFTER_ALL_MERGES)), F.array()))
-    paths = origin.cast("array<struct<cost: array<bigint>, ids: array<int>>>")
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), length), paths, advance), -1)["ids"]
+    origin = F.array(F.array(F.lit(_AFTER_ALL_MERGES))).cast("array<array<bigint>>")
+    cost = F.get(F.aggregate(F.sequence(F.lit(1), length), origin, advance), length)
+    # The cost names the boundaries that its merges remove, so the path needs no tracing back.
+    removed = F.transform(cost, lambda merge: merge % RANK_STEP)
+    return F.array_except(F.sequence(F.lit(0), length.cast("bigint")), removed)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -81,8 +80,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         bytewise = F.transform(in_hex, lambda byte: first + F.conv(byte, 16, 10).cast("int"))
         return F.when(piece_id < 0, bytewise).otherwise(F.array(piece_id))
 
-    path = _viterbi(F.col("edges"), F.length("word"))
-    return lattices.select(*words.columns, F.flatten(F.transform(path, spelt)).alias("ids"))
+    def is_taken(edge: Column) -> Column:
+        step = F.array_position("path", edge["start"]).cast("int")
+        return (step > 0) & (F.get("path", step) == edge["end"])
+
+    solved = lattices.withColumn("path", _viterbi(F.col("edges"), F.length("word")))
+    taken = F.sort_array(F.filter("edges", is_taken))["id"]
+    return solved.select(*words.columns, F.flatten(F.transform(taken, spelt)).alias("ids"))
 
 
 def _fit_lattice(words: pa.Array) -> pa.BooleanArray:
@@ -97,7 +101,9 @@ def _count_words(batches: Batches, model: Shared) -> Batches:
 
 def _rare_words(texts: pa.Array, model: Shared, common: Shared) -> pa.ListArray:
     words = model.value.split(texts)
-    is_rare = pc.and_not(_fit_lattice(words.values), pc.is_in(words.values, common.value.words))
+    coded, known = words.values.dictionary_encode(), common.value.words
+    is_known = pc.is_in(coded.dictionary, known.filter(pc.is_in(known, coded.dictionary)))
+    is_rare = pc.and_not(_fit_lattice(coded.dictionary), is_known).take(coded.indices)
     offsets = arrays.offsets_of(is_rare.to_numpy(zero_copy_only=False))[words.offsets]
     return arrays.to_lists(words.values.filter(is_rare), offsets)
 
@@ -112,7 +118,7 @@ def _assemble(
 ) -> pa.StructArray:
     decompress = zstandard.ZstdDecompressor().decompress
     texts = pa.array(map(decompress, compressed.to_pylist()), pa.binary())
-    lexicon = common.value.extended(*rare.flatten().flatten())
+    lexicon = common.value.extended(model.value.spell(rare.flatten()), rare.flatten())
     ids, _ = lexicon.encode(model.value.split(texts), model.value.encode_words)
     round_trips = pc.equal(model.value.decode(ids), texts)
     n_pieces = ids.value_lengths().cast(pa.int64())
@@ -140,18 +146,19 @@ def encode_pieces(
         partial(_count_words, model=shared), "word string, n bigint"
     )
     words = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    # An entry takes its word, an id for each byte at worst, and two offsets.
-    sizes = tables.totals_from_octave(words, 5 * F.octet_length("word") + 8)
-    n_tasks = max(1, math.ceil(sizes[0] / 5 / _LATTICE_BYTES_PER_TASK))
+    n_bytes = words.agg(F.sum(F.octet_length("word"))).first()[0] or 1
+    n_tasks = math.ceil(n_bytes / _LATTICE_BYTES_PER_TASK)
     lexicon = stage(segment_words(words.repartition(n_tasks, "word"), model), "lexicon")
 
+    # An entry takes its word, its ids and two offsets.
+    sizes = tables.totals_from_octave(lexicon, F.octet_length("word") + 4 * (F.size("ids") + 2))
     lowest = tables.lowest_octave(sizes, broadcast_bytes, at_least=2)
     is_common = tables.octave(F.col("n")) >= lowest
     frequent = lexicon.where(is_common).select("word", "ids").toArrow()
     common = Lexicon.empty().extended(*(column.combine_chunks() for column in frequent.columns))
     known = {"model": shared, "common": Shared(spark, common)}
     wanted = arrays.run_udf(partial(_rare_words, **known), "array<string>")(whole_text())
-    rare = tables.look_up(docs, wanted, lexicon.where(~is_common).select("word", "ids"), "word")
+    rare = tables.look_up(docs, wanted, lexicon.where(~is_common).select("word", "ids"))
 
     key, entries = tables.spare_name(docs, "_row"), tables.spare_name(docs, "_rare")
     # The join moves every text, which it can do at little over half the size.

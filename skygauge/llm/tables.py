@@ -113,11 +113,13 @@ def attach(rows: DataFrame, findings: DataFrame, name: str, key: Column | None =
     return joined.drop(ours, theirs)
 
 
-def look_up(docs: DataFrame, wanted: Column, table: DataFrame, key: str) -> DataFrame:
-    """For each row key, the rows of ``table`` whose ``key`` is in the document's ``wanted``."""
-    requests = docs.select(row_key().alias("row"), F.explode(wanted).alias(key))
-    entries = F.collect_set(F.struct(*table.columns)).alias("entries")
-    return stage(requests.join(table, key).groupBy("row").agg(entries), "entries")
+def look_up(docs: DataFrame, wanted: Column, table: DataFrame) -> DataFrame:
+    """For each row key, the values in a ``table`` of keys and values for the keys it ``wanted``."""
+    requests = docs.select(row_key().alias("row"), F.explode(wanted).alias("key"))
+    answers = requests.join(table.toDF("key", "value"), "key")
+    # The join scatters a document's answers, so gathering them before the shuffle would not pay.
+    by_row = answers.select("row", "value").repartition("row").groupBy("row")
+    return stage(by_row.agg(F.collect_set("value").alias("values")), "entries")
 
 
 def octave(count: Column) -> Column:
