@@ -81,6 +81,7 @@ def _merge_page(batches: Batches) -> Batches:
     yield pa.record_batch({"page": batch["page"][:1], "bits": [merged.tobytes()]})
 
 
+@tables.scratch_stages()
 def build_filter(counts: DataFrame, max_bytes: int) -> LogFrequencyFilter:
     """A filter of each ``key``'s count ``n``, sized for its entries and of at most ``max_bytes``.
 

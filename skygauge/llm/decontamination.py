@@ -10,7 +10,7 @@ throughout. That tells a question with new parameters from a text that is merely
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skygauge.llm.tables import attach, row_key, spare_name, stage
+from skygauge.llm.tables import attach, row_key, scratch_stages, spare_name, stage
 
 # Units of length, weight, volume, time, speed, temperature and money.
 UNITS = """
@@ -129,6 +129,7 @@ def _item_overlaps(matches: DataFrame) -> DataFrame:
     )
 
 
+@scratch_stages()
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -155,14 +156,15 @@ def flag_contamination(
     held = overlaps.where((F.col("n_covered") >= min_words) | (coverage >= min_coverage))
     best = F.min(F.struct((-coverage).alias("rank"), "item.item_id", "replaced"))
     findings = held.groupBy("owner").agg(best.withField("n_items", F.count("*")).alias("best"))
+    findings = stage(findings, "contaminated", lasting=True)
 
     name = spare_name(docs, "_best")
     found = F.col(name)
-    verdict = {
+    added = {
         "contaminated": found.isNotNull(),
         "n_items": F.coalesce(found["n_items"], F.lit(0)),
         "item_id": found["item_id"],
         "coverage": F.coalesce(-found["rank"], F.lit(0.0)),
         "reparameterised": F.coalesce(found["replaced"], F.lit(False)),
     }
-    return attach(docs, stage(findings, "contaminated"), name).withColumns(verdict).drop(name)
+    return attach(docs, findings, name).withColumns(added).drop(name)

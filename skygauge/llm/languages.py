@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
 from skygauge.llm.arrays import Batches
-from skygauge.llm.tables import Shared, octave, stage, whole_text, with_fields
+from skygauge.llm.tables import Shared, octave, scratch_stages, stage, whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -101,7 +101,7 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model for each language, and the bits per symbol above which its verdict is rejected."""
+    """A model for each language, and the bits per symbol above which it rejects a text."""
 
     models: dict[str, CharacterModel]
     limits: dict[str, float]
@@ -186,6 +186,7 @@ def _has_letter() -> Column:
     return F.coalesce("text", F.lit("")).rlike(r"\p{L}")
 
 
+@scratch_stages()
 def learn_languages(
     docs: DataFrame, false_rejections: float = 0.001, margin: float = 0.75, max_grams: int = 2**21
 ) -> LanguageModels:

@@ -8,10 +8,11 @@ phrases(phrase, label) AS (
     VALUES (['gnu', 'general', 'public', 'license'], 'gpl'), (['apache', 'license'], 'apache'),
         (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')
 ),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 runs AS (
-    SELECT doc_id, unnest(range(len(words))) AS place,
-        unnest([words[n + 1 : n + 4] FOR n IN range(len(words))]) AS run
-    FROM split
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    FROM words
 ),
 places AS (
     SELECT doc_id, place, label

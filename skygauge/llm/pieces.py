@@ -125,6 +125,7 @@ def _assemble(
     return arrays.to_struct(ids=ids, n_pieces=n_pieces, round_trips=round_trips)
 
 
+@tables.scratch_stages()
 def encode_pieces(
     docs: DataFrame, model: PieceModel, broadcast_bytes: int = 32 * 2**20
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import os
 import pickle
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -29,6 +32,7 @@ _WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_scratch: ContextVar[ExitStack] = ContextVar("scratch")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,9 +77,20 @@ def store(rows: DataFrame, path: str) -> DataFrame:
         return workspace.store(rows, path)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def scratch_stages() -> Iterator[None]:
+    """When the block or function ends, remove the tables that it staged, but for lasting ones."""
+    with ExitStack() as folders:
+        folders.callback(_scratch.reset, _scratch.set(folders))
+        yield
+
+
+def stage(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    return store(rows, workspace.new_folder(rows.sparkSession, label))
+    spark, folders = rows.sparkSession, _scratch.get(None)
+    if lasting or folders is None:
+        return store(rows, workspace.new_folder(spark, label))
+    return store(rows, folders.enter_context(workspace.scratch_folder(spark, label)))
 
 
 def whole_text() -> Column:
@@ -119,7 +134,7 @@ def look_up(docs: DataFrame, wanted: Column, table: DataFrame) -> DataFrame:
     answers = requests.join(table.toDF("key", "value"), "key")
     # The join scatters a document's answers, so gathering them before the shuffle would not pay.
     by_row = answers.select("row", "value").repartition("row").groupBy("row")
-    return stage(by_row.agg(F.collect_set("value").alias("values")), "entries")
+    return stage(by_row.agg(F.collect_set("value").alias("values")), "entries", lasting=True)
 
 
 def octave(count: Column) -> Column:

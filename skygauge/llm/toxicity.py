@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
 from skygauge.llm.linear import Evidence, LinearModel
-from skygauge.llm.tables import Shared, spare_name, stage
+from skygauge.llm.tables import Shared, scratch_stages, spare_name, stage
 from skygauge.llm.words import BARE, Words
 
 Chain = dict[str, LinearModel]
@@ -38,7 +38,7 @@ def _word_evidence(texts: pa.Array, wanted: np.ndarray | None = None) -> Evidenc
     return Evidence(len(texts), rows, features, np.sqrt(100 * counts / (words.counts[rows] + 100)))
 
 
-def _with_verdict(evidence: Evidence, link: int, probabilities: np.ndarray) -> Evidence:
+def _with_prediction(evidence: Evidence, link: int, probabilities: np.ndarray) -> Evidence:
     """Add a category's probability and its complement, so that it can count for or against."""
     feature = 2**_FEATURE_BITS + 2 * link
     in_favour = evidence.with_feature(feature, probabilities)
@@ -107,6 +107,7 @@ def _telling_features(
     return chosen
 
 
+@scratch_stages()
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -133,17 +134,17 @@ def train_chain(
 
     chain = {}
     for link, category in enumerate(categories):
-        verdicts, own = 2**_FEATURE_BITS + np.arange(2 * link), marks[link :: len(categories)]
+        earlier, own = 2**_FEATURE_BITS + np.arange(2 * link), marks[link :: len(categories)]
         *blind, chain[category] = (
             LinearModel.fit(
                 evidence,
-                np.append(chosen[link, fold], verdicts),
+                np.append(chosen[link, fold], earlier),
                 np.where(folds == fold, np.nan, own),
             )
             for fold in range(n_folds + 1)
         )
         out_of_fold = np.choose(folds, [model.predict(evidence) for model in blind])
-        evidence = _with_verdict(evidence, link, out_of_fold)
+        evidence = _with_prediction(evidence, link, out_of_fold)
     return chain
 
 
@@ -152,7 +153,7 @@ def _predict(texts: pa.Array, chain: Shared) -> pa.ListArray:
     evidence = _word_evidence(texts, np.concatenate([model.features for model in models]))
     for link, model in enumerate(models):
         columns.append(model.predict(evidence))
-        evidence = _with_verdict(evidence, link, columns[-1])
+        evidence = _with_prediction(evidence, link, columns[-1])
     offsets = np.arange(len(texts) + 1) * len(models)
     return arrays.to_lists(np.column_stack(columns).ravel(), offsets)
 

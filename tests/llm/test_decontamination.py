@@ -24,9 +24,9 @@ def benchmark(spark, *rows):
 
 
 def test_new_parameters_are_caught_only_if_they_are_consistent(spark, monkeypatch, capsys):
-    def explained(rows, label):
+    def explained(rows, label, **options):
         rows.explain()
-        return stage(rows, label)
+        return stage(rows, label, **options)
 
     monkeypatch.setattr(decontamination, "stage", explained)
     cases = {

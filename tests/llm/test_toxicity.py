@@ -46,19 +46,19 @@ def test_later_categories_build_on_earlier_ones(spark, chain):
     assert found.exceptAll(unseen.drop("text")).count() <= 3
 
 
-def test_verdicts_fed_forward_in_training_are_out_of_fold(spark, monkeypatch):
+def test_predictions_fed_forward_in_training_are_out_of_fold(spark, monkeypatch):
     """The labels are noise, so only a model that has seen a document can tell its label."""
-    fed, with_verdict = [], toxicity._with_verdict
+    fed, with_prediction = [], toxicity._with_prediction
 
     def noted(evidence, link, probabilities):
         fed.append(probabilities)
-        return with_verdict(evidence, link, probabilities)
+        return with_prediction(evidence, link, probabilities)
 
     docs = corpus(spark, [(n, prose(n, 200)) for n in range(400)])
     docs = docs.withColumn("noise", F.xxhash64("doc_id") % 2 == 0)
     with monkeypatch.context() as patch:
         patch.setattr(toxicity, "_MIN_DEVIATIONS", 0.5)
-        patch.setattr(toxicity, "_with_verdict", noted)
+        patch.setattr(toxicity, "_with_prediction", noted)
         learnt = train_chain(docs, docs, ["noise"])
     judged = classify(docs.withColumn("label", F.col("noise")), learnt)
     judged = judged.orderBy(F.xxhash64("text")).toPandas()
