@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygauge.llm.arrays import changes, in_runs
+from skygauge.llm.arrays import Batches, changes, in_runs
+
+HELD_RECORDS = 2**21
 
 
 def text_size(docs: DataFrame) -> int:
@@ -36,7 +38,7 @@ def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[starts], "records": pa.array(packs, pa.binary())})
 
 
-def _unpack(packs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+def _unpack(packs: pa.Array, layout: np.dtype) -> np.ndarray:
     shape = (layout.itemsize, -1)
     parts = [np.frombuffer(pack, np.uint8).reshape(shape) for pack in packs.to_pylist()]
     return np.frombuffer(b"".join(part.T.tobytes() for part in parts), layout)
@@ -46,16 +48,29 @@ def regroup(
     rows: DataFrame,
     layout: np.dtype,
     deal: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    settle: Callable[[np.ndarray], pa.Table],
+    settle: Callable[[np.ndarray, bool], tuple[pa.RecordBatch, np.ndarray]],
     schema: str,
 ) -> DataFrame:
-    """``deal`` gives a run's records and their buckets; ``settle`` gets all records of a bucket."""
+    """Bring together the records of each bucket. ``deal`` gives a run's records and their buckets.
 
-    def send(batches):
-        return (_pack(*deal(run)) for run in in_runs(batches))
+    ``settle`` gets some records of a bucket, and whether they are its last. It returns rows of the
+    result, and one record for each key to stand for them among the next. So a task never holds all
+    records of a key that every run has sent.
+    """
 
-    def receive(bucket: pa.Table) -> pa.Table:
-        return settle(_unpack(bucket["records"], layout))
+    def send(batches: Batches) -> Batches:
+        return (_pack(*deal(run)) for run in in_runs(batches))
 
-    packed = rows.mapInArrow(send, "bucket bigint, records binary")
-    return packed.groupBy("bucket").applyInArrow(receive, schema)
+    def receive(batches: Batches) -> Batches:
+        held = [np.empty(0, layout)]
+        for batch in batches:
+            if sum(map(len, held[1:])) > HELD_RECORDS:
+                settled, *held = settle(np.concatenate(held), False)
+                yield settled
+            held.append(_unpack(batch["records"], layout))
+        yield settle(np.concatenate(held), True)[0]
+
+    packed = rows.mapInArrow(send, "bucket bigint, records binary").repartition("bucket")
+    # In a fixed order, a task that is run again settles exactly as it did before.
+    in_order = packed.withColumn("lot", F.xxhash64("records")).sortWithinPartitions("bucket", "lot")
+    return in_order.groupBy("bucket").applyInArrow(receive, schema)

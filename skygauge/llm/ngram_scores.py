@@ -22,7 +22,7 @@ from skygauge.llm.tables import Shared
 from skygauge.llm.words import LOWER_CASE, Words
 
 _END = np.uint64(1)
-_COUNT = np.dtype([("key", "u8"), ("n", "u4"), ("is_token", "?")])
+_COUNT = np.dtype([("key", "u8"), ("n", "i8"), ("is_token", "?")])
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TOP_OCTAVE = 63
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -93,12 +93,14 @@ def _deal_counts(run: pa.RecordBatch, order: int, n_buckets: int) -> tuple[np.nd
     return counts, arrays.hash_range(counts["key"], n_buckets)
 
 
-def _add_counts(counts: np.ndarray) -> pa.Table:
+def _add_counts(counts: np.ndarray, is_last: bool) -> tuple[pa.RecordBatch, np.ndarray]:
     counts = counts.take(np.argsort(counts["key"].copy()))
     first = np.flatnonzero(arrays.changes(counts["key"]))
-    totals = np.add.reduceat(counts["n"].astype(np.int64), first)
-    keys, is_token = counts["key"][first].view(np.int64), counts["is_token"][first]
-    return pa.table({"key": keys, "n": totals, "is_token": is_token})
+    totals = counts.take(first)
+    totals["n"] = np.add.reduceat(counts["n"], first)
+    final = totals if is_last else totals[:0]
+    columns = [final["key"].astype(np.int64), final["n"].copy(), final["is_token"].copy()]
+    return pa.record_batch(columns, _COUNT.names), totals
 
 
 def learn_ngrams(

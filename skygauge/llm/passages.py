@@ -78,13 +78,15 @@ def _deal_windows(
     return np.concatenate([single, leaders, holders]), arrays.hash_range(routes, n_buckets)
 
 
-def _link_to_earlier(windows: np.ndarray) -> pa.Table:
-    _, repeats = _split_repeats(windows)
+def _link_to_earlier(windows: np.ndarray, is_last: bool) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Any earlier document will do as a window's source, so only the earliest so far is kept."""
+    single, repeats = _split_repeats(windows)
     sources = _earliest(repeats)
     later = repeats["doc_id"] > sources["doc_id"]
     links = {name: repeats[name][later] for name in ("doc_id", "position", "once")}
     origins = {"source_id": sources["doc_id"][later], "start": sources["position"][later]}
-    return pa.table(links | origins)
+    kept = windows[:0] if is_last else np.concatenate([single, repeats.compress(~later)])
+    return pa.record_batch(links | origins), kept
 
 
 def _join_links(batches: Batches, width: int) -> Batches:

@@ -57,6 +57,7 @@ def test_a_full_filter_is_never_too_low_and_rarely_too_high(spark):
     assert bloom.lowest == 1 and errors.min() == 0 and np.mean(errors > 0) < 0.025
 
 
+@pytest.mark.usefixtures("piecemeal_buckets")
 @pytest.mark.parametrize("order, filter_bytes", [(3, 2**20), (2, 400)])
 def test_scores_do_not_depend_on_how_much_fits_in_the_filter(spark, order, filter_bytes):
     training = [prose(n % 20, 100) for n in range(30)] + [""]

@@ -33,8 +33,10 @@ def kept_words(rows, width):
     return kept
 
 
-@pytest.mark.parametrize("width", [1, 6, 13])
-def test_overlapping_and_nested_repeats_match_brute_force(spark, monkeypatch, width):
+@pytest.mark.parametrize("width, piecemeal", [(1, False), (6, False), (13, False), (7, True)])
+def test_overlapping_repeats_match_brute_force(spark, monkeypatch, request, width, piecemeal):
+    if piecemeal:
+        request.getfixturevalue("piecemeal_buckets")
     monkeypatch.setattr(passages, "AUTOMATON_BYTES", 2000)
     random, source = Random(width), prose(0, 400).split()
     texts = [" ".join(random.choices("abc", k=random.randint(0, 80))) for _ in range(150)]
