@@ -39,7 +39,7 @@ def test_new_parameters_are_caught_only_if_they_are_consistent(spark, monkeypatc
         " ".join(reversed(ITEM.split())): (False, False),
     }
     flagged = flag_contamination(corpus(spark, enumerate(cases)), benchmark(spark, (7, ITEM)))
-    expected = [(n, *verdict) for n, verdict in enumerate(cases.values())]
+    expected = [(n, *finding) for n, finding in enumerate(cases.values())]
     assert_rows(flagged.select("doc_id", "contaminated", "reparameterised"), expected)
     flagged.explain()
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", capsys.readouterr().out)
@@ -59,7 +59,7 @@ def test_how_much_of_an_item_it_takes(spark):
         "too short": (None, 0.0),
     }
     flagged = flag_contamination(corpus(spark, enumerate(cases)), items)
-    expected = [(n, *verdict) for n, verdict in enumerate(cases.values())]
+    expected = [(n, *finding) for n, finding in enumerate(cases.values())]
     assert_rows(flagged.select("doc_id", "item_id", "coverage"), expected)
 
 
