@@ -3,15 +3,16 @@
 Documents with equal shingle sets become one *node*. Nodes that agree in a pair of half keys share a
 *bucket*. A bucket is never expanded into its pairs:
 
-1. Every member is compared with the bucket's most typical one, which joins up a group of near
-   copies in as many comparisons as it has members.
-2. Where a bucket still spans several components, members with too many shingles of their own are
-   set aside, since they cannot reach the threshold. That settles buckets made by boilerplate.
+1. Every member is compared with the bucket's most typical one, its *pivot*. That joins up a group
+   of near copies in as many comparisons as it has members.
+2. The members of all buckets of one pivot are its *crowd*. Where a crowd still spans several
+   components, those that share too few shingles with any other are set aside, since they cannot
+   reach the threshold. That settles crowds made by boilerplate.
 3. What remains is screened across components in tiles of fixed size, by a bound that never rules
    out a true link.
 
-Every link is confirmed on the whole sets, and the groups are those that comparing all pairs of all
-buckets would give.
+Every link is confirmed on the whole sets, and none is lost that comparing all pairs of all buckets
+would find.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from skygauge.llm import arrays, shingles
 from skygauge.llm.arrays import Batches
 from skygauge.llm.shingles import Banding
-from skygauge.llm.tables import attach, row_key, spare_name, stage
+from skygauge.llm.tables import attach, row_key, scratch_stages, spare_name, stage
 from skygauge.operators.components import connected_components
 from skygauge.operators.joins import join_on
 
@@ -55,8 +56,8 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return stage(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    """Each ``bucket``'s nodes but its ``pivot``, the one whose half keys are most widely held."""
+def _spokes(nodes: DataFrame) -> DataFrame:
+    """Pivots ``a`` with their crowds ``b``. A node's ``typicality`` counts who shares its keys."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     # A half key that nobody else holds is in no shared bucket, so most nodes form no keys at all.
     shared = halves.groupBy("half").count().where("count > 1")
@@ -67,76 +68,85 @@ def _members(nodes: DataFrame) -> DataFrame:
         "other", F.explode(F.slice("halves", 1, F.col("nth")))
     )
     keyed = pairs.select(F.xxhash64("other", "half").alias("bucket"), "node", "typicality")
-    most_typical = F.max(F.struct("typicality", "node"))["node"]
-    pivots = keyed.groupBy("bucket").agg(most_typical.alias("pivot"))
-    members = join_on(keyed, pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
-    return stage(members.drop("typicality"), "members")
+    pivots = keyed.groupBy("bucket").agg(F.max(F.struct("typicality", "node")).alias("pivot"))
+    members = join_on(keyed, pivots, ["bucket"]).select("pivot.*", "node")
+    return stage(members.toDF("typicality", "a", "b").where("a != b").distinct(), "spokes")
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One text for each node that is part of a candidate pair."""
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("row", "node")
-    texts = docs.select(row_key().alias("row"), "text").join(wanted, "row")
-    return stage(texts.dropDuplicates(["row"]).select("node", "text"), "texts")
+def _with_texts(docs: DataFrame, nodes: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with one of its texts."""
+    ends = spokes.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = docs.select(row_key().alias("row"), "text").join(nodes.join(ends, "node"), "row")
+    return stage(texts.dropDuplicates(["row"]).drop("row", "halves"), "texts")
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    texts = texts.select("node", "text")
     pairs = candidates.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     compare = partial(shingles.similarities, width=likeness.shingle_words)
     similarity = arrays.run_udf(compare, "double")("text_a", "text_b")
-    return pairs.where(similarity >= likeness.threshold).select("a", "b")
+    return pairs.where(similarity >= likeness.threshold).select(candidates.columns)
+
+
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each node a new ``component``, and its size, after joining those that are linked."""
+    # A pivot's many links fall together once their other ends are named, so it makes no hot key.
+    for end in "ba":
+        named = links.join(nodes.select("node", "component").toDF(end, "component"), end)
+        links = named.drop(end).withColumnRenamed("component", end).distinct()
+    contracted = nodes.drop("component_size").withColumnRenamed("node", "member")
+    merged = connected_components(
+        contracted.withColumnRenamed("component", "node"), links.where("a != b")
+    )
+    return merged.drop("node").withColumnRenamed("member", "node")
 
 
-def _unsettled(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with each bucket's ``smallest`` set."""
-    placed = members.join(nodes.select("node", "component", "n_shingles"), "node")
-    buckets = placed.groupBy("bucket").agg(
+def _unsettled(spokes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of each ``crowd`` that spans several components, and its ``smallest`` size."""
+    members = spokes.select("a", "b").toDF("crowd", "node").join(nodes, "node")
+    crowds = members.groupBy("crowd").agg(
         (F.min("component") < F.max("component")).alias("mixed"),
         F.min("n_shingles").alias("smallest"),
     )
-    mixed = join_on(members, buckets.where("mixed"), ["bucket"])
-    return stage(mixed.select("bucket", "node", "smallest"), "unsettled")
+    return stage(join_on(members, crowds.where("mixed"), ["crowd"]), "unsettled")
 
 
-def _linkable(
-    unsettled: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The members that share enough shingles with the rest to have a link in their bucket."""
+def _linkable(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members whose component shares enough shingles with others for a link in their crowd."""
     split = partial(shingles.shingle_lists, width=likeness.shingle_words)
-    listed = arrays.run_udf(split, "array<bigint>")
-    concerned = texts.join(unsettled.select("node").distinct(), "node")
-    held = concerned.select("node", F.explode(listed("text")).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
-    described = unsettled.join(nodes, "node").join(own, "node", "left")
-    partner = F.greatest("smallest", F.col("n_shingles") * likeness.threshold)
-    in_common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    able = described.where(in_common >= likeness.least_shared(F.col("n_shingles") + partner))
-    kept = ("bucket", "node", "component", "component_size", "n_shingles", "parity")
-    return stage(able.select(*kept), "linkable")
+    shingle = F.explode(arrays.run_udf(split, "array<bigint>")("text")).alias("shingle")
+    concerned = unsettled.groupBy("node").agg(F.min("component").alias("component"))
+    held = texts.join(concerned, "node").select("component", shingle).distinct()
+    holders = held.groupBy("shingle").agg(F.min("component"), F.count("*").alias("n"))
+    exclusive = holders.where("n = 1").drop("shingle").withColumn("n", F.lit(-1))
+    balance = held.select("component", F.lit(1).alias("n")).union(exclusive)
+    shared = balance.groupBy("component").agg(F.sum("n").alias("n_shared"))
+
+    size = F.col("n_shingles")
+    needed = likeness.least_shared(size + F.greatest("smallest", size * likeness.threshold))
+    able = join_on(unsettled, shared, ["component"]).where(F.col("n_shared") >= needed)
+    return stage(able, "linkable")
 
 
 def _tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Set each block of a bucket's members against each block outside its main component."""
-    main = F.max(F.struct("component_size", "component"))["component"].alias("main")
-    parts = members.groupBy("bucket", "component", "component_size").count()
-    in_main = F.max(F.struct("component_size", "component", "count"))["count"]
-    buckets = parts.groupBy("bucket").agg(
-        main,
-        F.ceil((F.sum("count") - in_main) / tile_nodes).alias("n_left"),
+    """Set each block of a crowd against each block of its members outside the main component."""
+    parts = members.groupBy("crowd", "component", "component_size").count()
+    main = F.max(F.struct("component_size", "component", "count"))
+    crowds = parts.groupBy("crowd").agg(
+        main["component"].alias("main"),
+        F.ceil((F.sum("count") - main["count"]) / tile_nodes).alias("n_left"),
         F.ceil(F.sum("count") / tile_nodes).alias("n_right"),
     )
-    placed = join_on(members, buckets.where("n_left > 0"), ["bucket"])
+    placed = join_on(members, crowds.where("n_left > 0"), ["crowd"])
 
     def blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.col(f"n_{side}")).alias(side)
         listed = F.collect_list(F.struct("node", "component", "n_shingles", "parity"))
-        grouped = rows.groupBy("bucket", block, f"n_{other}").agg(listed.alias(f"{side}_nodes"))
+        grouped = rows.groupBy("crowd", block, f"n_{other}").agg(listed.alias(f"{side}_nodes"))
         return grouped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
 
     outside = blocks(placed.where(F.col("component") != F.col("main")), "left", "right")
-    tiles = outside.hint("merge").join(blocks(placed, "right", "left"), ["bucket", "left", "right"])
+    tiles = outside.hint("merge").join(blocks(placed, "right", "left"), ["crowd", "left", "right"])
     return tiles.select("left_nodes", "right_nodes")
 
 
@@ -162,25 +172,25 @@ def _screen_tiles(batches: Batches, likeness: Likeness) -> Batches:
         yield pa.record_batch(list(np.sort(np.concatenate(ends, axis=1), axis=0)), ["a", "b"])
 
 
+@scratch_stages()
 def _components(
     docs: DataFrame, nodes: DataFrame, likeness: Likeness, tile_nodes: int
 ) -> DataFrame:
-    """Add to the nodes their ``component``."""
-    members = _members(nodes)
-    spokes = stage(members.select("pivot", "node").toDF("a", "b").distinct(), "spokes")
-    texts = _texts(docs, nodes, spokes)
-    joined = connected_components(nodes.drop("row", "halves"), _confirmed(spokes, texts, likeness))
+    """The nodes that share a bucket, with their ``component``."""
+    spokes = _spokes(nodes)
+    texts = _with_texts(docs, nodes, spokes)
+    links = stage(_confirmed(spokes, texts, likeness), "links")
+    # Once each node has moved to its most typical pivot, little is left of the graph.
+    best = F.max(F.struct("typicality", "a"))["a"]
+    moves = links.groupBy("b").agg(best).toDF("node", "component")
+    moved = texts.drop("text").join(moves, "node", "left")
+    joined = _merged(moved.withColumn("component", F.coalesce("component", "node")), links)
     joined = stage(joined, "components")
 
-    linkable = _linkable(_unsettled(members, joined), joined, texts, likeness)
-    screen = partial(_screen_tiles, likeness=likeness)
-    candidates = _tiles(linkable, tile_nodes).mapInArrow(screen, "a bigint, b bigint").distinct()
-    bridges = _confirmed(candidates.join(spokes, ["a", "b"], "left_anti"), texts, likeness)
-    for end in "ab":
-        named = bridges.join(joined.select(F.col("node").alias(end), "component"), end)
-        bridges = named.drop(end).withColumnRenamed("component", end)
-    contracted = joined.select("digest", "first_id", F.col("component").alias("node"))
-    return connected_components(contracted, bridges)
+    tiles = _tiles(_linkable(_unsettled(spokes, joined), texts, likeness), tile_nodes)
+    candidates = tiles.mapInArrow(partial(_screen_tiles, likeness=likeness), "a bigint, b bigint")
+    bridges = _confirmed(candidates.distinct(), texts, likeness)
+    return stage(_merged(joined, bridges), "components", lasting=True)
 
 
 def _groups(docs: DataFrame, likeness: Likeness, banding: Banding, tile_nodes: int) -> DataFrame:
@@ -189,11 +199,14 @@ def _groups(docs: DataFrame, likeness: Likeness, banding: Banding, tile_nodes: i
     of_text = arrays.run_udf(sketch, shingles.SKETCH)("text")
     sketched = docs.select(row_key().alias("row"), of_text.alias("of"))
     sketches = stage(sketched.select("row", "of.*"), "sketches")
-    sets = stage(_components(docs, _nodes(sketches), likeness, tile_nodes), "sets")
-    names = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    rows = sketches.select("row", "digest", "n_shingles").distinct()
-    named = rows.join(join_on(sets, names, ["component"]), "digest")
-    return named.select("row", F.struct("n_shingles", "component_id"))
+    nodes = _nodes(sketches)
+    linked = _components(docs, nodes, likeness, tile_nodes)
+    names = linked.groupBy("component").agg(F.min("first_id").alias("name"))
+    named = join_on(linked.select("digest", "component"), names, ["component"])
+    sets = nodes.select("digest", "n_shingles", "first_id").join(named, "digest", "left")
+    rows = join_on(sketches.select("row", "digest").distinct(), sets, ["digest"])
+    component_id = F.coalesce("name", "first_id").alias("component_id")
+    return rows.select("row", F.struct("n_shingles", component_id))
 
 
 def group_near_duplicates(
@@ -216,13 +229,13 @@ def group_near_duplicates(
     name = spare_name(docs, "_group")
     group = F.col(name)
     component_id = F.coalesce(group["component_id"], "doc_id")
-    verdict = {
+    added = {
         "n_shingles": F.coalesce(group["n_shingles"], F.lit(0)),
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col("doc_id")),
     }
     groups = _groups(docs, likeness, banding, tile_nodes)
-    return attach(docs, groups, name).withColumns(verdict).drop(name)
+    return attach(docs, groups, name).withColumns(added).drop(name)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
