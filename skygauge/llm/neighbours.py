@@ -252,7 +252,10 @@ def nearest_neighbours(
     n_visits = _calibrate(index, _sample(queries, calibration_queries), k, recall)
     route = partial(_route, layout=index.layout, n_visits=n_visits, k=k)
     schema = "vec_id bigint, vector array<double>, shard bigint, leaves array<bigint>"
-    probes = stage(queries.mapInArrow(route, schema), "probes")
+    # Walking the tree costs far more than a query's bytes suggest.
+    n_queries = queries.count()
+    spread = queries.repartition(n_queries // _BLOCK_QUERIES + 1, "vec_id")
+    probes = stage(spread.mapInArrow(route, schema), "probes")
 
     loads = probes.groupBy("shard").count()
     n_lanes = F.ceil(F.col("count") / lane_queries)
@@ -264,4 +267,4 @@ def nearest_neighbours(
     probes = probes.toDF(*probes.columns)
     tasks = rows.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane"))
     found = tasks.applyInArrow(lambda rows, probes: _search_shard(rows, probes, k), _FOUND)
-    return _ranked(found, queries.count(), k)
+    return _ranked(found, n_queries, k)
