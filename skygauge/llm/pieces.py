@@ -33,37 +33,42 @@ def load_piece_model(path: str) -> PieceModel:
     return PieceModel(tables.read_tokenizer(path))
 
 
+def _span(start: Column, end: Column) -> Column:
+    """One number for a stretch of a word."""
+    return end.cast("bigint") * RANK_STEP + start
+
+
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each word's substrings that are pieces. Any other character has minus its place as id."""
-    length, start, end = F.length("word"), F.col("start"), F.col("end")
-    furthest = F.least(length, start + model.longest_piece)
+    start, end = F.col("start"), F.col("end")
+    earliest = F.greatest(F.lit(0), end - model.longest_piece)
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces()))
     is_edge = F.col("id").isNotNull() | (end == start + 1)
     edges = substrings.join(pieces, "piece", "left").where(is_edge)
-    edge = F.struct(start, end, F.coalesce("id", -end).alias("id"), "merges")
-    return edges.select(*words.columns, edge.alias("edge"))
+    return edges.withColumns({"id": F.coalesce("id", -end), "span": _span(start, end)})
 
 
 def _viterbi(edges: Column, length: Column) -> Column:
-    """The positions along the best path. The fold keeps the lowest cost up to each position."""
+    """The positions along the best path, given the edges of several characters in order of end.
 
-    def advance(best: Column, end: Column) -> Column:
-        def through(edge: Column) -> Column:
-            merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-            return F.sort_array(F.concat(F.get(best, edge["start"]), merges))
+    The fold keeps the lowest cost up to each position. A single character takes no merge and costs
+    nothing, so a position that no such edge reaches costs as much as the one before it.
+    """
 
-        # A single character takes no merge, so its edge costs nothing.
-        longer = F.filter(edges, lambda edge: (edge["end"] == end) & (edge["start"] != end - 1))
-        lowest = F.least(F.get(best, end - 1), F.array_min(F.transform(longer, through)))
-        return F.concat(best, F.array(lowest))
+    def relax(best: Column, edge: Column) -> Column:
+        start, end, last = edge["start"], edge["end"], F.element_at(best, -1)
+        merges = F.transform(edge["merges"], lambda merge: merge + start)
+        through = F.sort_array(F.concat(F.coalesce(F.get(best, start), last), merges))
+        before = F.slice(best, 1, end), F.array_repeat(last, end - F.size(best))
+        return F.concat(*before, F.array(F.least(last, through)))
 
     origin = F.array(F.array(F.lit(_AFTER_ALL_MERGES))).cast("array<array<bigint>>")
-    cost = F.get(F.aggregate(F.sequence(F.lit(1), length), origin, advance), length)
+    cost = F.element_at(F.aggregate(edges, origin, relax), -1)
     # The cost names the boundaries that its merges remove, so the path needs no tracing back.
     removed = F.transform(cost, lambda merge: merge % RANK_STEP)
     return F.array_except(F.sequence(F.lit(0), length.cast("bigint")), removed)
@@ -71,8 +76,16 @@ def _viterbi(edges: Column, length: Column) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct, non-empty ``word``."""
-    by_word = _edges(words, model).groupBy(*words.columns)
-    lattices = by_word.agg(F.collect_list("edge").alias("edges"))
+    merging = F.when(F.size("merges") > 0, F.struct("end", "start", "merges"))
+    lattices = _edges(words, model).groupBy(*words.columns).agg(
+        F.sort_array(F.collect_list(merging)).alias("merging"),
+        F.collect_list(F.struct("span", "id")).alias("edges"),
+    )
+    solved = lattices.select(
+        *words.columns,
+        _viterbi(F.col("merging"), F.length("word")).alias("path"),
+        F.map_from_entries("edges").alias("ids"),
+    )
 
     def spelt(piece_id: Column) -> Column:
         in_hex = F.regexp_extract_all(F.hex(F.substring("word", -piece_id, 1)), F.lit(".."), 0)
@@ -80,12 +93,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         bytewise = F.transform(in_hex, lambda byte: first + F.conv(byte, 16, 10).cast("int"))
         return F.when(piece_id < 0, bytewise).otherwise(F.array(piece_id))
 
-    def is_taken(edge: Column) -> Column:
-        step = F.array_position("path", edge["start"]).cast("int")
-        return (step > 0) & (F.get("path", step) == edge["end"])
-
-    solved = lattices.withColumn("path", _viterbi(F.col("edges"), F.length("word")))
-    taken = F.sort_array(F.filter("edges", is_taken))["id"]
+    ends = F.slice("path", 2, F.size("path"))
+    taken = F.transform(ends, lambda end, step: F.col("ids")[_span(F.get("path", step), end)])
     return solved.select(*words.columns, F.flatten(F.transform(taken, spelt)).alias("ids"))
 
 
