@@ -1,109 +1,63 @@
 """Benchmark decontamination by templates, in built-in Spark functions only.
 
-A text's *template* is its lower-cased words, with a typed placeholder, a *slot*, for each number,
-name and unit. "Ann buys 3 kg" and "Omar buys 12 pounds" are both ``NAME buys NUMBER UNIT``. Windows
-of documents and benchmark items are joined on their hashes. Windows that match at one distance
-form an *alignment*, which is consistent if every value of the item was replaced the same way
-throughout. That tells a question with new parameters from a text that is merely worded alike.
+The windows of documents and benchmark items (see ``templates``) are joined on their hashes. Windows
+that match at one distance form an *alignment*, which is consistent if every value of the item was
+replaced the same way throughout. That tells a question with new parameters from a text that is
+merely worded alike.
+
+A *common* window, such as one of a preamble that many items share, must not pair every document
+that quotes it with all those items. So a document is set against an item only if they share a rarer
+window. The common windows that it holds are its *quote*, and each distinct quote is set against the
+other items once, on behalf of all its documents. The result is that of comparing every pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygauge.llm.tables import attach, row_key, scratch_stages, spare_name, stage
+from skygauge.llm.templates import is_slot, keyed_windows, with_template
+from skygauge.operators.joins import join_on
 
-# Units of length, weight, volume, time, speed, temperature and money.
-UNITS = """
-    mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer
-    kilometers kilometre kilometres inch inches ft foot feet yard yards mile miles
-    mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs pound pounds
-    ml l liter liters litre litres cup cups pint pints quart quarts gallon gallons
-    ms sec second seconds min minute minutes h hr hour hours day days week weeks month months year
-    years mph kph ° degree degrees celsius fahrenheit kelvin
-    % percent $ € £ ¥ cent cents dollar dollars euro euros yen rupee rupees
-""".split()
-
-# Words that often open a sentence or a question, and are no names though they have a capital.
-OPENERS = """
-    after all an and as at before but by calculate compute each every find for from given he her
-    his how if in it its let my no of on our she so solve suppose that the their then there these
-    they this to we what when where which while who why with you your
-""".split()
-
-_TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++){0,6}|[%$€£¥°]"
-_NUMBER, _NAME, _UNIT = range(3)
-_SIEVE_BITS = 24
-
-
-def _with_template(texts: DataFrame) -> DataFrame:
-    """Turn ``text`` into ``words`` and ``template``: a hash for each word, or a slot's type."""
-
-    def among(word: Column, vocabulary: list[str]) -> Column:
-        return word.isin([F.xxhash64(F.lit(entry)) for entry in vocabulary])
-
-    def canonical(token: Column, word: Column) -> Column:
-        capitalised = ~F.ascii(token).between(ord("a"), ord("z")) & token.rlike(r"^\p{Lu}\p{Ll}")
-        return (
-            F.when(among(word, UNITS), _UNIT)
-            .when(token < "A", _NUMBER)
-            .when(capitalised & ~among(word, OPENERS), _NAME)
-            .otherwise(word)
-        )
-
-    return (
-        texts.select("owner", F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
-        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
-        .select("owner", "words", F.zip_with("tokens", "words", canonical).alias("template"))
-    )
-
-
-def _is_slot(entry: Column) -> Column:
-    return entry.between(_NUMBER, _UNIT)
+COMMON_HOLDERS = 16
 
-
-def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """Every window of these widths twice: under the ``key`` of its words and of its template."""
-    last = F.size("template") - F.col("width") + 1
-    placed = texts.withColumn("width", F.explode(widths)).withColumn(
-        "at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
-    )
-    views = ("words", "template")
-    windows = placed.withColumns({view: F.slice(view, "at", "width") for view in views})
-    return windows.withColumn("key", F.explode(F.array(*map(F.xxhash64, views))))
+_SIEVE_BITS = 24
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min(F.col("item_id").cast("bigint")).alias("item_id"))
     owned = items.withColumn("owner", F.struct("item_id", F.xxhash64("text").alias("text_hash")))
-    texts = _with_template(owned).withColumn("item_length", F.size("words"))
+    texts = with_template(owned).withColumn("item_length", F.size("words"))
     width = F.least("item_length", F.lit(window_words))
-    windows = _windows(texts.where(F.col("item_length") >= min_item_words), F.array(width))
+    windows = keyed_windows(texts.where(F.col("item_length") >= min_item_words), F.array(width))
     # A template that is mostly slots would match any list of numbers or names.
-    telling = 2 * F.size(F.filter("template", _is_slot)) <= F.col("width")
-    usable = windows.where(telling | (F.col("key") == F.xxhash64("words")))
+    telling = 2 * F.size(F.filter("template", is_slot)) <= F.col("width")
+    usable = windows.where(telling | F.col("verbatim")).drop("has_slots")
     own = {name: f"item_{name}" for name in ("at", "words", "template")}
-    return usable.withColumnsRenamed({"owner": "item", **own}).distinct()
+    return usable.withColumnsRenamed({"owner": "item", **own})
 
 
-def _matching_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """Join the documents' windows to the items'. Only those that pass a sieve are shuffled.
+def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The documents' windows whose key some item has. Only those that pass a sieve are shuffled.
 
     The sieve holds the first bits of the items' keys, which bounds it for any benchmark.
     """
     widths = [width for (width,) in index.select("width").distinct().collect()]
-    texts = _with_template(docs.select(row_key().alias("owner"), "text"))
-    windows = _windows(texts, F.lit(sorted(widths)).cast("array<int>"))
+    texts = with_template(docs.select(row_key().alias("owner"), "text"))
+    windows = keyed_windows(texts, F.lit(sorted(widths)).cast("array<int>"))
     hole = F.shiftrightunsigned("key", 64 - _SIEVE_BITS)
     sieve = F.broadcast(index.select(hole.alias("hole")).distinct())
-    matches = windows.join(sieve, hole == F.col("hole"), "left_semi").join(index, "key")
-    verbatim = F.col("words") == F.col("item_words")
-    same_template = F.col("template") == F.col("item_template")
-    return matches.where(verbatim | same_template).withColumn("verbatim", verbatim)
+    keys = index.groupBy("key").agg((F.count("*") > COMMON_HOLDERS).alias("common"))
+    hits = join_on(windows.join(sieve, hole == F.col("hole"), "left_semi"), keys, ["key"])
+    # Without slots it does not matter where a window stands, so all its repeats are one hit.
+    at = F.when(F.col("has_slots"), F.col("at")).alias("at")
+    return hits.select("owner", "key", "common", at, "words", "template").distinct()
 
 
 def _item_overlaps(matches: DataFrame) -> DataFrame:
-    """How many words of each item a document holds, verbatim or in consistent alignments."""
-    aligned = matches.select(
+    """How many words of each item an owner holds, verbatim or in consistent alignments."""
+    verbatim = F.col("verbatim")
+    same_words, same_template = (F.col(v) == F.col(f"item_{v}") for v in ("words", "template"))
+    aligned = matches.where(F.when(verbatim, same_words).otherwise(same_template)).select(
         "owner",
         "item",
         "item_length",
@@ -115,18 +69,70 @@ def _item_overlaps(matches: DataFrame) -> DataFrame:
     position = F.col("item_at") + F.col("nth")
     alignments = aligned.groupBy("owner", "item", "item_length", "shift").agg(
         F.collect_set(position).alias("matched"),
-        F.collect_set(F.when(F.col("verbatim"), position)).alias("copied"),
-        F.collect_set(F.when(_is_slot(F.col("pair.item_template")), F.col("pair"))).alias("slots"),
+        F.collect_set(F.when(verbatim, position)).alias("copied"),
+        F.collect_set(F.when(is_slot(F.col("pair.item_template")), F.col("pair"))).alias("slots"),
     )
     consistent = F.size("slots") == F.size(F.array_distinct("slots.item_words"))
-    replaced = F.exists("slots", lambda slot: slot["words"] != slot["item_words"])
+    replaced = F.size("matched") > F.size("copied")
     covered = alignments.withColumn("replaced", consistent & replaced).withColumn(
         "position", F.explode(F.when(consistent, F.col("matched")).otherwise(F.col("copied")))
     )
-    return covered.groupBy("owner", "item", "item_length").agg(
+    overlaps = covered.groupBy("owner", "item", "item_length").agg(
         F.size(F.collect_set("position")).alias("n_covered"),
         F.bool_or("replaced").alias("replaced"),
     )
+    return overlaps.withColumn("coverage", F.col("n_covered") / F.col("item_length"))
+
+
+def _findings(matches: DataFrame, is_held: Column) -> DataFrame:
+    """A ``finding`` for each item that an owner holds. The best one is the least."""
+    finding = F.struct((-F.col("coverage")).alias("rank"), "replaced", "item.item_id")
+    return _item_overlaps(matches).where(is_held).select("owner", "item", finding.alias("finding"))
+
+
+def _quotes(common: DataFrame) -> DataFrame:
+    """For each owner, a hash of all that ``_item_overlaps`` can tell about its common windows."""
+    at = F.col("at") - F.min("at").over(Window.partitionBy("owner"))
+    cells = common.withColumn("at", at).select("*", F.posexplode("words").alias("nth", "word"))
+    # Naming a word by where it first stands hides the slots' values, but not which are equal.
+    name = F.min(F.col("at") + F.col("nth")).over(Window.partitionBy("owner", "word"))
+    hashed = cells.select("owner", F.xxhash64("key", "at", "nth", name).alias("cell"))
+    return hashed.groupBy("owner").agg(F.bit_xor("cell").alias("quote"))
+
+
+def _quoted_items(
+    common: DataFrame, index: DataFrame, compared: DataFrame, is_held: Column
+) -> DataFrame:
+    """The best and the number of the items that an owner holds, less those ``compared`` with it."""
+    quotes = stage(_quotes(common), "quotes")
+    examples = quotes.groupBy("quote").agg(F.min("owner").alias("owner"))
+    distinct = common.join(examples, "owner").withColumn("owner", F.col("quote"))
+    of_quote = Window.partitionBy("quote")
+    standing = {
+        "place": F.row_number().over(of_quote.orderBy("finding", "item")),
+        "n_held": F.count("*").over(of_quote),
+    }
+    held = _findings(distinct.join(index, "key"), is_held).withColumnRenamed("owner", "quote")
+    ranking = stage(held.withColumns(standing), "ranking")
+
+    settled = compared.join(quotes, "owner").join(ranking, ["quote", "item"])
+    places = settled.groupBy("owner").agg(F.collect_set("place").alias("taken"))
+    taken = F.coalesce("taken", F.array())
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
+    wanted = quotes.join(places, "owner", "left").withColumn("place", first_free)
+    best = join_on(wanted, ranking, ["quote", "place"])
+    return best.select("owner", "finding", (F.col("n_held") - F.size(taken)).alias("n_items"))
+
+
+def _held_items(hits: DataFrame, index: DataFrame, is_held: Column) -> DataFrame:
+    """Each owner's best finding, with the number of items that it holds."""
+    common, rare = hits.where("common"), hits.where("NOT common").join(index, "key")
+    compared = stage(rare.select("owner", "item").distinct(), "compared")
+    matches = rare.unionByName(common.join(compared, "owner").join(index, ["key", "item"]))
+    own = _findings(matches, is_held).select("owner", "finding", F.lit(1).alias("n_items"))
+    findings = own.unionByName(_quoted_items(common, index, compared, is_held))
+    best = F.min("finding").withField("n_items", F.sum("n_items"))
+    return findings.groupBy("owner").agg(best.alias("best"))
 
 
 @scratch_stages()
@@ -142,8 +148,8 @@ def flag_contamination(
 
     A document holds an item if matching windows cover ``min_words`` of its words, or the share
     ``min_coverage`` of them. Case, punctuation and layout do not matter. Adds ``contaminated``,
-    ``n_items``, and for the best covered item, the smallest id in a tie: ``item_id``, ``coverage``
-    (0 to 1) and ``reparameterised``.
+    ``n_items``, and for the best covered item ``item_id``, ``coverage`` (0 to 1) and
+    ``reparameterised``. In a tie, an item with its own values wins, and then the smallest id.
 
     An item shorter than a window must match whole. Items that are null or have fewer than
     ``min_item_words`` words identify nothing and are ignored; equal items count once. Null and
@@ -151,12 +157,9 @@ def flag_contamination(
     whole. See the package for repeated rows, empty tables and extra columns.
     """
     index = stage(_item_windows(benchmark, window_words, min_item_words), "item-windows")
-    overlaps = _item_overlaps(_matching_windows(docs, index))
-    coverage = F.col("n_covered") / F.col("item_length")
-    held = overlaps.where((F.col("n_covered") >= min_words) | (coverage >= min_coverage))
-    best = F.min(F.struct((-coverage).alias("rank"), "item.item_id", "replaced"))
-    findings = held.groupBy("owner").agg(best.withField("n_items", F.count("*")).alias("best"))
-    findings = stage(findings, "contaminated", lasting=True)
+    hits = stage(_hits(docs, index), "hits")
+    is_held = (F.col("n_covered") >= min_words) | (F.col("coverage") >= min_coverage)
+    findings = stage(_held_items(hits, index, is_held), "contaminated", lasting=True)
 
     name = spare_name(docs, "_best")
     found = F.col(name)

@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from skygauge.llm import decontamination
 from skygauge.llm.decontamination import flag_contamination
@@ -17,6 +18,7 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Ann", "Omar", 12, 5, "km", "Ann")
 SHORT_ITEM = "which river feeds the lake"
+PREAMBLE = "read the whole question below with care and pick exactly 1 of the answers given"
 
 
 def benchmark(spark, *rows):
@@ -63,6 +65,48 @@ def test_how_much_of_an_item_it_takes(spark):
     assert_rows(flagged.select("doc_id", "item_id", "coverage"), expected)
 
 
+@pytest.mark.parametrize("common_holders", [2, 1000])
+def test_windows_that_many_items_share_are_judged_like_any_other(
+    spark, monkeypatch, common_holders
+):
+    monkeypatch.setattr(decontamination, "COMMON_HOLDERS", common_holders)
+    prefaced = [f"{PREAMBLE} {'q' * n} {prose(n, 15 * n - 1, 'bb')}" for n in range(1, 5)]
+    walks = [QUESTION.format("Ann", "Omar", 20 + n, 30 + n, "km", "Ann") for n in range(3)]
+    three_walkers = QUESTION.format("Ann", "Omar", 1, 2, "km", "Kim")
+    cases = {
+        PREAMBLE: (4, 0, 0.5, False),
+        f"{prose(0, 9)} {PREAMBLE} {prose(1, 9)}": (4, 0, 0.5, False),
+        PREAMBLE.replace("1", "2"): (4, 0, 0.5, True),
+        PREAMBLE.removesuffix(" the answers given"): (0, None, 0.0, False),
+        prefaced[2]: (4, 2, 1.0, False),
+        f"{PREAMBLE} q": (4, 0, 16 / 30, False),
+        f"{PREAMBLE} qqq": (4, 0, 0.5, False),
+        walks[1]: (4, 5, 1.0, False),
+        QUESTION.format("Zoë", "Li", 3, 7, "miles", "Zoë"): (4, 4, 1.0, True),
+        QUESTION.format("Zoë", "Li", 3, 7, "miles", "Eva"): (1, 7, 1.0, True),
+    }
+    items = benchmark(spark, *enumerate([*prefaced, *walks, three_walkers]))
+    flagged = flag_contamination(corpus(spark, enumerate(cases)), items)
+    expected = [(n, *finding) for n, finding in enumerate(cases.values())]
+    assert_rows(flagged.drop("text", "contaminated"), expected)
+
+
+def test_a_shared_preamble_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    item_overlaps, n_pairs, size = decontamination._item_overlaps, [], 200
+
+    def counted(matches):
+        n_pairs.append(matches.select("owner", "item").distinct().count())
+        return item_overlaps(matches)
+
+    monkeypatch.setattr(decontamination, "_item_overlaps", counted)
+    items = [(n, f"{PREAMBLE} {'q' * (n + 1)} {prose(n, 14, 'bb')}") for n in range(size)]
+    quoting = [(size + n, PREAMBLE.replace("1", str(n))) for n in range(size)]
+    flagged = flag_contamination(corpus(spark, items + quoting), benchmark(spark, *items))
+    expected = [(n, size, n if n < size else 0) for n in range(2 * size)]
+    assert_rows(flagged.select("doc_id", "n_items", "item_id"), expected)
+    assert sum(n_pairs) == 3 * size
+
+
 def test_odd_rows_and_items(spark):
     items = benchmark(spark, (9, ITEM), (8, ITEM), (5, SHORT_ITEM), (None, None), (1, ""))
     leaks = [(None, ITEM), (20, ITEM), (20, ITEM), (21, f"{ITEM} {SHORT_ITEM}")]
