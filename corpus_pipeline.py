@@ -26,7 +26,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that fit none of them.
 
-    Texts that are null or have no letter go too. A null or wrong ``lang`` is no reason to go.
+    Texts that are null or have no letter go too. A null or wrong ``lang`` is no reason to go,
+    and having one is no reason to stay: each text is judged by counts that leave it out.
     """
     identified = identify_languages(docs.select(COLUMNS), learn_languages(docs))
     return identified.where(~F.col("rejected")).select(COLUMNS)

@@ -2,12 +2,16 @@
 
 A text is lower-cased, and each stretch without letters becomes one space. Four 16-bit symbols then
 pack into one integer, a *gram*, with the predicted symbol in the top bits.
+
+A text's hash puts it in one of ten *folds*, and it is scored by the counts of the other nine. So
+neither a text nor its copies can vouch for it, even where the models were learnt from it.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -26,7 +30,8 @@ MAX_LANGUAGES = 1000
 _ORDER = 4
 _DISCOUNT = 0.75
 _SPACE = ord(" ")
-_CALIBRATION_FOLDS = 10
+_FOLDS = 10
+_MIN_CALIBRATION_TEXTS = 10
 _STEPS_PER_BIT = 32
 
 
@@ -63,82 +68,122 @@ def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
 
 
 class _HashArray:
-    """A read-only map, as a sorted array of hashed keys and an array of values."""
+    """A read-only map, as a sorted array of hashed keys and a row of values for each fold."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         hashes = arrays.mix(keys)
         order = np.argsort(hashes)
-        self._hashes, self._values = hashes[order], values[order].astype(np.float32)
+        self._hashes, self._values = hashes[order], values.take(order, axis=1)
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def get(self, keys: np.ndarray, fold: int, default: float) -> np.ndarray:
         hashes = arrays.mix(keys)
         at = np.searchsorted(self._hashes[:-1], hashes)
-        return np.where(self._hashes[at] == hashes, self._values[at], default)
+        return np.where(self._hashes[at] == hashes, self._values[fold][at], default)
 
 
 class CharacterModel:
-    """Interpolated Kneser-Ney: a shorter gram counts the distinct symbols seen before it."""
+    """Interpolated Kneser-Ney: a shorter gram counts the distinct symbols seen before it.
+
+    ``counts`` may have a row for each fold. A gram with a count of 0 is unseen in that row.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self._orders = []
+        counts = np.atleast_2d(counts)
         for order in range(_ORDER, 0, -1):
             contexts, context_of = np.unique(_contexts(grams, order), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            shares = _HashArray(grams, (counts - _DISCOUNT) / totals[context_of])
-            set_aside = _HashArray(contexts, _DISCOUNT * np.bincount(context_of) / totals)
-            self._orders.insert(0, (shares, set_aside))
-            grams, counts = np.unique(grams >> 16, return_counts=True)
-
-    def probabilities(self, grams: np.ndarray, order: int = _ORDER) -> np.ndarray:
+            suffixes, suffix_of = np.unique(grams >> 16, return_inverse=True)
+            shares, set_aside, shorter = (
+                np.ones((len(counts), len(keys)), np.float32)
+                for keys in (grams, contexts, suffixes)
+            )
+            for fold, n in enumerate(counts):
+                totals, kinds = np.bincount(context_of, n), np.bincount(context_of, n > 0)
+                shares[fold] = np.maximum(n - _DISCOUNT, 0) / np.maximum(totals, 1)[context_of]
+                np.divide(_DISCOUNT * kinds, totals, out=set_aside[fold], where=totals > 0)
+                shorter[fold] = np.bincount(suffix_of, n > 0)
+            self._orders.insert(0, (_HashArray(grams, shares), _HashArray(contexts, set_aside)))
+            grams, counts = suffixes, shorter
+
+    def probabilities(self, grams: np.ndarray, fold: int = 0, order: int = _ORDER) -> np.ndarray:
         """The probability of each gram's last symbol after the others."""
         if order == 0:
             return np.full(len(grams), 2.0**-16)
         shares, set_aside = self._orders[order - 1]
         suffix_of, suffixes = pd.factorize(grams >> 16)
-        lower = self.probabilities(suffixes, order - 1)[suffix_of]
-        return shares.get(grams, 0) + set_aside.get(_contexts(grams, order), 1) * lower
+        lower = self.probabilities(suffixes, fold, order - 1)[suffix_of]
+        return shares.get(grams, fold, 0) + set_aside.get(_contexts(grams, order), fold, 1) * lower
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The bits per symbol above which a language rejects a text, from its ``usual`` ones."""
+
+    usual: dict[str, float]
+    margin: float
+    standard_errors: float
+
+    def of(self, languages: list[str], chosen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        loosest = max(self.usual.values(), default=np.inf)
+        usual = np.array([self.usual.get(name, loosest) for name in languages])[chosen]
+        # One symbol's bits vary by about their mean, and chance evens out with the root of length.
+        chance = self.standard_errors / np.sqrt(np.maximum(lengths, 1))
+        return usual * (1 + np.maximum(self.margin, chance))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model for each language, and the bits per symbol above which it rejects a text."""
+    """A model for each language, and the limits above which they reject a text."""
 
     models: dict[str, CharacterModel]
-    limits: dict[str, float]
+    limits: Limits
 
 
 def _cross_entropies(
-    texts: pa.Array, models: list[CharacterModel]
+    texts: pa.Array, folds: np.ndarray, models: list[CharacterModel]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol for each model and text, and the number of symbols in each text."""
-    grams, offsets = _grams(texts)
-    gram_of, distinct = pd.factorize(grams)
-    lengths = np.diff(offsets)
-    filled = np.flatnonzero(lengths)
-    entropies = np.zeros((len(models), len(texts)))
-    for row, model in zip(entropies, models):
-        bits = -np.log2(model.probabilities(distinct))
-        row[filled] = np.add.reduceat(bits.take(gram_of), offsets[filled]) / lengths[filled]
-    return entropies, lengths
-
-
-def _by_label(batches: Batches) -> Iterator[tuple[str, bool, pa.Array]]:
-    """Runs of texts that agree in language and in being set aside for calibration."""
+    totals, lengths = np.zeros((len(models), len(texts))), np.zeros(len(texts), np.int64)
+    for fold in np.unique(folds):
+        rows = np.flatnonzero(folds == fold)
+        grams, offsets = _grams(texts.take(rows))
+        gram_of, distinct = pd.factorize(grams)
+        lengths[rows] = np.diff(offsets)
+        filled = np.flatnonzero(lengths[rows])
+        for total, model in zip(totals, models):
+            bits = -np.log2(model.probabilities(distinct, fold))
+            total[rows[filled]] += np.add.reduceat(bits.take(gram_of), offsets[filled])
+    return totals / np.maximum(lengths, 1), lengths
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)).cast("int").alias("fold")
+
+
+def _runs_by(batches: Batches, *keys: str) -> Batches:
+    """Runs of rows that agree in these columns."""
     for batch in batches:
-        labels = batch.select(["lang", "calibrates"]).to_pandas()
-        for (language, calibrates), rows in labels.groupby(["lang", "calibrates"]).indices.items():
-            texts = batch["text"].take(rows)
-            yield from ((language, calibrates, texts[run]) for run in arrays.runs([texts]))
+        for rows in batch.select(keys).to_pandas().groupby(list(keys)).indices.values():
+            alike = batch.take(rows)
+            yield from (alike[run] for run in arrays.runs([alike["text"]]))
 
 
 def _count_grams(batches: Batches) -> Batches:
-    for language, calibrates, texts in _by_label(batches):
-        grams, n = np.unique(_grams(texts)[0], return_counts=True)
-        columns = [pa.repeat(language, len(n)), grams.view(np.int64), n, n * (not calibrates)]
-        yield pa.record_batch(columns, ["lang", "gram", "n", "n_fit"])
+    for run in _runs_by(batches, "lang", "fold"):
+        grams, n = np.unique(_grams(run["text"])[0], return_counts=True)
+        labels = {name: pa.repeat(run[name][0], len(n)) for name in ("lang", "fold")}
+        yield pa.record_batch(labels | {"gram": grams.view(np.int64), "n": n})
 
 
-def _frequent_grams(counts: DataFrame, max_grams: int) -> pd.DataFrame:
+def _gram_counts(labelled: DataFrame) -> DataFrame:
+    """How often each language has each gram: ``n`` times in all, and ``outside`` each fold."""
+    counted = labelled.mapInArrow(_count_grams, "lang string, fold int, gram bigint, n bigint")
+    outside = [F.sum(F.when(F.col("fold") != k, F.col("n")).otherwise(0)) for k in range(_FOLDS)]
+    totals = F.sum("n").alias("n"), F.array(*outside).alias("outside")
+    return counted.groupBy("lang", "gram").agg(*totals)
+
+
+def _frequent_grams(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's share of ``max_grams``: its most frequent, in whole octaves of count."""
     n_languages = counts.select("lang").distinct().count()
     if n_languages > MAX_LANGUAGES:
@@ -147,39 +192,45 @@ def _frequent_grams(counts: DataFrame, max_grams: int) -> pd.DataFrame:
     from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("octave")))
     octaves = counts.groupBy("lang", "octave").count().withColumn("total", from_the_top)
     fitting = octaves.where(F.col("total") * n_languages <= max_grams)
-    frequent = counts.join(F.broadcast(fitting), ["lang", "octave"], "left_semi")
-    return frequent.toArrow().to_pandas()
+    return counts.join(F.broadcast(fitting), ["lang", "octave"], "left_semi")
 
 
-def _estimate(counts: pd.DataFrame, column: str) -> dict[str, CharacterModel]:
-    return {
-        language: CharacterModel(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-        for language, own in counts[counts[column] > 0].groupby("lang")
-    }
+def _estimate(counts: DataFrame) -> dict[str, CharacterModel]:
+    table, models = counts.select("lang", "gram", "outside").toArrow(), {}
+    for language in table["lang"].unique().to_pylist():
+        own = table.filter(pc.equal(table["lang"], language))
+        outside = pc.list_flatten(own["outside"]).to_numpy().reshape(-1, _FOLDS).T
+        models[language] = CharacterModel(own["gram"].to_numpy().view(np.uint64), outside)
+    return models
 
 
 def _own_entropies(batches: Batches, models: Shared) -> Batches:
-    for language, _, texts in _by_label(batches):
-        if language in models.value:
-            (bits,), _ = _cross_entropies(texts, [models.value[language]])
-            yield pa.record_batch({"lang": pa.repeat(language, len(bits)), "bits": bits})
-
-
-def _calibrate(
-    unseen: DataFrame, models: dict[str, CharacterModel], false_rejections: float, margin: float
-) -> dict[str, float]:
-    shared = Shared(unseen.sparkSession, models)
-    measure = partial(_own_entropies, models=shared)
-    entropies = unseen.mapInArrow(measure, "lang string, bits double")
+    for run in _runs_by(batches, "lang"):
+        if model := models.value.get(run["lang"][0].as_py()):
+            (bits,), _ = _cross_entropies(run["text"], run["fold"].to_numpy(), [model])
+            yield run.select(["lang", "digest"]).append_column("bits", pa.array(bits))
+
+
+def _calibrate(labelled: DataFrame, models: dict[str, CharacterModel]) -> dict[str, float]:
+    """The median bits per symbol of each language's distinct texts."""
+    measure = partial(_own_entropies, models=Shared(labelled.sparkSession, models))
+    texts = labelled.withColumn("digest", _digest())
+    entropies = texts.mapInArrow(measure, "lang string, digest binary, bits double")
+    distinct = entropies.groupBy("lang", "digest").agg(F.min("bits").alias("bits"))
     step = (F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("bits")
-    histogram = entropies.groupBy("lang", step).count().toArrow().to_pandas()
-    limits = {}
+    histogram = distinct.groupBy("lang", step).count().toArrow().to_pandas()
+    medians, trusted = {}, {}
     for language, own in histogram.groupby("lang"):
-        usual, worst = np.quantile(
-            own["bits"], [0.5, 1 - false_rejections], weights=own["count"], method="inverted_cdf"
-        )
-        limits[language] = float(max(worst, usual * (1 + margin)))
-    return limits
+        median = np.quantile(own["bits"], 0.5, weights=own["count"], method="inverted_cdf")
+        medians[language] = float(median)
+        # A model of a few texts is surprised by anything, so its own median would let anything in.
+        if own["count"].sum() >= _MIN_CALIBRATION_TEXTS:
+            trusted[language] = medians[language]
+    return trusted or medians
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(whole_text()))
 
 
 def _has_letter() -> Column:
@@ -192,33 +243,33 @@ def learn_languages(
 ) -> LanguageModels:
     """Learn from every ``text`` that has a letter and a non-null ``lang``. Repeats count again.
 
-    A tenth of the texts is first held back, to see how unseen text of each language scores. The
-    language's limit lets all but ``false_rejections`` of it pass, and lies at least ``margin``
-    above its median. The final models count all texts. Beyond ``max_grams``, which bounds the
-    broadcast, the rarest grams are left to the shorter ones.
+    Every text is scored without its fold, to see how unseen text of its language scores. The
+    language's limit lies the share ``margin`` above the median of its distinct texts, which holds
+    as long as most of them are no junk. A text of a few words gets more room, so that chance
+    rejects only about ``false_rejections`` of those. A label with fewer than ten distinct texts
+    takes the loosest limit of the larger ones, if there are any. Beyond ``max_grams``, which
+    bounds the broadcast, the rarest grams are left to the shorter ones.
     """
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"), calibrates.alias("calibrates"), whole_text().alias("text")
+        F.col("lang").cast("string"), _fold(), whole_text().alias("text")
     )
-    counted = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint, n_fit bigint")
-    totals = counted.groupBy("lang", "gram").agg(*(F.sum(n).alias(n) for n in ("n", "n_fit")))
-    counts = _frequent_grams(stage(totals, "grams"), max_grams)
-    unseen = labelled.where("calibrates")
-    limits = _calibrate(unseen, _estimate(counts, "n_fit"), false_rejections, margin)
-    return LanguageModels(_estimate(counts, "n"), limits)
+    models = _estimate(_frequent_grams(stage(_gram_counts(labelled), "grams"), max_grams))
+    standard_errors = NormalDist().inv_cdf(1 - false_rejections)
+    return LanguageModels(models, Limits(_calibrate(labelled, models), margin, standard_errors))
 
 
-def _identify(texts: pa.Array, has_letter: pa.Array, learnt: Shared) -> pa.StructArray:
+def _identify(
+    texts: pa.Array, folds: pa.Array, has_letter: pa.Array, learnt: Shared
+) -> pa.StructArray:
     models, limits = learnt.value.models, learnt.value.limits
     has_letter = has_letter.to_numpy(zero_copy_only=False)
     languages = sorted(models) or [UNDETERMINED]
     entropies, lengths = np.zeros((1, len(texts))), 0
     if models:
-        entropies, lengths = _cross_entropies(texts, [models[name] for name in languages])
+        in_order = [models[name] for name in languages]
+        entropies, lengths = _cross_entropies(texts, folds.to_numpy(), in_order)
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-    loosest = max(limits.values(), default=np.inf)
-    limit = np.array([limits.get(name, loosest) for name in languages])[best]
+    limit = limits.of(languages, best, lengths)
     judged = has_letter & bool(models)
     return arrays.to_struct(
         lang_pred=pc.if_else(judged, pa.array(languages).take(best), UNDETERMINED),
@@ -233,7 +284,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     ``lang_pred`` is that language, the first by name in a tie. ``cross_entropy`` is its bits per
     symbol, and ``score`` its probability among the learnt languages. ``rejected`` says that even it
-    fits worse than its calibrated limit, as with an unknown language or gibberish.
+    fits worse than its calibrated limit, as with an unknown language or gibberish. The counts of
+    the text's own fold are left out, so it does not help a text to have been learnt from.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. If nothing was
     learnt, all other texts are ``und`` too, but are not rejected. See the package for repeated
@@ -243,4 +295,4 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         partial(_identify, learnt=Shared(docs.sparkSession, models)),
         "lang_pred string, score double, cross_entropy double, rejected boolean",
     )
-    return with_fields(docs, identify(whole_text(), _has_letter()))
+    return with_fields(docs, identify(whole_text(), _fold(), _has_letter()))

@@ -1,5 +1,8 @@
 """Each stage of the pipeline takes out what it is there for, and nothing else."""
 
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,30 @@ def test_planted_faults_go_and_clean_documents_stay(spark, data_dir):
     assert_rows(decoded.where("round_trips").select("doc_id", "text"), expected.items())
 
 
+def gibberish(seed, letters=ascii_lowercase):
+    """Words of random letters, made up for the test."""
+    random = Random(seed)
+    return " ".join("".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(200))
+
+
+@pytest.mark.parametrize(
+    "junk",
+    [
+        [(gibberish(0, "абвгдежзиклмнопрстуфхцчшэюя"), "aa")],
+        [(gibberish(n), "aa") for n in range(100)],
+        [(gibberish(0), "aa")] * 500,
+        [(gibberish(n), "zz") for n in range(3)],
+    ],
+    ids=["unknown script", "many texts", "many copies", "stray label"],
+)
+def test_labelled_gibberish_goes_and_short_clean_documents_stay(spark, data_dir, junk):
+    clean = [(prose(n, 100 if n < 150 else 1 + n % 3), "aa") for n in range(210)]
+    rows = [(n, text, lang, "s", len(text)) for n, (text, lang) in enumerate(clean + junk)]
+    docs = spark.createDataFrame(rows, TABLES["documents"]).coalesce(2)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(len(clean))])
+
+
 @pytest.mark.parametrize(
     ("name", "n_kept"), list(zip(dict(corpus_pipeline.STAGES), [3, 4, 5, 5, 5]))
 )
