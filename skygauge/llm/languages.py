@@ -5,10 +5,12 @@ pack into one integer, a *gram*, with the predicted symbol in the top bits.
 
 A text's hash puts it in one of ten *folds*, and it is scored by the counts of the other nine. So
 neither a text nor its copies can vouch for it, even where the models were learnt from it.
+
+Models too large to broadcast stay in tables. Only the probabilities of their most frequent grams
+are broadcast then, and those of all other grams reach the texts by a join.
 """
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
@@ -17,12 +19,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.llm import arrays
 from skygauge.llm.arrays import Batches
-from skygauge.llm.tables import Shared, octave, scratch_stages, stage, whole_text, with_fields
+from skygauge.llm.tables import (
+    Shared,
+    attach,
+    lowest_octave,
+    octave,
+    scratch_stages,
+    spare_name,
+    stage,
+    totals_from_octave,
+    whole_text,
+    with_fields,
+)
+from skygauge.operators.joins import join_on
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -115,6 +129,23 @@ class CharacterModel:
         return shares.get(grams, fold, 0) + set_aside.get(_contexts(grams, order), fold, 1) * lower
 
 
+class _Excerpt:
+    """A model's probabilities for some grams. Any other gram has 1, and so adds no bits."""
+
+    def __init__(self, grams: np.ndarray, probabilities: np.ndarray):
+        self._probabilities = _HashArray(grams, probabilities)
+
+    def probabilities(self, grams: np.ndarray, fold: int) -> np.ndarray:
+        return self._probabilities.get(grams, fold, 1).astype(np.float64)
+
+    def lacks(self, grams: np.ndarray) -> np.ndarray:
+        gram_of, distinct = pd.factorize(grams)
+        return (self._probabilities.get(distinct, 0, -1) < 0)[gram_of]
+
+
+_Model = CharacterModel | _Excerpt
+
+
 @dataclass(frozen=True)
 class Limits:
     """The bits per symbol above which a language rejects a text, from its ``usual`` ones."""
@@ -133,17 +164,26 @@ class Limits:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model for each language, and the limits above which they reject a text."""
+    """A model for each language, and the limits above which they reject a text.
+
+    If the ``models`` are excerpts, ``tables`` has all counts of each order, lowest first.
+    """
 
-    models: dict[str, CharacterModel]
+    models: dict[str, _Model]
+    tables: list[DataFrame]
     limits: Limits
 
 
 def _cross_entropies(
-    texts: pa.Array, folds: np.ndarray, models: list[CharacterModel]
+    texts: pa.Array, folds: np.ndarray, joined: pa.ListArray, models: list[_Model]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol for each model and text, and the number of symbols in each text."""
+    """Bits per symbol for each model and text, and the number of symbols in each text.
+
+    ``joined`` has, for each text and model, the bits of the grams that are not broadcast.
+    """
     totals, lengths = np.zeros((len(models), len(texts))), np.zeros(len(texts), np.int64)
+    joined_bits, bounds = arrays.from_lists(joined)
+    totals[:, np.diff(bounds) > 0] = joined_bits.reshape(-1, len(models)).T
     for fold in np.unique(folds):
         rows = np.flatnonzero(folds == fold)
         grams, offsets = _grams(texts.take(rows))
@@ -183,38 +223,118 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(*totals)
 
 
-def _frequent_grams(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's share of ``max_grams``: its most frequent, in whole octaves of count."""
-    n_languages = counts.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"{n_languages} labels are too many to be languages")
-    counts = counts.withColumn("octave", octave(F.col("n")))
-    from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("octave")))
-    octaves = counts.groupBy("lang", "octave").count().withColumn("total", from_the_top)
-    fitting = octaves.where(F.col("total") * n_languages <= max_grams)
-    return counts.join(F.broadcast(fitting), ["lang", "octave"], "left_semi")
-
-
-def _estimate(counts: DataFrame) -> dict[str, CharacterModel]:
-    table, models = counts.select("lang", "gram", "outside").toArrow(), {}
+def _by_language(rows: DataFrame, kind: type[_Model]) -> dict[str, _Model]:
+    """Models from rows of a language, a gram and its value for each fold."""
+    table, models = rows.toDF("lang", "gram", "values").toArrow(), {}
     for language in table["lang"].unique().to_pylist():
         own = table.filter(pc.equal(table["lang"], language))
-        outside = pc.list_flatten(own["outside"]).to_numpy().reshape(-1, _FOLDS).T
-        models[language] = CharacterModel(own["gram"].to_numpy().view(np.uint64), outside)
+        values = pc.list_flatten(own["values"]).to_numpy().reshape(-1, _FOLDS).T
+        models[language] = kind(own["gram"].to_numpy().view(np.uint64), values)
     return models
 
 
+def _suffix() -> Column:
+    return F.shiftrightunsigned("gram", 16)
+
+
+def _listed(value: Column, by: str) -> Column:
+    """A group's values in the order of the column ``by``."""
+    return F.sort_array(F.collect_list(F.struct(by, value.alias("value"))))["value"]
+
+
+def _count_tables(counts: DataFrame) -> list[DataFrame]:
+    """The counts of every order for each language and fold, lowest order first."""
+    by_fold = counts.select("lang", "gram", F.posexplode("outside").alias("fold", "n"))
+    tables = [stage(by_fold.where("n > 0"), "gram-counts", lasting=True)]
+    while len(tables) < _ORDER:
+        shorter = tables[0].groupBy("lang", _suffix().alias("gram"), "fold")
+        tables.insert(0, stage(shorter.agg(F.count("*").alias("n")), "gram-counts", lasting=True))
+    return tables
+
+
+def _probabilities(wanted: DataFrame, languages: list[str], tables: list[DataFrame]) -> DataFrame:
+    """What ``CharacterModel`` gives, as ``p``, for each language and wanted fold and gram."""
+    wanted = wanted.select("fold", "gram").distinct()
+    asked = wanted.withColumn("lang", F.explode(F.lit(languages)))
+    if not tables:
+        return asked.withColumn("p", F.lit(2.0**-16))
+    *shorter, counts = tables
+    context = F.col("gram").bitwiseAND(2 ** (16 * len(shorter)) - 1).alias("context")
+    totals = counts.groupBy("lang", "fold", context).agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds")
+    )
+    lower = _probabilities(wanted.withColumn("gram", _suffix()), languages, shorter)
+    lower = lower.withColumnsRenamed({"gram": "suffix", "p": "lower"})
+    known = asked.select("*", context, _suffix().alias("suffix"))
+    for key, table in {"gram": counts, "context": totals, "suffix": lower}.items():
+        known = join_on(known, table, ["lang", "fold", key], "left")
+    mass = F.zeroifnull(F.col("n") - _DISCOUNT) + _DISCOUNT * F.col("kinds") * F.col("lower")
+    p = F.coalesce(mass / F.col("total"), "lower")
+    return stage(known.select("fold", "gram", "lang", p.alias("p")), "probabilities")
+
+
+def _estimate(counts: DataFrame, max_grams: int) -> tuple[dict[str, _Model], list[DataFrame]]:
+    """Whole models if they fit ``max_grams``. Otherwise excerpts that do, and the count tables."""
+    sizes = dict(counts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"over {MAX_LANGUAGES} labels are too many to be languages")
+    if sum(sizes.values()) <= max_grams:
+        return _by_language(counts.select("lang", "gram", "outside"), CharacterModel), []
+
+    tables, overall = _count_tables(counts), counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    lowest = lowest_octave(totals_from_octave(overall, F.lit(len(sizes))), max_grams)
+    frequent = overall.where(octave(F.col("n")) >= lowest).select("gram")
+    # No text has the gram 0. It gives each language an excerpt even if no other gram fits.
+    grams = frequent.union(counts.sparkSession.range(1))
+    wanted = grams.withColumn("fold", F.explode(F.lit(list(range(_FOLDS)))))
+    by_gram = _probabilities(wanted, sorted(sizes), tables).groupBy("lang", "gram")
+    return _by_language(by_gram.agg(_listed(F.col("p").cast("float"), "fold")), _Excerpt), tables
+
+
+def _lacking_grams(batches: Batches, excerpt: Shared) -> Batches:
+    for run in arrays.in_runs(batches):
+        grams, offsets = _grams(run["text"])
+        found = pd.DataFrame({"row": arrays.rows_of(offsets), "gram": grams.view(np.int64)})
+        counted = found[excerpt.value.lacks(grams)].value_counts(sort=False).reset_index(name="n")
+        owners = {name: run[name].take(counted["row"].to_numpy()) for name in ("digest", "fold")}
+        yield pa.record_batch(owners | {name: counted[name].to_numpy() for name in ("gram", "n")})
+
+
+def _with_joined_bits(
+    docs: DataFrame, name: str, models: dict[str, _Model], tables: list[DataFrame]
+) -> DataFrame:
+    """Add the bits of a text's grams that are not broadcast, by language. Null if there is none."""
+    if not tables:
+        return docs.withColumn(name, F.lit(None).cast("array<double>"))
+    # The excerpts of all languages hold the same grams.
+    ask = partial(_lacking_grams, excerpt=Shared(docs.sparkSession, models[min(models)]))
+    texts = docs.select(whole_text().alias("text")).distinct()
+    keyed = texts.select(_digest().alias("digest"), _fold(), "text")
+    wanted = stage(keyed.mapInArrow(ask, "digest binary, fold int, gram bigint, n bigint"), "rare")
+    answers = join_on(wanted, _probabilities(wanted, sorted(models), tables), ["fold", "gram"])
+    # Multiples of a power of two add up exactly, so the order of the rows cannot break a tie.
+    bits = F.col("n") * F.rint(-F.log2("p") * 2**24) / 2**24
+    totals = answers.groupBy("digest", "lang").agg(F.sum(bits).alias("bits"))
+    by_text = totals.groupBy("digest").agg(_listed(F.col("bits"), "lang").alias("bits"))
+    return attach(docs, stage(by_text, "rare-bits", lasting=True), name, _digest())
+
+
 def _own_entropies(batches: Batches, models: Shared) -> Batches:
     for run in _runs_by(batches, "lang"):
-        if model := models.value.get(run["lang"][0].as_py()):
-            (bits,), _ = _cross_entropies(run["text"], run["fold"].to_numpy(), [model])
-            yield run.select(["lang", "digest"]).append_column("bits", pa.array(bits))
+        model = models.value[run["lang"][0].as_py()]
+        (bits,), _ = _cross_entropies(run["text"], run["fold"].to_numpy(), run["joined"], [model])
+        yield run.select(["lang", "digest"]).append_column("bits", pa.array(bits))
 
 
-def _calibrate(labelled: DataFrame, models: dict[str, CharacterModel]) -> dict[str, float]:
+def _calibrate(
+    labelled: DataFrame, models: dict[str, _Model], tables: list[DataFrame]
+) -> dict[str, float]:
     """The median bits per symbol of each language's distinct texts."""
     measure = partial(_own_entropies, models=Shared(labelled.sparkSession, models))
-    texts = labelled.withColumn("digest", _digest())
+    place = F.array_position(F.lit(sorted(models)).cast("array<string>"), F.col("lang"))
+    texts = _with_joined_bits(labelled, "joined", models, tables).withColumns(
+        {"digest": _digest(), "joined": F.slice("joined", place.cast("int"), 1)}
+    )
     entropies = texts.mapInArrow(measure, "lang string, digest binary, bits double")
     distinct = entropies.groupBy("lang", "digest").agg(F.min("bits").alias("bits"))
     step = (F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("bits")
@@ -247,27 +367,29 @@ def learn_languages(
     language's limit lies the share ``margin`` above the median of its distinct texts, which holds
     as long as most of them are no junk. A text of a few words gets more room, so that chance
     rejects only about ``false_rejections`` of those. A label with fewer than ten distinct texts
-    takes the loosest limit of the larger ones, if there are any. Beyond ``max_grams``, which
-    bounds the broadcast, the rarest grams are left to the shorter ones.
+    takes the loosest limit of the larger ones, if there are any.
+
+    ``max_grams`` bounds the broadcast, not the models: every gram counts, whatever it is set to.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), _fold(), whole_text().alias("text")
     )
-    models = _estimate(_frequent_grams(stage(_gram_counts(labelled), "grams"), max_grams))
-    standard_errors = NormalDist().inv_cdf(1 - false_rejections)
-    return LanguageModels(models, Limits(_calibrate(labelled, models), margin, standard_errors))
+    models, tables = _estimate(stage(_gram_counts(labelled), "grams"), max_grams)
+    standard_errors = NormalDist().inv_cdf(min(1 - false_rejections, np.nextafter(1, 0)))
+    limits = Limits(_calibrate(labelled, models, tables), margin, standard_errors)
+    return LanguageModels(models, tables, limits)
 
 
 def _identify(
-    texts: pa.Array, folds: pa.Array, has_letter: pa.Array, learnt: Shared
+    texts: pa.Array, folds: pa.Array, joined: pa.ListArray, has_letter: pa.Array, learnt: Shared
 ) -> pa.StructArray:
-    models, limits = learnt.value.models, learnt.value.limits
+    models, limits = learnt.value
     has_letter = has_letter.to_numpy(zero_copy_only=False)
     languages = sorted(models) or [UNDETERMINED]
     entropies, lengths = np.zeros((1, len(texts))), 0
     if models:
         in_order = [models[name] for name in languages]
-        entropies, lengths = _cross_entropies(texts, folds.to_numpy(), in_order)
+        entropies, lengths = _cross_entropies(texts, folds.to_numpy(), joined, in_order)
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
     limit = limits.of(languages, best, lengths)
     judged = has_letter & bool(models)
@@ -279,6 +401,7 @@ def _identify(
     )
 
 
+@scratch_stages()
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add the language whose model is least surprised by the whole ``text``, the only column read.
 
@@ -292,7 +415,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     rows, empty tables and extra columns.
     """
     identify = arrays.run_udf(
-        partial(_identify, learnt=Shared(docs.sparkSession, models)),
+        partial(_identify, learnt=Shared(docs.sparkSession, (models.models, models.limits))),
         "lang_pred string, score double, cross_entropy double, rejected boolean",
     )
-    return with_fields(docs, identify(whole_text(), _fold(), _has_letter()))
+    name = spare_name(docs, "_joined")
+    texts = _with_joined_bits(docs, name, models.models, models.tables)
+    return with_fields(texts, identify(whole_text(), _fold(), name, _has_letter())).drop(name)

@@ -70,6 +70,20 @@ def test_a_small_budget_of_grams_still_tells_languages_apart(spark):
     assert_rows(found.select("doc_id", "lang_pred"), [(1, "aa"), (2, "bb")])
 
 
+@pytest.mark.parametrize("max_grams", [0, 400])
+def test_grams_beyond_the_broadcast_count_like_all_others(spark, models, max_grams):
+    texts = [prose(n, 60, language) for n in range(-3, 4) for language in ("aa", "bb", "cc")]
+    docs = corpus(spark, enumerate([*texts, texts[0], "kame", "字 ｆｕｌｌ", "12", None]))
+    small = learn_languages(labelled(spark), max_grams=max_grams)
+    whole, joined = (by_id(identify_languages(docs, learnt)) for learnt in (models, small))
+    assert small.limits == models.limits and joined.keys() == whole.keys()
+    for doc_id, row in whole.items():
+        other = joined[doc_id]
+        assert (other.lang_pred, other.rejected) == (row.lang_pred, row.rejected)
+        for name in ("score", "cross_entropy"):
+            assert (other[name] or 0) == pytest.approx(row[name] or 0, rel=1e-5)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpus(spark, [(1, "kame")])
     models = learn_languages(docs.withColumn("lang", F.explode(F.lit(["zz", "yy"]))))
