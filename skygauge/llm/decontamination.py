@@ -5,6 +5,10 @@ that match at one distance form an *alignment*, which is consistent if every val
 replaced the same way throughout. That tells a question with new parameters from a text that is
 merely worded alike.
 
+A window that is mostly slots would match any list of numbers or names, so it counts only in an
+alignment that is *telling* as a whole. A *blank* window, which is all slots, starts no alignment.
+It is looked up only where an alignment expects it, so lists are never paired with each other.
+
 A *common* window, such as one of a preamble that many items share, must not pair every document
 that quotes it with all those items. So a document is set against an item only if they share a rarer
 window. The common windows that it holds are its *quote*, and each distinct quote is set against the
@@ -23,17 +27,27 @@ COMMON_HOLDERS = 16
 _SIEVE_BITS = 24
 
 
-def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
+def _n_fixed(template: str) -> Column:
+    """How many words of a template are no slots."""
+    return F.size(template) - F.size(F.filter(template, is_slot))
+
+
+def _item_windows(
+    benchmark: DataFrame, window_words: int, min_item_words: int, enough_fixed: Column
+) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min(F.col("item_id").cast("bigint")).alias("item_id"))
     owned = items.withColumn("owner", F.struct("item_id", F.xxhash64("text").alias("text_hash")))
-    texts = with_template(owned).withColumn("item_length", F.size("words"))
+    sizes = {"item_length": F.size("words"), "enough_fixed": enough_fixed}
+    texts = with_template(owned).withColumns(sizes)
     width = F.least("item_length", F.lit(window_words))
     windows = keyed_windows(texts.where(F.col("item_length") >= min_item_words), F.array(width))
-    # A template that is mostly slots would match any list of numbers or names.
-    telling = 2 * F.size(F.filter("template", is_slot)) <= F.col("width")
-    usable = windows.where(telling | F.col("verbatim")).drop("has_slots")
+    verbatim, n_fixed = F.col("verbatim"), _n_fixed("template")
+    kinds = {
+        "telling": verbatim | (2 * n_fixed >= F.col("width")),
+        "blank": ~verbatim & (n_fixed == 0),
+    }
     own = {name: f"item_{name}" for name in ("at", "words", "template")}
-    return usable.withColumnsRenamed({"owner": "item", **own})
+    return windows.withColumns(kinds).drop("has_slots").withColumnsRenamed({"owner": "item", **own})
 
 
 def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
@@ -46,36 +60,67 @@ def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
     windows = keyed_windows(texts, F.lit(sorted(widths)).cast("array<int>"))
     hole = F.shiftrightunsigned("key", 64 - _SIEVE_BITS)
     sieve = F.broadcast(index.select(hole.alias("hole")).distinct())
-    keys = index.groupBy("key").agg((F.count("*") > COMMON_HOLDERS).alias("common"))
+    common = (F.count("*") > COMMON_HOLDERS) | F.bool_or("blank")
+    keys = index.groupBy("key").agg(common.alias("common"))
     hits = join_on(windows.join(sieve, hole == F.col("hole"), "left_semi"), keys, ["key"])
     # Without slots it does not matter where a window stands, so all its repeats are one hit.
     at = F.when(F.col("has_slots"), F.col("at")).alias("at")
     return hits.select("owner", "key", "common", at, "words", "template").distinct()
 
 
+def _shift() -> Column:
+    return (F.col("at") - F.col("item_at")).alias("shift")
+
+
+def _extended(matches: DataFrame, common: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the blank windows that stand where an alignment of ``matches`` expects them."""
+    alignments = matches.select("owner", "item", _shift()).distinct()
+    blanks = alignments.join(index.where("blank"), "item")
+    expected = blanks.withColumn("at", F.col("item_at") + F.col("shift")).drop("shift")
+    return matches.unionByName(expected.join(common, ["owner", "key", "at"]))
+
+
+def _is_consistent(slots: str) -> Column:
+    return F.size(slots) == F.size(F.array_distinct(f"{slots}.item_words"))
+
+
 def _item_overlaps(matches: DataFrame) -> DataFrame:
-    """How many words of each item an owner holds, verbatim or in consistent alignments."""
-    verbatim = F.col("verbatim")
+    """How many words of each item an owner holds, verbatim or in consistent alignments.
+
+    Of an alignment that fails as a whole, the telling windows may still count, or the copied ones.
+    """
+    verbatim, telling = F.col("verbatim"), F.col("telling")
     same_words, same_template = (F.col(v) == F.col(f"item_{v}") for v in ("words", "template"))
     aligned = matches.where(F.when(verbatim, same_words).otherwise(same_template)).select(
         "owner",
         "item",
         "item_length",
+        "width",
+        "enough_fixed",
         "item_at",
         "verbatim",
-        (F.col("at") - F.col("item_at")).alias("shift"),
+        "telling",
+        _shift(),
         F.posexplode(F.arrays_zip("item_template", "item_words", "words")).alias("nth", "pair"),
     )
-    position = F.col("item_at") + F.col("nth")
-    alignments = aligned.groupBy("owner", "item", "item_length", "shift").agg(
+    position, in_slot = F.col("item_at") + F.col("nth"), is_slot(F.col("pair.item_template"))
+    grouped = aligned.groupBy("owner", "item", "item_length", "width", "enough_fixed", "shift")
+    alignments = grouped.agg(
         F.collect_set(position).alias("matched"),
+        F.collect_set(F.when(telling, position)).alias("told"),
         F.collect_set(F.when(verbatim, position)).alias("copied"),
-        F.collect_set(F.when(is_slot(F.col("pair.item_template")), F.col("pair"))).alias("slots"),
+        F.size(F.collect_set(F.when(~in_slot, position))).alias("n_fixed"),
+        F.collect_set(F.when(in_slot, F.col("pair"))).alias("slots"),
+        F.collect_set(F.when(in_slot & telling, F.col("pair"))).alias("told_slots"),
+    )
+    needed = F.greatest(F.col("width") / 2, F.least(F.size("matched") / 2, "enough_fixed"))
+    counted = (
+        F.when((F.col("n_fixed") >= needed) & _is_consistent("slots"), F.col("matched"))
+        .when(_is_consistent("told_slots"), F.col("told"))
+        .otherwise(F.col("copied"))
     )
-    consistent = F.size("slots") == F.size(F.array_distinct("slots.item_words"))
-    replaced = F.size("matched") > F.size("copied")
-    covered = alignments.withColumn("replaced", consistent & replaced).withColumn(
-        "position", F.explode(F.when(consistent, F.col("matched")).otherwise(F.col("copied")))
+    covered = alignments.withColumn("replaced", F.size(counted) > F.size("copied")).withColumn(
+        "position", F.explode(counted)
     )
     overlaps = covered.groupBy("owner", "item", "item_length").agg(
         F.size(F.collect_set("position")).alias("n_covered"),
@@ -112,7 +157,8 @@ def _quoted_items(
         "place": F.row_number().over(of_quote.orderBy("finding", "item")),
         "n_held": F.count("*").over(of_quote),
     }
-    held = _findings(distinct.join(index, "key"), is_held).withColumnRenamed("owner", "quote")
+    matches = _extended(distinct.join(index.where("NOT blank"), "key"), distinct, index)
+    held = _findings(matches, is_held).withColumnRenamed("owner", "quote")
     ranking = stage(held.withColumns(standing), "ranking")
 
     settled = compared.join(quotes, "owner").join(ranking, ["quote", "item"])
@@ -128,7 +174,8 @@ def _held_items(hits: DataFrame, index: DataFrame, is_held: Column) -> DataFrame
     """Each owner's best finding, with the number of items that it holds."""
     common, rare = hits.where("common"), hits.where("NOT common").join(index, "key")
     compared = stage(rare.select("owner", "item").distinct(), "compared")
-    matches = rare.unionByName(common.join(compared, "owner").join(index, ["key", "item"]))
+    quoted = common.join(compared, "owner").join(index.where("NOT blank"), ["key", "item"])
+    matches = _extended(rare.unionByName(quoted), common, index)
     own = _findings(matches, is_held).select("owner", "finding", F.lit(1).alias("n_items"))
     findings = own.unionByName(_quoted_items(common, index, compared, is_held))
     best = F.min("finding").withField("n_items", F.sum("n_items"))
@@ -151,12 +198,18 @@ def flag_contamination(
     ``n_items``, and for the best covered item ``item_id``, ``coverage`` (0 to 1) and
     ``reparameterised``. In a tie, an item with its own values wins, and then the smallest id.
 
+    A stretch with other values needs half a window of fixed words, which are no numbers, names or
+    units. They must also be half of the stretch, or ``min_words``, or the share ``min_coverage`` of
+    the item's fixed words. So a bare list of values is found only verbatim.
+
     An item shorter than a window must match whole. Items that are null or have fewer than
     ``min_item_words`` words identify nothing and are ignored; equal items count once. Null and
     empty documents are clean, null ids are judged like any other, and texts of any length are read
     whole. See the package for repeated rows, empty tables and extra columns.
     """
-    index = stage(_item_windows(benchmark, window_words, min_item_words), "item-windows")
+    enough_fixed = F.least(F.lit(min_words), _n_fixed("template") * min_coverage)
+    windows = _item_windows(benchmark, window_words, min_item_words, enough_fixed)
+    index = stage(windows, "item-windows")
     hits = stage(_hits(docs, index), "hits")
     is_held = (F.col("n_covered") >= min_words) | (F.col("coverage") >= min_coverage)
     findings = stage(_held_items(hits, index, is_held), "contaminated", lasting=True)

@@ -47,6 +47,39 @@ def test_new_parameters_are_caught_only_if_they_are_consistent(spark, monkeypatc
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("common_holders", [0, 1000])
+def test_questions_dense_with_values_are_caught_but_lists_are_not(
+    spark, monkeypatch, common_holders
+):
+    def numbers(first):
+        return " ".join(map(str, range(first, first + 20)))
+
+    monkeypatch.setattr(decontamination, "COMMON_HOLDERS", common_holders)
+    buying = "{} buys {} {} at {} {}; {} buys {} {} at {} {}. How much did they pay?".format
+    racing = "{} ran {} {}, {} swam {} {}, {} rode {} {}, {} flew {} {}".format
+    sorting = "put into rising order all of these numbers: {}".format
+    items = [
+        buying("Ann", 3, "kg", 5, "dollars", "Omar", 2, "kg", 4, "dollars"),
+        racing("Ann", 1, "km", "Omar", 2, "km", "Kim", 3, "km", "Eva", 4, "km"),
+        sorting(numbers(0)),
+    ]
+    cases = {
+        buying("Zoë", 7, "lbs", 9, "euros", "Li", 6, "lbs", 8, "euros"): (0, 1.0, True),
+        buying("Zoë", 7, "lbs", 9, "euros", "Li", 6, "tons", 8, "yen"): (None, 0.0, False),
+        racing("Zoë", 5, "ft", "Li", 6, "ft", "Bo", 7, "ft", "Max", 8, "ft"): (1, 1.0, True),
+        f"{prose(0, 9)} {sorting(numbers(50))} {numbers(80)}": (2, 1.0, True),
+        sorting(numbers(0)): (2, 1.0, False),
+        sorting(f"5 6 or else {numbers(50)}"): (2, 26 / 28, True),
+        sorting(f"5 6 {prose(0, 30)} {numbers(50)}"): (None, 0.0, False),
+        f"we dialled all of these numbers: {numbers(50)}": (None, 0.0, False),
+        numbers(50): (None, 0.0, False),
+    }
+    docs = corpus(spark, enumerate(cases))
+    flagged = flag_contamination(docs, benchmark(spark, *enumerate(items)))
+    expected = [(n, *finding) for n, finding in enumerate(cases.values())]
+    assert_rows(flagged.select("doc_id", "item_id", "coverage", "reparameterised"), expected)
+
+
 def test_how_much_of_an_item_it_takes(spark):
     words = prose(1, 52, "bb").split()
     numbers = " ".join(map(str, range(20)))
