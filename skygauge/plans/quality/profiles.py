@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.measures import HUMIDITY, TEMPERATURE, WIND_SPEED, Range
 from skygauge.functions.times import HOUR, is_credible, local_date, local_time
+from skygauge.operators.groups import group_by
 from skygauge.operators.joins import join_on
 from skygauge.operators.locations import with_province
 from skygauge.operators.observations import distinct_hours_of_day, timed
@@ -31,8 +32,7 @@ def quality_profile(observations: DataFrame) -> DataFrame:
     stamp = F.col("epoch_s")
     day = local_date(F.when(is_credible(stamp), stamp)).alias("local_date")
     return (
-        observations.groupBy(*OBSERVATION_COLUMNS)
-        .agg(F.count("*").alias("n"))
+        group_by(observations, OBSERVATION_COLUMNS, F.count("*").alias("n"))
         .groupBy("province", day)
         .agg(
             F.sum("n").alias("n_rows"),
