@@ -7,13 +7,15 @@ as that of ``in_even_blocks``. It decides how the work is spread, and never chan
 """
 
 from collections.abc import Callable, Sequence
-from math import inf
+from math import ceil, inf, nan
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from skygauge.operators.groups import weigh
+
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
@@ -34,11 +36,28 @@ def in_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
     spark = rows.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = 2 * max(n_tasks, spark.sparkContext.defaultParallelism)
+    return _cut_at_quantiles(rows, position, n_blocks)
+
+
+def in_series_blocks(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """Add a ``block`` that rises with ``position`` in long series, and leaves short ones whole.
+
+    Long series are cut into blocks of about a quarter of a task, however long they grow. The others
+    gain no borders by that.
+    """
+    load = weigh(rows, keys)
+    in_long_series = F.when(load.is_crowded, position).otherwise(nan)
+    return _cut_at_quantiles(rows, in_long_series, max(ceil(2 * load.crowding), 2))
+
+
+def _cut_at_quantiles(rows: DataFrame, position: Column, n_blocks: int) -> DataFrame:
+    """Rows whose position is NaN move no cut, and share a block of their own."""
     placed = rows.withColumn("_position", position.cast("double"))
     shares = [number / n_blocks for number in range(1, n_blocks)]
     cuts = set(placed.approxQuantile("_position", shares, 0.25 / n_blocks)) or {0.0}
     cutter = Bucketizer(splits=[-inf, *sorted(cuts), inf], inputCol="_position", outputCol="block")
-    return cutter.transform(placed).drop("_position")
+    blocked = cutter.setHandleInvalid("keep").transform(placed).drop("_position")
+    return blocked.withColumn("block", F.col("block").cast("int"))
 
 
 def numbered(rows: DataFrame, order: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import HOUR, local_time
+from skygauge.operators.groups import group_by
 from skygauge.operators.observations import with_temperature
-from skygauge.operators.sequences import in_even_blocks, runs, with_neighbours
+from skygauge.operators.sequences import in_series_blocks, runs, with_neighbours
 from skygauge.schemas import PLACE
 from skygauge.sources.tables import read_table
 
@@ -16,9 +17,14 @@ _ORDER = ("epoch_s", "temperature")
 
 
 def _points(observations: DataFrame) -> DataFrame:
-    """Each place's distinct pairs of time and temperature, so that repeats change nothing."""
+    """Each place's distinct pairs of time and temperature, so that repeats change nothing.
+
+    The one shuffle that finds the repeats also brings each block of a series together.
+    """
     rows = with_temperature(observations).select(*PLACE, *_ORDER)
-    return in_even_blocks(rows, F.col("epoch_s")).distinct()
+    blocked = in_series_blocks(rows, PLACE, F.col("epoch_s"))
+    points = group_by(blocked, blocked.columns, F.count("*"), together=[*PLACE, "block"])
+    return points.select(*blocked.columns)
 
 
 def frozen_runs(

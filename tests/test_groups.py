@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skygauge.operators.groups import ROWS_PER_TASK_SETTING, group_by
+from skygauge.operators.sequences import in_series_blocks
+from skygauge.plans.quality.faults import frozen_temperatures, temperature_spikes
 from skygauge.plans.quality.profiles import observation_quality_profile
 from skygauge.session import session_settings
 from tests.comparison import assert_job_matches, assert_rows
@@ -75,3 +77,22 @@ def test_repeats_are_counted_in_more_tasks_as_the_archive_grows(spark, even_data
 
 def test_crowds_change_no_count(spark, tmp_path):
     assert_job_matches(spark, observation_quality_profile, crowded_tables(tmp_path))
+
+
+@pytest.mark.parametrize("job", [frozen_temperatures, temperature_spikes])
+def test_series_are_sorted_in_more_tasks_as_they_grow(spark, even_data, n_tasks, capsys, job):
+    before, n_found, after = stages_of(job(spark, even_data), capsys)
+    assert n_found == n_tasks and "Aggregate" not in before and "Window" in after
+
+
+def test_only_long_series_are_cut_into_blocks(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    rows = in_series_blocks(spark.range(9000).withColumn("key", key), ["key"], F.col("id"))
+    blocks = rows.groupBy("key", "block").count().collect()
+    assert max(n_rows for _, _, n_rows in blocks) < ROWS_PER_TASK
+    assert sorted(key for key, _, _ in blocks if key >= 0) == list(range(500))
+
+
+@pytest.mark.parametrize("job", [frozen_temperatures, temperature_spikes])
+def test_crowds_change_no_fault(spark, tmp_path, job):
+    assert_job_matches(spark, job, crowded_tables(tmp_path))
