@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.measures import HUMIDITY, TEMPERATURE, WIND_SPEED
-from skygauge.functions.times import is_credible, local_date
+from skygauge.functions.times import HOUR, is_credible, local_date, period_number
+from skygauge.operators.groups import group_by
 from skygauge.operators.joins import join_on
 from skygauge.operators.ranks import lower_middle, values_at_ranks
+from skygauge.operators.sequences import in_series_blocks
 from skygauge.plans.quality.faults import frozen_runs, spikes
 from skygauge.plans.quality.spellings import name_variants
 from skygauge.schemas import MEASURES, PLACE
@@ -22,38 +24,56 @@ _MOMENT = [*PLACE, "epoch_s"]
 _POSSIBLE = {"temperature": TEMPERATURE, "humidity": HUMIDITY, "wind_speed": WIND_SPEED}
 
 
-def _respelt(observations: DataFrame) -> DataFrame:
-    """Each place under its commonest spelling, and impossible measures as null."""
-    return join_on(observations, name_variants(observations), PLACE, "left").select(
+def _respelt(observations: DataFrame, scratch: str) -> DataFrame:
+    """Each place under its commonest spelling, and impossible measures as null.
+
+    The variants are stored so that Spark knows how few they are before it shuffles the archive.
+    """
+    variants = name_variants(observations).select(*PLACE, *[f"preferred_{name}" for name in PLACE])
+    rows = join_on(observations, store(variants, f"{scratch}/variants"), PLACE, "left").select(
         *[F.coalesce(f"preferred_{name}", name).alias(name) for name in PLACE],
         "epoch_s",
         *[possible.keep(name).cast("double").alias(name) for name, possible in _POSSIBLE.items()],
     )
+    return store(rows, f"{scratch}/respelt")
+
+
+def _rows_at(rows: DataFrame, moments: DataFrame, scratch: str) -> DataFrame:
+    """The rows of some moments. Their hours, which are far fewer, rule most rows out first."""
+    hour = period_number(F.col("epoch_s"), HOUR).alias("hour")
+    hours = store(moments.select(*PLACE, hour).distinct(), f"{scratch}/hours")
+    near = join_on(rows.select("*", hour), hours, hours.columns, "left_semi")
+    return join_on(near.drop("hour"), moments.select(*_MOMENT), _MOMENT, "left_semi")
 
 
 def _moments(rows: DataFrame, scratch: str) -> DataFrame:
     """One row per place and moment, with the lower median of each measure's distinct values.
 
     Of up to two values that is the lowest. Only the few moments with more need to be ranked.
+    Moments are stored series by series: names that repeat take little room in all later shuffles.
     """
     has_more = [(F.count(name) > 2) & (F.min(name) < F.max(name)) for name in MEASURES]
-    lowest = rows.groupBy(*_MOMENT).agg(
+    lowest = group_by(
+        in_series_blocks(rows, PLACE, F.col("epoch_s")),
+        [*_MOMENT, "block"],
         *[F.min(name).alias(name) for name in MEASURES],
         F.count("*").alias("n_rows"),
         F.greatest(*has_more).alias("has_more"),
+        together=[*PLACE, "block"],
     )
-    lowest = store(lowest, f"{scratch}/lowest")
-    disputed = store(lowest.where("has_more").select(*_MOMENT), f"{scratch}/disputed")
-    contested = join_on(rows, disputed, _MOMENT, "left_semi")
+    lowest = store(lowest.drop("block").sortWithinPartitions(*_MOMENT), f"{scratch}/lowest")
+    disputed = store(lowest.where("has_more"), f"{scratch}/disputed")
+    contested = _rows_at(rows, disputed, scratch)
     values = contested.unpivot(_MOMENT, MEASURES, "measure", "value").dropna(subset="value")
     values = store(values.distinct().withColumn("n", F.lit(1)), f"{scratch}/values")
     band = F.floor(F.col("value") * 16)
     keys = [*_MOMENT, "measure"]
     middles = values_at_ranks(values, keys, "value", band, {"middle": lower_middle})
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "middle"))).alias("middles")
-    moments = join_on(lowest, middles.groupBy(*_MOMENT).agg(by_measure), _MOMENT, "left")
+    ranked = join_on(disputed, middles.groupBy(*_MOMENT).agg(by_measure), _MOMENT, "left")
     settled = [F.coalesce(F.col("middles")[name], name).alias(name) for name in MEASURES]
-    return store(moments.select(*_MOMENT, *settled, "n_rows"), f"{scratch}/moments")
+    ranked = store(ranked.select(*_MOMENT, *settled, "n_rows"), f"{scratch}/ranked")
+    return lowest.where(~F.col("has_more")).select(*ranked.columns).union(ranked)
 
 
 def _flagged(moments: DataFrame, scratch: str) -> DataFrame:
@@ -90,6 +110,6 @@ def curate_observations(
     by_date = Partitioning("local_date", local_date(epoch_s))
     table = ParquetTable(spark, table_path(out_dir, "observations"), CURATED, by_date)
     with scratch_folder(spark, "curation") as scratch:
-        moments = _moments(_respelt(observations.where(is_credible(epoch_s))), scratch)
+        moments = _moments(_respelt(observations.where(is_credible(epoch_s)), scratch), scratch)
         table.append(_flagged(moments, scratch))
     return table.read()
