@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import LOCAL_ZONE, is_credible, period_number, wall_clock
+from skygauge.operators.groups import group_by
 from skygauge.schemas import PLACE, WINDOW_KEY
 
 
@@ -69,11 +70,9 @@ def average_windows(
 def latest_revisions(stats: DataFrame, **extras: Column) -> DataFrame:
     """One row per window and place of an append-only table: that of the highest ``batch_id``."""
     revised = [name for name in stats.columns if name not in WINDOW_KEY]
-    return (
-        stats.groupBy(*WINDOW_KEY)
-        .agg(
-            *[F.max_by(name, "batch_id").alias(name) for name in revised],
-            *[value.alias(name) for name, value in extras.items()],
-        )
-        .select(*stats.columns, *extras)
-    )
+    return group_by(
+        stats,
+        WINDOW_KEY,
+        *[F.max_by(name, "batch_id").alias(name) for name in revised],
+        *[value.alias(name) for name, value in extras.items()],
+    ).select(*stats.columns, *extras)

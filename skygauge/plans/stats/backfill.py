@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import event_time, is_credible
+from skygauge.operators.groups import group_by
 from skygauge.operators.windows import Windowing, average_windows, in_windows, latest_revisions
 from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
 from skygauge.sources.snapshots import SnapshotTable
@@ -66,15 +67,13 @@ def _repair(stored: DataFrame, observations: DataFrame) -> DataFrame:
         .when(was("inserted"), "inserted")
         .otherwise("kept")
     )
-    return (
-        stored.unionByName(observations, allowMissingColumns=True)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.max_by("window_end", F.isnotnull("epoch_s")).alias("window_end"),
-            mean("temperature", "avg_temp"),
-            mean("wind_speed", "avg_wind_speed"),
-            action.alias("action"),
-        )
+    return group_by(
+        stored.unionByName(observations, allowMissingColumns=True),
+        WINDOW_KEY,
+        F.max_by("window_end", F.isnotnull("epoch_s")).alias("window_end"),
+        mean("temperature", "avg_temp"),
+        mean("wind_speed", "avg_wind_speed"),
+        action.alias("action"),
     )
 
 

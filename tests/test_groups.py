@@ -10,7 +10,10 @@ from skygauge.operators.groups import ROWS_PER_TASK_SETTING, group_by
 from skygauge.operators.sequences import in_series_blocks
 from skygauge.plans.quality.faults import frozen_temperatures, temperature_spikes
 from skygauge.plans.quality.profiles import observation_quality_profile
+from skygauge.plans.stats.backfill import merge_backfill_into_stats
+from skygauge.plans.stats.retention import compact_stats
 from skygauge.session import session_settings
+from skygauge.sources.snapshots import SnapshotTable
 from tests.comparison import assert_job_matches, assert_rows
 from tests.rows import NAN, observation, stats_row, write_tables
 
@@ -96,3 +99,23 @@ def test_only_long_series_are_cut_into_blocks(spark):
 @pytest.mark.parametrize("job", [frozen_temperatures, temperature_spikes])
 def test_crowds_change_no_fault(spark, tmp_path, job):
     assert_job_matches(spark, job, crowded_tables(tmp_path))
+
+
+def test_windows_are_merged_in_more_tasks_as_they_grow(
+    spark, even_data, n_tasks, capsys, monkeypatch
+):
+    written, replace = [], SnapshotTable.replace
+
+    def noting(table, rows, partitions):
+        before, n_found, _ = stages_of(rows, capsys)
+        written.append((n_found, "Aggregate" in before))
+        replace(table, rows, partitions)
+
+    monkeypatch.setattr(SnapshotTable, "replace", noting)
+    merge_backfill_into_stats(spark, even_data)
+    assert written == [(n_tasks, False), (2 * n_tasks, False)]
+
+
+@pytest.mark.parametrize("job", [merge_backfill_into_stats, compact_stats])
+def test_crowds_change_no_window(spark, tmp_path, job):
+    assert_job_matches(spark, job, crowded_tables(tmp_path))
