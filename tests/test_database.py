@@ -99,6 +99,16 @@ def test_the_export_takes_its_database_from_the_settings(spark, database, tmp_pa
     assert spark.read.jdbc(database.url, "weather_stats").count() == 4
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_export_embeds_its_database_in_a_folder_given_as_path_or_uri(spark, tmp_path, scheme):
+    rows = [stats_row(0, 1.0), stats_row(86_400, 2.0)]
+    data_dir = write_tables(tmp_path / "data", weather_stats=rows)
+    folder = tmp_path / "weather export"
+    stored = stats_to_database(spark, data_dir, f"{scheme}{folder}")
+    assert_rows(stored.select("window_start", "avg_temp"), [(local(0), 1.0), (local(86_400), 2.0)])
+    assert (folder / "database").is_dir()
+
+
 def test_postgres_gets_untyped_strings_and_secrets_stay_out_of_logs():
     # The address and password are made up for the test.
     database = Database("jdbc:postgresql://db.invalid/weather", {"password": "not-a-secret"})
