Weigh and cut the series once in curate_observations

Symptom: curate_observations read 24 times as many rows as the archive holds.
Evidence: Moments, spikes and frozen runs each made five passes to count, sample and cut the same series; the two checks then shuffled the same 68 MB each and searched rows that were already distinct for repeats.
Fix: The series are weighed once and each moment keeps its block, so both checks share one scan and one shuffle. Disputed moments are stored first, so that reading them skips the rest, and one row count replaces three in the aggregate to make room for the block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2137 -> 1558 s, shuffle 5.40 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 4.86 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 8762 -> 7505 s, shuffle 29.36 -> 25.44 GB, spill 1.43 -> 2.00 GB, read 62.82 -> 34.61 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1376 -> 1040 MB; with hot keys, at 1 GB of input CPU 2399 -> 1985 s, shuffle 7.47 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 4.99 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 742 -> 742 MB.

@@ -25,39 +25,49 @@ class Load(NamedTuple):
     ``crowding`` is the size of all crowds together, in multiples of the least that makes one.
     """
 
+    n_rows: int
     n_tasks: int
     is_crowded: Column
     crowding: float
 
 
-def weigh(rows: DataFrame, keys: Sequence[str]) -> Load:
+def weigh(rows: DataFrame, keys: Sequence[str], coarser: Load | None = None) -> Load:
     """Count ``rows``, and find in a sample the keys that would fill half a task or more.
 
     There are at most about two such keys for every task. The answer only says where rows should go,
-    so a key that is misjudged changes no result.
+    so a key that is misjudged changes no result. ``coarser`` is the load of the same rows by fewer
+    keys. It spares the count, and also the sample if it has no crowd that a finer one could lie in.
     """
+    if coarser and not coarser.crowding:
+        return coarser
     spark = rows.sparkSession
     most_rows = int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
     n_asked = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    n_rows = rows.count()
+    n_rows = coarser.n_rows if coarser else rows.count()
     n_tasks = max(ceil(n_rows / most_rows), n_asked, spark.sparkContext.defaultParallelism)
     crowd_size = max(n_rows / n_tasks / 2, most_rows / 100, _SAMPLED_PER_CROWD)
     digest, crowds = F.xxhash64(*keys), {}
     if n_rows >= crowd_size:
         sizes = rows.sample(_SAMPLED_PER_CROWD / crowd_size, seed=0).groupBy(digest).count()
         crowds = dict(sizes.where(F.col("count") >= _SAMPLED_PER_CROWD).collect())
-    return Load(n_tasks, digest.isin(sorted(crowds)), sum(crowds.values()) / _SAMPLED_PER_CROWD)
+    crowding = sum(crowds.values()) / _SAMPLED_PER_CROWD
+    return Load(n_rows, n_tasks, digest.isin(sorted(crowds)), crowding)
 
 
 def group_by(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, together: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    together: Sequence[str] = (),
+    coarser: Load | None = None,
 ) -> DataFrame:
     """One row per value of ``keys`` with its ``aggregates``, in tasks of a bounded size.
 
     Groups that agree in ``together``, some of the keys, end up in one task, which spares a window
-    over those its shuffle. ``rows`` are read several times, so store them if they are costly.
+    over those its shuffle. ``rows`` are read several times, so store them if they are costly,
+    and pass on a ``coarser`` load that ``weigh`` has found for them.
     """
-    load = weigh(rows, keys)
+    load = weigh(rows, keys, coarser)
 
     def dealt(part: DataFrame) -> DataFrame:
         return part.repartition(load.n_tasks, *(together or keys))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from skygauge.operators.groups import weigh
+from skygauge.operators.groups import Load, weigh
 
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -39,22 +39,25 @@ def in_even_blocks(rows: DataFrame, position: Column) -> DataFrame:
     return _cut_at_quantiles(rows, position, n_blocks)
 
 
-def in_series_blocks(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def in_series_blocks(
+    rows: DataFrame, keys: Sequence[str], position: Column, load: Load | None = None
+) -> DataFrame:
     """Add a ``block`` that rises with ``position`` in long series, and leaves short ones whole.
 
     Long series are cut into blocks of about a quarter of a task, however long they grow. The others
-    gain no borders by that.
+    gain no borders by that. Pass the ``load`` of the rows by ``keys`` if it is known.
     """
-    load = weigh(rows, keys)
+    load = load or weigh(rows, keys)
     in_long_series = F.when(load.is_crowded, position).otherwise(nan)
-    return _cut_at_quantiles(rows, in_long_series, max(ceil(2 * load.crowding), 2))
+    return _cut_at_quantiles(rows, in_long_series, max(ceil(2 * load.crowding), 1))
 
 
 def _cut_at_quantiles(rows: DataFrame, position: Column, n_blocks: int) -> DataFrame:
     """Rows whose position is NaN move no cut, and share a block of their own."""
     placed = rows.withColumn("_position", position.cast("double"))
     shares = [number / n_blocks for number in range(1, n_blocks)]
-    cuts = set(placed.approxQuantile("_position", shares, 0.25 / n_blocks)) or {0.0}
+    quantiles = placed.approxQuantile("_position", shares, 0.25 / n_blocks) if shares else []
+    cuts = set(quantiles) or {0.0}
     cutter = Bucketizer(splits=[-inf, *sorted(cuts), inf], inputCol="_position", outputCol="block")
     blocked = cutter.setHandleInvalid("keep").transform(placed).drop("_position")
     return blocked.withColumn("block", F.col("block").cast("int"))

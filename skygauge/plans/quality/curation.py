@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skygauge.functions.measures import HUMIDITY, TEMPERATURE, WIND_SPEED
 from skygauge.functions.times import HOUR, is_credible, local_date, period_number
-from skygauge.operators.groups import group_by
+from skygauge.operators.groups import Load, group_by, weigh
 from skygauge.operators.joins import join_on
 from skygauge.operators.ranks import lower_middle, values_at_ranks
 from skygauge.operators.sequences import in_series_blocks
@@ -46,22 +46,26 @@ def _rows_at(rows: DataFrame, moments: DataFrame, scratch: str) -> DataFrame:
     return join_on(near.drop("hour"), moments.select(*_MOMENT), _MOMENT, "left_semi")
 
 
-def _moments(rows: DataFrame, scratch: str) -> DataFrame:
+def _moments(rows: DataFrame, series: Load, scratch: str) -> DataFrame:
     """One row per place and moment, with the lower median of each measure's distinct values.
 
     Of up to two values that is the lowest. Only the few moments with more need to be ranked.
     Moments are stored series by series: names that repeat take little room in all later shuffles.
+    Each keeps the ``block`` of its series, so the checks along the series need not cut it again.
     """
-    has_more = [(F.count(name) > 2) & (F.min(name) < F.max(name)) for name in MEASURES]
+    differs = F.greatest(*[F.min(name) < F.max(name) for name in MEASURES], F.lit(False))
     lowest = group_by(
-        in_series_blocks(rows, PLACE, F.col("epoch_s")),
+        in_series_blocks(rows, PLACE, F.col("epoch_s"), series),
         [*_MOMENT, "block"],
         *[F.min(name).alias(name) for name in MEASURES],
         F.count("*").alias("n_rows"),
-        F.greatest(*has_more).alias("has_more"),
+        ((F.count("*") > 2) & differs).alias("has_more"),
         together=[*PLACE, "block"],
+        coarser=series,
     )
-    lowest = store(lowest.drop("block").sortWithinPartitions(*_MOMENT), f"{scratch}/lowest")
+    # With the disputed moments at the head of each file, reading them skips all other pages.
+    disputed_first = F.when(~F.col("has_more"), F.col("city")).asc_nulls_first()
+    lowest = store(lowest.sortWithinPartitions(disputed_first, *_MOMENT), f"{scratch}/lowest")
     disputed = store(lowest.where("has_more"), f"{scratch}/disputed")
     contested = _rows_at(rows, disputed, scratch)
     values = contested.unpivot(_MOMENT, MEASURES, "measure", "value").dropna(subset="value")
@@ -72,15 +76,23 @@ def _moments(rows: DataFrame, scratch: str) -> DataFrame:
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "middle"))).alias("middles")
     ranked = join_on(disputed, middles.groupBy(*_MOMENT).agg(by_measure), _MOMENT, "left")
     settled = [F.coalesce(F.col("middles")[name], name).alias(name) for name in MEASURES]
-    ranked = store(ranked.select(*_MOMENT, *settled, "n_rows"), f"{scratch}/ranked")
+    ranked = store(ranked.select(*_MOMENT, "block", *settled, "n_rows"), f"{scratch}/ranked")
     return lowest.where(~F.col("has_more")).select(*ranked.columns).union(ranked)
 
 
-def _flagged(moments: DataFrame, scratch: str) -> DataFrame:
-    spiked = spikes(moments).select(*_MOMENT, F.lit(True).alias("is_spike"))
-    spiked = store(spiked, f"{scratch}/spikes")
-    frozen = store(frozen_runs(moments).select(F.struct("*").alias("run")), f"{scratch}/frozen")
+def _faults(moments: DataFrame, n_tasks: int) -> DataFrame:
+    """The spikes and the frozen runs as one table, so that they share a scan and a shuffle."""
+    spiked = spikes(moments, n_tasks=n_tasks).select(*_MOMENT, F.lit(True).alias("is_spike"))
+    frozen = frozen_runs(moments, n_tasks=n_tasks).select(F.struct("*").alias("run"))
+    return spiked.unionByName(frozen, allowMissingColumns=True)
+
+
+def _flagged(moments: DataFrame, n_tasks: int, scratch: str) -> DataFrame:
+    faults = store(_faults(moments, n_tasks), f"{scratch}/faults")
     run = F.col("run")
+    # Stored apart, each kind is joined in the way that suits its own size.
+    spiked = store(faults.where("is_spike").drop("run"), f"{scratch}/spikes")
+    frozen = store(faults.where(run.isNotNull()).select(run), f"{scratch}/frozen")
     in_run = [F.col(name).eqNullSafe(run[name]) for name in (*PLACE, "temperature")]
     in_run.append(F.col("epoch_s").between(run["first_s"], run["last_s"]))
     flag = (
@@ -110,6 +122,7 @@ def curate_observations(
     by_date = Partitioning("local_date", local_date(epoch_s))
     table = ParquetTable(spark, table_path(out_dir, "observations"), CURATED, by_date)
     with scratch_folder(spark, "curation") as scratch:
-        moments = _moments(_respelt(observations.where(is_credible(epoch_s)), scratch), scratch)
-        table.append(_flagged(moments, scratch))
+        rows = _respelt(observations.where(is_credible(epoch_s)), scratch)
+        series = weigh(rows, PLACE)
+        table.append(_flagged(_moments(rows, series, scratch), series.n_tasks, scratch))
     return table.read()

@@ -16,39 +16,54 @@ SPIKE_JUMP, SPIKE_WITHIN_S = 8.0, 2 * HOUR
 _ORDER = ("epoch_s", "temperature")
 
 
-def _points(observations: DataFrame) -> DataFrame:
+def _points(observations: DataFrame, n_tasks: int | None) -> DataFrame:
     """Each place's distinct pairs of time and temperature, so that repeats change nothing.
 
     The one shuffle that finds the repeats also brings each block of a series together.
     """
-    rows = with_temperature(observations).select(*PLACE, *_ORDER)
-    blocked = in_series_blocks(rows, PLACE, F.col("epoch_s"))
+    rows = with_temperature(observations)
+    if n_tasks:
+        return rows.select(*PLACE, *_ORDER, "block").repartition(n_tasks, *PLACE, "block")
+    blocked = in_series_blocks(rows.select(*PLACE, *_ORDER), PLACE, F.col("epoch_s"))
     points = group_by(blocked, blocked.columns, F.count("*"), together=[*PLACE, "block"])
     return points.select(*blocked.columns)
 
 
 def frozen_runs(
-    observations: DataFrame, min_points: int = FROZEN_POINTS, min_span_s: int = FROZEN_SPAN_S
+    observations: DataFrame,
+    min_points: int = FROZEN_POINTS,
+    min_span_s: int = FROZEN_SPAN_S,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Runs of one exact temperature with at least ``min_points`` points over ``min_span_s``."""
+    """Runs of one exact temperature with at least ``min_points`` points over ``min_span_s``.
+
+    ``n_tasks`` is as for ``spikes``.
+    """
     first, last = F.col("first.epoch_s").alias("first_s"), F.col("last.epoch_s").alias("last_s")
     is_frozen = (F.col("n_rows") >= min_points) & (last - first >= min_span_s)
-    points = _points(observations)
+    points = _points(observations, n_tasks)
     frozen = runs(points, PLACE, _ORDER, F.col("block"), "temperature", wanted=is_frozen)
     return frozen.select(*PLACE, first, last, "temperature", F.col("n_rows").alias("n_points"))
 
 
 def spikes(
-    observations: DataFrame, jump: float = SPIKE_JUMP, within_s: int = SPIKE_WITHIN_S
+    observations: DataFrame,
+    jump: float = SPIKE_JUMP,
+    within_s: int = SPIKE_WITHIN_S,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Points more than ``jump`` degrees above, or below, both neighbours ``within_s`` of them."""
+    """Points more than ``jump`` degrees above, or below, both neighbours ``within_s`` of them.
+
+    Give ``n_tasks`` only for observations that have no repeats and already carry the ``block`` of
+    ``in_series_blocks``. They then go to so many tasks without being weighed and grouped again.
+    """
     sides = (F.col("previous"), F.col("next"))
     rises = [F.col("temperature") - side["temperature"] for side in sides]
     near = [F.abs(F.col("epoch_s") - side["epoch_s"]) <= within_s for side in sides]
     height = F.greatest(F.least(*rises), -F.greatest(*rises))
     # Rounding keeps a jump of exactly the limit from counting. It is slow, so it is tried last.
     is_spike = near[0] & near[1] & (height > jump) & (F.round(height, 6) > jump)
-    return with_neighbours(_points(observations), PLACE, _ORDER, F.col("block"), is_spike)
+    return with_neighbours(_points(observations, n_tasks), PLACE, _ORDER, F.col("block"), is_spike)
 
 
 def frozen_temperatures(

@@ -7,12 +7,12 @@ from multiprocessing import get_context
 from skygauge.operators.groups import ROWS_PER_TASK_SETTING
 from skygauge.plans.quality.curation import curate_observations
 from skygauge.session import build_session, session_settings
-from tests.comparison import assert_job_matches
-from tests.rows import observation, write_tables
+from tests.comparison import assert_job_matches, assert_rows
+from tests.rows import NAN, START_S, observation, write_tables
 from tests.test_groups import ROWS_PER_TASK, crowded_tables
 
 
-def _rows_shuffled(data_dir, events):
+def _task_metrics(data_dir, events):
     settings = {
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": events.as_uri(),
@@ -24,7 +24,11 @@ def _rows_shuffled(data_dir, events):
     with build_session("local[2]", settings) as spark:
         curate_observations(spark, data_dir)
     log = next(events.glob("local-*")).read_text().splitlines()
-    tasks = [event["Task Metrics"] for event in map(json.loads, log) if "Task Metrics" in event]
+    return [event["Task Metrics"] for event in map(json.loads, log) if "Task Metrics" in event]
+
+
+def _rows_shuffled(data_dir, events):
+    tasks = _task_metrics(data_dir, events)
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
@@ -37,6 +41,35 @@ def test_the_archive_is_shuffled_only_for_moments_spikes_runs_and_dates(tmp_path
         assert process.submit(_rows_shuffled, data_dir, tmp_path).result() < 4.2 * len(rows)
 
 
+def test_series_are_weighed_once_and_both_checks_share_a_shuffle(tmp_path):
+    rows = [observation(n, 20 + n % 7 / 10, city=f"Town {n % 20}") for n in range(10_000)]
+    data_dir = write_tables(tmp_path / "data", observations=rows)
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        tasks = process.submit(_task_metrics, data_dir, tmp_path).result()
+    n_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert n_read < 9.2 * len(rows)
+    assert n_shuffled < 3.2 * len(rows)
+
+
+def test_null_names_repeats_and_empty_rows_keep_their_flags(spark, tmp_path):
+    nameless = {"city": None, "province": None}
+    series = enumerate([0.0, -0.0, 0.0, 20.0, 1.0])
+    rows = [observation(3600 * n, value, **nameless) for n, value in series] * 2
+    rows += [observation(1800, NAN, humidity=None, wind_speed=None, **nameless)] * 3
+    rows += [observation(0, value, city="") for value in (22.0, None, 21.0)]
+    clean = curate_observations(spark, write_tables(tmp_path, observations=[*rows, {}]))
+    found = clean.select("city", clean.epoch_s - START_S, "temperature", "n_rows", "temp_flag")
+    expected = [
+        *[(None, 3600.0 * n, 0.0, 2, "frozen") for n in range(3)],
+        (None, 1800.0, None, 3, "missing"),
+        (None, 10_800.0, 20.0, 2, "spike"),
+        (None, 14_400.0, 1.0, 2, "ok"),
+        ("", 0.0, 21.0, 3, "ok"),
+    ]
+    assert_rows(found, expected)
+
+
 def test_crowds_change_no_clean_row(spark, tmp_path):
     with session_settings(spark, {ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK)}):
         assert_job_matches(spark, curate_observations, crowded_tables(tmp_path))
