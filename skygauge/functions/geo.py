Stop shuffling every site-hour once per cube in neighbour_check

Symptom: neighbour_check shuffled 715 MB for 0.05 GB of input.
Evidence: Screening sent 1.0 million site-hours out as 9.2 million pairs with cubes (159 MB) and gathered them again (89 MB). The medians of 30,000 suspects then shuffled all site-hours several times more, about 300 MB.
Fix: A day of nearby sites goes to one task together with the histograms it needs, so pairs are made and added up in place; dense tiles are split and tasks grow with the pairs. Medians use only cubes that a suspect reaches and judge sparse ones at once, and normals share a shuffle with the join to sites.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 979 s, shuffle 9.51 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 440 -> 206 MB; at 6 GB of input CPU 5480 -> 3583 s, shuffle 56.65 -> 24.23 GB, spill 0.00 -> 0.71 GB, read 11.12 -> 11.11 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 747 -> 944 MB; with hot keys, at 1 GB of input CPU 1381 -> 914 s, shuffle 9.26 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.73 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 440 -> 206 MB.

@@ -14,7 +14,6 @@ AXES = ("x", "y", "z")
 
 # Positions are multiples of about a nanometre, so repeated splitting of a cube always ends.
 _STEPS_PER_METRE = 2.0**30
-SMALLEST_CUBE_M = 1 / _STEPS_PER_METRE
 
 
 def position(lat: Column, lng: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.skygauge.rowsPerTask"
@@ -31,6 +31,16 @@ class Load(NamedTuple):
     crowding: float
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks so many rows call for, and no fewer than the session asks for."""
+    n_asked = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(ceil(n_rows / _rows_per_task(spark)), n_asked, spark.sparkContext.defaultParallelism)
+
+
 def weigh(rows: DataFrame, keys: Sequence[str], coarser: Load | None = None) -> Load:
     """Count ``rows``, and find in a sample the keys that would fill half a task or more.
 
@@ -41,11 +51,9 @@ def weigh(rows: DataFrame, keys: Sequence[str], coarser: Load | None = None) ->
     if coarser and not coarser.crowding:
         return coarser
     spark = rows.sparkSession
-    most_rows = int(spark.conf.get(ROWS_PER_TASK_SETTING, None) or _ROWS_PER_TASK)
-    n_asked = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     n_rows = coarser.n_rows if coarser else rows.count()
-    n_tasks = max(ceil(n_rows / most_rows), n_asked, spark.sparkContext.defaultParallelism)
-    crowd_size = max(n_rows / n_tasks / 2, most_rows / 100, _SAMPLED_PER_CROWD)
+    n_tasks = tasks_for(spark, n_rows)
+    crowd_size = max(n_rows / n_tasks / 2, _rows_per_task(spark) / 100, _SAMPLED_PER_CROWD)
     digest, crowds = F.xxhash64(*keys), {}
     if n_rows >= crowd_size:
         sizes = rows.sample(_SAMPLED_PER_CROWD / crowd_size, seed=0).groupBy(digest).count()

@@ -10,7 +10,6 @@ from pyspark.sql.window import WindowSpec
 
 from skygauge.functions.geo import (
     AXES,
-    SMALLEST_CUBE_M,
     box_distance_m,
     box_reach_m,
     cube,
@@ -37,6 +36,11 @@ def _per_axis(aggregate: Callable[[Column], Column], position: str) -> Column:
     return F.struct(*[aggregate(F.col(position)[axis]).alias(axis) for axis in AXES])
 
 
+def _unbroadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. Stored cubes look small on disk, but are many times that size."""
+    return rows.hint("merge")
+
+
 def with_cube(points: DataFrame, radius_m: float) -> DataFrame:
     """Add ``x``, ``y`` and ``z``: the grid cube of each ``spot``, at most ``radius_m`` across."""
     own = cube_within(F.col("spot"), radius_m)
@@ -61,7 +65,7 @@ def cubes_in_reach(points: DataFrame, radius_m: float) -> DataFrame:
     is_inside = box_reach_m(spot, low, high) <= radius_m
     return (
         points.withColumn("area", F.explode(cubes_around(spot, 2 * reach_m, reach_m)))
-        .join(boxes, "area")
+        .join(_unbroadcast(boxes), "area")
         .where(box_distance_m(spot, low, high) <= radius_m)
         .select(*points.columns, *AXES, is_inside.alias("is_inside"))
     )
@@ -69,33 +73,44 @@ def cubes_in_reach(points: DataFrame, radius_m: float) -> DataFrame:
 
 def cover_circles(
     searches: DataFrame, points: DataFrame, keys: Sequence[str], radius_m: float
-) -> tuple[DataFrame, DataFrame]:
-    """Divide the points within ``radius_m`` of each search's ``centre`` among a few cells.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Divide the points within ``radius_m`` of each search's ``centre`` into cells and singles.
 
     ``searches`` is like ``cubes_in_reach`` and ``points`` like ``with_cube``, and they meet only on
-    equal ``keys``. Returns each search once for every ``cell`` that lies wholly in its circle, and
-    each point once for every cell that it is in. A cell on the rim is split until its points are
-    few enough to be judged singly. So a search costs about the root of the number of points in
-    reach.
+    equal ``keys``. Returns each search once for every crowded ``cell`` that lies wholly in its
+    circle, each point once for every crowded cell in reach that it is in, and each search beside
+    every other point in its circle. A cell on the rim is split until its points are few enough to
+    be judged singly. So a search costs about the root of the number of points in reach.
     """
-    centre, low, high = F.col("centre"), F.col("low"), F.col("high")
-    top = F.array(F.struct(*AXES))
+    centre, spot, low, high = map(F.col, ("centre", "spot", "low", "high"))
+    is_inside, is_crowded = F.col("is_inside"), F.col("count") > RIM_LEAF_SIZE
+    top, cell = F.array(F.struct(*AXES)), [*keys, "cell"]
     searches, points = (rows.withColumn("cell", top).drop(*AXES) for rows in (searches, points))
-    inside, members, side_m = [], [], radius_m / 2
+    searches = stage(join_on(searches, points.groupBy(*cell).count(), cell), "searches")
+    inside, members, singles, side_m = [], [], [], radius_m / 2
     while True:
-        inside.append(searches.where("is_inside").drop("is_inside", "centre"))
-        members.append(points)
-        on_rim = searches.where(~F.col("is_inside"))
+        wanted = searches.groupBy(*cell, "count").agg(F.bool_or(~is_inside).alias("on_rim"))
+        sized = stage(join_on(points, _unbroadcast(wanted), cell), "cells")
+        near = (
+            _unbroadcast(searches.where(~is_crowded))
+            .join(sized.where(~is_crowded).select(points.columns), cell)
+            .where(is_inside | (distance_m(centre, spot) <= radius_m))
+        )
+        singles.append(stage(near.drop("cell", "count", "is_inside", "centre", "spot"), "rim"))
+        crowded = searches.where(is_crowded).drop("count")
+        inside.append(crowded.where(is_inside).drop("is_inside", "centre"))
+        members.append(sized.where(is_crowded).select(points.columns))
+        on_rim = crowded.where(~is_inside)
         if on_rim.isEmpty():
-            return reduce(DataFrame.unionByName, inside), reduce(DataFrame.unionByName, members)
+            return tuple(reduce(DataFrame.unionByName, rows) for rows in (inside, members, singles))
 
-        side_m, cell = side_m / _SPLIT, [*keys, "cell"]
-        sizes = points.groupBy(*cell).count().join(on_rim.select(*cell).distinct(), cell)
-        side = F.when(F.col("count") > RIM_LEAF_SIZE, side_m).otherwise(SMALLEST_CUBE_M)
-        finer = {"parent": F.col("cell"), "cell": F.array_append("cell", cube(F.col("spot"), side))}
-        split = stage(join_on(points, sizes, cell).withColumns(finer), "cells")
+        side_m /= _SPLIT
+        finer = {"parent": F.col("cell"), "cell": F.array_append("cell", cube(spot, side_m))}
+        split = sized.where(is_crowded & F.col("on_rim")).withColumns(finer)
         boxes = split.groupBy(*cell, "parent").agg(
-            _per_axis(F.min, "spot").alias("low"), _per_axis(F.max, "spot").alias("high")
+            F.count("*").alias("count"),
+            _per_axis(F.min, "spot").alias("low"),
+            _per_axis(F.max, "spot").alias("high"),
         )
         reached = (
             on_rim.withColumnRenamed("cell", "parent")

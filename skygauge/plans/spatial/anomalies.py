@@ -2,7 +2,7 @@
 
 Pairing every site with every neighbour would cost the square of a town's size in each hour. So
 histograms of grid cubes first clear the ordinary sites, and the medians of the few others are
-narrowed down in ever finer histograms. No site meets more than the neighbours on its very rim.
+narrowed down in ever finer histograms. Neighbours are met singly only in cells that have few.
 """
 
 from collections.abc import Mapping
@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygauge.functions.geo import AXES, position
-from skygauge.functions.times import HOUR, period_start
+from skygauge.functions.geo import AXES, cube, position
+from skygauge.functions.times import HOUR, period_number, period_start
+from skygauge.operators.groups import tasks_for
 from skygauge.operators.locations import sites
-from skygauge.operators.observations import hourly_temperatures
+from skygauge.operators.observations import HOURS_PER_DAY, hourly_temperatures
 from skygauge.operators.proximity import cover_circles, cubes_in_reach, with_cube
 from skygauge.operators.ranks import Rank, lower_middle, upper_middle, values_in_bands
 from skygauge.schemas import PLACE
@@ -30,6 +31,10 @@ _BANDS_PER_DEGREE = 2
 _SITES_PER_BAND = 128
 _BAND_SPLIT = 16
 
+# Sites are screened in tiles so many radii across, and in groups of about so many within a tile.
+_RADII_PER_TILE = 4
+_SITES_PER_GROUP = 256
+
 
 def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
     """Per site and hour, how far the mean lies from the site's normal at that hour of the day."""
@@ -37,6 +42,8 @@ def site_anomalies(locations: DataFrame, observations: DataFrame) -> DataFrame:
     total = F.sum(F.col("avg_temp") * F.col("n_obs")).over(same_hour_of_day)
     return (
         hourly_temperatures(observations)
+        # A place has only one row an hour by now, and one shuffle serves both window and join.
+        .repartition(*PLACE)
         .withColumn("normal_temp", total / F.sum("n_obs").over(same_hour_of_day))
         .join(sites(locations), list(PLACE))
         .select(
@@ -53,12 +60,34 @@ def _band(anomaly: Column, per_degree: int = _BANDS_PER_DEGREE) -> Column:
     return F.floor(anomaly * per_degree)
 
 
-def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours: int) -> DataFrame:
+def _with_task(placed: DataFrame, spots: DataFrame, radius_m: float, n_tasks: int) -> DataFrame:
+    """Add the ``day``, and a ``task`` that the sites of one tile share for that day.
+
+    A tile with many sites is dealt over as many tasks as those call for. No result depends on it.
+    """
+    tile = cube(F.col("spot"), _RADII_PER_TILE * radius_m).alias("tile")
+    n_groups = F.ceil(F.count("*") / _SITES_PER_GROUP).alias("n_groups")
+    towns = stage(spots.groupBy(tile).agg(n_groups).where(F.col("n_groups") > 1), "towns")
+    group = F.zeroifnull(F.pmod(F.xxhash64("location_id"), "n_groups"))
+    task = F.pmod(F.xxhash64("tile", group, "day"), F.lit(n_tasks)).cast("int")
+    return (
+        placed.select("*", tile, period_number(F.col("hour"), HOURS_PER_DAY).alias("day"))
+        .join(towns, "tile", "left")
+        .select(*placed.columns, "day", task.alias("task"))
+    )
+
+
+def suspects(
+    placed: DataFrame, reach: DataFrame, limit: float, min_neighbours: int, n_tasks: int
+) -> DataFrame:
     """The site-hours that counting alone cannot clear. One that departs is never cleared.
 
     The median lies more than ``limit`` to one side of a site only if half its neighbours do. The
     cubes in reach bound that half from above, and those wholly inside bound the other from below.
     Temperatures have a range, so a cube's histogram stays short however many sites it covers.
+
+    Each site-hour goes to its ``task``, and the histograms to the few tasks that need them. So the
+    pairs of site-hours and cubes, which are far more than either, are never shuffled.
     """
     band, anomaly = F.col("band"), F.col("anomaly")
 
@@ -70,18 +99,29 @@ def suspects(placed: DataFrame, reach: DataFrame, limit: float, min_neighbours:
         at_least_within = sites_where(F.col("is_inside") & ~may_be_beyond) - 1
         return (at_most_beyond >= at_least_within) & (2 * at_most_beyond >= min_neighbours)
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        # Dealt by hash, the rows would be shuffled again for each join on more keys than this one.
+        return rows.repartitionById(n_tasks, "task")
+
     colder = may_be_half(band <= _band(anomaly - limit))
     warmer = may_be_half(band >= _band(anomaly + limit))
-    histograms = placed.groupBy(*_CUBE_HOUR, _band(anomaly).alias("band")).count()
+    site_day = ["location_id", "day", "task"]
+    needed = stage(placed.select(site_day).distinct().join(reach, "location_id"), "needed")
+    histograms = (
+        placed.groupBy(*_CUBE_HOUR, "day", _band(anomaly).alias("band"))
+        .count()
+        .join(needed.select("task", *AXES, "day").distinct(), [*AXES, "day"])
+    )
     uncleared = (
-        placed.select(*_SITE_HOUR, "anomaly")
-        .join(reach, "location_id")
-        .join(histograms, _CUBE_HOUR)
-        .groupBy(*_SITE_HOUR)
+        dealt(placed.select(*site_day, "hour", "anomaly"))
+        .join(dealt(needed), site_day)
+        # Holding a task's histograms takes less memory than sorting its pairs.
+        .join(dealt(histograms.drop("day")).hint("shuffle_hash"), [*_CUBE_HOUR, "task"])
+        .groupBy("task", *_SITE_HOUR)
         .agg((colder | warmer).alias("is_suspect"))
         .where("is_suspect")
     )
-    return placed.join(uncleared, _SITE_HOUR, "semi")
+    return placed.drop("day", "task").join(uncleared, _SITE_HOUR, "semi")
 
 
 def _bands_at_ranks(counts: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
@@ -108,26 +148,36 @@ def _anomalies_at_ranks(
     are counted from their histograms, and opened only at the few narrow bands that hold a position.
     """
     points = placed.select(*_CUBE_HOUR, "spot", "anomaly")
-    parts, members = cover_circles(searches, points, ["hour"], radius_m)
-    anomaly, n, cell = F.col("anomaly"), F.count("*").alias("n"), ["hour", "cell"]
-    everything = {"wider": F.lit(0), "n_below": F.lit(0), "n_total": F.lit(None).cast("bigint")}
-    pending, opened = parts.withColumns(everything), []
+    parts, members, singles = cover_circles(searches, points, ["hour"], radius_m)
+    anomaly, cell = F.col("anomaly"), ["hour", "cell"]
+
+    def counts(chosen: DataFrame | None, wider: Column, finer: Column) -> DataFrame:
+        """Each search's sites by ``finer``: those in its ``chosen`` ``wider`` bands, or all."""
+        wider = wider.alias("wider")
+        histograms = members.groupBy(*cell, wider, finer).agg(F.count("*").alias("n"))
+        ones = singles.select(*_SEARCH, wider, finer, F.lit(1).alias("n"))
+        if chosen is None:
+            everything = parts.join(histograms, cell).drop("cell").unionByName(ones)
+            unplaced = {"n_below": F.lit(0), "n_total": F.lit(None).cast("bigint")}
+            return everything.withColumns(unplaced)
+        in_cells = chosen.join(parts, _SEARCH).join(histograms, [*cell, "wider"]).drop("cell")
+        return in_cells.unionByName(chosen.join(ones, [*_SEARCH, "wider"]))
+
+    crowded, opened = None, []
     wider, per_degree = F.lit(0), _BANDS_PER_DEGREE
     while True:
         band = _band(anomaly, per_degree)
-        histograms = members.groupBy(*cell, wider.alias("wider"), band.alias("band"))
-        bands = _bands_at_ranks(pending.join(histograms.agg(n), [*cell, "wider"]), ranks)
+        bands = _bands_at_ranks(counts(crowded, wider, band.alias("band")), ranks)
+        bands = bands.withColumnRenamed("band", "wider")
         # No band parts equal values, but then a cell counts those as one row.
         is_narrow = (F.col("n") <= _SITES_PER_BAND) | (per_degree > _BAND_SPLIT**4)
-        values = members.groupBy(*cell, band.alias("band"), anomaly).agg(n)
-        narrow = bands.where(is_narrow).drop("n")
-        opened.append(narrow.join(parts, _SEARCH).join(values, [*cell, "band"]))
-        crowded = bands.where(~is_narrow).drop("n").withColumnRenamed("band", "wider")
+        opened.append(counts(bands.where(is_narrow).drop("n"), band, anomaly))
+        crowded = bands.where(~is_narrow).drop("n")
         if crowded.isEmpty():
             # Bands of different widths may share a number, but never the count below them.
             found = reduce(DataFrame.unionByName, opened).withColumn("band", F.col("n_below"))
             return values_in_bands(found, _SEARCH, "anomaly", ranks)
-        pending, wider, per_degree = crowded.join(parts, _SEARCH), band, per_degree * _BAND_SPLIT
+        wider, per_degree = band, per_degree * _BAND_SPLIT
 
 
 def with_neighbours_median(
@@ -165,9 +215,12 @@ def local_departures(
 ) -> DataFrame:
     """The site-hours more than ``limit`` degrees from what the neighbours' median suggests."""
     placed = with_cube(stage(anomalies, "anomalies"), radius_m)
-    spots = placed.select("location_id", "spot").distinct()
+    spots = stage(placed.groupBy("location_id", "spot").agg(F.count("*").alias("n_hours")), "spots")
     reach = stage(cubes_in_reach(spots, radius_m).drop("spot"), "reach")
-    doubtful = suspects(placed, reach, limit, min_neighbours)
+    n_pairs = reach.agg(F.zeroifnull(F.sum("n_hours"))).first()[0]
+    reach, n_tasks = reach.drop("n_hours"), tasks_for(anomalies.sparkSession, n_pairs)
+    in_tasks = _with_task(placed, spots, radius_m, n_tasks)
+    doubtful = suspects(in_tasks, reach, limit, min_neighbours, n_tasks)
     expected = F.col("normal_temp") + F.col("median")
     return (
         with_neighbours_median(doubtful, placed, reach, radius_m)

@@ -17,7 +17,8 @@ from skygauge.plans.spatial.interpolation import estimate_unobserved_locations
 from skygauge.plans.spatial.regions import heat_regions, location_clusters
 from skygauge.workspace import stage
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import frame, location, observation, write_tables
+from tests.costs import cost_of
+from tests.rows import NAN, frame, location, observation, write_tables
 
 
 def metres_between(one, other):
@@ -108,6 +109,35 @@ def test_jobs_stay_exact_where_places_crowd(spark, crowded_data, job):
     assert_matches_sql(result, sql_for(job), crowded_data)
 
 
+def test_site_hours_are_not_shuffled_once_for_every_cube_in_reach(tmp_path):
+    random = Random(7)
+    points = scatter(random, (15, 105), 0.5, 150)
+    observations = [
+        observation(3600 * hour, random.gauss(random.choice([25] * 199 + [40]), 0.3), city=city)
+        for city in [f"Town {n}" for n in range(len(points))]
+        for hour in range(168)
+    ]
+    locations = [location(n, *point) for n, point in enumerate(points)]
+    data_dir = write_tables(tmp_path / "data", locations=locations, observations=observations)
+    assert cost_of(neighbour_check, data_dir, tmp_path).n_shuffled < 15 * len(observations)
+
+
+def test_null_names_repeats_and_empty_rows_change_no_departure(spark, tmp_path):
+    # The sites lie around the crossing of equator and prime meridian, and so in four tiles.
+    corners = [(0.01, 0.01), (0.01, -0.01), (-0.01, 0.01), (-0.01, -0.01), (-0.01, -0.01)]
+    locations = [location(n, *corner) for n, corner in enumerate(corners)] * 2
+    locations += [location(5, 0, 0, city=None), location(6, None, 0), {"location_id": 7}]
+    rows = [
+        observation(86_400 * day, 32.0 if (n, day) == (0, 1) else 20.0, city=f"Town {n}")
+        for n in range(7)
+        for day in range(3)
+    ]
+    rows += [*rows, observation(86_400, 50.0, city=None), observation(0, NAN, city="Town 1"), {}]
+    found = neighbour_check(spark, write_tables(tmp_path, locations=locations, observations=rows))
+    expected = [(0, 4, avg_temp, 24.0, 24.0) for avg_temp in (20.0, 32.0, 20.0)]
+    assert_rows(found.drop("hour_start"), expected)
+
+
 def test_a_link_holds_up_to_the_rounded_distance(spark, tmp_path):
     degrees_per_metre = 180 / math.pi / 6_371_000
     along = [0, 5000.4, 10_000.8, 15_001.4]
