Write merge_backfill_into_stats without a second shuffle

Symptom: merge_backfill_into_stats shuffled 601 MB for 0.06 GB of input.
Evidence: Loading the table and merging into it each shuffled rows by window and place, and then again by date only to write them (66 and 204 MB). The merge also carried each measure in two columns, and the raw stamp.
Fix: The grouping shuffle gives each task an equal stretch of dates, splitting busy ones, so tasks write their own rows. They add up sorted rows instead of holding all groups, which leaves room for the writer, and measures share the columns of their averages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 816 -> 797 s, shuffle 6.43 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.83 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 3647 -> 3717 s, shuffle 41.77 -> 19.10 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 13.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 794 -> 721 s, shuffle 6.09 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -6,14 +6,19 @@ task's memory grows with the table. Here the rows are shuffled first, to as many
 number calls for. Only *crowds*, keys with too many rows for that, are added up before the shuffle.
 """
 
-from collections.abc import Sequence
-from math import ceil
+from bisect import bisect
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from math import ceil, inf
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.skygauge.rowsPerTask"
+# Lets Spark add up sorted rows one group at a time, instead of holding all groups of a task.
+SORTED_GROUPING = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
 _ROWS_PER_TASK = 500_000
 _SAMPLED_PER_CROWD = 50
@@ -41,17 +46,21 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(ceil(n_rows / _rows_per_task(spark)), n_asked, spark.sparkContext.defaultParallelism)
 
 
-def weigh(rows: DataFrame, keys: Sequence[str], coarser: Load | None = None) -> Load:
+def weigh(
+    rows: DataFrame, keys: Sequence[str], coarser: Load | None = None, n_rows: int | None = None
+) -> Load:
     """Count ``rows``, and find in a sample the keys that would fill half a task or more.
 
     There are at most about two such keys for every task. The answer only says where rows should go,
     so a key that is misjudged changes no result. ``coarser`` is the load of the same rows by fewer
     keys. It spares the count, and also the sample if it has no crowd that a finer one could lie in.
+    A known ``n_rows`` spares just the count.
     """
     if coarser and not coarser.crowding:
         return coarser
     spark = rows.sparkSession
-    n_rows = coarser.n_rows if coarser else rows.count()
+    if n_rows is None:
+        n_rows = coarser.n_rows if coarser else rows.count()
     n_tasks = tasks_for(spark, n_rows)
     crowd_size = max(n_rows / n_tasks / 2, _rows_per_task(spark) / 100, _SAMPLED_PER_CROWD)
     digest, crowds = F.xxhash64(*keys), {}
@@ -62,26 +71,67 @@ def weigh(rows: DataFrame, keys: Sequence[str], coarser: Load | None = None) ->
     return Load(n_rows, n_tasks, digest.isin(sorted(crowds)), crowding)
 
 
+def _dealt_by_day(
+    rows: DataFrame, keys: Sequence[str], day: Column, sizes: Mapping[int, int], n_tasks: int
+) -> DataFrame:
+    """Line rows up by ``day`` and then by a hash of ``keys``; give each ``_task`` an equal stretch.
+
+    The days' ``sizes`` say where to cut. ``repartitionByRange`` would read all rows again for that.
+    """
+    days = sorted(sizes)
+    ends = list(accumulate(sizes[number] for number in days))
+
+    def position_at(share: float) -> float:
+        n_before = share * ends[-1]
+        index = bisect(ends, n_before)
+        return days[index] + 1 - (ends[index] - n_before) / sizes[days[index]]
+
+    cuts = {position_at(task / n_tasks) for task in range(1, n_tasks) if days} or {0.0}
+    cutter = Bucketizer(splits=[-inf, *sorted(cuts), inf], inputCol="_position", outputCol="_task")
+    position = day + F.pmod(F.xxhash64(*keys), F.lit(2**30)) / 2**30
+    return (
+        cutter.transform(rows.withColumn("_position", position))
+        .select(F.col("_task").cast("int"), *rows.columns)
+        .repartitionById(n_tasks, "_task")
+    )
+
+
 def group_by(
     rows: DataFrame,
     keys: Sequence[str],
     *aggregates: Column,
     together: Sequence[str] = (),
     coarser: Load | None = None,
+    date: Column | None = None,
 ) -> DataFrame:
     """One row per value of ``keys`` with its ``aggregates``, in tasks of a bounded size.
 
     Groups that agree in ``together``, some of the keys, end up in one task, which spares a window
     over those its shuffle. ``rows`` are read several times, so store them if they are costly,
     and pass on a ``coarser`` load that ``weigh`` has found for them.
+
+    With a ``date`` that the keys fix, each task instead gets part of one date or a run of dates, so
+    a table by date needs no further shuffle. Write it under the settings ``SORTED_GROUPING``.
     """
-    load = weigh(rows, keys, coarser)
+    if date is None:
+        load = weigh(rows, keys, coarser)
+    else:
+        day = F.zeroifnull(F.unix_date(date))
+        sizes = dict(rows.groupBy(day).count().collect())
+        load = weigh(rows, keys, coarser, n_rows=sum(sizes.values()))
+        if load.crowding:
+            sizes = dict(rows.where(~load.is_crowded).groupBy(day).count().collect())
 
     def dealt(part: DataFrame) -> DataFrame:
         return part.repartition(load.n_tasks, *(together or keys))
 
-    def grouped(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*aggregates)
+    def grouped(part: DataFrame, *also_by: str) -> DataFrame:
+        return part.groupBy(*keys, *also_by).agg(*aggregates).drop(*also_by)
 
-    groups = grouped(dealt(rows.where(~load.is_crowded)))
-    return groups.union(dealt(grouped(rows.where(load.is_crowded)))) if load.crowding else groups
+    ordinary, crowds = rows.where(~load.is_crowded), grouped(rows.where(load.is_crowded))
+    if date is None:
+        groups, crowds = grouped(dealt(ordinary)), dealt(crowds)
+    else:
+        in_tasks = _dealt_by_day(ordinary, keys, day, sizes, load.n_tasks)
+        groups = grouped(in_tasks.sortWithinPartitions(*keys, "_task"), "_task")
+    return groups.union(crowds) if load.crowding else groups

@@ -67,12 +67,16 @@ def average_windows(
     )
 
 
-def latest_revisions(stats: DataFrame, **extras: Column) -> DataFrame:
-    """One row per window and place of an append-only table: that of the highest ``batch_id``."""
+def latest_revisions(stats: DataFrame, date: Column | None = None, **extras: Column) -> DataFrame:
+    """One row per window and place of an append-only table: that of the highest ``batch_id``.
+
+    ``date`` lays the result out for a table by date, as in ``group_by``.
+    """
     revised = [name for name in stats.columns if name not in WINDOW_KEY]
     return group_by(
         stats,
         WINDOW_KEY,
         *[F.max_by(name, "batch_id").alias(name) for name in revised],
         *[value.alias(name) for name, value in extras.items()],
+        date=date,
     ).select(*stats.columns, *extras)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygauge.functions.times import event_time, is_credible
-from skygauge.operators.groups import group_by
+from skygauge.operators.groups import SORTED_GROUPING, group_by
 from skygauge.operators.windows import Windowing, average_windows, in_windows, latest_revisions
 from skygauge.schemas import STATS_COLUMNS, WINDOW_KEY, WINDOW_STATS
+from skygauge.session import session_settings
 from skygauge.sources.snapshots import SnapshotTable
 from skygauge.sources.tables import Partitioning, read_table
 from skygauge.workspace import new_folder
@@ -46,17 +47,31 @@ def window_averages_backfill(
 
 
 def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """One row per window and place. ``action`` is what the last merge to reach the row did."""
+    """One row per window and place. ``action`` is what the last merge to reach the row did.
+
+    Rows are written from the tasks that they are in, so they should be grouped by ``date``.
+    """
     schema = f"{WINDOW_STATS}, action string"
-    return SnapshotTable(spark, path, schema, Partitioning.by_day("window_start"))
+    return SnapshotTable(spark, path, schema, Partitioning.by_day("window_start", is_dealt=True))
 
 
 def _repair(stored: DataFrame, observations: DataFrame) -> DataFrame:
     """Group stored windows with raw observations, so one shuffle both averages and matches."""
-    is_stored, is_archived = F.count("action") > 0, F.count("epoch_s") > 0
+    is_raw = F.col("is_raw")
+    is_stored, is_archived = F.count("action") > 0, F.bool_or(is_raw)
+    # Measures travel in the columns of their averages, which keeps the shuffled rows narrow.
+    raw = observations.select(
+        F.lit(True).alias("is_raw"),
+        F.lit(None).cast("string").alias("action"),
+        "window_end",
+        *WINDOW_KEY,
+        F.col("temperature").alias("avg_temp"),
+        F.col("wind_speed").alias("avg_wind_speed"),
+    )
 
-    def mean(measure: str, name: str) -> Column:
-        return F.when(is_archived, F.avg(measure)).otherwise(F.max(name)).alias(name)
+    def mean(name: str) -> Column:
+        archived = F.avg(F.when(is_raw, F.col(name)))
+        return F.when(is_archived, archived).otherwise(F.max(name)).alias(name)
 
     def was(action: str) -> Column:
         return F.bool_or(F.col("action") == action)
@@ -68,12 +83,13 @@ def _repair(stored: DataFrame, observations: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     return group_by(
-        stored.unionByName(observations, allowMissingColumns=True),
+        raw.unionByName(stored.withColumn("is_raw", F.lit(False))),
         WINDOW_KEY,
-        F.max_by("window_end", F.isnotnull("epoch_s")).alias("window_end"),
-        mean("temperature", "avg_temp"),
-        mean("wind_speed", "avg_wind_speed"),
+        F.max_by("window_end", is_raw).alias("window_end"),
+        mean("avg_temp"),
+        mean("avg_wind_speed"),
         action.alias("action"),
+        date=F.col("window_start").cast("date"),
     )
 
 
@@ -84,7 +100,8 @@ def merge_archive(
 
     Only the dates that the observations cover are rewritten. Safe to interrupt and to repeat.
     """
-    table.merge(in_windows(observations, windowing), _repair)
+    with session_settings(observations.sparkSession, SORTED_GROUPING):
+        table.merge(in_windows(observations, windowing), _repair)
 
 
 def merge_backfill_into_stats(
@@ -94,7 +111,8 @@ def merge_backfill_into_stats(
     table = repaired_table(spark, f"{out_dir or new_folder(spark, 'repair')}/repaired_stats")
     if not table.exists():
         stats = read_table(spark, data_dir, "weather_stats")
-        kept = latest_revisions(stats).withColumn("action", F.lit("kept"))
-        table.replace(kept, window_dates(stats))
+        kept = latest_revisions(stats, table.partitioning.value).withColumn("action", F.lit("kept"))
+        with session_settings(spark, SORTED_GROUPING):
+            table.replace(kept, window_dates(stats))
     merge_archive(table, read_table(spark, data_dir, "observations"))
     return table.read()

@@ -42,14 +42,16 @@ class Partitioning(NamedTuple):
     """How a table is divided into folders called ``<name>=<value>``.
 
     The value is a date or a whole number, never null. The name is no column of the table.
+    ``is_dealt`` says that rows arrive with few values to a task, and are written without a shuffle.
     """
 
     name: str
     value: Column
+    is_dealt: bool = False
 
     @classmethod
-    def by_day(cls, column: str) -> "Partitioning":
-        return cls("day", F.col(column).cast("date"))
+    def by_day(cls, column: str, is_dealt: bool = False) -> "Partitioning":
+        return cls("day", F.col(column).cast("date"), is_dealt)
 
     @classmethod
     def by_period(cls, column: str, length_s: int) -> "Partitioning":
@@ -69,8 +71,9 @@ class Partitioning(NamedTuple):
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that packs small partitions into few files and spreads large ones over many."""
-        divided = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
-        return divided.write.partitionBy(self.name)
+        divided = rows.withColumn(self.name, self.value)
+        dealt = divided if self.is_dealt else divided.hint("rebalance", self.name)
+        return dealt.write.partitionBy(self.name)
 
 
 class Appendable(Protocol):

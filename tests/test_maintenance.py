@@ -4,13 +4,16 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from skygauge.operators.groups import tasks_for
 from skygauge.plans.gazetteer.updates import set_aside_table, upsert_locations
 from skygauge.plans.gazetteer.validation import validate_locations
 from skygauge.plans.stats.backfill import merge_backfill_into_stats, window_averages_backfill
 from skygauge.plans.stats.retention import compact_stats, downsample_old_stats
 from tests.comparison import assert_rows, rows_of
+from tests.costs import cost_of
 from tests.rows import NAN, local, location, observation, stats_row, utc, write_tables
 
 DAY = 86_400
@@ -30,6 +33,42 @@ def test_merging_again_changes_no_average(spark, awkward_data, out_dir):
     assert_rows(merge_backfill_into_stats(spark, awkward_data, out_dir).drop("action"), first)
 
 
+def test_merged_windows_are_written_without_another_shuffle(tmp_path):
+    points = [(DAY * (n % 3) + 15 * n, f"Town {n % 50}") for n in range(3000)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        observations=[observation(seconds, city=city) for seconds, city in points],
+        weather_stats=[stats_row(seconds, city=city) for seconds, city in points],
+    )
+    assert cost_of(merge_backfill_into_stats, data_dir, tmp_path).n_shuffled < 3.2 * len(points)
+
+
+def test_a_merge_spreads_a_busy_date_and_keeps_quiet_ones_in_few_files(spark, tmp_path):
+    rows = [observation(DAY * day + 15 * n) for day in range(20) for n in range(50)]
+    rows += [observation(DAY * 7, city=f"Town {n}") for n in range(3000)]
+    table = merge_backfill_into_stats(spark, write_tables(tmp_path, observations=rows))
+    sizes = [pq.read_metadata(path).num_rows for path in table.inputFiles()]
+    n_tasks = tasks_for(spark, len(rows))
+    assert sum(sizes) == len(rows) and len(sizes) < 20 + n_tasks
+    assert max(sizes) < 1.5 * len(rows) / n_tasks
+
+
+def test_null_names_repeats_and_empty_rows_are_merged(spark, tmp_path):
+    stats = [stats_row(0, 10.0, 1, city=None), stats_row(15, 11.0), stats_row(30, 12.0, 1)] * 2
+    stats += [stats_row(30, NAN, 2)]
+    rows = [observation(1, value, city=None) for value in (20.0, 20.0, 23.0, None)]
+    rows += [observation(16, None), observation(DAY, NAN, city=""), {}]
+    data_dir = write_tables(tmp_path, observations=rows, weather_stats=stats)
+    table = merge_backfill_into_stats(spark, data_dir)
+    expected = [
+        (local(15), None, 21.0, "updated"),
+        (local(30), "Alder", None, "updated"),
+        (local(45), "Alder", NAN, "kept"),
+        (local(DAY + 15), "", NAN, "inserted"),
+    ]
+    assert_rows(table.select("window_end", "city", "avg_temp", "action"), expected)
+
+
 def test_a_failed_compaction_leaves_the_previous_table(spark, tmp_path, out_dir):
     rows = [stats_row(0, 10.0, 1), stats_row(0, None, 2), stats_row(0, None, 2)]
     previous = compact_stats(spark, write_tables(tmp_path / "sound", weather_stats=rows), out_dir)
